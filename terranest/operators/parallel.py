@@ -1,0 +1,25 @@
+"""Keeping all cores busy when inputs are few or jobs are independent."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from terranest.sources import files
+
+
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side. All of them end before a failure is raised."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal out the rows of a frame with fewer files than cores, ahead of costly work on each row.
+
+    Large tables have many files and pass through without a shuffle.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 0 < files.input_count(frame) < cores else frame

@@ -1,0 +1,103 @@
+"""Exact joins on string similarity that compare only strings with a signature in common."""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from terranest.operators.joins import skew_safe_join
+from terranest.operators.ranking import top_per_group
+from terranest.sources.scratch import materialise, materialise_counting
+
+MAX_EDITS = 2
+CROWDED_THIRD = 64
+
+
+def closest_spellings(typed: DataFrame, known: DataFrame, limit: int) -> DataFrame:
+    """For each distinct ``typed`` text, the ``limit`` best distinct ``known`` texts within two edits.
+
+    They are ranked by ``edit_distance`` and then by text. Two edits leave one third of a known text
+    untouched, which finds long texts cheaply. Where too many known texts share a third, as short
+    ones do, they are found by what remains after deleting up to two characters from each side.
+    """
+    thirds = known.selectExpr("known", "length(known) AS n", "explode(array(0, 1, 2)) AS k", "0 AS shift")
+    thirds = thirds.select("known", _third("known"))
+    probes = (
+        typed.selectExpr("typed", f"explode(sequence(length(typed) - {MAX_EDITS}, length(typed) + {MAX_EDITS})) AS n")
+        .selectExpr("*", "explode(array(0, 1, 2)) AS k")
+        .selectExpr("*", "explode(sequence(-k, k)) AS shift")
+        .where(f"n > 0 AND abs(length(typed) - n - shift) <= {MAX_EDITS} - k AND k * n div 3 + shift >= 0")
+        .select("typed", _third("typed"))
+    )
+    crowded, n_crowded = materialise_counting(thirds.groupBy("signature").count().where(f"count > {CROWDED_THIRD}"))
+    pairs = _meeting(probes, thirds.join(crowded, "signature", "anti"))
+    if n_crowded:
+        remains, known_remains = (
+            _deletions(side.join(crowded, "signature", "semi").drop("signature").distinct()) for side in (probes, thirds)
+        )
+        # Texts that differ only at the deleted places are equally near, so the first few stand for all.
+        pairs = pairs.union(_meeting(remains, top_per_group(known_remains, ["signature", "i", "j"], ["known"], limit)))
+    near = pairs.withColumn("edit_distance", F.levenshtein("typed", "known", MAX_EDITS)).where("edit_distance >= 0")
+    return top_per_group(near.distinct(), ["typed"], ["edit_distance", "known"], limit)
+
+
+def similar_pairs(names: DataFrame, group: Sequence[str], threshold: Fraction) -> DataFrame:
+    """The pairs ``name_a`` before ``name_b`` of one group whose trigram ``similarity`` reaches ``threshold``.
+
+    ``names`` has distinct rows of the group and ``name``. With trigrams ordered from rare to common,
+    similar names share two among their first few, so only such pairs of trigrams are joined on. No
+    true pair is missed; ``threshold`` must exceed one half.
+    """
+    p, q = threshold.numerator, threshold.denominator
+    grams = names.where("length(name) >= 3").selectExpr(*group, "name", f"explode({_trigrams('name')}) AS gram")
+    frequencies = grams.groupBy("gram", *group).count()
+    signed = materialise(
+        skew_safe_join(grams, frequencies, ["gram", *group])
+        .groupBy(*group, "name")
+        .agg(F.expr("sort_array(collect_list(struct(count, xxhash64(gram), gram))).gram AS grams"))
+        .selectExpr("*", "size(grams) AS n", f"least(size(grams), size(grams) * {q - p} div {q} + 2) AS rarest")
+        .selectExpr("*", "explode(sequence(least(2, n), rarest)) AS j")
+        .selectExpr("*", "explode(sequence(1, greatest(j - 1, 1))) AS i")
+        .selectExpr(*group, "xxhash64(grams[int(i) - 1], grams[int(j) - 1]) AS signature", "name", "n", "n - j + 2 AS most")
+    )
+    a, b = (signed.withColumnsRenamed({c: f"{c}_{side}" for c in ("name", "n", "most")}) for side in "ab")
+
+    def enough(shared: str) -> str:
+        return f"{shared} * {p + q} >= (n_a + n_b) * {p}"
+
+    return (
+        a.join(b, [*group, "signature"])
+        .where(f"name_a < name_b AND {enough('least(most_a, most_b)')}")
+        .select(*group, "name_a", "name_b", "n_a", "n_b")
+        .distinct()
+        .selectExpr("*", f"explode(array(size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')})))) AS shared")
+        .where(enough("shared"))
+        .selectExpr(*group, "name_a", "name_b", "shared / (n_a + n_b - shared) AS similarity")
+    )
+
+
+def _third(text: str) -> Column:
+    """Third ``k`` of a text of length ``n``, read from ``text`` at ``shift`` places further on."""
+    start, end = "k * n div 3", "(k + 1) * n div 3"
+    return F.expr(f"xxhash64(n, k, substring({text}, int({start} + shift + 1), int({end} - {start}))) AS signature")
+
+
+def _deletions(texts: DataFrame) -> DataFrame:
+    """The signatures of a text without its characters ``i`` and then ``j``; a place past the end deletes none."""
+    (text,) = texts.columns
+    return (
+        texts.selectExpr(text, f"explode(sequence(1, length({text}) + 1)) AS i")
+        .selectExpr("*", f"overlay({text}, '', i, 1) AS rest")
+        .selectExpr("*", "explode(sequence(i, length(rest) + 1)) AS j")
+        .selectExpr(text, "i", "j", "xxhash64(overlay(rest, '', j, 1)) AS signature")
+    )
+
+
+def _meeting(typed: DataFrame, known: DataFrame) -> DataFrame:
+    # Both sides are many times larger than the planner can tell, so neither may be broadcast.
+    return typed.join(known.hint("merge"), "signature").select("typed", "known")
+
+
+def _trigrams(text: str) -> str:
+    return f"array_distinct(transform(sequence(1, length({text}) - 2), i -> substring({text}, i, 3)))"

@@ -1,0 +1,28 @@
+"""A Spark session with the settings that suit these jobs. They also run in any other session."""
+
+from collections.abc import Mapping
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Map data is concentrated in towns, so a hot join partition is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams accept rows however late, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One workflow compiles several hundred stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. ``settings`` override the cluster's settings, which override ``DEFAULTS``."""
+    builder = SparkSession.builder.appName("terranest")
+    cluster = dict(SparkConf().getAll())
+    return builder.config(map={**DEFAULTS, **cluster, **(settings or {})}).getOrCreate()

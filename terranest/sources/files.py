@@ -1,0 +1,65 @@
+"""The few file system calls that DataFrames do not offer, on any file system that Spark can reach."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def refuse_to_replace_input(frame: DataFrame, path: str) -> None:
+    """Fail if overwriting ``path`` with a frame would remove files that the frame has yet to read."""
+    spark = frame.sparkSession
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        output = file_system.makeQualified(location).toUri().toString().replace(":///", ":/")
+        inputs = spark._jvm.java.util.Arrays.toString(frame._jdf.inputFiles())[1:-1].split(", ")
+        if any(f"{source}/".replace(":///", ":/").startswith(f"{output}/") for source in inputs):
+            raise ValueError(f"{path} is both the source and the target")
+
+
+def input_count(frame: DataFrame) -> int:
+    """How many files a frame reads, without fetching their names one by one."""
+    return len(frame._jdf.inputFiles())
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends. An existing one is refused."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

@@ -1,0 +1,68 @@
+"""Intermediate results, kept as Parquet tables in the shared folder ``spark.checkpoint.dir``.
+
+A written table survives the loss of any executor and cuts the lineage. It also tells the planner
+its true size, so a later broadcast rests on a measurement. Each application works in a new
+subfolder of its own, which goes away when the application ends.
+"""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from terranest.sources import files
+
+
+def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
+    """An unused path that every executor can reach."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and return it as read back from scratch space."""
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialise_measuring(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """Materialise a frame and take one aggregate over it in the same pass."""
+    observation = Observation()
+    stored = materialise(frame.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
+def materialise_counting(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise a frame and count its rows in the same pass."""
+    return materialise_measuring(frame, F.count("*"))
+
+
+def materialise_split(frame: DataFrame, column: str, values: Iterable) -> list[DataFrame]:
+    """Compute a frame once and return one table for each of the ``values`` of ``column``."""
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    frame.write.partitionBy(column).parquet(path)
+    schema = frame.drop(column).schema
+    folders = (files.matching(spark, f"{path}/{column}={value}") for value in values)
+    return [spark.read.schema(schema).parquet(*found) for found in folders]
+
+
+@functools.lru_cache(maxsize=8)
+def _application_folder(spark: SparkSession) -> str:
+    folder = f"{_shared_folder(spark)}/terranest-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master == "local" or context.master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
