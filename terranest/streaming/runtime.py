@@ -1,0 +1,56 @@
+"""Where a stream reads from, and where it keeps its tables and its checkpoint."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from terranest.schemas import TABLES
+from terranest.sources.versioned import VersionedTable
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a stream of the Parquet files that are added to it, with its declared schema."""
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Given as a pattern, the table may be a single file as well as a folder.
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+@dataclass(frozen=True)
+class StreamTarget:
+    """The folder of one stream. Starting the stream on the same folder again resumes it.
+
+    With an ``interval`` such as ``"1 minute"`` the stream keeps running; without one it stops when
+    it has caught up.
+    """
+
+    spark: SparkSession
+    folder: str
+    interval: str | None = None
+
+    def table(self, name: str, schema: str, key: Sequence[str]) -> VersionedTable:
+        """One of the stream's tables."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer with this stream's checkpoint and trigger."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return stream.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint").trigger(**trigger)
+
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start a stream that hands the rows that each batch adds or updates, and its number, to ``handle``."""
+        writer = self.writer(stream).outputMode("update")
+        return writer.foreachBatch(lambda rows, batch_no: handle(self.stage(rows, "batch"), batch_no)).start()
+
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute rows of the current batch once, in place of those of the batch before.
+
+        They come back as an ordinary table, so what follows is planned with measured sizes and
+        adaptive execution, which Spark turns off within a stateful stream.
+        """
+        path = f"{self.folder}/_staged/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
