@@ -1,8 +1,18 @@
-"""The one way in which names are compared: outer spaces removed, lowercased, accents kept."""
+"""Text as it is compared. Exact jobs ignore only case and outer spaces; models also ignore accents."""
+
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The precomposed Latin letters, each with the letter that carries its accents.
+_UNACCENTED = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    if letter.islower() and unicodedata.normalize("NFD", letter) != letter
+}
+_WORD = r"[^\s\p{Z}\p{Pd},;:/|.()'\"’]+"
+
 
 def normalised(text: Column | str) -> Column:
     """Text trimmed of U+0020 and lowercased. Null and empty text stay as they are."""
@@ -19,6 +29,12 @@ def given(text: Column | str) -> Column:
     return null_if_empty(normalised(text))
 
 
+def folded_words(text: Column | str) -> Column:
+    """The words of a text in order, without case, accents or the punctuation between them."""
+    unaccented = F.translate(F.lower(text), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    return F.regexp_extract_all(F.regexp_replace(unaccented, r"[\u0300-\u036f]", ""), F.lit(_WORD), 0)
+
+
 def element_as_text() -> list[Column]:
     """A map element's ``refs``, ``members`` and ``tags`` as text that people and diff tools can read."""
     return [
