@@ -46,8 +46,13 @@ def extract_boundaries(elements: Elements, lines: DataFrame | None = None) -> Da
     relations = boundary_relations(elements.relations)
     if lines is None:
         lines = way_lines(ways_of(relations, elements.ways), elements.nodes)
-    return relation_areas(relations, lines).select(
-        boundary_id().alias("id"), usable_level().alias("hierarchy_level"), *_promoted("name"), "tags", "geom"
+    return as_boundaries(relation_areas(relations, lines))
+
+
+def as_boundaries(areas: DataFrame, *extra: str) -> DataFrame:
+    """The areas of relations in the columns of ``osm_boundaries``, followed by any ``extra`` ones."""
+    return areas.select(
+        boundary_id().alias("id"), usable_level().alias("hierarchy_level"), *_promoted("name"), "tags", "geom", *extra
     )
 
 

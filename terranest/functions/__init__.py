@@ -1 +1 @@
-"""Column expressions for text, time and geometry, made only of Spark's built-in functions."""
+"""Column expressions for text, time and geometry, made of Spark's built-in functions."""

@@ -1,0 +1,21 @@
+"""Index arithmetic for the flat arrays in which Arrow hands nested lists to a task."""
+
+import numpy as np
+
+
+def offsets_of(sizes) -> np.ndarray:
+    """Where runs of these sizes begin when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(np.asarray(sizes, np.int64))])
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after the other."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
+def to_segments(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The shortest steps from points to segments, with positions as complex numbers. Shapes broadcast."""
+    run, offset = ends - starts, points - starts
+    along = (offset * run.conj()).real / np.maximum((run * run.conj()).real, np.finfo(float).tiny)
+    return run * np.clip(along, 0, 1) - offset

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terranest.functions.fragments import let, per_segment, total
+from terranest.functions.fragments import let, total
 from terranest.functions.geometry import oriented_rings, signed_ring_area
+from terranest.operators.boxes import cut_away, split_boxes
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.parallel import spread
 from terranest.sources.scratch import materialise, materialise_counting
@@ -35,14 +36,14 @@ def nearest_site_areas(areas: DataFrame, sites: DataFrame, sites_per_box: int =
         shares.append(_divide(boxes, rivals.join(crowded, _BOX, "anti")))
         if not n_crowded:
             break
-        boxes = materialise(_split(boxes.join(crowded, _BOX, "semi")))
+        boxes = materialise(split_boxes(boxes.join(crowded, _BOX, "semi"), _SPLIT))
         rivals = materialise(_contenders(rivals, boxes, only_nearest=depth == _DEEPEST))
     return stack(shares).groupBy("area_id", "site_id").agg(F.sum("size").alias("size"))
 
 
 def _divide(boxes: DataFrame, rivals: DataFrame) -> DataFrame:
     nearer_rival = "(rival.x - site.x) * ({0}.x - (rival.x + site.x) / 2) + (rival.y - site.y) * ({0}.y - (rival.y + site.y) / 2)"
-    remains = f"aggregate(by_distance, whole, (ring, rival) -> {_cut_away('ring', nearer_rival)})"
+    remains = f"aggregate(by_distance, whole, (ring, rival) -> {cut_away('ring', nearer_rival)})"
     size = let(
         "by_distance",
         "sort_array(transform(sites, s -> struct(pow(s.x - site.x, 2) + pow(s.y - site.y, 2), s.x AS x, s.y AS y)))",
@@ -55,26 +56,6 @@ def _divide(boxes: DataFrame, rivals: DataFrame) -> DataFrame:
     )
 
 
-def _split(boxes: DataFrame) -> DataFrame:
-    """The smaller boxes that hold any of the area, each with its own part of the rings."""
-    for index, start, extent, axis in (("col", "west", "width", "x"), ("row", "south", "height", "y")):
-        before, beyond = f"{start} - {{0}}.{axis}", f"{{0}}.{axis} - ({start} + {extent})"
-        between = let("rest", _cut_away("ring", before), _cut_away("rest", beyond))
-        boxes = (
-            boxes.withColumn("step", F.expr(f"explode(sequence(0, {_SPLIT - 1}))"))
-            .withColumns(
-                {
-                    index: F.expr(f"{index} * {_SPLIT} + step"),
-                    start: F.expr(f"{start} + step * {extent} / {_SPLIT}"),
-                    extent: F.expr(f"{extent} / {_SPLIT}"),
-                }
-            )
-            .withColumn("rings", F.expr(f"explode(array(filter(transform(rings, ring -> {between}), r -> size(r) > 3)))"))
-            .where("size(rings) > 0")
-        )
-    return boxes.drop("step")
-
-
 def _contenders(rivals: DataFrame, boxes: DataFrame, only_nearest: bool) -> DataFrame:
     """Hand the rivals of each split box down, except those that another site beats at all four corners."""
 
@@ -95,13 +76,3 @@ def _contenders(rivals: DataFrame, boxes: DataFrame, only_nearest: bool) -> Data
         for n in range(len(spots))
     )
     return skew_safe_join(handed_down, materialise(leaders), _BOX).where(f"NOT ({beaten})").select(*_BOX, "site")
-
-
-def _cut_away(ring: str, excess: str) -> str:
-    """SQL for a closed ring without the half-plane in which ``excess`` of a vertex is positive."""
-    of_a, of_b = f"({excess.format('a')})", f"({excess.format('b')})"
-    crossing = let("t", f"{of_a} / ({of_a} - {of_b})", "struct(a.x + (b.x - a.x) * t AS x, a.y + (b.y - a.y) * t AS y)")
-    step = f"""CASE WHEN {of_a} <= 0 THEN array(IF({of_b} <= 0, b, {crossing}))
-                    WHEN {of_b} <= 0 THEN array({crossing}, b) ELSE array() END"""
-    cut = let("kept", f"flatten({per_segment(ring, step)})", "concat(kept, slice(kept, 1, 1))")
-    return f"IF(exists({ring}, v -> {excess.format('v')} > 0), {cut}, {ring})"

@@ -6,21 +6,28 @@ from pyspark.sql import SparkSession
 
 from terranest.extract.assembly import in_web_mercator
 from terranest.extract.features import extract_features
+from terranest.quality.repair import repair_boundaries
 from terranest.sources.pbf import read_extract
 from terranest.sources.tables import Features
 
 
-def import_extract(spark: SparkSession, extract: str, target: str, web_mercator: bool = False) -> Features:
+def import_extract(
+    spark: SparkSession, extract: str, target: str, web_mercator: bool = False, repair: bool = False
+) -> Features:
     """Replace the raw tables in ``target`` with the features of ``extract``, and return them as stored.
 
     The whole extract is decoded before anything is replaced, so a missing or malformed one leaves
     the target as it was. Coordinates are degrees unless ``web_mercator`` asks for metres; the
-    hierarchy can be built on either, but measures on the globe need degrees.
+    hierarchy can be built on either, but measures on the globe need degrees. With ``repair``,
+    boundaries whose rings do not close are mended where that is possible, and not dropped.
     """
     elements = read_extract(spark, extract)
     if web_mercator:
         elements = replace(elements, nodes=in_web_mercator(elements.nodes))
     features = extract_features(elements)
+    boundaries = features.boundaries
+    if repair:
+        boundaries = boundaries.unionByName(repair_boundaries(elements).select(*boundaries.columns))
     # Readers take boundaries a level at a time, and in this order Parquet statistics skip the rest.
-    replace(features, boundaries=features.boundaries.sortWithinPartitions("hierarchy_level")).write(target)
+    replace(features, boundaries=boundaries.sortWithinPartitions("hierarchy_level")).write(target)
     return Features.read(spark, target)

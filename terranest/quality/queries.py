@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terranest.extract.features import extract_boundaries
 from terranest.functions.geometry import multipolygon_text, vertex_count
+from terranest.functions.sphere import area_km2
 from terranest.hierarchy.build import build_hierarchy
-from terranest.quality import boundaries, elements, traces
+from terranest.operators.parallel import run_together
+from terranest.quality import alignment, boundaries, elements, repair, traces
 from terranest.quality.simplify import simplify_areas
+from terranest.sources.scratch import materialise
 from terranest.sources.tables import Elements, read_table
 
 
@@ -19,6 +23,16 @@ def boundary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return elements.boundary_rejects(Elements.read(spark, data_dir))
 
 
+def repair_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boundaries with open rings that can be closed: how, in what shape, and what the hierarchy gains."""
+    decoded = Elements.read(spark, data_dir)
+    intact, repaired = run_together(
+        spark, [lambda: materialise(extract_boundaries(decoded)), lambda: materialise(repair.repair_boundaries(decoded))]
+    )
+    reached = repair.with_reach(repaired, build_hierarchy(intact.unionByName(repaired.select(*intact.columns))))
+    return reached.withColumns({"area_km2": area_km2(), "outline": multipolygon_text()}).drop("tags", "geom")
+
+
 def subarea_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the children that mappers declared agree with the geometry."""
     return elements.subarea_check(Elements.read(spark, data_dir))
@@ -60,6 +74,12 @@ def level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundaries.level_coverage(_boundaries(spark, data_dir))
 
 
+def align_borders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit redrawn so that each level tiles the one above, with what that did to it."""
+    raw = _boundaries(spark, data_dir)
+    return alignment.align_borders(raw, build_hierarchy(raw)).withColumn("outline", multipolygon_text()).drop("geom")
+
+
 def dropped_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each boundary that is missing from the hierarchy is missing."""
     raw = _boundaries(spark, data_dir)

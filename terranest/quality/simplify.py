@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from terranest.functions.arrays import offsets_of, ranges, to_segments
 from terranest.functions.geometry import geometry
 from terranest.operators.parallel import spread
-from terranest.sources.wire import offsets_of, ranges
 
 TOLERANCE_DEGREES = 0.01
 _SMALLEST_RING = 4
@@ -30,24 +30,24 @@ def _thin_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterat
         polygons = batch["parts"].flatten()
         rings = polygons.flatten()
         vertices, bounds = rings.flatten(), offsets_of(rings.value_lengths())
-        keep = _kept_vertices(vertices.field("x").to_numpy(), vertices.field("y").to_numpy(), bounds, tolerance)
+        keep = _kept_vertices(vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy(), bounds, tolerance)
         parts = pa.ListArray.from_arrays(offsets_of(keep)[bounds], vertices.filter(keep))
         for level in (polygons, batch["parts"]):
             parts = pa.ListArray.from_arrays(offsets_of(level.value_lengths()), parts)
         yield batch.drop_columns("parts").append_column("parts", parts)
 
 
-def _kept_vertices(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
+def _kept_vertices(points: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
     """Split the open spans of all rings at their farthest vertex, all at once, until none is too far."""
     first, last, ring = bounds[:-1], bounds[1:] - 1, np.arange(len(bounds) - 1)
-    keep = np.zeros(len(x), bool)
+    keep = np.zeros(len(points), bool)
     keep[first] = keep[last] = True
     n_kept = np.full(len(ring), 2)
     while (has_inner := last - first > 1).any():
         first, last, ring = first[has_inner], last[has_inner], ring[has_inner]
         sizes = last - first - 1
         inner, starts = ranges(first + 1, sizes), offsets_of(sizes)[:-1]
-        errors = _distances(x, y, inner, np.repeat(first, sizes), np.repeat(last, sizes))
+        errors = abs(to_segments(points[inner], np.repeat(points[first], sizes), np.repeat(points[last], sizes)))
         worst = np.maximum.reduceat(errors, starts)
         farthest = np.maximum.reduceat(np.where(errors == np.repeat(worst, sizes), inner, -1), starts)
 
@@ -59,9 +59,3 @@ def _kept_vertices(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance:
         np.add.at(n_kept, ring, 1)
         first, last, ring = np.r_[first, farthest], np.r_[farthest, last], np.r_[ring, ring]
     return keep
-
-
-def _distances(x: np.ndarray, y: np.ndarray, point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    dx, dy, px, py = x[end] - x[start], y[end] - y[start], x[point] - x[start], y[point] - y[start]
-    along = np.clip((px * dx + py * dy) / np.maximum(dx * dx + dy * dy, np.finfo(float).tiny), 0, 1)
-    return np.hypot(px - along * dx, py - along * dy)

@@ -4,6 +4,8 @@ from collections import defaultdict
 
 import numpy as np
 
+from terranest.functions.arrays import offsets_of, ranges
+
 _VARINT, _SIZED = 0, 2
 _FIXED_WIDTHS = {1: 8, 5: 4}
 
@@ -72,17 +74,6 @@ class MessageColumns:
         return _decode(self._data, starts, ends - starts), ends
 
 
-def offsets_of(sizes) -> np.ndarray:
-    """Where runs of these sizes begin when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(np.asarray(sizes, np.int64))])
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of several runs, one run after the other."""
-    offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
-
-
 def unzigzag(values: np.ndarray) -> np.ndarray:
     """Signed integers from their zigzag form."""
     return (values.view(np.uint64) >> 1).view(np.int64) ^ -(values & 1)
