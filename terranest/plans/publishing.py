@@ -1,6 +1,7 @@
 """Copies for others: the domain tables in a second database, and the raw tables as a dataset folder."""
 
 import functools
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ def copy_domain_tables(release: Release, database: str, location: str | None = N
     name = "`" + database.replace("`", "``") + "`"
     at = "" if location is None else "LOCATION '" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {at}")
-    folder = spark.sql(f"DESCRIBE DATABASE {name}").where("info_name = 'Location'").first().info_value
+    folder = unquote(spark.catalog.getDatabase(database).locationUri)
     tables = release.by_name()
     for table, rows in tables.items():
         files.refuse_to_replace_input(rows, table_path(folder, table))

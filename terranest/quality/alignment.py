@@ -100,15 +100,15 @@ def _enclosed(pieces: DataFrame) -> DataFrame:
     """The ``geom`` that each owner's pieces enclose.
 
     A horizontal piece is replaced by its two ends. Where a unit goes on into the next box these come
-    twice and cancel, so what a unit gathers is its outline and not the boxes within it.
+    from both sides and cancel, so what a unit gathers is its outline and not the boxes within it.
     """
-    as_ends = "array(array(ax, ay, ax, ay), array(bx, by, bx, by))"
+    as_ends = "map(array(ax, ay, ax, ay), facing, array(bx, by, bx, by), -facing)"
     outlines = (
         pieces.where("ax != bx")
-        .selectExpr(*_OWNER, f"explode(IF(ay = by, {as_ends}, array(array(ax, ay, bx, by)))) AS piece")
+        .selectExpr(*_OWNER, f"explode(IF(ay = by, {as_ends}, map(array(ax, ay, bx, by), facing))) AS (piece, facing)")
         .groupBy(*_OWNER, "piece")
-        .count()
-        .where("count % 2 = 1")
+        .agg(F.expr("int(abs(sum(facing))) AS times"))
+        .selectExpr(*_OWNER, "explode(array_repeat(piece, times)) AS piece")
         .groupBy(F.struct(*_OWNER).alias("id"))
         .agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
     )
@@ -133,7 +133,7 @@ def _as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lone = ends[is_lone, 0]
         ends = np.r_[ends[~is_lone].reshape(-1, 3), lone[np.lexsort(lone.T[[1, 2, 0]])]]
         spots, nodes, degrees = np.unique(ends, axis=0, return_inverse=True, return_counts=True)
-        nodes = np.r_[nodes, np.flatnonzero(degrees % 2)].reshape(-1, 2)
+        nodes = np.r_[nodes.reshape(-1, 2), np.flatnonzero(np.cumsum(degrees) % 2)[:, None] + [0, 1]]
         nodes = nodes[np.argsort(nodes[:, 0], kind="stable")]
 
         vertices = pa.StructArray.from_arrays(list(spots[nodes.ravel(), 1:].T), ["x", "y"])

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from terranest.functions.arrays import offsets_of, ranges, to_segments
 
-PIECES = "hierarchy_level int, id bigint, is_remainder boolean, ax double, ay double, bx double, by double"
+PIECES = "hierarchy_level int, id bigint, is_remainder boolean, facing bigint, ax double, ay double, bx double, by double"
 HAIRLINE = 1e-9
 
 _NOBODY = -1
@@ -20,7 +20,7 @@ _DECIMALS = 10
 def border_pieces(units: pa.Table) -> pa.Table:
     """The straight ``PIECES`` of border, other than vertical ones, of the units that reach into one box.
 
-    A remainder is ground of a parent that no child owns, and has its parent's id and level.
+    ``facing`` is 1 if the unit lies above a piece and -1 if below. A remainder is ground of a parent that no child owns, and has its parent's id and level.
     """
     units = units.sort_by([(column, "ascending") for column in ("hierarchy_level", "size", "id")])
     rows = units.drop_columns("rings").to_pylist()
@@ -44,8 +44,8 @@ def border_pieces(units: pa.Table) -> pa.Table:
         divided = [n for n in number_of.values() if n < len(rows) and rows[n]["has_children"]]
         remainders = np.where((owners == _NOBODY) & np.isin(parents, divided), parents, _NOBODY)
         for is_remainder, holders in ((False, owners), (True, remainders)):
-            n, a, b = ground.outlines(holders)
-            found.append([levels[n], ids[n], np.full(len(n), is_remainder), a.real, a.imag, b.real, b.imag])
+            n, facing, a, b = ground.outlines(holders)
+            found.append([levels[n], ids[n], np.full(len(n), is_remainder), facing, a.real, a.imag, b.real, b.imag])
         number_of = {rows[n]["id"]: n for n in children}
     return pa.table([np.concatenate(column) for column in zip(*found)], [c.split()[0] for c in PIECES.split(", ")])
 
@@ -95,14 +95,16 @@ class _Trapezoids:
         squeezed = ((width <= reach) & (abs(to_own - to_walls) >= 0.95 * width - HAIRLINE)).any(axis=1)
         return gaps[squeezed], abs(to_own[squeezed, 0])
 
-    def outlines(self, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The owner and both ends of each longest stretch of an edge that has this owner on one side only."""
+    def outlines(self, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The owner, facing and ends of each longest stretch of an edge that has this owner on one side only."""
         changes = np.flatnonzero(owners != np.roll(owners, 1))
         at, owner = np.tile(changes, 2), np.r_[owners[changes], owners[changes - 1]]
         order = np.lexsort((at, self._floor[at], owner))[np.count_nonzero(owner == _NOBODY) :]
         owner, edge, left, right = owner[order], self._floor[at[order]], self._left[at[order]], self._right[at[order]]
         opens = (owner != np.roll(owner, 1)) | (edge != np.roll(edge, 1)) | (left != np.roll(right, 1))
-        return owner[opens], left[opens].round(_DECIMALS), right[np.roll(opens, -1)].round(_DECIMALS)
+        facing = np.where(order < len(changes), 1, -1)
+        opens |= facing != np.roll(facing, 1)
+        return owner[opens], facing[opens], left[opens].round(_DECIMALS), right[np.roll(opens, -1)].round(_DECIMALS)
 
 
 def _crossings(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terranest.extract.assembly import close_rings, line_ends, member_lines, way_lines, ways_of
@@ -50,7 +50,7 @@ def repair_boundaries(elements: Elements, max_bridged_share: float = MAX_BRIDGED
 
     summary = mends.groupBy("id").agg(
         *(F.expr(f"int(count_if(means = '{means}')) AS n_{means}") for means in _MEANS),
-        F.sum(planar_length("array(array(vertices))") * F.expr("int(means = 'bridged')")).alias("bridged"),
+        F.sum(_length() * F.expr("int(means = 'bridged')")).alias("bridged"),
     )
     areas = close_rings(mended.select(*_LINE)).join(broken.select("id", "tags"), "id").join(summary, "id")
     areas = areas.withColumn("bridged_share", F.try_divide("bridged", planar_length()))
@@ -70,7 +70,7 @@ def with_reach(repaired: DataFrame, chains: DataFrame) -> DataFrame:
 
 
 def _ways_between(loose: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The ways to borrow or drop: those that join two loose ends of a relation, at most one for each end."""
+    """The ways to borrow or drop: those that join two loose ends of a relation, the shortest at each end."""
     ways = lines.selectExpr("id AS way_id", "first_node", "last_node", f"{LINE} AS vertices").where("first_node != last_node")
     between = (
         skew_safe_join(ways, loose.selectExpr("id", "node AS first_node", "n_ends AS at_first"), "first_node")
@@ -79,7 +79,7 @@ def _ways_between(loose: DataFrame, lines: DataFrame, members: DataFrame) -> Dat
         .where("means IS NULL OR greatest(at_first, at_last) > 1")
         .fillna("borrowed", "means")
     )
-    best_at_end = F.row_number().over(Window.partitionBy("id", "node").orderBy("means", "way_id")) == 1
+    best_at_end = F.row_number().over(Window.partitionBy("id", "node").orderBy("means", _length(), "way_id")) == 1
     return (
         between.withColumn("node", F.expr("explode(array(first_node, last_node))"))
         .withColumn("is_best", best_at_end)
@@ -90,6 +90,10 @@ def _ways_between(loose: DataFrame, lines: DataFrame, members: DataFrame) -> Dat
     )
 
 
+def _length() -> Column:
+    return planar_length("array(array(vertices))")
+
+
 def _bridges(loose: DataFrame) -> DataFrame:
     ends = loose.groupBy("id").agg(F.expr("sort_array(collect_list(struct(node, vertex))) AS ends"))
     return (

@@ -20,7 +20,7 @@ def refuse_to_replace_input(frame: DataFrame, path: str) -> None:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         output = file_system.makeQualified(location).toUri().toString().replace(":///", ":/")
-        inputs = spark._jvm.java.util.Arrays.toString(frame._jdf.inputFiles())[1:-1].split(", ")
+        inputs = spark._jvm.org.apache.hadoop.util.StringUtils.join(", ", frame._jdf.inputFiles()).split(", ")
         if any(f"{source}/".replace(":///", ":/").startswith(f"{output}/") for source in inputs):
             raise ValueError(f"{path} is both the source and the target")
 

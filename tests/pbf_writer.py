@@ -3,6 +3,15 @@
 import itertools
 import zlib
 from collections.abc import Iterable
+from pathlib import Path
+
+
+def write_files(blocks: list[dict], folder: Path) -> str:
+    folder.mkdir(exist_ok=True)
+    for row in sorted(blocks, key=lambda row: row["block_id"]):
+        with open(folder / row["file_name"], "ab") as file:
+            file.write(row["payload"])
+    return str(folder)
 
 
 def varint(value: int) -> bytes:

@@ -1,7 +1,11 @@
 """Building small tables, and comparing results whose order and last digits are free."""
 
+import cmath
+import contextlib
 import functools
+import itertools
 import math
+import random
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from terranest.schemas import TABLES
+from terranest.sources.tables import Elements
 from terranest.statements import statement
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -48,6 +53,16 @@ def box(*bounds: float) -> dict:
     return area([corners(*bounds)])
 
 
+def star(rng: random.Random, x: float, y: float, radius: float, n_vertices: int, holed: bool = False) -> dict:
+    """A random jagged area around a centre, maybe with a hole there."""
+
+    def ring(size: float) -> Ring:
+        rays = [cmath.rect(size * rng.uniform(0.5, 1), math.tau * n / n_vertices) for n in range(n_vertices)]
+        return [(round(x + ray.real, 7), round(y + ray.imag, 7)) for ray in rays[:: rng.choice([1, -1])]]
+
+    return area([ring(radius), ring(radius / 4)] if holed else [ring(radius)])
+
+
 def rings_of(geom: dict) -> list[Ring]:
     return [[(vertex["x"], vertex["y"]) for vertex in ring] for part in geom["parts"] for ring in part]
 
@@ -77,6 +92,20 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def elements_of(spark: SparkSession, outlines: Sequence[Sequence[Ring]], levels: Sequence[int] = ()) -> Elements:
+    """A map with one administrative relation, numbered from 1, for each list of lines. Equal lines are one way."""
+    nodes, ways, relations = {}, {}, []
+    for n, (lines, level) in enumerate(itertools.zip_longest(outlines, levels), 1):
+        refs = [tuple(nodes.setdefault(vertex, len(nodes) + 1) for vertex in vertices) for vertices in lines]
+        members = [{"type": "way", "ref": ways.setdefault(way, len(ways) + 1), "role": ""} for way in refs]
+        relations.append((n, members, {"boundary": "administrative", "admin_level": str(level or 2)}))
+    return Elements(
+        frame(spark, "osm_nodes", [(n, *vertex, {}) for vertex, n in nodes.items()]),
+        frame(spark, "osm_ways", [(n, refs, {}) for refs, n in ways.items()]),
+        frame(spark, "osm_relations", relations),
+    )
+
+
 def write_folder(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
@@ -92,6 +121,24 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist(maps_as_pydicts="strict")
 
 
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The plan that a frame ends up with once adaptive execution has run it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_statement(name: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
@@ -102,6 +149,22 @@ def run_statement(name: str, folder: str) -> pa.Table:
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def stated_features(folder: str) -> list[tuple]:
+    """The listing of all features of a folder's elements, according to the SQL statements."""
+    bounds = ["xmin", "ymin", "xmax", "ymax"]
+    lines = {row["id"]: row for row in records(run_statement("way_lines", folder))}
+    rows = itertools.chain(
+        ({"table": "osm_boundaries", "kind": "area"} | row for row in records(run_statement("extract_boundaries", folder))),
+        ({"table": "osm_places", "category": row["place"]} | row for row in records(run_statement("extract_places", folder))),
+        (
+            {"table": "osm_roads", "kind": "line", "category": row["highway"]} | lines[row["id"]] | row
+            for row in records(run_statement("extract_roads", folder))
+        ),
+    )
+    columns = ["table", "id", "hierarchy_level", "category", "name", "ref", "n_tags", "kind", *bounds]
+    return [tuple(map(row.get, columns)) for row in rows]
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
     """Compare frames, Arrow tables or lists of tuples as multisets of rows."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
