@@ -1,6 +1,9 @@
 """Index arithmetic for the flat arrays in which Arrow hands nested lists to a task."""
 
+from collections.abc import Mapping
+
 import numpy as np
+import pyarrow as pa
 
 
 def offsets_of(sizes) -> np.ndarray:
@@ -14,6 +17,24 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def as_points(vertices: pa.StructArray) -> np.ndarray:
+    """Vertices as complex numbers."""
+    return vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy()
+
+
+def ring_edges(rings_of_row: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and end of every edge in a column of rings, as complex numbers, and its row."""
+    rings = rings_of_row.flatten()
+    points, ring = as_points(rings.flatten()), rings.value_parent_indices().to_numpy()
+    first = np.flatnonzero(ring[:-1] == ring[1:])
+    return points[first], points[first + 1], rings_of_row.value_parent_indices().to_numpy()[ring[first]]
+
+
+def with_columns(batch: pa.RecordBatch, added: Mapping[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """A batch with more columns at its end."""
+    return pa.record_batch([*batch.columns, *added.values()], [*batch.column_names, *added])
+
+
 def to_segments(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The shortest steps from points to segments, with positions as complex numbers. Shapes broadcast."""
     run, offset = ends - starts, points - starts

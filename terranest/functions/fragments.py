@@ -35,9 +35,3 @@ def without_repeats(structs: str, *fields: str) -> str:
 def clamp(value: str, low: str = "0d", high: str = "1d") -> str:
     """``value`` moved into the range from ``low`` to ``high``."""
     return f"greatest({low}, least({high}, {value}))"
-
-
-def side(start: tuple[str, str], end: tuple[str, str], point: tuple[str, str]) -> str:
-    """Positive if ``point`` is left of the line from ``start`` to ``end``, zero if it is on it."""
-    (x1, y1), (x2, y2), (x, y) = start, end, point
-    return f"(({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1}))"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from terranest.functions.curve import hilbert_index
 from terranest.functions.fragments import clamp
 from terranest.functions.sphere import cartesian, chord_m, haversine
+from terranest.operators.parallel import spread_by
 from terranest.operators.ranking import rank_within
 from terranest.sources.scratch import materialise_measuring, materialise_split
 from terranest.sources.tables import stack
@@ -76,7 +77,7 @@ def nearest(
 
     # Each box names one point of one of its items, and the nearest item is no farther than that.
     to_witness = _norm(f"box._at{axis} - _p{axis}" for axis in metric.axes)
-    frontier = tree.enter(probes).withColumn("_bound", F.lit(within)).repartition(*key)
+    frontier = tree.enter(spread_by(probes, *key)).withColumn("_bound", F.lit(within))
     for boxes in tree.levels:
         bound = F.expr(f"least(_bound, array_min(transform(_boxes, box -> {to_witness})))")
         frontier = (

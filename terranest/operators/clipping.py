@@ -4,23 +4,23 @@ A segment is cut at the grid lines and each stretch is compared with the edges o
 place on a segment is given as the share ``t`` of the way from its start to its end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from terranest.functions.fragments import clamp, let, per_segment, side, without_nulls
+from terranest.functions.arrays import offsets_of, ranges, with_columns
+from terranest.functions.fragments import clamp
 from terranest.functions.geometry import planar_length, vertex_count
-from terranest.operators.tiles import CELL_SIZE, SMALLEST_CELL, TILE_COLUMNS, TiledAreas, strictly_inside
+from terranest.operators.tiles import CELL_SIZE, EDGE_FIELDS, SMALLEST_CELL, TILE_COLUMNS, TiledAreas
 
 # How far beside a piece its two sides are tested: far above rounding, far below map precision.
-_ASIDE = "1e-12"
-_CELLS_PER_SEGMENT = 4
-
-_START, _END = ("ax", "ay"), ("bx", "by")
-_EDGE_START, _EDGE_END = ("e.x1", "e.y1"), ("e.x2", "e.y2")
-_BOXES_MEET = f"""e.y2 >= least(ay, by) - {_ASIDE} AND e.y1 <= greatest(ay, by) + {_ASIDE}
-    AND greatest(e.x1, e.x2) >= least(ax, bx) - {_ASIDE} AND least(e.x1, e.x2) <= greatest(ax, bx) + {_ASIDE}"""
+_ASIDE = 1e-12
+_CELLS_PER_SEGMENT = 2
+_OF_PAIR = ["_t0", "_t1", "_east", "_odd", "_edges"]
 
 
 def smallest_cell_for(lines: DataFrame) -> float:
@@ -29,64 +29,28 @@ def smallest_cell_for(lines: DataFrame) -> float:
     return max((mean_length or 0.0) / _CELLS_PER_SEGMENT, SMALLEST_CELL)
 
 
-def clip_segments(segments: DataFrame, areas: TiledAreas, on: Sequence[str] = ()) -> DataFrame:
+def clip_segments(segments: DataFrame, areas: TiledAreas, on: Sequence[str] = (), where: str = "true") -> DataFrame:
     """The pieces ``t0`` to ``t1`` of each segment that lie in or on each area.
 
     ``on_left`` and ``on_right`` say on which sides of a piece the area lies: on both if the piece is
-    strictly inside, on one if it runs along the border. The pieces of one pair do not overlap.
+    strictly inside, on one if it runs along the border. The pieces of one pair do not overlap. Only
+    pairs that agree in the columns ``on`` and satisfy ``where`` are clipped.
     """
-    # An edge cuts the segment where its ends change sides; edges along the segment cut nothing.
-    reach = f"{_ASIDE} * (abs(bx - ax) + abs(by - ay))"
-    on_edge = clamp("s[0] / (s[0] - s[1])")
-    cut = let(
-        "s",
-        f"array({side(_START, _END, _EDGE_START)}, {side(_START, _END, _EDGE_END)})",
-        f"""IF(s[0] = s[1] OR array_min(s) > {reach} OR array_max(s) < -{reach}, NULL,
-               ((e.x1 + (e.x2 - e.x1) * {on_edge} - ax) * (bx - ax)
-                + (e.y1 + (e.y2 - e.y1) * {on_edge} - ay) * (by - ay))
-               / ((bx - ax) * (bx - ax) + (by - ay) * (by - ay)))""",
-    )
-    inner_cuts = f"filter(transform(filter(_edges, e -> {_BOXES_MEET}), e -> {cut}), t -> t > _t0 AND t < _t1)"
-
-    def beside(sign: str) -> str:
-        step = f"{sign}{_ASIDE} / hypot(bx - ax, by - ay)"
-        x = f"ax + (bx - ax) * (a + b) / 2 - (by - ay) * {step}"
-        y = f"ay + (by - ay) * (a + b) / 2 + (bx - ax) * {step}"
-        return let("p", f"struct({x} AS x, {y} AS y)", strictly_inside("p.x", "p.y"))
-
-    piece = f"IF(a < b, struct(a AS t0, b AS t1, {beside('+')} AS on_left, {beside('-')} AS on_right), NULL)"
-    pieces = let(
-        "cuts", f"sort_array(concat(array(_t0, _t1), {inner_cuts}))", without_nulls(per_segment("cuts", piece))
-    )
-    whole = "array(struct(_t0 AS t0, _t1 AS t1, true AS on_left, true AS on_right))"
-    return (
-        _near_tiles(segments.where("ax != bx OR ay != by"), areas, on)
-        .selectExpr("*", f"inline(IF(size(_edges) = 0, {whole}, {pieces}))")
-        .where("t0 < t1 AND (on_left OR on_right)")
-        .drop(*TILE_COLUMNS, "_t0", "_t1")
-    )
+    pairs = _near_tiles(segments.where("ax != bx OR ay != by"), areas, on).where(where)
+    added = StructType.fromDDL("t0 double, t1 double, on_left boolean, on_right boolean")
+    return pairs.mapInArrow(_clip_batches, StructType([*pairs.drop(*_OF_PAIR).schema, *added]))
 
 
 def segments_meeting(segments: DataFrame, areas: TiledAreas) -> DataFrame:
     """Segments with the areas that they share any point with, borders included. Pairs may repeat."""
-    straddles = (
-        f"signum({side(_START, _END, _EDGE_START)}) * signum({side(_START, _END, _EDGE_END)}) <= 0 AND "
-        f"signum({side(_EDGE_START, _EDGE_END, _START)}) * signum({side(_EDGE_START, _EDGE_END, _END)}) <= 0"
-    )
-    entry = "struct(ax + (bx - ax) * _t0 AS x, ay + (by - ay) * _t0 AS y)"
-    inside = let("p", entry, strictly_inside("p.x", "p.y"))
-    return (
-        _near_tiles(segments, areas, ())
-        .where(f"size(_edges) = 0 OR {inside} OR exists(_edges, e -> {_BOXES_MEET} AND {straddles})")
-        .drop(*TILE_COLUMNS, "_t0", "_t1")
-    )
+    pairs = _near_tiles(segments, areas, ())
+    return pairs.mapInArrow(_meeting_batches, pairs.drop(*_OF_PAIR).schema)
 
 
 def _near_tiles(segments: DataFrame, areas: TiledAreas, on: Sequence[str]) -> DataFrame:
-    return areas.join(segments, _cells_along, on).where(
-        f"""greatest(ax, bx) >= _xmin - {_ASIDE} AND least(ax, bx) <= _xmax + {_ASIDE}
-            AND greatest(ay, by) >= _ymin - {_ASIDE} AND least(ay, by) <= _ymax + {_ASIDE}"""
-    )
+    boxes_meet = f"""greatest(ax, bx) >= _xmin - {_ASIDE}d AND least(ax, bx) <= _xmax + {_ASIDE}d
+                 AND greatest(ay, by) >= _ymin - {_ASIDE}d AND least(ay, by) <= _ymax + {_ASIDE}d"""
+    return areas.join(segments, _cells_along, on).where(boxes_meet).drop(*set(TILE_COLUMNS) - set(_OF_PAIR))
 
 
 def _cells_along(segments: DataFrame) -> DataFrame:
@@ -109,3 +73,77 @@ def _cells_along(segments: DataFrame) -> DataFrame:
 
     whole = segments.selectExpr("*", f"{CELL_SIZE} AS _size", "0d AS _t0", "1d AS _t1")
     return split(split(whole, "ax", "bx", "_cx"), "ay", "by", "_cy").drop("_size")
+
+
+class _Pairs:
+    """A batch of stretches, each with one tile."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.ax, self.ay, self.bx, self.by, self.t0, self.t1, self._east, self._odd = (
+            batch[name].to_numpy(zero_copy_only=False) for name in ("ax", "ay", "bx", "by", *_OF_PAIR[:-1])
+        )
+        self._edges = [batch["_edges"].flatten().field(name).to_numpy() for name in EDGE_FIELDS]
+        self._n_edges = batch["_edges"].value_lengths().to_numpy()
+
+    def near_edges(self) -> tuple[np.ndarray, ...]:
+        """Each edge whose box meets its segment's: the row, the segment's ends and the edge's ends."""
+        x1, y1, x2, y2 = self._edges
+        west, east, south, north = (
+            np.repeat(bound(a, b) + slack, self._n_edges)
+            for a, b in ((self.ax, self.bx), (self.ay, self.by))
+            for bound, slack in ((np.minimum, -_ASIDE), (np.maximum, _ASIDE))
+        )
+        near = np.flatnonzero((y2 >= south) & (y1 <= north) & (np.maximum(x1, x2) >= west) & (np.minimum(x1, x2) <= east))
+        row = np.repeat(np.arange(len(self.ax)), self._n_edges)[near]
+        ends = (self.ax[row], self.ay[row]), (self.bx[row], self.by[row]), (x1[near], y1[near]), (x2[near], y2[near])
+        return row, *map(np.array, ends)
+
+    def is_inside(self, rows: np.ndarray, t: np.ndarray, leftward: float = 0.0) -> np.ndarray:
+        """Whether the points at ``t``, moved a little ``leftward``, are in the area, by the ray of ``tiles``."""
+        dx, dy = (self.bx - self.ax)[rows], (self.by - self.ay)[rows]
+        step = leftward and leftward / np.hypot(dx, dy)
+        x, y = self.ax[rows] + dx * t - dy * step, self.ay[rows] + dy * t + dx * step
+
+        point = np.repeat(np.arange(len(rows)), self._n_edges[rows])
+        edge = ranges(offsets_of(self._n_edges)[rows], self._n_edges[rows])
+        reaches_above = self._edges[3][edge] > y[point]
+        point, edge = point[reaches_above], edge[reaches_above]
+        (x1, y1, x2, y2), x, y, east = (end[edge] for end in self._edges), x[point], y[point], self._east[rows][point]
+        flips = np.where(y1 > y, x1 >= east, (x2 - x1) * (y - y1) > (y2 - y1) * (x - x1)) != (x2 >= east)
+        return (np.bincount(point[flips], minlength=len(rows)) % 2 == 1) != self._odd[rows]
+
+
+def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = _Pairs(batch)
+        # An edge cuts the segment where its ends change sides; edges along the segment cut nothing.
+        row, a, b, p, q = pairs.near_edges()
+        of_p, of_q, reach = _side(a, b, p), _side(a, b, q), _ASIDE * abs(b - a).sum(axis=0)
+        crossing = p + (q - p) * np.clip(of_p / np.where(of_p == of_q, np.nan, of_p - of_q), 0, 1)
+        t = ((crossing - a) * (b - a)).sum(axis=0) / ((b - a) ** 2).sum(axis=0)
+        cuts = (np.minimum(of_p, of_q) <= reach) & (np.maximum(of_p, of_q) >= -reach)
+        cuts &= (t > pairs.t0[row]) & (t < pairs.t1[row])
+
+        row, t = np.r_[row[cuts], 0 : len(batch), 0 : len(batch)], np.r_[t[cuts], pairs.t0, pairs.t1]
+        order = np.lexsort((t, row))
+        row, t = row[order], t[order]
+        starts = np.flatnonzero((row[:-1] == row[1:]) & (t[:-1] < t[1:]))
+        row, t0, t1 = row[starts], t[starts], t[starts + 1]
+        on_left, on_right = (pairs.is_inside(row, (t0 + t1) / 2, aside) for aside in (_ASIDE, -_ASIDE))
+        kept = on_left | on_right
+        pieces = {"t0": t0[kept], "t1": t1[kept], "on_left": on_left[kept], "on_right": on_right[kept]}
+        yield with_columns(batch.drop_columns(_OF_PAIR).take(row[kept]), pieces)
+
+
+def _meeting_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = _Pairs(batch)
+        meets = pairs.is_inside(np.arange(len(batch)), pairs.t0)
+        row, a, b, p, q = pairs.near_edges()
+        meets[row[(_side(a, b, p) * _side(a, b, q) <= 0) & (_side(p, q, a) * _side(p, q, b) <= 0)]] = True
+        yield batch.drop_columns(_OF_PAIR).filter(meets)
+
+
+def _side(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Positive where a point is left of the line from ``start`` to ``end``, zero where it is on it."""
+    return (end[0] - start[0]) * (point[1] - start[1]) - (end[1] - start[1]) * (point[0] - start[0])

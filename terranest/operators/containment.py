@@ -4,7 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from terranest.operators.tiles import CELL_SIZE, TILE_COLUMNS, TiledAreas, strictly_inside, tile_areas
+from terranest.operators.tiles import CELL_SIZE, TILE_COLUMNS, TiledAreas, tile_areas
+
+# The ray of ``tiles``: each edge that it crosses flips the tile's bit, and one through the point voids it.
+_LEFT_OF_EDGE = "(e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1)"
+_STRICTLY_INSIDE = f"""aggregate(_edges, _odd, (odd, e) -> CASE
+    WHEN e.y2 < y THEN odd
+    WHEN e.y1 > y THEN odd != ((e.x1 >= _east) != (e.x2 >= _east))
+    WHEN {_LEFT_OF_EDGE} = 0 AND x >= least(e.x1, e.x2) AND x <= greatest(e.x1, e.x2) THEN NULL
+    ELSE odd != (e.y2 > y AND ({_LEFT_OF_EDGE} > 0) != (e.x2 >= _east)) END)"""
 
 
 def containment_join(
@@ -30,7 +38,7 @@ def containment_join(
     tiled = areas if isinstance(areas, TiledAreas) else tile_areas(areas)
     pairs = (
         tiled.join(points, _cell_of_point, on)
-        .where(f"x > _xmin AND x < _xmax AND y > _ymin AND y < _ymax AND {strictly_inside('x', 'y')}")
+        .where(f"x > _xmin AND x < _xmax AND y > _ymin AND y < _ymax AND {_STRICTLY_INSIDE}")
         .drop(*TILE_COLUMNS)
     )
     if how == "inner":

@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from terranest.functions.geometry import oriented_rings, segments
 from terranest.operators.clipping import clip_segments, smallest_cell_for
+from terranest.operators.joins import skew_safe_join
 from terranest.operators.parallel import spread
 from terranest.operators.tiles import tile_areas
+from terranest.sources.scratch import materialise
 
+_SEGMENT = ["ax", "ay", "bx", "by"]
 # Both shapes bring a stretch of border that they have in common, so each brings half.
 _SHARE_INSIDE = "(t1 - t0) * IF(on_right, 1, 0.5d)"
 
 
 def overlaps(shapes: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``shared_area`` of each two shapes ``id_a`` below ``id_b`` that overlap."""
-    pieces = _border_pieces(shapes.withColumn("side", F.lit(0)), "array(0)", on).where("on_left AND id != other_id")
+    shapes = _on_side(shapes, 0)
+    pieces = _clip(_borders(spread(shapes)), shapes, "array(0)", on).where("on_left")
     return pieces.groupBy(*on, F.expr("least(id, other_id) AS id_a"), F.expr("greatest(id, other_id) AS id_b")).agg(
         F.expr(f"sum({_swept('IF(id < other_id, origin, other_origin)')} * {_SHARE_INSIDE}) AS shared_area")
     )
@@ -31,7 +35,8 @@ def overlaps(shapes: DataFrame, on: Sequence[str]) -> DataFrame:
 
 def intersections(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``shared_area`` of each ``left_id`` and ``right_id`` that overlap."""
-    pieces = _border_pieces(_sided(left, right), "array(1 - side)", on).where("on_left")
+    shapes = materialise(_on_side(left, 0).unionByName(_on_side(right, 1)))
+    pieces = _clip(_borders(spread(shapes)), shapes, "array(1 - side)", on).where("on_left")
     pair = [F.expr("IF(side = 0, id, other_id) AS left_id"), F.expr("IF(side = 0, other_id, id) AS right_id")]
     return pieces.groupBy(*on, *pair).agg(
         F.expr(f"sum({_swept('IF(side = 0, origin, other_origin)')} * {_SHARE_INSIDE}) AS shared_area")
@@ -42,48 +47,67 @@ def covered_areas(shapes: DataFrame, covers: DataFrame, on: Sequence[str]) -> Da
     """The ``covered_area`` of each shape that any cover reaches. Ground under several covers counts once.
 
     Its border is the shape's border where a cover lies on the inner side, and each cover's border
-    inside the shape where no other cover continues beyond it.
+    inside the shape where no other cover continues beyond it. In a map most segments are shared
+    exactly, which settles them by an equi-join; only the others are clipped.
     """
-    pieces = _border_pieces(_sided(shapes, covers), "IF(side = 0, array(1), array(0, 1))", on).where(
-        """NOT (side = other_side AND id = other_id) AND CASE
-               WHEN side = 0 THEN on_left
-               WHEN other_side = 0 THEN on_left AND on_right
-               ELSE on_right OR other_id < id END"""
+    shapes, covers, key = _on_side(shapes, 0), _on_side(covers, 1), [*_SEGMENT, *on]
+    both_ways = """inline(array(struct(ax, ay, bx, by, false AS is_beyond),
+                                struct(bx AS ax, by AS ay, ax AS bx, ay AS by, true AS is_beyond)))"""
+    cover_borders = materialise(
+        _borders(covers)
+        .selectExpr(*on, "side", "id", both_ways)
+        .groupBy(*key, "side")
+        .agg(F.expr("min(IF(is_beyond, NULL, id)) AS id"), F.expr("bool_or(is_beyond) AS is_between_covers"))
+        .where("id IS NOT NULL")
     )
-    along = Window.partitionBy(*on, "side", "id", "segment_no").orderBy("t")
+    shared = cover_borders.selectExpr(*key, "true AS is_shared")
+    own_borders = materialise(skew_safe_join(_borders(shapes), shared, key, "left"))
+    unsettled = own_borders.where("is_shared IS NULL").unionByName(cover_borders.where("NOT is_between_covers"), True)
+
+    pieces = _clip(spread(unsettled), shapes.unionByName(covers), "IF(side = 0, array(1), array(0, 1))", on)
+    terms = _covered_terms(pieces, on).union(own_borders.where("is_shared").selectExpr(*on, "id", _swept("origin")))
+    return terms.groupBy(*on, "id").agg(F.sum("term").alias("covered_area"))
+
+
+def _covered_terms(pieces: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Walk along each segment, counting the covers on the side that matters, and give each shape its terms."""
+    matters = """CASE WHEN side = 0 THEN on_left
+                      WHEN other_side = 0 THEN on_left AND on_right
+                      ELSE on_right OR other_id < id END"""
+    along = Window.partitionBy(*on, "side", "id", *_SEGMENT).orderBy("t")
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     walked = (
-        pieces.selectExpr("*", "inline(array(struct(t0 AS t, 1 AS opens), struct(t1 AS t, -1 AS opens)))")
+        pieces.where(matters)
+        .selectExpr("*", "inline(array(struct(t0 AS t, 1 AS opens), struct(t1 AS t, -1 AS opens)))")
         .withColumn("n_covers", F.sum(F.expr("opens * other_side")).over(so_far))
         .withColumn("ahead", F.coalesce(F.lead("t").over(along) - F.col("t"), F.lit(0.0)))
         .withColumn("bare_ahead", F.expr("IF(n_covers = 0, ahead, 0d)"))
         .withColumn("bare_behind", F.sum("bare_ahead").over(so_far) - F.col("bare_ahead"))
     )
     share = "IF(side = 0, ahead - bare_ahead, -opens * bare_behind)"
-    return (
-        walked.where("side != other_side")
-        .groupBy(*on, F.expr("IF(side = 0, id, other_id) AS shape_id"))
-        .agg(F.expr(f"sum({_swept('IF(side = 0, origin, other_origin)')} * {share}) AS covered_area"))
-        .withColumnRenamed("shape_id", "id")
+    return walked.where("side != other_side").selectExpr(
+        *on, "IF(side = 0, id, other_id) AS id", f"{_swept('IF(side = 0, origin, other_origin)')} * {share} AS term"
     )
 
 
-def _sided(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.withColumn("side", F.lit(0)).unionByName(second.withColumn("side", F.lit(1)))
+def _on_side(shapes: DataFrame, side: int) -> DataFrame:
+    return shapes.selectExpr("*", f"{side} AS side", "struct(geom.xmin AS x, geom.ymin AS y) AS origin")
+
+
+def _borders(shapes: DataFrame) -> DataFrame:
+    """The segments of each shape's border, run with the shape on their left."""
+    return shapes.withColumn("rings", oriented_rings()).select("*", F.inline(segments("rings"))).drop("geom", "rings")
 
 
-def _border_pieces(shapes: DataFrame, other_sides: str, on: Sequence[str]) -> DataFrame:
-    """Each border, run with its shape on the left, clipped to the shapes of the ``other_sides``."""
-    anchored = shapes.withColumn("origin", F.expr("struct(geom.xmin AS x, geom.ymin AS y)"))
-    others = anchored.selectExpr(*on, "side AS other_side", "id AS other_id", "origin AS other_origin", "geom")
-    shape = [*on, "side", "id", "origin"]
-    borders = (
-        spread(anchored)
-        .withColumn("rings", oriented_rings())
-        .select(*shape, F.posexplode(segments("rings")).alias("segment_no", "segment"))
-        .selectExpr(*shape, "segment_no", "segment.*", f"explode({other_sides}) AS other_side")
+def _clip(borders: DataFrame, shapes: DataFrame, other_sides: str, on: Sequence[str]) -> DataFrame:
+    """Borders clipped to the other shapes on the ``other_sides``."""
+    others = shapes.selectExpr(*on, "side AS other_side", "id AS other_id", "origin AS other_origin", "geom")
+    return clip_segments(
+        borders.selectExpr(*on, "side", "id", "origin", *_SEGMENT, f"explode({other_sides}) AS other_side"),
+        tile_areas(others, smallest_cell_for(shapes)),
+        on=[*on, "other_side"],
+        where="side != other_side OR id != other_id",
     )
-    return clip_segments(borders, tile_areas(others, smallest_cell_for(shapes)), [*on, "other_side"])
 
 
 def _swept(origin: str) -> str:

@@ -23,3 +23,8 @@ def spread(frame: DataFrame) -> DataFrame:
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if 0 < files.input_count(frame) < cores else frame
+
+
+def spread_by(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` into all shuffle partitions. Spark would merge them by size, though the work is costly."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

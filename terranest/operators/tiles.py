@@ -13,14 +13,16 @@ point of the cell. Holes and ring direction need no special care.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from terranest.functions.fragments import clamp, per_segment, side
-from terranest.operators.parallel import spread
+from terranest.functions.arrays import offsets_of, ranges, ring_edges, with_columns
 from terranest.sources.scratch import materialise
 
 BROADCAST_BYTES = 64 << 20
@@ -29,9 +31,10 @@ SMALLEST_CELL = 1e-6
 CELL = ["_zoom", "_cx", "_cy"]
 CELL_SIZE = "pow(4, _zoom)"
 TILE_COLUMNS = [*CELL, "_xmin", "_ymin", "_xmax", "_ymax", "_east", "_odd", "_edges"]
+EDGE_FIELDS = ["x1", "y1", "x2", "y2"]
 
 # A tile also answers for points this share of a cell outside it, which absorbs rounding.
-_MARGIN = "1e-4"
+_MARGIN = 1e-4
 _BYTES_PER_VERTEX = 80
 _BYTES_PER_TILE = 150
 
@@ -77,11 +80,10 @@ def tile_areas(areas: DataFrame, smallest_cell: float = SMALLEST_CELL) -> TiledA
     are broadcast; these tend to be the coarse ones, whose cells would be the hottest keys. The
     others are shuffled, and adaptive execution splits the cells that are crowded with probes.
     """
-    carried = [column for column in areas.columns if column != "geom"]
+    polygons = _polygons(areas, smallest_cell)
     cells = f"((_xmax - _xmin) / {CELL_SIZE} + 1) * ((_ymax - _ymin) / {CELL_SIZE} + 1)"
     weights = (
-        _polygons(areas, carried, smallest_cell)
-        .groupBy("_zoom")
+        polygons.groupBy("_zoom")
         .agg(F.expr(f"sum(_vertices * {_BYTES_PER_VERTEX}d + {cells} * {_BYTES_PER_TILE})"))
         .collect()
     )
@@ -91,27 +93,17 @@ def tile_areas(areas: DataFrame, smallest_cell: float = SMALLEST_CELL) -> TiledA
         spent += weight
         zooms["broadcast" if spent <= BROADCAST_BYTES else "merge"].append(zoom)
 
-    polygons = _polygons(spread(areas), carried, smallest_cell)
     strategies = [strategy for strategy in zooms if zooms[strategy]] or ["broadcast"]
     layers = []
     for strategy in strategies:
         chosen = polygons.where(F.col("_zoom").isin(zooms[strategy])) if len(strategies) > 1 else polygons
-        layers.append(_Layer(sorted(zooms[strategy]), _cut(chosen, carried), strategy))
+        layers.append(_Layer(sorted(zooms[strategy]), _tiles(chosen), strategy))
     return TiledAreas(layers)
 
 
-def strictly_inside(x: str, y: str) -> str:
-    """SQL for whether a point of a tile's cell is inside the tile's area and on none of its rings."""
-    left = side(("e.x1", "e.y1"), ("e.x2", "e.y2"), (x, y))
-    return f"""coalesce(aggregate(_edges, _odd, (odd, e) -> CASE
-        WHEN e.y2 < {y} THEN odd
-        WHEN e.y1 > {y} THEN odd != ((e.x1 >= _east) != (e.x2 >= _east))
-        WHEN {left} = 0 AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) THEN NULL
-        ELSE odd != (e.y2 > {y} AND ({left} > 0) != (e.x2 >= _east)) END), false)"""
-
-
-def _polygons(areas: DataFrame, carried: list[str], smallest_cell: float) -> DataFrame:
+def _polygons(areas: DataFrame, smallest_cell: float) -> DataFrame:
     """One row per polygon, with its box and a zoom that gives it fewer cells than vertices."""
+    carried = [column for column in areas.columns if column != "geom"]
     cell = f"greatest(greatest(_xmax - _xmin, _ymax - _ymin) * 1.5d / sqrt(_vertices), {smallest_cell}d)"
     return (
         areas.selectExpr(*carried, "explode(geom.parts) AS _rings")
@@ -127,43 +119,55 @@ def _polygons(areas: DataFrame, carried: list[str], smallest_cell: float) -> Dat
     )
 
 
-def _cut(polygons: DataFrame, carried: list[str]) -> DataFrame:
-    """Cut polygons into columns and the columns into cells, without a shuffle."""
-
-    def covering(low: str, high: str) -> str:
-        return f"sequence(floor({low} / _size - {_MARGIN}), floor({high} / _size + {_MARGIN}))"
-
-    def height_at(x: str, if_vertical: str) -> str:
-        along = clamp(f"({x} - e.x1) / (e.x2 - e.x1)")
-        return f"IF(e.x1 = e.x2, {if_vertical}, e.y1 + (e.y2 - e.y1) * {along})"
-
-    # Edges point north, so two neighbours compute the same side for the edge that they share.
-    northward = """IF(a.y <= b.y, struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2),
-                                  struct(b.x AS x1, b.y AS y1, a.x AS x2, a.y AS y2))"""
-    west, east = f"(_cx - {_MARGIN}) * _size", f"(_cx + 1 + {_MARGIN}) * _size"
-    columns = f"""transform({covering("_xmin", "_xmax")}, _cx -> struct(
-        _cx AS _cx,
-        filter(_outline, e -> least(e.x1, e.x2) <= {east} AND greatest(e.x1, e.x2) >= {west}) AS _column))"""
-    lowest = height_at(f"IF(e.x1 < e.x2, {west}, {east})", "e.y1")
-    highest = height_at(f"IF(e.x1 < e.x2, {east}, {west})", "e.y2")
-    cells = """transform(sequence(array_min(_from), array_max(_to)), _cy -> struct(
-        _cy AS _cy,
-        size(filter(_column, (e, i) -> _from[i] > _cy AND (e.x1 >= _east) != (e.x2 >= _east))) % 2 = 1 AS _odd,
-        filter(_column, (e, i) -> _from[i] <= _cy AND _to[i] >= _cy) AS _edges))"""
-    kept = [*carried, "_zoom", "_xmin", "_ymin", "_xmax", "_ymax"]
-    return (
-        polygons.selectExpr(
-            *kept,
-            f"{CELL_SIZE} AS _size",
-            f"flatten(transform(_rings, ring -> {per_segment('ring', northward)})) AS _outline",
-        )
-        .selectExpr(*kept, "_size", f"inline({columns})")
-        .selectExpr(
-            "*",
-            "(_cx + 1) * _size AS _east",
-            f"transform(_column, e -> floor({lowest} / _size - {_MARGIN})) AS _from",
-            f"transform(_column, e -> floor({highest} / _size + {_MARGIN})) AS _to",
-        )
-        .selectExpr(*kept, "_cx", "_east", f"inline({cells})")
-        .where("_odd OR size(_edges) > 0")
-    )
+def _tiles(polygons: DataFrame) -> DataFrame:
+    """Cut polygons where they lie, without a shuffle. Spark's array functions take ten times as long for this."""
+    edges = "array<struct<x1: double, y1: double, x2: double, y2: double>>"
+    added = StructType.fromDDL(f"_cx bigint, _cy bigint, _east double, _odd boolean, _edges {edges}")
+    polygons = polygons.drop("_vertices")
+    return polygons.mapInArrow(_cut_batches, StructType([*polygons.drop("_rings").schema, *added]))
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # Edges point north, so two neighbours compute the same side for the edge that they share.
+        starts, ends, polygon = ring_edges(batch["_rings"])
+        a, b = np.where(starts.imag <= ends.imag, [starts, ends], [ends, starts])
+
+        # The cells of all polygons get one running number, column by column and from the south.
+        size = 4.0 ** batch["_zoom"].to_numpy()
+        first_column, n_columns = _cell_range(batch["_xmin"].to_numpy() / size, batch["_xmax"].to_numpy() / size, 2)
+        first_row, n_rows = _cell_range(batch["_ymin"].to_numpy() / size, batch["_ymax"].to_numpy() / size, 2)
+        first_cell = offsets_of(n_columns * n_rows)
+
+        edge, column, row, height, crosses_east = _column_stretches(a / size[polygon], b / size[polygon])
+        own = polygon[edge]
+        lowest = first_cell[own] + (column - first_column[own]) * n_rows[own] + row - first_row[own]
+        touched = ranges(lowest, height)
+        n_edges = np.bincount(touched, minlength=first_cell[-1])
+        # Rings cross a line an even number of times, so the crossings above are odd if those below are.
+        odd = np.cumsum(np.bincount(lowest[crosses_east], minlength=first_cell[-1])) % 2 == 1
+
+        cells = np.flatnonzero(odd | (n_edges > 0))
+        own = np.searchsorted(first_cell, cells, side="right") - 1
+        cx, cy = np.divmod(cells - first_cell[own], n_rows[own]) + np.array([first_column[own], first_row[own]])
+        edge = np.repeat(edge, height)[np.argsort(touched, kind="stable")]
+        edges = pa.StructArray.from_arrays([a.real[edge], a.imag[edge], b.real[edge], b.imag[edge]], EDGE_FIELDS)
+        added = {"_cx": cx, "_cy": cy, "_east": (cx + 1) * size[own], "_odd": odd[cells]}
+        added["_edges"] = pa.ListArray.from_arrays(offsets_of(n_edges[cells]), edges)
+        yield with_columns(batch.drop_columns("_rings").take(own), added)
+
+
+def _column_stretches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Northward edges on a unit grid, column by column: edge, column, lowest row, rows, and whether it crosses east."""
+    first, count = _cell_range(np.minimum(a.real, b.real), np.maximum(a.real, b.real))
+    edge, column = np.repeat(np.arange(len(a)), count), ranges(first, count)
+    a, b, run = a[edge], b[edge], (b - a)[edge]
+    sides = np.array([column - _MARGIN, column + 1 + _MARGIN])
+    along = np.sort(np.clip((sides - a.real) / np.where(run.real == 0, 1e-200, run.real), 0, 1), axis=0)
+    row, height = _cell_range(*(a.imag + run.imag * along))
+    return edge, column, row, height, (a.real >= column + 1) != (b.real >= column + 1)
+
+
+def _cell_range(low: np.ndarray, high: np.ndarray, margins: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    first = np.floor(low - margins * _MARGIN).astype(np.int64)
+    return first, np.floor(high + margins * _MARGIN).astype(np.int64) - first + 1

@@ -24,7 +24,7 @@ from terranest.hierarchy.build import with_geometry
 from terranest.levels import child_level, parent_level, recorded_parent
 from terranest.operators.boxes import split_boxes
 from terranest.operators.joins import skew_safe_join
-from terranest.operators.parallel import spread
+from terranest.operators.parallel import spread, spread_by
 from terranest.quality.ownership import HAIRLINE, PIECES, border_pieces
 from terranest.quality.simplify import simplify_areas
 from terranest.schemas import PARTS
@@ -92,8 +92,7 @@ def _in_small_boxes(shapes: DataFrame, vertices_per_box: int) -> DataFrame:
             break
         small.append(boxes.join(crowded, ["col", "row"], "anti"))
         boxes = boxes.join(crowded, ["col", "row"], "semi")
-    partitions = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stack([*small, boxes]).repartition(partitions, "col", "row")
+    return spread_by(stack([*small, boxes]), "col", "row")
 
 
 def _enclosed(pieces: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ Positions are complex numbers, and units are numbered in their order of preceden
 import numpy as np
 import pyarrow as pa
 
-from terranest.functions.arrays import offsets_of, ranges, to_segments
+from terranest.functions.arrays import ranges, ring_edges, to_segments
 
 PIECES = "hierarchy_level int, id bigint, is_remainder boolean, facing bigint, ax double, ay double, bx double, by double"
 HAIRLINE = 1e-9
@@ -35,8 +35,8 @@ def border_pieces(units: pa.Table) -> pa.Table:
         for n, in_parent in reversed(children.items()):
             owners[in_parent & ground.inside[n]] = n
         gaps, nearest = owners == _NOBODY, np.full(len(owners), np.inf)
-        for n, in_parent in children.items():
-            slivers, distance = ground.slivers(np.flatnonzero(gaps & in_parent), n, max(children), rows[n]["reach"])
+        for n in (n for n, in_parent in children.items() if gaps[in_parent].any()):
+            slivers, distance = ground.slivers(np.flatnonzero(gaps & children[n]), n, max(children), rows[n]["reach"])
             # A sliver is about equally near to both its sides, and should go to one of them whole.
             wins = distance < nearest[slivers] / 2
             owners[slivers[wins]], nearest[slivers[wins]] = n, distance[wins]
@@ -54,13 +54,10 @@ class _Trapezoids:
     """The trapezoids of a box, strip by strip from the bottom up. The box itself counts as a last unit."""
 
     def __init__(self, rings_of_unit: pa.ListArray, box: dict):
-        rings = rings_of_unit.flatten()
-        points = rings.flatten().field("x").to_numpy() + 1j * rings.flatten().field("y").to_numpy()
-        units = rings_of_unit.value_parent_indices().to_numpy()[rings.value_parent_indices()]
-        first = np.delete(np.arange(len(points)), offsets_of(rings.value_lengths())[1:] - 1)
+        starts, ends, units = ring_edges(rings_of_unit)
         frame = complex(box["west"], box["south"]) + np.array([0, 1, 1 + 1j, 1j, 0]) * box["width"]
-        self._starts, self._ends = np.r_[points[first], frame[:-1]], np.r_[points[first + 1], frame[1:]]
-        self._units = np.r_[units[first], [len(rings_of_unit)] * 4]
+        self._starts, self._ends = np.r_[starts, frame[:-1]], np.r_[ends, frame[1:]]
+        self._units = np.r_[units, [len(rings_of_unit)] * 4]
 
         # Rings have their unit on the left, so going up, an eastward edge enters it and a westward one leaves it.
         eastward = np.sign((self._ends - self._starts).real).astype(np.int8)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from terranest.functions.arrays import offsets_of, ranges, to_segments
+from terranest.functions.arrays import as_points, offsets_of, ranges, to_segments
 from terranest.functions.geometry import geometry
 from terranest.operators.parallel import spread
 
@@ -30,7 +30,7 @@ def _thin_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterat
         polygons = batch["parts"].flatten()
         rings = polygons.flatten()
         vertices, bounds = rings.flatten(), offsets_of(rings.value_lengths())
-        keep = _kept_vertices(vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy(), bounds, tolerance)
+        keep = _kept_vertices(as_points(vertices), bounds, tolerance)
         parts = pa.ListArray.from_arrays(offsets_of(keep)[bounds], vertices.filter(keep))
         for level in (polygons, batch["parts"]):
             parts = pa.ListArray.from_arrays(offsets_of(level.value_lengths()), parts)
