@@ -5,7 +5,7 @@ The localities are instead summed up under every combination of fields that a fo
 and a request looks up the one combination that it gave.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terranest.addresses.views import LABEL_LEVELS, address_units
@@ -65,26 +65,38 @@ def valid_requests(requests: DataFrame, units: DataFrame, *columns: str) -> Data
 def validate_streets(requests: DataFrame, release: Release) -> DataFrame:
     """Whether the street of each valid request exists in its locality, or at least in its city."""
     with_street = requests.withColumn("street", normalised("street")).where("street != ''")
-    asked = materialise(valid_requests(with_street, release.units, "street"))
+    cities = release.units.where(at_level(LOCALITY)).groupBy(F.col("id").alias("locality_id")).agg(_cities())
+    asked = materialise(skew_safe_join(valid_requests(with_street, release.units, "street"), cities, "locality_id"))
+
     roads = release.roads.selectExpr("id", "name AS street", "locality_id", "city_id").where("street != ''")
+    in_locality = roads.groupBy("street", "locality_id").agg(_answer("in_locality", "count(DISTINCT id)", "min(id)"))
+    answers = skew_safe_join(asked, in_locality, ["street", "locality_id"], "left")
+    answers = skew_safe_join(answers, _in_cities(asked, roads), ["street", "cities"], "left")
+    answer = F.coalesce("in_locality", "in_city", _answer("not_found", "0L", "bigint(NULL)"))
+    return answers.withColumn("answer", answer).select("request_id", "locality_id", "answer.*")
+
+
+def _in_cities(asked: DataFrame, roads: DataFrame) -> DataFrame:
+    """The answer for each asked street and set of cities.
+
+    A locality and a road can each record several cities. Both sides are summed up by that set, so
+    a road counts once without being paired with every request for its name.
+    """
+    wanted = asked.select("street", "cities").distinct().selectExpr("*", "explode(cities) AS city_id")
+    offered = (
+        roads.groupBy("id", "street")
+        .agg(_cities().alias("road_cities"))
+        .groupBy("street", "road_cities")
+        .agg(F.count("*").alias("n_roads"), F.min("id").alias("id"))
+        .selectExpr("*", "explode(road_cities) AS city_id")
+    )
+    meeting = wanted.join(offered, ["street", "city_id"]).drop("city_id").distinct()
+    return meeting.groupBy("street", "cities").agg(_answer("in_city", "sum(n_roads)", "min(id)"))
 
-    def found(status: str) -> list:
-        return [F.expr(f"struct('{status}' AS status, count(DISTINCT id) AS n_roads, min(id) AS road_id) AS {status}")]
 
-    # Localities that record the same cities share one answer, so a city's roads are counted once.
-    cities = (
-        release.units.where(at_level(LOCALITY))
-        .groupBy(F.col("id").alias("locality_id"))
-        .agg(F.expr("sort_array(collect_set(city_id)) AS cities"))
-    )
-    city_sets = cities.select("cities").distinct().selectExpr("cities", "explode(cities) AS city_id")
-    in_city = skew_safe_join(roads, city_sets, "city_id").groupBy("street", "cities").agg(*found("in_city"))
-    in_locality = roads.groupBy("street", "locality_id").agg(*found("in_locality"))
-
-    answers = skew_safe_join(asked, cities, "locality_id")
-    answers = skew_safe_join(answers, in_locality, ["street", "locality_id"], "left")
-    answers = skew_safe_join(answers, in_city, ["street", "cities"], "left")
-    not_found = "struct('not_found' AS status, 0L AS n_roads, bigint(NULL) AS road_id)"
-    return answers.withColumn("answer", F.expr(f"coalesce(in_locality, in_city, {not_found})")).select(
-        "request_id", "locality_id", "answer.*"
-    )
+def _cities() -> Column:
+    return F.expr("sort_array(collect_set(city_id)) AS cities")
+
+
+def _answer(status: str, n_roads: str, road_id: str) -> Column:
+    return F.expr(f"struct('{status}' AS status, {n_roads} AS n_roads, {road_id} AS road_id) AS {status}")

@@ -18,11 +18,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terranest.functions.arrays import offsets_of, ranges, ring_edges, with_columns
+from terranest.functions.geometry import length_by
 from terranest.sources.scratch import materialise
 
 BROADCAST_BYTES = 64 << 20
@@ -35,7 +36,7 @@ EDGE_FIELDS = ["x1", "y1", "x2", "y2"]
 
 # A tile also answers for points this share of a cell outside it, which absorbs rounding.
 _MARGIN = 1e-4
-_BYTES_PER_VERTEX = 80
+_BYTES_PER_EDGE = 48
 _BYTES_PER_TILE = 150
 
 
@@ -81,12 +82,7 @@ def tile_areas(areas: DataFrame, smallest_cell: float = SMALLEST_CELL) -> TiledA
     others are shuffled, and adaptive execution splits the cells that are crowded with probes.
     """
     polygons = _polygons(areas, smallest_cell)
-    cells = f"((_xmax - _xmin) / {CELL_SIZE} + 1) * ((_ymax - _ymin) / {CELL_SIZE} + 1)"
-    weights = (
-        polygons.groupBy("_zoom")
-        .agg(F.expr(f"sum(_vertices * {_BYTES_PER_VERTEX}d + {cells} * {_BYTES_PER_TILE})"))
-        .collect()
-    )
+    weights = polygons.groupBy("_zoom").agg(F.sum(_tile_bytes(areas))).collect()
     zooms = {"broadcast": [], "merge": []}
     spent = 0
     for zoom, weight in sorted(weights, key=lambda row: row[1]):
@@ -119,6 +115,14 @@ def _polygons(areas: DataFrame, smallest_cell: float) -> DataFrame:
     )
 
 
+def _tile_bytes(areas: DataFrame) -> Column:
+    """The size of a polygon's tiles: one for each cell of its box, and an edge again at each grid line it crosses."""
+    cells = f"((_xmax - _xmin) / {CELL_SIZE} + 1) * ((_ymax - _ymin) / {CELL_SIZE} + 1)"
+    texts = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in areas.dtypes if kind == "string")
+    crossings = length_by("abs(b.x - a.x) + abs(b.y - a.y)", "array(_rings)") / F.expr(CELL_SIZE)
+    return F.expr(f"{cells} * ({_BYTES_PER_TILE}{texts})") + (crossings + F.col("_vertices")) * _BYTES_PER_EDGE
+
+
 def _tiles(polygons: DataFrame) -> DataFrame:
     """Cut polygons where they lie, without a shuffle. Spark's array functions take ten times as long for this."""
     edges = "array<struct<x1: double, y1: double, x2: double, y2: double>>"

@@ -77,6 +77,7 @@ def subarea_check(elements: Elements) -> DataFrame:
 def tag_profile(elements: Elements) -> DataFrame:
     """For each element type and tag key, how common it is, how many values it has and its commonest."""
     everything = elements.stacked()
+    # One row per element type, so it is always small enough to broadcast.
     totals = everything.groupBy("element_type").agg(F.count_distinct("id").alias("total"))
     return (
         everything.selectExpr("element_type", "id", "explode(tags) AS (tag_key, value)")

@@ -1,5 +1,7 @@
 """The few file system calls that DataFrames do not offer, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,10 +58,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing one is refused."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name under ``parent``. It alone is removed when the application ends."""
+    folder = f"{parent}/terranest-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder

@@ -53,9 +53,7 @@ def materialise_split(frame: DataFrame, column: str, values: Iterable) -> list[D
 
 @functools.lru_cache(maxsize=8)
 def _application_folder(spark: SparkSession) -> str:
-    folder = f"{_shared_folder(spark)}/terranest-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
 def _shared_folder(spark: SparkSession) -> str:

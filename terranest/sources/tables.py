@@ -137,7 +137,8 @@ def read_units(spark: SparkSession, folder: str) -> DataFrame:
     """The units of a stored release: its seven level tables, or else its ``admin_units``."""
     if not files.exists(spark, table_path(folder, LEVELS[0].table)):
         return read_table(spark, folder, "admin_units")
-    return stack(read_table(spark, folder, level.table) for level in LEVELS).select(*table_columns("admin_units"))
+    # Under the stacked schema, the ancestor columns that a level lacks read as null.
+    return spark.read.schema(TABLES["admin_units"]).parquet(*(table_path(folder, level.table) for level in LEVELS))
 
 
 def read_roads(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from terranest.operators import tiles
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.ranking import rank_within, top_per_group
 from terranest.places.queries import containment_join
-from terranest.sources import files, scratch
+from terranest.sources import scratch
 from tests.support import assert_same_rows, executed_plan, settings
 
 AS_IF_LARGE = {
@@ -69,8 +69,3 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(ClusterSession())
-
-
-def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
