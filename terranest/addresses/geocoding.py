@@ -10,11 +10,10 @@ from terranest.hierarchy.build import distinct_units
 from terranest.levels import DEEPEST_FIRST, LOCALITY, UNIT_COLUMNS, at_level, deepest_id, deepest_level
 from terranest.operators.box_tree import SEGMENTS_IN_PLANE, nearest
 from terranest.operators.containment import containment_join
-from terranest.operators.joins import skew_safe_join
-from terranest.operators.parallel import spread
+from terranest.operators.joins import skew_safe_join, stack
 from terranest.roads.anchoring import distinct_roads
-from terranest.sources.scratch import materialise
-from terranest.sources.tables import stack
+from terranest.runtime.parallel import spread
+from terranest.runtime.scratch import materialise
 
 ROAD_REACH_DEGREES = 0.05
 _TIE_DEGREES = 1e-12

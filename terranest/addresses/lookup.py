@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from terranest.addresses.validation import FORM_FIELDS, distinct_requests, name_patterns
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.ranking import top_per_group
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 
 _SCORE = " + ".join(f"int({field} != '')" for field in FORM_FIELDS)
 
@@ -54,13 +54,17 @@ def _count_localities(top_hits: DataFrame, patterns: DataFrame) -> DataFrame:
     """
     rivals = F.count("*").over(Window.partitionBy("request_id", "locality"))
     rivalling = top_hits.withColumn("rivals", rivals).where("rivals > 1")
-    width = " + ".join(f"int(max({field}) != '')" for field in FORM_FIELDS)
-    forks = " OR ".join(f"min(nullif({field}, '')) != max({field})" for field in FORM_FIELDS[1:])
-    forked = patterns.groupBy("locality_id").agg(F.expr(f"{forks} OR max({_SCORE}) < {width} AS is_forked"))
+    forked = patterns.join(_with_several_chains(patterns), "locality_id", "semi")
     counted_twice = (
-        skew_safe_join(rivalling, patterns.join(forked.where("is_forked"), "locality_id", "semi"), FORM_FIELDS)
+        skew_safe_join(rivalling, forked, FORM_FIELDS)
         .groupBy("request_id", "locality_id")
         .agg(F.expr("1 - count(*) AS n_localities"))
     )
     counts = top_hits.select("request_id", "n_localities").unionByName(counted_twice.drop("locality_id"))
     return counts.groupBy("request_id").agg(F.sum("n_localities").alias("n_best"))
+
+
+def _with_several_chains(patterns: DataFrame) -> DataFrame:
+    """The localities with more patterns than their fullest one accounts for by leaving fields out."""
+    counted = patterns.groupBy("locality_id").agg(F.count("*").alias("n_patterns"), F.expr(f"max({_SCORE}) AS fullest"))
+    return counted.where("n_patterns > shiftleft(1, fullest - 1)")

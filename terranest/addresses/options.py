@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from terranest.levels import COUNTRY, LOCALITY, at_level, parent_level, recorded_parent
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.ranking import rank_within, top_per_group
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 from terranest.sources.tables import Release
 
 

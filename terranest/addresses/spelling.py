@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from terranest.addresses.validation import distinct_requests
 from terranest.functions.text import normalised
 from terranest.levels import LOCALITY, at_level
-from terranest.operators.similarity import closest_spellings, similar_pairs
-from terranest.sources.scratch import materialise
+from terranest.operators.edit_distance import closest_spellings
+from terranest.operators.trigrams import similar_pairs
+from terranest.runtime.scratch import materialise
 
 
 def locality_names(units: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: forms, containment
-SELECT request_id, CASE WHEN NOT has_position THEN 'no_position' WHEN count(area_id) = 0 THEN 'outside' ELSE 'found' END AS status,
+SELECT request_id,
+       CASE WHEN NOT has_position THEN 'no_position' WHEN count(area_id) = 0 THEN 'outside' ELSE 'found' END AS status,
        min(area_id) FILTER (area_level = 10) AS bloc_id, min(area_id) FILTER (area_level = 9) AS locality_id,
        min(area_id) FILTER (area_level = 8) AS neighborhood_id, min(area_id) FILTER (area_level = 7) AS municipality_id,
        min(area_id) FILTER (area_level = 6) AS city_id, min(area_id) FILTER (area_level = 4) AS province_id,

@@ -12,7 +12,7 @@ from terranest.addresses.views import LABEL_LEVELS, address_units
 from terranest.functions.text import normalised
 from terranest.levels import LOCALITY, at_level
 from terranest.operators.joins import skew_safe_join
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 from terranest.sources.tables import Release
 
 FORM_FIELDS = [level.table for level in LABEL_LEVELS]

@@ -1,5 +1,7 @@
 -- uses: effective_changes
-WITH edited AS (SELECT element_type, id, if(change_kind = 'delete', 'deleted', 'edited') AS cause FROM effective_changes),
+WITH edited AS (
+    SELECT element_type, id, if(change_kind = 'delete', 'deleted', 'edited') AS cause FROM effective_changes
+),
 with_ways AS (
     FROM edited
     UNION SELECT 'way', id, 'node' FROM (SELECT id, unnest(refs) AS node FROM osm_ways)

@@ -11,11 +11,11 @@ from terranest.catalog import PACKAGES, named_queries
 from terranest.hierarchy.build import MIRROR_CAPITAL, CityMirror
 from terranest.hierarchy.checks import KeyViolationError
 from terranest.plans import checking, graph_loading, importing, publishing, rebuilding, updating, workflow
-from terranest.session import build_session
+from terranest.runtime.session import build_session
 from terranest.sources.graph_csv import read_graph_csv
 from terranest.sources.pbf import read_extract
-from terranest.sources.tables import Features, Release, read_table
-from terranest.streaming.runtime import StreamTarget
+from terranest.sources.tables import Features, Release, read_table, register_tables
+from terranest.streaming.target import StreamTarget
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -105,6 +105,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the result of a Spark SQL statement over the tables of a folder."""
+    register_tables(spark, args.data)
+    spark.sql(args.statement).show(truncate=False)
+
+
 def _list_queries() -> None:
     for package in PACKAGES:
         print(package)
@@ -120,7 +126,9 @@ def _mirror(args: argparse.Namespace) -> CityMirror:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="terranest", description=__doc__)
     parser.add_argument(
-        "--conf", action="append", default=[], type=lambda s: s.split("=", 1), metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", action="append", default=[], type=lambda s: s.split(
+            "=", 1
+        ), metavar="KEY=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -142,7 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, "extract", "target")
     refresh.add_argument("--start-at", choices=workflow.STAGES, help="run this stage and the later ones again")
     for mirroring in (rebuild, refresh):
-        mirroring.add_argument("--mirror", nargs="*", default=MIRROR_CAPITAL.names, help="provinces that are also cities")
+        mirroring.add_argument(
+            "--mirror", nargs="*", default=MIRROR_CAPITAL.names, help="provinces that are also cities"
+        )
         mirroring.add_argument("--mirror-all", action="store_true", help="mirror provinces whatever their name")
         mirroring.add_argument("--only-if-missing", action="store_true", help="mirror no province that has a city")
     command(_check, "raw", "release")
@@ -156,5 +166,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
     query = command(_query, "data", names=list(named_queries()))
     query.add_argument("--output", help="write the result to this new Parquet folder")
+    command(_sql, "data", "statement")
     commands.add_parser("list", help="List the named queries.")
     return parser

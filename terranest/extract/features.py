@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from terranest.extract.assembly import relation_areas, way_lines, ways_of
 from terranest.functions.geometry import LINE, point
-from terranest.sources.scratch import materialise
-from terranest.sources.tables import Elements, Features, stack
+from terranest.operators.joins import stack
+from terranest.runtime.scratch import materialise
+from terranest.sources.tables import Elements, Features
 
 # Tables that mix element types store a node as id, a way as -id and a relation as -id - 10^17.
 RELATION_ID_OFFSET = 10**17

@@ -14,7 +14,8 @@ from terranest.sources.tables import Elements, read_table, table_path
 def pbf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct element of the binary extract, with its lists written out as text."""
     elements = scan_extract(spark, table_path(data_dir, "osm_pbf_blocks"))
-    return elements.select("element_type", "id", "lon", "lat", *element_as_text()).dropDuplicates(["element_type", "id"])
+    as_text = elements.select("element_type", "id", "lon", "lat", *element_as_text())
+    return as_text.dropDuplicates(["element_type", "id"])
 
 
 def node_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,11 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def computed_once(value: str) -> str:
+    """``value`` as a generated column. Spark copies a plain one into every filter that reads it."""
+    return f"explode(array({value}))"
+
+
 def per_segment(vertices: str, body: str) -> str:
     """The array of ``body`` for each two consecutive vertices ``a`` and ``b``."""
     count = f"greatest(size({vertices}) - 1, 0)"

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terranest.levels import by_level
-from terranest.operators.joins import skew_safe_join
-from terranest.sources.tables import TableGroup, stack
+from terranest.operators.joins import skew_safe_join, stack
+from terranest.sources.tables import TableGroup
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terranest.graph import model, traversal
 from terranest.graph.export import graph_records
+from terranest.runtime.scratch import materialise
 from terranest.sources.graph_csv import (
     ADMIN_EDGES,
     ADMIN_NODES,
@@ -13,7 +14,6 @@ from terranest.sources.graph_csv import (
     good_records,
     parse_records,
 )
-from terranest.sources.scratch import materialise
 from terranest.sources.tables import Release, read_table
 
 

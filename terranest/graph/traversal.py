@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from terranest.graph.model import Graph
 from terranest.levels import COUNTRY
 from terranest.operators.closure import transitive_closure
-from terranest.operators.joins import skew_safe_join
-from terranest.sources.scratch import materialise
-from terranest.sources.tables import stack
+from terranest.operators.joins import skew_safe_join, stack
+from terranest.runtime.scratch import materialise
 
 
 def ancestors(graph: Graph) -> DataFrame:

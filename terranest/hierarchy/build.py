@@ -27,9 +27,8 @@ from terranest.levels import (
     child_level,
 )
 from terranest.operators.containment import containment_join
-from terranest.operators.joins import skew_safe_join
-from terranest.sources.scratch import materialise
-from terranest.sources.tables import stack
+from terranest.operators.joins import skew_safe_join, stack
+from terranest.runtime.scratch import materialise
 
 
 @dataclass(frozen=True)

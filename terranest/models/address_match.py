@@ -15,9 +15,9 @@ from terranest.addresses.validation import FORM_FIELDS, distinct_requests
 from terranest.addresses.views import address_units
 from terranest.functions.text import folded_words
 from terranest.models.classifier import split
+from terranest.operators.edit_distance import closest_spellings
 from terranest.operators.joins import skew_safe_join
-from terranest.operators.similarity import closest_spellings
-from terranest.sources.scratch import materialise, materialise_measuring
+from terranest.runtime.scratch import materialise, materialise_measuring
 
 _SHORTEST_CORRECTED = 4
 
@@ -39,8 +39,9 @@ def predict_localities(requests: DataFrame, units: DataFrame) -> DataFrame:
         candidates.withColumn("confidence", _learn(candidates.join(train, "request_id")))
         .groupBy("request_id")
         .agg(F.expr("min(struct(-confidence, locality_id AS predicted, confidence)) AS best"))
+        .select("request_id", "best.predicted", "best.confidence")
     )
-    return typed.join(best, "request_id", "left").select("request_id", "split", "label", "best.predicted", "best.confidence")
+    return materialise(typed.select("request_id", "split", "label").join(best, "request_id", "left"))
 
 
 def _mentions(typed: DataFrame, chains: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def _readings(words: DataFrame, names: DataFrame) -> DataFrame:
         .agg(F.expr("collect_set(IF(n = 0, length, NULL)) AS lengths"))
     )
     exact = vocabulary.selectExpr("known AS typed", "known", "0 AS edits")
-    strange = words.select("typed").where(f"length(typed) >= {_SHORTEST_CORRECTED}").distinct().join(exact, "typed", "anti")
+    correctable = words.select("typed").where(F.length("typed") >= _SHORTEST_CORRECTED).distinct()
+    strange = correctable.join(exact, "typed", "anti")
     corrected = closest_spellings(strange, vocabulary.select("known"), 1).select("typed", "known", "edit_distance")
     return exact.union(corrected).join(vocabulary, "known")
 

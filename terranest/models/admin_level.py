@@ -8,7 +8,7 @@ from terranest.functions.geometry import vertex_count
 from terranest.functions.sphere import area_km2, length_m
 from terranest.models.classifier import classify, magnitude, split
 from terranest.operators.containment import containment_join
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 
 
 def predict_levels(boundaries: DataFrame) -> DataFrame:
@@ -29,9 +29,8 @@ def predict_levels(boundaries: DataFrame) -> DataFrame:
         "concat('numbered=', coalesce(name RLIKE '[0-9]', false))",
     ]
     described = shapes.join(_nesting(shapes, boundaries), "id", "left").fillna(0, ["n_around", "n_inside"])
-    return classify(
-        described.select("id", split("id"), F.col("hierarchy_level").alias("label"), F.expr(f"array({', '.join(tokens)}) AS tokens"))
-    )
+    bag = F.expr(f"array({', '.join(tokens)}) AS tokens")
+    return classify(described.select("id", split("id"), F.col("hierarchy_level").alias("label"), bag))
 
 
 def _nesting(shapes: DataFrame, boundaries: DataFrame) -> DataFrame:

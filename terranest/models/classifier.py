@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 
 MAX_CLASSES = 64
 _HASH_BUCKETS = 2048

@@ -37,4 +37,5 @@ def predict_road_classes(raw_roads: DataFrame) -> DataFrame:
     tags = f"""transform(sort_array(array_remove(map_keys(tags), 'highway')), key ->
                    IF(key IN {DESCRIPTIVE_TAGS}, concat(key, '=', lower(trim(tags[key]))), key))"""
     tokens = without_nulls(f"concat(array({', '.join(shape + naming)}), {tags})")
-    return classify(measured.select("id", split("id", "label NOT IN ('road', '')"), "label", F.expr(f"{tokens} AS tokens")))
+    is_labelled = "label NOT IN ('road', '')"
+    return classify(measured.select("id", split("id", is_labelled), "label", F.expr(f"{tokens} AS tokens")))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from terranest.functions.curve import hilbert_index
 from terranest.functions.fragments import clamp
 from terranest.functions.sphere import cartesian, chord_m, haversine
-from terranest.operators.parallel import spread_by
+from terranest.operators.joins import stack
 from terranest.operators.ranking import rank_within
-from terranest.sources.scratch import materialise_measuring, materialise_split
-from terranest.sources.tables import stack
+from terranest.runtime.parallel import spread_by
+from terranest.runtime.scratch import materialise_measuring, materialise_split
 
 FAN_OUT = 32
 

@@ -4,10 +4,12 @@ A row is a box (``col``, ``row``, ``west``, ``south``, ``width``, ``height``) wi
 area. Rings that are cut stay closed along the cut, so they enclose exactly the area's part of the box.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terranest.functions.fragments import clamp, let, per_segment
+from terranest.functions.fragments import clamp, computed_once, let, per_segment
 
 
 def split_boxes(boxes: DataFrame, parts: int, margin: float = 0.0) -> DataFrame:
@@ -15,39 +17,46 @@ def split_boxes(boxes: DataFrame, parts: int, margin: float = 0.0) -> DataFrame:
 
     The rings are kept up to ``margin`` times a smaller box's size beyond its sides.
     """
-    for index, start, extent, axis in (("col", "west", "width", "x"), ("row", "south", "height", "y")):
-        first, last = (
-            clamp(f"floor(({end}(flatten(rings).{axis}) - {start}) / {extent} * {parts} + {pad}d)", "0", f"{parts - 1}")
-            for end, pad in (("array_min", -margin), ("array_max", margin))
-        )
-        before = f"({start} - {extent} * {margin}d) - {{0}}.{axis}"
-        beyond = f"{{0}}.{axis} - ({start} + {extent} * {1 + margin}d)"
-        between = let("rest", cut_away("ring", before), cut_away("rest", beyond))
-        smaller = {
-            index: F.expr(f"{index} * {parts} + step"),
-            start: F.expr(f"{start} + step * {extent} / {parts}"),
-            extent: F.expr(f"{extent} / {parts}"),
-        }
-        boxes = (
-            boxes.withColumn("step", F.expr(f"explode(sequence({first}, {last}))"))
-            .withColumns(smaller)
-            .withColumn("rings", F.expr(f"explode(array(filter(transform(rings, ring -> {between}), r -> size(r) > 3)))"))
-            .where("size(rings) > 0")
-        )
-    return boxes.drop("step")
-
-
-def cut_away(ring: str, excess: str) -> str:
-    """SQL for a closed ring without the half-plane in which ``excess``, a template for a vertex, is positive."""
+    columns = _split_along(boxes, parts, margin, axis="x", index="col", start="west", extent="width")
+    return _split_along(columns, parts, margin, axis="y", index="row", start="south", extent="height")
+
+
+def cut_away(ring: str, excess: Callable[[str], str]) -> str:
+    """SQL for a closed ring without the half-plane in which the SQL ``excess(vertex)`` is positive."""
 
     def crossing(kept: str, lost: str) -> str:
         # Measured from the kept end, a border that two areas share is cut at the very same point.
-        share = f"({excess.format(kept)}) / (({excess.format(kept)}) - ({excess.format(lost)}))"
+        share = f"({excess(kept)}) / (({excess(kept)}) - ({excess(lost)}))"
         x, y = (f"{kept}.{axis} + ({lost}.{axis} - {kept}.{axis}) * t AS {axis}" for axis in "xy")
         return let("t", share, f"struct({x}, {y})")
 
-    keeps_a, keeps_b = (f"{excess.format(vertex)} <= 0" for vertex in "ab")
-    step = f"""CASE WHEN {keeps_a} THEN array(IF({keeps_b}, b, {crossing("a", "b")}))
-                    WHEN {keeps_b} THEN array({crossing("b", "a")}, b) ELSE array() END"""
+    step = f"""CASE WHEN {excess("a")} <= 0 THEN array(IF({excess("b")} <= 0, b, {crossing("a", "b")}))
+                    WHEN {excess("b")} <= 0 THEN array({crossing("b", "a")}, b)
+                    ELSE array() END"""
     cut = let("kept", f"flatten({per_segment(ring, step)})", "concat(kept, slice(kept, 1, 1))")
-    return f"IF(exists({ring}, v -> {excess.format('v')} > 0), {cut}, {ring})"
+    return f"IF(exists({ring}, v -> {excess('v')} > 0), {cut}, {ring})"
+
+
+def _split_along(
+    boxes: DataFrame, parts: int, margin: float, *, axis: str, index: str, start: str, extent: str
+) -> DataFrame:
+    def part_at(extreme: str, slack: float) -> str:
+        position = f"({extreme}(flatten(rings).{axis}) - {start}) / {extent} * {parts}"
+        return clamp(f"floor({position} + {slack}d)", "0", f"{parts - 1}")
+
+    smaller = {
+        index: F.expr(f"{index} * {parts} + part"),
+        start: F.expr(f"{start} + part * {extent} / {parts}"),
+        extent: F.expr(f"{extent} / {parts}"),
+    }
+    from_start = cut_away("ring", lambda vertex: f"({start} - {extent} * {margin}d) - {vertex}.{axis}")
+    up_to_end = cut_away("rest", lambda vertex: f"{vertex}.{axis} - ({start} + {extent} * {1 + margin}d)")
+    rings = f"filter(transform(rings, ring -> {let('rest', from_start, up_to_end)}), ring -> size(ring) > 3)"
+    reached = f"sequence({part_at('array_min', -margin)}, {part_at('array_max', margin)})"
+    return (
+        boxes.withColumn("part", F.expr(f"explode({reached})"))
+        .withColumns(smaller)
+        .withColumn("rings", F.expr(computed_once(rings)))
+        .where("size(rings) > 0")
+        .drop("part")
+    )

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terranest.functions.arrays import offsets_of, ranges, with_columns
 from terranest.functions.fragments import clamp
 from terranest.functions.geometry import planar_length, vertex_count
 from terranest.operators.tiles import CELL_SIZE, EDGE_FIELDS, SMALLEST_CELL, TILE_COLUMNS, TiledAreas
+from terranest.runtime.arrays import offsets_of, ranges, with_columns
 
 # How far beside a piece its two sides are tested: far above rounding, far below map precision.
 _ASIDE = 1e-12
@@ -93,7 +93,7 @@ class _Pairs:
             for a, b in ((self.ax, self.bx), (self.ay, self.by))
             for bound, slack in ((np.minimum, -_ASIDE), (np.maximum, _ASIDE))
         )
-        near = np.flatnonzero((y2 >= south) & (y1 <= north) & (np.maximum(x1, x2) >= west) & (np.minimum(x1, x2) <= east))
+        near = (y2 >= south) & (y1 <= north) & (np.maximum(x1, x2) >= west) & (np.minimum(x1, x2) <= east)
         row = np.repeat(np.arange(len(self.ax)), self._n_edges)[near]
         ends = (self.ax[row], self.ay[row]), (self.bx[row], self.by[row]), (x1[near], y1[near]), (x2[near], y2[near])
         return row, *map(np.array, ends)

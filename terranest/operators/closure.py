@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terranest.operators.joins import skew_safe_join
-from terranest.sources.scratch import materialise_measuring
+from terranest.runtime.scratch import materialise_measuring
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:

@@ -1,59 +1,66 @@
-"""Single-linkage clustering of positions on the globe."""
+"""Single-linkage clustering of positions on the globe.
+
+Space is cut into cubes so small that all points in one are neighbours, so a crowded spot is a
+single vertex and its pairs are never listed. A cube goes by its lowest point, its witness. Each
+point is compared with the witnesses of the cubes nearby, and only where none links two cubes is the
+true nearest point looked up.
+"""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terranest.functions.sphere import cartesian, chord_m, haversine
+from terranest.functions.sphere import cartesian, chord_m, distance_m
 from terranest.operators.box_tree import POINTS_ON_SPHERE, nearest
 from terranest.operators.components import connected_components
 from terranest.operators.joins import skew_safe_join
-from terranest.sources.scratch import materialise, materialise_counting
+from terranest.runtime.scratch import materialise, materialise_counting
 
-_AXES = range(3)
+_AXES = ["u", "v", "w"]
 
 
 def cluster_points(points: DataFrame, radius_m: float) -> DataFrame:
-    """Points (``id``, ``x``, ``y``) with the lowest id, ``cluster_id``, that steps of ``radius_m`` lead to.
-
-    Space is cut into cubes so small that all points in one are neighbours, so a crowded spot is a
-    single vertex and its pairs are never listed. Each point is compared with one witness of each
-    cube nearby. Only where no witness links two cubes is the true nearest point looked up.
-    """
-    chord = chord_m(radius_m)
-    cube = [f"cube{axis}" for axis in _AXES]
-    placed = points.selectExpr("*", *(f"{value} AS p{axis}" for axis, value in enumerate(cartesian("x", "y"))))
-    placed = placed.selectExpr("*", *(f"floor(p{axis} / {0.999 * chord / math.sqrt(3)}d) AS cube{axis}" for axis in _AXES))
-    bounds = [F.expr(f"{end}(p{axis}) AS {end}{axis}") for axis in _AXES for end in ("min", "max")]
-    witness = [F.min("id").alias("dst"), F.min_by("x", "id").alias("ax"), F.min_by("y", "id").alias("ay")]
-    cubes = materialise(placed.groupBy(*cube).agg(*witness, *bounds))
-    members = skew_safe_join(placed, cubes.selectExpr(*cube, "dst AS src"), cube).drop(*cube)
-
-    near = materialise(
-        _near_cubes(members, cubes.drop(*cube), chord + POINTS_ON_SPHERE.rounding).selectExpr(
-            "src", "dst", "id", "x", "y", f"{haversine('x', 'y', 'ax', 'ay')} <= {radius_m}d AS is_linked"
-        )
-    )
+    """Points (``id``, ``x``, ``y``) with the lowest id, ``cluster_id``, that steps of ``radius_m`` lead to."""
+    members, cubes = _in_cubes(points, side=0.999 * chord_m(radius_m) / math.sqrt(3))
+    near = _near_cubes(members, cubes, reach=chord_m(radius_m) + POINTS_ON_SPHERE.rounding)
+    is_linked = distance_m("x", "y", "witness.x", "witness.y") <= radius_m
+    near = materialise(near.select("src", "dst", "id", "x", "y", is_linked.alias("is_linked")))
+
     links = near.where("is_linked").select("src", "dst").distinct()
-    open_pairs, n_open = materialise_counting(skew_safe_join(near, links, ["src", "dst"], "anti"))
-    if n_open:
+    undecided, n_undecided = materialise_counting(skew_safe_join(near, links, ["src", "dst"], "anti"))
+    if n_undecided:
         targets = members.selectExpr("src AS dst", "id AS item", "x AS ax", "y AS ay")
-        targets = skew_safe_join(targets, open_pairs.select("dst").distinct(), "dst", "semi")
-        found = nearest(open_pairs, targets, POINTS_ON_SPHERE, key=["id", "src", "dst"], on=["dst"], within=radius_m)
+        targets = skew_safe_join(targets, undecided.select("dst").distinct(), "dst", "semi")
+        found = nearest(undecided, targets, POINTS_ON_SPHERE, key=["id", "src", "dst"], on=["dst"], within=radius_m)
         links = links.union(found.select("src", "dst"))
 
     labelled = skew_safe_join(members, connected_components(links).toDF("src", "component"), "src", "left")
     return labelled.selectExpr(*points.columns, "coalesce(component, src) AS cluster_id")
 
 
+def _in_cubes(points: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:
+    """The points with their cube as ``src``, and the cubes as ``dst`` with their witness and their points' bounds."""
+    placed = points.withColumns({axis: F.expr(value) for axis, value in zip(_AXES, cartesian("x", "y"))})
+    cube = {f"cube_{axis}": F.floor(F.col(axis) / side) for axis in _AXES}
+    placed = placed.withColumns(cube)
+    bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    witness = F.expr("min_by(struct(x, y), id) AS witness")
+    cubes = materialise(placed.groupBy(*cube).agg(F.min("id").alias("dst"), witness, *bounds))
+    members = skew_safe_join(placed, cubes.selectExpr(*cube, "dst AS src"), list(cube))
+    return members.drop(*cube), cubes.drop(*cube)
+
+
 def _near_cubes(members: DataFrame, cubes: DataFrame, reach: float) -> DataFrame:
-    """Each point with the later cubes whose points' bounding box is within ``reach``."""
-    block = [f"block{axis}" for axis in _AXES]
-    size = f"{2 * reach}d"
+    """Each point with the later cubes whose bounds are within ``reach``, by a join on larger blocks of space."""
+
+    def block_of(coordinate: str) -> str:
+        return f"floor(({coordinate}) / {2 * reach}d)"
+
     for axis in _AXES:
-        members = members.withColumn(block[axis], F.expr(f"floor(p{axis} / {size})"))
-        span = f"sequence(floor((min{axis} - {reach}d) / {size}), floor((max{axis} + {reach}d) / {size}))"
-        cubes = cubes.withColumn(block[axis], F.expr(f"explode({span})"))
-    gap = " + ".join(f"pow(greatest(min{axis} - p{axis}, p{axis} - max{axis}, 0d), 2)" for axis in _AXES)
-    return members.join(cubes.hint("merge"), block).where(f"src < dst AND {gap} <= {reach**2}d")
+        reached = f"sequence({block_of(f'min_{axis} - {reach}d')}, {block_of(f'max_{axis} + {reach}d')})"
+        cubes = cubes.withColumn(f"block_{axis}", F.expr(f"explode({reached})"))
+        members = members.withColumn(f"block_{axis}", F.expr(block_of(axis)))
+    gap = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0d), 2)" for axis in _AXES)
+    pairs = members.join(cubes.hint("merge"), [f"block_{axis}" for axis in _AXES])
+    return pairs.where(f"src < dst AND sqrt({gap}) <= {reach}d")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terranest.operators.joins import skew_safe_join
-from terranest.sources.scratch import materialise, materialise_counting, materialise_measuring
+from terranest.runtime.scratch import materialise, materialise_counting, materialise_measuring
 
 EDGES_PER_TASK = 1_000_000
 

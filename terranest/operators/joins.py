@@ -1,14 +1,18 @@
-"""Equi-joins in which one key may hold a large share of the rows."""
+"""Combining frames: unions, and equi-joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def skew_safe_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames, with null in the columns that a frame lacks."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join like ``rows.join(lookup, on, how)``, in a shape whose hot keys Spark can split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from terranest.functions.geometry import oriented_rings, segments
 from terranest.operators.clipping import clip_segments, smallest_cell_for
 from terranest.operators.joins import skew_safe_join
-from terranest.operators.parallel import spread
 from terranest.operators.tiles import tile_areas
-from terranest.sources.scratch import materialise
+from terranest.runtime.parallel import spread
+from terranest.runtime.scratch import materialise
 
 _SEGMENT = ["ax", "ay", "bx", "by"]
 # Both shapes bring a stretch of border that they have in common, so each brings half.

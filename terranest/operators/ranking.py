@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 
 
 def top_per_group(

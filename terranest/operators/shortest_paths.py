@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terranest.functions.curve import hilbert_index
-from terranest.sources.scratch import materialise, materialise_counting
+from terranest.runtime.scratch import materialise, materialise_counting
 
 EDGES_PER_BLOCK = 100_000
 
@@ -19,13 +19,12 @@ _LABELS = pa.schema({"block": pa.int32(), "node": pa.int64(), "distance": pa.flo
 def nearest_source(edges: DataFrame, sources: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """``node``, ``distance`` and nearest ``source`` for each node that any source reaches.
 
-    ``edges`` has ``src``, ``dst``, a ``length`` that holds both ways, and a position ``x``, ``y``;
+    ``edges``, a stored table, has ``src``, ``dst``, a ``length`` that holds both ways, and a position ``x``, ``y``;
     ``sources`` has ``node``. The edges are cut into compact blocks of bounded size. Each pass
     searches the blocks side by side and hands improved distances over at the nodes that blocks
     share. Passes thus count the blocks along a path and not its edges, and blocks without news rest.
     """
-    edges, count = materialise_counting(edges)
-    n_blocks = count // edges_per_block + 1
+    n_blocks = edges.count() // edges_per_block + 1
     blocks = materialise(
         edges.withColumn("place", hilbert_index("x", "y"))
         .repartitionByRange(n_blocks, "place", "src", "dst")

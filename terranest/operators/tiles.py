@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terranest.functions.arrays import offsets_of, ranges, ring_edges, with_columns
 from terranest.functions.geometry import length_by
-from terranest.sources.scratch import materialise
+from terranest.runtime.arrays import offsets_of, ranges, ring_edges, with_columns
+from terranest.runtime.scratch import materialise
 
 BROADCAST_BYTES = 64 << 20
 SMALLEST_CELL = 1e-6

@@ -1,4 +1,9 @@
-"""Dividing areas among the sites inside them by nearness."""
+"""Dividing areas among the sites inside them by nearness.
+
+A site's ground is what remains of its area after cutting away every rival's side. An area with many
+sites is first split into boxes, again and again, and each box keeps only the sites that could own
+some of it. So no row holds more than a few dozen rivals, and the result is still exact.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,15 +11,15 @@ from pyspark.sql import functions as F
 from terranest.functions.fragments import let, total
 from terranest.functions.geometry import oriented_rings, signed_ring_area
 from terranest.operators.boxes import cut_away, split_boxes
-from terranest.operators.joins import skew_safe_join
-from terranest.operators.parallel import spread
-from terranest.sources.scratch import materialise, materialise_counting
-from terranest.sources.tables import stack
+from terranest.operators.joins import skew_safe_join, stack
+from terranest.runtime.parallel import spread
+from terranest.runtime.scratch import materialise, materialise_counting
 
 SITES_PER_BOX = 64
-_SPLIT = 4
+
 _BOX = ["area_id", "col", "row"]
-_CORNERS = [(0, 0), (0, 1), (1, 0), (1, 1)]
+_SPLIT = 4
+_CENTRE, _CORNERS = (0.5, 0.5), [(0, 0), (0, 1), (1, 0), (1, 1)]
 # Sites on one circle stay rivals for its centre in a box of any size; by this depth none is left of it.
 _DEEPEST = 12
 
@@ -22,57 +27,67 @@ _DEEPEST = 12
 def nearest_site_areas(areas: DataFrame, sites: DataFrame, sites_per_box: int = SITES_PER_BOX) -> DataFrame:
     """The planar ``size`` of the ground in each area that is nearest to each of its sites.
 
-    ``areas`` has ``area_id`` and ``geom``; ``sites`` has ``area_id``, ``site_id`` and a distinct ``x``
-    and ``y``. A site's ground is what remains of the area after cutting away every rival's side. An
-    area with many sites is first split into boxes, again and again, and each box keeps only the
-    sites that could own some of it. So no row holds more than ``sites_per_box`` rivals.
+    ``areas`` has ``area_id`` and ``geom``. ``sites`` has ``area_id``, ``site_id``, ``x`` and ``y``, and no
+    two sites of an area share a position.
     """
-    extent = ["geom.xmin AS west", "geom.ymin AS south", "geom.xmax - geom.xmin AS width", "geom.ymax - geom.ymin AS height"]
-    boxes = areas.withColumn("rings", oriented_rings()).selectExpr("area_id", "0L AS col", "0L AS row", *extent, "rings")
-    rivals = sites.selectExpr("area_id", "0L AS col", "0L AS row", "struct(x, y, site_id) AS site")
+    whole = ["area_id", "0L AS col", "0L AS row"]
+    boxes = areas.withColumn("rings", oriented_rings()).selectExpr(
+        *whole,
+        "geom.xmin AS west",
+        "geom.ymin AS south",
+        "geom.xmax - geom.xmin AS width",
+        "geom.ymax - geom.ymin AS height",
+        "rings",
+    )
+    rivals = sites.selectExpr(*whole, "struct(x, y, site_id) AS site")
     shares = []
-    for depth in range(1, _DEEPEST + 2):
-        crowded, n_crowded = materialise_counting(rivals.groupBy(*_BOX).count().where(f"count > {sites_per_box}"))
+    for depth in range(_DEEPEST + 1):
+        crowded, n_crowded = materialise_counting(rivals.groupBy(*_BOX).count().where(F.col("count") > sites_per_box))
         shares.append(_divide(boxes, rivals.join(crowded, _BOX, "anti")))
         if not n_crowded:
             break
         boxes = materialise(split_boxes(boxes.join(crowded, _BOX, "semi"), _SPLIT))
-        rivals = materialise(_contenders(rivals, boxes, only_nearest=depth == _DEEPEST))
+        rivals = materialise(_contenders(rivals, boxes, only_nearest=depth + 1 == _DEEPEST))
     return stack(shares).groupBy("area_id", "site_id").agg(F.sum("size").alias("size"))
 
 
 def _divide(boxes: DataFrame, rivals: DataFrame) -> DataFrame:
-    nearer_rival = "(rival.x - site.x) * ({0}.x - (rival.x + site.x) / 2) + (rival.y - site.y) * ({0}.y - (rival.y + site.y) / 2)"
-    remains = f"aggregate(by_distance, whole, (ring, rival) -> {cut_away('ring', nearer_rival)})"
-    size = let(
-        "by_distance",
-        "sort_array(transform(sites, s -> struct(pow(s.x - site.x, 2) + pow(s.y - site.y, 2), s.x AS x, s.y AS y)))",
-        total(f"transform(rings, whole -> {let('own', remains, signed_ring_area('own'))})"),
-    )
+    """Each site's ground in each box. Near rivals cut first, so little is left to test the others on."""
+
+    def nearer_to_rival(vertex: str) -> str:
+        return " + ".join(f"(rival.{a} - site.{a}) * ({vertex}.{a} - (rival.{a} + site.{a}) / 2)" for a in "xy")
+
+    nearest_first = "sort_array(transform(sites, s -> struct(hypot(s.x - site.x, s.y - site.y), s.x AS x, s.y AS y)))"
+    remains = f"aggregate(rivals, whole, (ring, rival) -> {cut_away('ring', nearer_to_rival)})"
+    size = total(f"transform(rings, whole -> {let('own', remains, signed_ring_area('own'))})")
     return (
         spread(boxes.join(rivals.groupBy(*_BOX).agg(F.collect_list("site").alias("sites")), _BOX))
         .selectExpr("*", "explode(sites) AS site")
-        .selectExpr("area_id", "site.site_id", f"{size} AS size")
+        .selectExpr("area_id", "site.site_id", f"{let('rivals', nearest_first, size)} AS size")
     )
 
 
 def _contenders(rivals: DataFrame, boxes: DataFrame, only_nearest: bool) -> DataFrame:
-    """Hand the rivals of each split box down, except those that another site beats at all four corners."""
+    """Hand the rivals of each split box down to its parts, except where they cannot own anything.
+
+    A box's leaders are the sites nearest to its centre and corners. A site is out if one leader is
+    nearer than it to all four corners, and so to every point between them.
+    """
+
+    def distance(site: str, spot: tuple[float, float]) -> str:
+        return f"pow({site}.x - west - {spot[0]}d * width, 2) + pow({site}.y - south - {spot[1]}d * height, 2)"
 
-    def distance(site: str, corner: tuple[float, float]) -> str:
-        return f"pow({site}.x - west - {corner[0]}d * width, 2) + pow({site}.y - south - {corner[1]}d * height, 2)"
+    def beats_site(leader: str) -> str:
+        return " AND ".join(f"{distance(leader, corner)} < {distance('site', corner)}" for corner in _CORNERS)
 
     parent = ["area_id", "parent_col", "parent_row"]
-    smaller = boxes.drop("rings").selectExpr("*", f"col div {_SPLIT} AS parent_col", f"row div {_SPLIT} AS parent_row")
-    handed_down = skew_safe_join(spread(rivals).select(*_BOX, "site").toDF(*parent, "site"), smaller, parent)
-    spots = [(0.5, 0.5), *_CORNERS]
-    leaders = handed_down.groupBy(*_BOX).agg(
-        *(F.expr(f"min(struct({distance('site', spot)}, site)).site AS leader{n}") for n, spot in enumerate(spots))
-    )
+    parts = boxes.drop("rings").selectExpr("*", f"col div {_SPLIT} AS parent_col", f"row div {_SPLIT} AS parent_row")
+    handed_down = skew_safe_join(spread(rivals).select(*_BOX, "site").toDF(*parent, "site"), parts, parent)
+
+    spots = {f"leader{n}": spot for n, spot in enumerate([_CENTRE, *_CORNERS])}
+    nearest = (F.expr(f"min(struct({distance('site', spot)}, site)).site AS {name}") for name, spot in spots.items())
+    leaders = materialise(handed_down.groupBy(*_BOX).agg(*nearest))
     if only_nearest:
         return leaders.selectExpr(*_BOX, "leader0 AS site")
-    beaten = " OR ".join(
-        " AND ".join(f"{distance(f'leader{n}', corner)} < {distance('site', corner)}" for corner in _CORNERS)
-        for n in range(len(spots))
-    )
-    return skew_safe_join(handed_down, materialise(leaders), _BOX).where(f"NOT ({beaten})").select(*_BOX, "site")
+    is_out = " OR ".join(map(beats_site, spots))
+    return skew_safe_join(handed_down, leaders, _BOX).where(f"NOT ({is_out})").select(*_BOX, "site")

@@ -7,7 +7,7 @@ from terranest.functions.anchors import anchor
 from terranest.functions.text import normalised
 from terranest.levels import LOCALITY, at_level
 from terranest.operators.containment import containment_join
-from terranest.operators.parallel import spread
+from terranest.runtime.parallel import spread
 
 # Kinds of place from the most to the least important; all others follow.
 IMPORTANCE = ("city", "town", "suburb", "village", "neighbourhood", "hamlet")
@@ -77,4 +77,5 @@ def unmapped_settlements(boundaries: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _identified(boundaries: DataFrame) -> DataFrame:
-    return boundaries.select(F.col("id").alias("boundary_id"), "hierarchy_level", normalised("name").alias("name"), "geom")
+    named = boundaries.withColumn("name", normalised("name"))
+    return named.selectExpr("id AS boundary_id", "hierarchy_level", "name", "geom")

@@ -12,10 +12,10 @@ from terranest.operators.box_tree import POINTS_ON_SPHERE, count_within, nearest
 from terranest.operators.clustering import cluster_points
 from terranest.operators.containment import containment_join
 from terranest.operators.joins import skew_safe_join
-from terranest.operators.parallel import spread
 from terranest.operators.voronoi import nearest_site_areas
 from terranest.places.linking import RURAL_SETTLEMENTS, place_points
-from terranest.sources.scratch import materialise
+from terranest.runtime.parallel import spread
+from terranest.runtime.scratch import materialise
 
 SETTLEMENTS = ("city", "town", *RURAL_SETTLEMENTS)
 _TIE_M = 1e-6

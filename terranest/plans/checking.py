@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Row
 
 from terranest.addresses.views import address_units, hierarchy_sample
 from terranest.hierarchy.checks import level_histogram, orphan_counts, table_sizes
-from terranest.operators.parallel import run_together
-from terranest.sources.scratch import materialise
-from terranest.sources.tables import Release, stack
+from terranest.operators.joins import stack
+from terranest.runtime.parallel import run_together
+from terranest.runtime.scratch import materialise
+from terranest.sources.tables import Release
 
 TITLES = {
     "levels": "Raw boundaries per level",
@@ -26,7 +27,9 @@ def check(boundaries: DataFrame, release: Release, out: TextIO | None = None) ->
     """
 
     def count() -> DataFrame:
-        levels = level_histogram(boundaries).selectExpr("string(hierarchy_level) AS item", "cnt", "hierarchy_level AS position")
+        levels = level_histogram(boundaries).selectExpr(
+            "string(hierarchy_level) AS item", "cnt", "hierarchy_level AS position"
+        )
         reports = zip(TITLES, (levels, table_sizes(release), orphan_counts(release.units)))
         return materialise(stack(rows.selectExpr(f"'{name}' AS report", "*") for name, rows in reports))
 

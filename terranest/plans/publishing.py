@@ -5,8 +5,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terranest.operators.parallel import run_together
-from terranest.sources import files
+from terranest.runtime import files
+from terranest.runtime.parallel import run_together
 from terranest.sources.tables import Features, Release, table_path
 
 

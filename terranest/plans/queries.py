@@ -14,11 +14,12 @@ from terranest.extract.features import feature_listing
 from terranest.functions.geometry import BOX, ring_count, vertex_count
 from terranest.functions.text import element_as_text
 from terranest.levels import ANCESTOR_COLUMNS, UNIT_COLUMNS
-from terranest.operators.parallel import run_together
+from terranest.operators.joins import stack
 from terranest.plans import checking, graph_loading, importing, publishing, rebuilding, updating, workflow
+from terranest.runtime.parallel import run_together
+from terranest.runtime.scratch import scratch_path
 from terranest.sources.graph_csv import good_records, record_listing
-from terranest.sources.scratch import scratch_path
-from terranest.sources.tables import Elements, Features, Release, read_table, stack, table_path
+from terranest.sources.tables import Elements, Features, Release, read_table, table_path
 
 
 def import_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -68,9 +69,8 @@ def copy_domain_tables(spark: SparkSession, data_dir: str, target: str | None =
     database = (target,) if target else (f"release_{uuid.uuid4().hex}", scratch_path(spark, "database"))
     copies = publishing.copy_domain_tables(Release.read(spark, data_dir), *database)
     rows = stack(table.withColumn("table_name", F.lit(name)) for name, table in copies.items())
-    return rows.select(
-        "table_name", "id", "name", "hierarchy_level", "ref", "highway", *UNIT_COLUMNS, vertex_count().alias("n_vertices")
-    )
+    columns = ["table_name", "id", "name", "hierarchy_level", "ref", "highway", *UNIT_COLUMNS]
+    return rows.select(*columns, vertex_count().alias("n_vertices"))
 
 
 def publish_raw_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -87,7 +87,8 @@ def apply_changes(spark: SparkSession, data_dir: str, target: str | None = None)
     updating.store_elements(Elements.read(spark, data_dir), store)
     effective = effective_changes(Elements.read(spark, store), read_table(spark, data_dir, "osm_changes"))
     updating.merge_elements(effective, store)
-    return Elements.read(spark, store).stacked().select("element_type", "id", "version_no", "lon", "lat", *element_as_text())
+    stored = Elements.read(spark, store).stacked()
+    return stored.select("element_type", "id", "version_no", "lon", "lat", *element_as_text())
 
 
 def refresh_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

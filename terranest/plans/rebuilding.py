@@ -8,9 +8,9 @@ from terranest.addresses.views import address_labels, address_units
 from terranest.hierarchy.build import MIRROR_CAPITAL, CityMirror, build_hierarchy, unit_areas, with_geometry
 from terranest.hierarchy.checks import describe_violations, key_violations, release_keys
 from terranest.levels import CITY, LEVELS, PROVINCE, Level, at_level
-from terranest.operators.parallel import run_together
 from terranest.roads.anchoring import attach_roads, named_roads
-from terranest.sources.scratch import materialise
+from terranest.runtime.parallel import run_together
+from terranest.runtime.scratch import materialise
 from terranest.sources.tables import Release, read_table, read_units, write_tables
 
 log = logging.getLogger(__name__)

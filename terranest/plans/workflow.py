@@ -10,7 +10,7 @@ from terranest.hierarchy.build import MIRROR_CAPITAL, CityMirror
 from terranest.plans.graph_loading import refresh_graph
 from terranest.plans.importing import import_extract
 from terranest.plans.rebuilding import define_views, rebuild
-from terranest.sources import files
+from terranest.runtime import files
 from terranest.sources.pbf import extract_fingerprint
 from terranest.sources.tables import Release, read_table
 

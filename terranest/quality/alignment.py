@@ -9,38 +9,40 @@ collects only the pieces of its own new border.
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terranest.extract.rings import stitch_batches
-from terranest.functions.arrays import offsets_of
-from terranest.functions.fragments import per_segment, total
+from terranest.functions.fragments import computed_once, per_segment, total
 from terranest.functions.geometry import geometry, oriented_rings, planar_area, signed_ring_area
 from terranest.hierarchy.build import with_geometry
 from terranest.levels import child_level, parent_level, recorded_parent
 from terranest.operators.boxes import split_boxes
-from terranest.operators.joins import skew_safe_join
-from terranest.operators.parallel import spread, spread_by
-from terranest.quality.ownership import HAIRLINE, PIECES, border_pieces
+from terranest.operators.joins import skew_safe_join, stack
+from terranest.quality.ownership import HAIRLINE, PIECES, border_pieces, complete_outlines
 from terranest.quality.simplify import simplify_areas
+from terranest.runtime.parallel import spread, spread_by
+from terranest.runtime.scratch import materialise, materialise_counting
 from terranest.schemas import PARTS
-from terranest.sources.scratch import materialise, materialise_counting
-from terranest.sources.tables import stack
 
 SLIVER_SHARE = 0.02
 VERTICES_PER_BOX = 4000
 
 _UNIT = ["hierarchy_level", "id"]
 _OWNER = [*_UNIT, "is_remainder"]
-_SPLIT, _MARGIN, _DEEPEST = 8, 1 / 16, 9
+_BOX = ["col", "row"]
+_SPLIT = 8
+_DEEPEST = 9
+# A box also sees this much of its surroundings, so that it can tell a sliver along its own side.
+_MARGIN = 1 / 16
 
 
 def align_borders(
-    boundaries: DataFrame, chains: DataFrame, sliver_share: float = SLIVER_SHARE, vertices_per_box: int = VERTICES_PER_BOX
+    boundaries: DataFrame,
+    chains: DataFrame,
+    sliver_share: float = SLIVER_SHARE,
+    vertices_per_box: int = VERTICES_PER_BOX,
 ) -> DataFrame:
     """Each unit of the hierarchy's ``chains`` with one parent, its new ``geom``, both areas and a ``status``.
 
@@ -50,7 +52,8 @@ def align_borders(
     """
     units = materialise(_with_one_parent(chains, boundaries))
     shapes = with_geometry(units, boundaries).withColumn("reach", F.sqrt("area_before") * sliver_share)
-    pieces = _in_small_boxes(shapes.drop("name"), vertices_per_box).groupBy("col", "row").applyInArrow(border_pieces, PIECES)
+    boxes = _in_small_boxes(shapes.drop("name"), vertices_per_box)
+    pieces = spread_by(boxes, *_BOX).groupBy(*_BOX).applyInArrow(border_pieces, PIECES)
     redrawn = materialise(_enclosed(pieces).withColumn("area_after", planar_area()))
 
     status = f"""CASE WHEN geom IS NULL THEN 'removed'
@@ -78,25 +81,30 @@ def _with_one_parent(chains: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 
 def _in_small_boxes(shapes: DataFrame, vertices_per_box: int) -> DataFrame:
-    """The shapes cut into boxes with few vertices. Sizes are powers of two, so sides meet exactly."""
+    """The shapes cut into boxes with few vertices.
+
+    Sizes are powers of two, so that sides meet exactly. Columns and rows count from 1 in the first
+    box, so that boxes of different sizes never share a number.
+    """
     bounds = shapes.selectExpr("min(geom.xmin)", "min(geom.ymin)", "max(geom.xmax)", "max(geom.ymax)").first()
     west, south, east, north = (math.floor(bound or 0) for bound in bounds)
     side = 2 ** max(east - west, north - south).bit_length()
-    whole = ["1L AS col", "1L AS row", f"{west}d AS west", f"{south}d AS south", f"{side}d AS width", f"{side}d AS height"]
-    boxes, small = spread(shapes).withColumn("rings", oriented_rings()).drop("geom").selectExpr("*", *whole), []
+    whole = [f"{west}d AS west", f"{south}d AS south", f"{side}d AS width", f"{side}d AS height"]
+    boxes = spread(shapes).withColumn("rings", oriented_rings()).drop("geom")
+    boxes, small = boxes.selectExpr("*", "1L AS col", "1L AS row", *whole), []
     for _ in range(_DEEPEST):
         boxes = materialise(split_boxes(boxes, _SPLIT, _MARGIN))
-        load = boxes.groupBy("col", "row").agg(F.expr("sum(size(flatten(rings))) AS vertices"))
-        crowded, n_crowded = materialise_counting(load.where(f"vertices > {vertices_per_box}"))
+        load = boxes.groupBy(*_BOX).agg(F.expr("sum(size(flatten(rings))) AS n_vertices"))
+        crowded, n_crowded = materialise_counting(load.where(F.col("n_vertices") > vertices_per_box))
         if not n_crowded:
             break
-        small.append(boxes.join(crowded, ["col", "row"], "anti"))
-        boxes = boxes.join(crowded, ["col", "row"], "semi")
-    return spread_by(stack([*small, boxes]), "col", "row")
+        small.append(boxes.join(crowded, _BOX, "anti"))
+        boxes = boxes.join(crowded, _BOX, "semi")
+    return stack([*small, boxes])
 
 
 def _enclosed(pieces: DataFrame) -> DataFrame:
-    """The ``geom`` that each owner's pieces enclose.
+    """The ``geom`` that each owner's pieces enclose, without the vertices that the boxes added.
 
     A horizontal piece is replaced by its two ends. Where a unit goes on into the next box these come
     from both sides and cancel, so what a unit gathers is its outline and not the boxes within it.
@@ -112,31 +120,19 @@ def _enclosed(pieces: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
     )
     schema = f"id {outlines.schema['id'].dataType.simpleString()}, parts {PARTS}"
-    areas = outlines.mapInArrow(lambda batches: stitch_batches(_as_lines(batches)), schema)
+    areas = (
+        outlines.mapInArrow(lambda batches: stitch_batches(map(complete_outlines, batches)), schema)
+        .selectExpr("id.*", f"{computed_once(_without_hairlines('parts'))} AS parts")
+        .where("size(parts) > 0")
+    )
+    return simplify_areas(areas.select(*_OWNER, geometry("area", "parts").alias("geom")), HAIRLINE)
 
-    def is_solid(ring: str) -> str:
-        return f"abs({signed_ring_area(ring)}) > {HAIRLINE} * {total(per_segment(ring, 'hypot(b.x - a.x, b.y - a.y)'))}"
 
-    solid = f"transform(filter(parts, part -> {is_solid('part[0]')}), part -> filter(part, ring -> {is_solid('ring')}))"
-    areas = areas.selectExpr("id.*", f"explode(array({solid})) AS parts").where("size(parts) > 0")
-    return simplify_areas(areas.select(*_OWNER, geometry("area", "parts").alias("geom")), HAIRLINE)
+def _without_hairlines(parts: str) -> str:
+    """SQL for an area without the rings that are no wider than rounding makes them."""
 
+    def is_wide(ring: str) -> str:
+        perimeter = total(per_segment(ring, "hypot(b.x - a.x, b.y - a.y)"))
+        return f"abs({signed_ring_area(ring)}) > {HAIRLINE} * {perimeter}"
 
-def _as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Complete each outline: lone ends pair up along their row, and what then stays loose along its column."""
-    for batch in batches:
-        owner = batch["pieces"].value_parent_indices().to_numpy()
-        pieces = batch["pieces"].flatten().flatten().to_numpy().reshape(-1, 2, 2) + 0.0
-        ends = np.concatenate([np.repeat(owner, 2).reshape(-1, 2, 1), pieces], axis=2)
-        is_lone = pieces[:, 0, 0] == pieces[:, 1, 0]
-        lone = ends[is_lone, 0]
-        ends = np.r_[ends[~is_lone].reshape(-1, 3), lone[np.lexsort(lone.T[[1, 2, 0]])]]
-        spots, nodes, degrees = np.unique(ends, axis=0, return_inverse=True, return_counts=True)
-        nodes = np.r_[nodes.reshape(-1, 2), np.flatnonzero(np.cumsum(degrees) % 2)[:, None] + [0, 1]]
-        nodes = nodes[np.argsort(nodes[:, 0], kind="stable")]
-
-        vertices = pa.StructArray.from_arrays(list(spots[nodes.ravel(), 1:].T), ["x", "y"])
-        columns = [*nodes.T, pa.ListArray.from_arrays(np.arange(0, nodes.size + 1, 2), vertices)]
-        lines = pa.StructArray.from_arrays(columns, ["first_node", "last_node", "vertices"])
-        sizes = np.bincount(spots[nodes[:, 0], 0].astype(int), minlength=len(batch))
-        yield pa.record_batch({"id": batch["id"], "lines": pa.ListArray.from_arrays(offsets_of(sizes), lines)})
+    return f"transform(filter({parts}, part -> {is_wide('part[0]')}), part -> filter(part, ring -> {is_wide('ring')}))"

@@ -13,7 +13,7 @@ from terranest.levels import CHILD_LEVELS, LEVELS, PARENT_LEVELS, at_level, chil
 from terranest.operators.containment import containment_join
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.overlay import covered_areas, intersections, overlaps
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 
 NOTABLE_OVERLAP = 0.02
 
@@ -91,12 +91,14 @@ def dropped_boundaries(boundaries: DataFrame, chains: DataFrame) -> DataFrame:
     )
     raw = boundaries.where(at_level(*LEVELS)).selectExpr("id AS holder_id", "hierarchy_level AS raw_level", "geom")
     deepest_above = "IF(holder_level < hierarchy_level, struct(-holder_level, holder_level, holder_id), NULL)"
+    has_parent = F.bool_or(F.col("raw_level") == parent_level())
     surroundings = (
         skew_safe_join(containment_join(dropped.drop("name"), raw), kept, "holder_id", "left")
         .groupBy("id")
-        .agg(F.bool_or(F.col("raw_level") == parent_level()).alias("has_parent"), F.expr(f"min({deepest_above}) AS holder"))
+        .agg(has_parent.alias("has_parent"), F.expr(f"min({deepest_above}) AS holder"))
     )
-    reason = F.when(~at_level(*LEVELS), "unused_level").when(F.col("has_parent"), "parent_dropped").otherwise("no_parent")
+    lacks_parent = F.expr("IF(has_parent, 'parent_dropped', 'no_parent')")
+    reason = F.when(at_level(*LEVELS), lacks_parent).otherwise("unused_level")
     return dropped.join(surroundings, "id", "left").select(
         "id", "hierarchy_level", "name", reason.alias("reason"), "holder.holder_level", "holder.holder_id"
     )

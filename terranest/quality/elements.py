@@ -8,10 +8,10 @@ from terranest.extract.features import IS_ADMINISTRATIVE, IS_ROAD, boundary_id,
 from terranest.functions.anchors import area_anchor
 from terranest.functions.time import DAY_MICROS, utc_date
 from terranest.operators.containment import containment_join
-from terranest.operators.joins import skew_safe_join
-from terranest.operators.parallel import spread
-from terranest.sources.scratch import materialise
-from terranest.sources.tables import ELEMENT_TYPES, Elements, stack
+from terranest.operators.joins import skew_safe_join, stack
+from terranest.runtime.parallel import spread
+from terranest.runtime.scratch import materialise
+from terranest.sources.tables import ELEMENT_TYPES, Elements
 
 
 def broken_references(elements: Elements) -> DataFrame:

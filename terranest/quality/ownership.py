@@ -8,9 +8,11 @@ Positions are complex numbers, and units are numbered in their order of preceden
 import numpy as np
 import pyarrow as pa
 
-from terranest.functions.arrays import ranges, ring_edges, to_segments
+from terranest.runtime.arrays import offsets_of, ranges, ring_edges, to_segments
 
-PIECES = "hierarchy_level int, id bigint, is_remainder boolean, facing bigint, ax double, ay double, bx double, by double"
+PIECES = (
+    "hierarchy_level int, id bigint, is_remainder boolean, facing bigint, ax double, ay double, bx double, by double"
+)
 HAIRLINE = 1e-9
 
 _NOBODY = -1
@@ -20,36 +22,68 @@ _DECIMALS = 10
 def border_pieces(units: pa.Table) -> pa.Table:
     """The straight ``PIECES`` of border, other than vertical ones, of the units that reach into one box.
 
-    ``facing`` is 1 if the unit lies above a piece and -1 if below. A remainder is ground of a parent that no child owns, and has its parent's id and level.
+    ``facing`` is 1 if the unit lies above a piece and -1 if below. A remainder is ground of a parent
+    that no child owns, and has its parent's id and level.
     """
     units = units.sort_by([(column, "ascending") for column in ("hierarchy_level", "size", "id")])
     rows = units.drop_columns("rings").to_pylist()
     ids, levels = units["id"].to_numpy(), units["hierarchy_level"].to_numpy()
-    ground = _Trapezoids(units["rings"].combine_chunks(), rows[0])
+    ground = _Trapezoids(units["rings"].combine_chunks(), box=rows[0])
+    with_children = [n for n, row in enumerate(rows) if row["has_children"]]
 
-    found, number_of = [], {None: len(rows)}
-    owners = np.where(ground.inside[-1], len(rows), _NOBODY)
+    # The box is the parent of all countries, and a last, empty level finds the deepest units' remainders.
+    parents, number_of, found = np.where(ground.inside[-1], len(rows), _NOBODY), {None: len(rows)}, []
     for level in [*np.unique(levels), None]:
-        parents, owners = owners, np.full(len(owners), _NOBODY)
-        children = {n: parents == number_of.get(rows[n]["parent_id"]) for n in np.flatnonzero(levels == level)}
-        for n, in_parent in reversed(children.items()):
-            owners[in_parent & ground.inside[n]] = n
-        gaps, nearest = owners == _NOBODY, np.full(len(owners), np.inf)
-        for n in (n for n, in_parent in children.items() if gaps[in_parent].any()):
-            slivers, distance = ground.slivers(np.flatnonzero(gaps & children[n]), n, max(children), rows[n]["reach"])
-            # A sliver is about equally near to both its sides, and should go to one of them whole.
-            wins = distance < nearest[slivers] / 2
-            owners[slivers[wins]], nearest[slivers[wins]] = n, distance[wins]
-
-        divided = [n for n in number_of.values() if n < len(rows) and rows[n]["has_children"]]
-        remainders = np.where((owners == _NOBODY) & np.isin(parents, divided), parents, _NOBODY)
+        in_parent = {n: parents == number_of.get(rows[n]["parent_id"]) for n in np.flatnonzero(levels == level)}
+        owners = _share_out(ground, in_parent, units["reach"].to_numpy())
+        remainders = np.where((owners == _NOBODY) & np.isin(parents, with_children), parents, _NOBODY)
         for is_remainder, holders in ((False, owners), (True, remainders)):
             n, facing, a, b = ground.outlines(holders)
             found.append([levels[n], ids[n], np.full(len(n), is_remainder), facing, a.real, a.imag, b.real, b.imag])
-        number_of = {rows[n]["id"]: n for n in children}
+        parents, number_of = owners, {rows[n]["id"]: n for n in in_parent}
     return pa.table([np.concatenate(column) for column in zip(*found)], [c.split()[0] for c in PIECES.split(", ")])
 
 
+def complete_outlines(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of ``id`` and ``pieces`` as rows of ``id`` and ``lines`` that close into rings.
+
+    Pieces of no length are the ends of horizontal lines and pair up along their row. Ends that are
+    then still loose pair up along their column.
+    """
+    owner = batch["pieces"].value_parent_indices().to_numpy()
+    pieces = batch["pieces"].flatten().flatten().to_numpy().reshape(-1, 2, 2)
+    ends = np.concatenate([np.repeat(owner, 2).reshape(-1, 2, 1), pieces], axis=2)
+    is_lone = pieces[:, 0, 0] == pieces[:, 1, 0]
+    owner, x, y = ends[is_lone, 0].T
+    ends = np.r_[ends[~is_lone].reshape(-1, 3), ends[is_lone, 0][np.lexsort((x, y, owner))]]
+
+    spots, nodes, degrees = np.unique(ends, axis=0, return_inverse=True, return_counts=True)
+    verticals = np.flatnonzero(np.cumsum(degrees) % 2)[:, None] + [0, 1]
+    nodes = np.r_[nodes.reshape(-1, 2), verticals]
+    nodes = nodes[np.argsort(nodes[:, 0], kind="stable")]
+
+    owner, x, y = spots[nodes.ravel()].T
+    vertices = pa.ListArray.from_arrays(np.arange(0, len(x) + 1, 2), pa.StructArray.from_arrays([x, y], ["x", "y"]))
+    lines = pa.StructArray.from_arrays([*nodes.T, vertices], ["first_node", "last_node", "vertices"])
+    sizes = np.bincount(owner[::2].astype(int), minlength=len(batch))
+    return pa.record_batch({"id": batch["id"], "lines": pa.ListArray.from_arrays(offsets_of(sizes), lines)})
+
+
+def _share_out(ground: "_Trapezoids", in_parent: dict[int, np.ndarray], reach: np.ndarray) -> np.ndarray:
+    """The owner of each trapezoid among the units of one level, given where each unit's parent is."""
+    owners = np.full(ground.inside.shape[1], _NOBODY)
+    for unit in reversed(in_parent):
+        owners[in_parent[unit] & ground.inside[unit]] = unit
+    gaps, nearest = owners == _NOBODY, np.full(len(owners), np.inf)
+    for unit in in_parent:
+        if len(own_gaps := np.flatnonzero(gaps & in_parent[unit])):
+            slivers, distance = ground.slivers(own_gaps, unit, max(in_parent), reach[unit])
+            # A sliver is about equally near to both its sides, and should go to one of them whole.
+            wins = distance < nearest[slivers] / 2
+            owners[slivers[wins]], nearest[slivers[wins]] = unit, distance[wins]
+    return owners
+
+
 class _Trapezoids:
     """The trapezoids of a box, strip by strip from the bottom up. The box itself counts as a last unit."""
 
@@ -77,7 +111,10 @@ class _Trapezoids:
         self.inside = np.cumsum(entering[:, self._floor], axis=1, dtype=np.int8) > 0
 
     def slivers(self, gaps: np.ndarray, unit: int, last_wall: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ``gaps`` that are squeezed between a unit and another's border, and how far each is from the unit."""
+        """The ``gaps`` that are squeezed between a unit and a wall, and how far each is from the unit.
+
+        Walls are the borders of the other units up to ``last_wall``: the unit's own level and those above.
+        """
 
         def steps(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
             return to_segments(points[:, None], self._starts[edges], self._ends[edges])
@@ -89,7 +126,8 @@ class _Trapezoids:
         to_own, to_walls = steps(middles, own), steps(middles, ~own & (self._units <= last_wall))
         to_own = np.take_along_axis(to_own, abs(to_own).argmin(axis=1, keepdims=True), axis=1)
         width = abs(to_own) + abs(to_walls)
-        squeezed = ((width <= reach) & (abs(to_own - to_walls) >= 0.95 * width - HAIRLINE)).any(axis=1)
+        is_opposite = abs(to_own - to_walls) >= 0.95 * width - HAIRLINE
+        squeezed = ((width <= reach) & is_opposite).any(axis=1)
         return gaps[squeezed], abs(to_own[squeezed, 0])
 
     def outlines(self, owners: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -6,10 +6,10 @@ from terranest.extract.features import extract_boundaries
 from terranest.functions.geometry import multipolygon_text, vertex_count
 from terranest.functions.sphere import area_km2
 from terranest.hierarchy.build import build_hierarchy
-from terranest.operators.parallel import run_together
 from terranest.quality import alignment, boundaries, elements, repair, traces
 from terranest.quality.simplify import simplify_areas
-from terranest.sources.scratch import materialise
+from terranest.runtime.parallel import run_together
+from terranest.runtime.scratch import materialise
 from terranest.sources.tables import Elements, read_table
 
 
@@ -27,7 +27,9 @@ def repair_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundaries with open rings that can be closed: how, in what shape, and what the hierarchy gains."""
     decoded = Elements.read(spark, data_dir)
     intact, repaired = run_together(
-        spark, [lambda: materialise(extract_boundaries(decoded)), lambda: materialise(repair.repair_boundaries(decoded))]
+        spark, [
+            lambda: materialise(extract_boundaries(decoded)), lambda: materialise(repair.repair_boundaries(decoded))
+        ]
     )
     reached = repair.with_reach(repaired, build_hierarchy(intact.unionByName(repaired.select(*intact.columns))))
     return reached.withColumns({"area_km2": area_km2(), "outline": multipolygon_text()}).drop("tags", "geom")

@@ -19,9 +19,9 @@ from terranest.extract.assembly import close_rings, line_ends, member_lines, way
 from terranest.extract.features import IS_ADMINISTRATIVE, as_boundaries, boundary_relations
 from terranest.functions.geometry import LINE, planar_area, planar_length
 from terranest.levels import ANCESTOR_COLUMNS
-from terranest.operators.joins import skew_safe_join
-from terranest.sources.scratch import materialise
-from terranest.sources.tables import Elements, stack
+from terranest.operators.joins import skew_safe_join, stack
+from terranest.runtime.scratch import materialise
+from terranest.sources.tables import Elements
 
 MAX_BRIDGED_SHARE = 0.45
 
@@ -44,7 +44,8 @@ def repair_boundaries(elements: Elements, max_bridged_share: float = MAX_BRIDGED
     members = materialise(member_lines(broken, lines))
 
     toggled = materialise(_ways_between(loose, lines, members))
-    still_loose = loose.join(toggled.selectExpr("id", "explode(array(first_node, last_node)) AS node"), ["id", "node"], "anti")
+    tied = toggled.selectExpr("id", "explode(array(first_node, last_node)) AS node")
+    still_loose = loose.join(tied, ["id", "node"], "anti")
     mends = materialise(stack([toggled, _bridges(still_loose)]))
     mended = stack([members.join(toggled, ["id", "way_id"], "anti"), mends.where("means != 'dropped'")])
 
@@ -71,12 +72,12 @@ def with_reach(repaired: DataFrame, chains: DataFrame) -> DataFrame:
 
 def _ways_between(loose: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
     """The ways to borrow or drop: those that join two loose ends of a relation, the shortest at each end."""
-    ways = lines.selectExpr("id AS way_id", "first_node", "last_node", f"{LINE} AS vertices").where("first_node != last_node")
+    ways = lines.selectExpr("id AS way_id", "first_node", "last_node", f"{LINE} AS vertices")
     between = (
         skew_safe_join(ways, loose.selectExpr("id", "node AS first_node", "n_ends AS at_first"), "first_node")
         .join(loose.selectExpr("id", "node AS last_node", "n_ends AS at_last"), ["id", "last_node"])
         .join(members.selectExpr("id", "way_id", "'dropped' AS means"), ["id", "way_id"], "left")
-        .where("means IS NULL OR greatest(at_first, at_last) > 1")
+        .where("first_node != last_node AND (means IS NULL OR greatest(at_first, at_last) > 1)")
         .fillna("borrowed", "means")
     )
     best_at_end = F.row_number().over(Window.partitionBy("id", "node").orderBy("means", _length(), "way_id")) == 1

@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from terranest.functions.arrays import as_points, offsets_of, ranges, to_segments
 from terranest.functions.geometry import geometry
-from terranest.operators.parallel import spread
+from terranest.runtime.arrays import as_points, offsets_of, ranges, to_segments
+from terranest.runtime.parallel import spread
 
 TOLERANCE_DEGREES = 0.01
 _SMALLEST_RING = 4

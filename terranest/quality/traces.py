@@ -7,7 +7,7 @@ from terranest.functions.fragments import let, without_repeats
 from terranest.functions.geometry import BOX, LINE
 from terranest.functions.text import given
 from terranest.operators.joins import skew_safe_join
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 
 
 def duplicate_roads(raw_roads: DataFrame) -> DataFrame:

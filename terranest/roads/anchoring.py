@@ -7,7 +7,7 @@ from terranest.functions.anchors import line_anchor
 from terranest.functions.text import normalised
 from terranest.levels import DEEPEST_FIRST, UNIT_COLUMNS
 from terranest.operators.containment import containment_join
-from terranest.operators.parallel import spread
+from terranest.runtime.parallel import spread
 
 
 def named_roads(raw_roads: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from terranest.functions.geometry import planar_length, segments
 from terranest.hierarchy.build import distinct_units
 from terranest.operators.clipping import clip_segments, segments_meeting, smallest_cell_for
-from terranest.operators.parallel import spread
 from terranest.operators.tiles import TiledAreas, tile_areas
 from terranest.roads.anchoring import distinct_roads
+from terranest.runtime.parallel import spread
 from terranest.sources.tables import Release
 
 SHORTEST_STRETCH = 1e-9

@@ -13,7 +13,7 @@ from terranest.functions.text import normalised
 from terranest.operators.components import connected_components
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.shortest_paths import nearest_source
-from terranest.sources.scratch import materialise
+from terranest.runtime.scratch import materialise
 from terranest.sources.tables import Elements
 
 CENTRE_PLACES = ("city", "town", "suburb")
@@ -81,7 +81,8 @@ def merged_streets(elements: Elements) -> DataFrame:
 
 def distance_to_centre(elements: Elements) -> DataFrame:
     """How far each node of the network is by road from the nearest centre; null if it reaches none."""
-    edges = materialise(network_edges(elements).selectExpr("from_node AS src", "to_node AS dst", "length_m AS length", "x", "y"))
+    edges = materialise(network_edges(elements))
+    edges = edges.selectExpr("from_node AS src", "to_node AS dst", "length_m AS length", "x", "y")
     centres = elements.nodes.where(normalised("tags.place").isin(*CENTRE_PLACES)).selectExpr("id AS node")
     junctions = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
     return junctions.join(nearest_source(edges, centres), "node", "left").toDF("node_id", "distance_m", "centre_node")

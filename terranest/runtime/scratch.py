@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from terranest.sources import files
+from terranest.runtime import files
 
 
 def scratch_path(spark: SparkSession, purpose: str = "table") -> str:

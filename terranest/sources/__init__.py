@@ -1 +1 @@
-"""Reading and writing: Parquet tables, binary map extracts, graph CSV files and scratch space."""
+"""Reading and writing: Parquet tables, binary map extracts and graph CSV files."""

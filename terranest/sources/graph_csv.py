@@ -5,14 +5,15 @@ doubled quotes. Backslashes and outer white space are ordinary text.
 """
 
 import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terranest.operators.parallel import run_together
-from terranest.sources.tables import stack
+from terranest.functions.fragments import computed_once
+from terranest.operators.joins import stack
+from terranest.runtime.parallel import run_together
 
 
 @dataclass(frozen=True)
@@ -74,39 +75,37 @@ _CSV_OPTIONS = {
 }
 # Possessive repeats keep the match linear and off the stack, however long a field is.
 _FIELD = r'("(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_UNQUOTED_FIELDS = f"""transform(
+    regexp_extract_all(concat(record_text, ','), r'{_FIELD},', 1),
+    field -> IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field))"""
 
 
-def parse_records(records: DataFrame, of_files: Iterable[GraphFile] | None = None) -> DataFrame:
-    """Rows of ``record_id``, ``file_name`` and ``record_text`` as typed columns, each with a ``status``.
+def parse_records(records: DataFrame, of_files: Sequence[GraphFile] = GRAPH_FILES) -> DataFrame:
+    """The rows of ``record_id``, ``file_name`` and ``record_text`` of some files, typed and with a ``status``.
 
     The status is ``header``, ``bad`` or ``ok``; only ``ok`` records fill the other columns. A record
     is bad if its quoting is broken, it has the wrong number of fields or lacks a required value.
     """
-    wanted = list(of_files or GRAPH_FILES)
-    if of_files:
-        records = records.where(F.col("file_name").isin([file.name for file in wanted]))
 
-    def per_file(value) -> str:
-        return f"CASE file_name {' '.join(f'WHEN {file.name!r} THEN {value(file)}' for file in wanted)} END"
+    def by_file(sql: Callable[[GraphFile], object]) -> str:
+        branches = " ".join(f"WHEN '{file.name}' THEN {sql(file)}" for file in of_files)
+        return f"CASE file_name {branches} END"
 
-    def typed_field(column: str, data_type: str) -> str:
-        position = per_file(lambda file: file.columns.index(column) if column in file.columns else -1)
-        return f"{_typed(f'get(fields, {position})', data_type)} AS {column}"
+    def value_of(column: str) -> str:
+        position = by_file(lambda file: file.columns.index(column) if column in file.columns else -1)
+        return f"{_typed(f'get(fields, {position})', RECORD_TYPES[column])} AS {column}"
 
-    well_formed = per_file(lambda file: rf"record_text RLIKE r'\A{','.join([_FIELD] * len(file.header))}\z'")
-    unquoted = """IF(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
-    fields = f"transform(regexp_extract_all(concat(record_text, ','), r'{_FIELD},', 1), f -> {unquoted})"
-    status = f"""CASE WHEN is_header THEN 'header' WHEN {per_file(_is_complete)} THEN 'ok' ELSE 'bad' END"""
+    fields = f"IF({by_file(_is_well_formed)}, {_UNQUOTED_FIELDS}, NULL)"
+    status = f"""CASE WHEN record_text = {by_file(lambda file: repr(",".join(file.header)))} THEN 'header'
+                      WHEN {by_file(_is_complete)} THEN 'ok'
+                      ELSE 'bad' END"""
+    if_ok = (f"IF(status = 'ok', {column}, NULL) AS {column}" for column in RECORD_TYPES)
     return (
-        records.selectExpr("*", f"explode(array(IF({well_formed}, {fields}, NULL))) AS fields")
-        .selectExpr(
-            "record_id",
-            "file_name",
-            f"record_text = {per_file(lambda file: repr(','.join(file.header)))} AS is_header",
-            f"inline(array(struct({', '.join(typed_field(*column) for column in RECORD_TYPES.items())})))",
-        )
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr("record_id", "file_name", "status", *(f"IF(status = 'ok', {c}, NULL) AS {c}" for c in RECORD_TYPES))
+        records.where(F.col("file_name").isin([file.name for file in of_files]))
+        .withColumn("fields", F.expr(computed_once(fields)))
+        .selectExpr("*", f"inline(array(struct({', '.join(map(value_of, RECORD_TYPES))})))")
+        .withColumn("status", F.expr(status))
+        .selectExpr("record_id", "file_name", "status", *if_ok)
     )
 
 
@@ -157,5 +156,10 @@ def _typed(text: str, data_type: str) -> str:
     return rf"IF({text} RLIKE r'\A-?[0-9]+\z', try_cast({text} AS {data_type}), NULL)"
 
 
+def _is_well_formed(file: GraphFile) -> str:
+    fields = ",".join([_FIELD] * len(file.header))
+    return rf"record_text RLIKE r'\A{fields}\z'"
+
+
 def _is_complete(file: GraphFile) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in file.required)

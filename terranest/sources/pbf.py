@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from terranest.operators.parallel import spread
+from terranest.runtime import files
+from terranest.runtime.parallel import spread
+from terranest.runtime.scratch import materialise_measuring, materialise_split
 from terranest.schemas import LAST_EDIT, MEMBERS, TABLES, TAGS
-from terranest.sources import files
 from terranest.sources.pbf_block import LENGTH_BYTES, decode_block, read_blob_header
-from terranest.sources.scratch import materialise_measuring, materialise_split
 from terranest.sources.tables import ELEMENT_TYPES, Elements
 
 ELEMENT_SCHEMA = (

@@ -7,7 +7,7 @@ by merges. What one job writes is therefore what the next one, or any query, can
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
 
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from terranest.levels import LEVELS, at_level
-from terranest.operators.parallel import run_together
+from terranest.operators.joins import stack
+from terranest.runtime import files
+from terranest.runtime.parallel import run_together
 from terranest.schemas import TABLES
-from terranest.sources import files
 from terranest.sources.versioned import VersionedTable
 
 ELEMENT_TYPES = ("node", "way", "relation")
@@ -34,8 +35,9 @@ def table_columns(name: str) -> list[str]:
 
 
 def versioned_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
-    """The table ``name`` of a folder in the form that takes merges by ``id``."""
-    return VersionedTable(spark, f"{folder}/{name}", TABLES[name])
+    """The table ``name`` of a folder in the form that takes merges: by ``id``, or by whole rows without one."""
+    columns = table_columns(name)
+    return VersionedTable(spark, f"{folder}/{name}", TABLES[name], ("id",) if "id" in columns else tuple(columns))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +48,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def register_tables(spark: SparkSession, folder: str) -> None:
+    """Make each table that a folder holds a temporary view under its name, for use in SQL."""
+    for name in TABLES:
+        if files.exists(spark, table_path(folder, name)) or versioned_table(spark, folder, name).exists():
+            read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Replace the named tables of a folder, side by side. Anything else in it stays."""
 
@@ -58,11 +67,6 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     run_together(spark, [functools.partial(write, name) for name in tables])
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames, with null in the columns that a frame lacks."""
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 @dataclass(frozen=True)
 class TableGroup:
     """Tables that are stored together. ``NAMES`` gives the table name of each field."""

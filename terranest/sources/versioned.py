@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terranest.sources import files
+from terranest.runtime import files
 
 COMPACT_AFTER = 16
 DELETED = "_deleted"
@@ -27,7 +27,7 @@ class VersionedTable:
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str] = ("id",)
+    key: Sequence[str]
 
     def exists(self) -> bool:
         """Whether anything was ever written."""

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from terranest.functions.arrays import offsets_of, ranges
+from terranest.runtime.arrays import offsets_of, ranges
 
 _VARINT, _SIZED = 0, 2
 _FIXED_WIDTHS = {1: 8, 5: 4}

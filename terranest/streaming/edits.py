@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from terranest.changes.feed import ELEMENT_KEY, of_type, winning_change
 from terranest.extract.features import IS_ADMINISTRATIVE, IS_PLACE
 from terranest.operators.joins import skew_safe_join
+from terranest.runtime.scratch import materialise
 from terranest.schemas import LAST_EDIT, MEMBERS, TAGS
-from terranest.sources.scratch import materialise
 from terranest.sources.tables import table_path
 from terranest.sources.versioned import DELETED, VersionedTable
-from terranest.streaming.runtime import StreamTarget
+from terranest.streaming.target import StreamTarget
 
 _STATE = (
     "element_type string, element_id bigint, change_id bigint, is_deleted boolean, n_changes bigint, "
@@ -20,7 +20,8 @@ _STATE = (
 _PLACES = "id bigint, version_no int, place string, name string, lon double, lat double"
 _PLACE_COLUMNS = ["id", "version_no", "tags.place", "tags.name", "lon", "lat"]
 _ALERTS = (
-    "change_id bigint, relation_id bigint, element_type string, element_id bigint, change_kind string, admin_level string"
+    "change_id bigint, relation_id bigint, element_type string, element_id bigint, "
+    "change_kind string, admin_level string"
 )
 
 
@@ -56,9 +57,10 @@ def keep_point_places(changes: DataFrame, nodes: DataFrame, target: StreamTarget
         overtaken = held.join(winners, "id").where("held_version >= version_no").select("id").distinct()
         places.merge(winners.join(overtaken, "id", "anti"), batch_no + 1)
 
-    winners = of_type(changes, "node").groupBy("element_id").agg(winning_change()).selectExpr("element_id AS id", "winner.*")
+    winners = of_type(changes, "node").groupBy("element_id").agg(winning_change())
+    states = winners.selectExpr("element_id AS id", "winner.*")
     gone = f"change_kind = 'delete' OR NOT ({IS_PLACE}) AS {DELETED}"
-    return target.for_each_batch(winners.selectExpr(*_PLACE_COLUMNS, gone), merge)
+    return target.for_each_batch(states.selectExpr(*_PLACE_COLUMNS, gone), merge)
 
 
 def boundary_alerts(target: StreamTarget) -> DataFrame:
@@ -66,7 +68,9 @@ def boundary_alerts(target: StreamTarget) -> DataFrame:
     return target.spark.read.schema(_ALERTS).parquet(table_path(target.folder, "boundary_alerts"))
 
 
-def keep_boundary_alerts(changes: DataFrame, relations: DataFrame, ways: DataFrame, target: StreamTarget) -> StreamingQuery:
+def keep_boundary_alerts(
+    changes: DataFrame, relations: DataFrame, ways: DataFrame, target: StreamTarget
+) -> StreamingQuery:
     """Start appending ``boundary_alerts``. What is watched is fixed by the given map."""
     alerts = (
         changes.select("change_id", *ELEMENT_KEY, "change_kind")

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terranest.graph.model import Graph, ending_at, gathered_labels
-from terranest.operators.parallel import run_together
-from terranest.schemas import TABLES
+from terranest.runtime.parallel import run_together
 from terranest.sources.graph_csv import ADMIN_EDGES, ADMIN_NODES, ROAD_ADMIN_EDGES, ROADS, GraphFile, parse_records
-from terranest.sources.tables import table_columns
+from terranest.sources.tables import versioned_table
 from terranest.sources.versioned import DELETED, VersionedTable
-from terranest.streaming.runtime import StreamTarget
+from terranest.streaming.target import StreamTarget
 
 
 def stored_graph(target: StreamTarget) -> Graph:
@@ -53,7 +52,7 @@ def _merge_batch(target: StreamTarget, upserts: DataFrame, batch_no: int) -> Non
 
 def _merge_edges(target: StreamTarget, name: str, arrived: DataFrame, batch_no: int, **vertices: DataFrame) -> None:
     """Store the edges whose ends exist by now. The others wait in a table beside the graph."""
-    waiting = _table(target, name, prefix="waiting_")
+    waiting = versioned_table(target.spark, f"{target.folder}/waiting", name)
     candidates = arrived.unionByName(waiting.read(before=batch_no)).distinct()
     complete = target.stage(ending_at(candidates, **vertices), name)
     _table(target, name).merge(complete, batch_no)
@@ -61,6 +60,5 @@ def _merge_edges(target: StreamTarget, name: str, arrived: DataFrame, batch_no:
     waiting.merge(settled.fillna(False), batch_no)
 
 
-def _table(target: StreamTarget, name: str, prefix: str = "") -> VersionedTable:
-    key = ("id",) if name.endswith("vertices") else tuple(table_columns(name))
-    return target.table(prefix + name, TABLES[name], key)
+def _table(target: StreamTarget, name: str) -> VersionedTable:
+    return versioned_table(target.spark, target.folder, name)

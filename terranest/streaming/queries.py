@@ -5,10 +5,10 @@ Given the ``target`` of an earlier run, a stream takes up only the files that ha
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terranest.sources.scratch import scratch_path
+from terranest.runtime.scratch import scratch_path
 from terranest.sources.tables import read_table, read_units
 from terranest.streaming import edits, graph, requests
-from terranest.streaming.runtime import StreamTarget, read_stream
+from terranest.streaming.target import StreamTarget, read_stream
 
 
 def stream_element_state(spark: SparkSession, data_dir: str, target: StreamTarget | None = None) -> DataFrame:

@@ -10,10 +10,10 @@ from terranest.functions.time import HOUR_MICROS, utc_date, utc_hour
 from terranest.hierarchy.build import distinct_units
 from terranest.levels import CITY, at_level
 from terranest.operators.containment import containment_join
+from terranest.operators.joins import stack
 from terranest.operators.tiles import tile_areas
-from terranest.sources.tables import stack
 from terranest.sources.versioned import VersionedTable
-from terranest.streaming.runtime import StreamTarget
+from terranest.streaming.target import StreamTarget
 
 _REQUEST_TIME = "coalesce(requested_at, received_at)"
 
@@ -57,7 +57,8 @@ def keep_city_demand(requests: DataFrame, units: DataFrame, target: StreamTarget
         per_app = located.agg(F.min("city_id").alias("city_id")).groupBy(*visit).agg(F.count("*").alias("n_requests"))
         per_app = target.stage(per_app, "per_app")
         new_apps = per_app.select(*visit).dropna().join(seen_apps.read(before=batch_no), visit, "anti")
-        _add_counts(city_demand(target), stack([per_app, new_apps.withColumn("n_apps", F.lit(1))]).drop("app_id"), batch_no)
+        increments = stack([per_app, new_apps.withColumn("n_apps", F.lit(1))])
+        _add_counts(city_demand(target), increments.drop("app_id"), batch_no)
         seen_apps.merge(new_apps, batch_no)
 
     points = requests.where(is_position()).withColumn("request_date", utc_date(_REQUEST_TIME))

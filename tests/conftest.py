@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from terranest.session import build_session
+from terranest.runtime.session import build_session
 from tests.odd_world import odd_world
 from tests.support import write_folder
 

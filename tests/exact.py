@@ -40,7 +40,9 @@ def clip(line: dict, area: dict) -> tuple[float, bool]:
         sides = [(side(a, b, p), side(a, b, q)) for a, b in edges if side(p, q, a) * side(p, q, b) <= 0]
         cuts = sorted({Fraction(0), Fraction(1), *(start / (start - end) for start, end in sides if start * end < 0)})
         middles = [(start + end) / 2 for start, end in itertools.pairwise(cuts)]
-        found = {t: locate([Fraction(a) * (1 - t) + Fraction(b) * t for a, b in zip(p, q)], edges) for t in cuts + middles}
+        found = {
+            t: locate([Fraction(a) * (1 - t) + Fraction(b) * t for a, b in zip(p, q)], edges) for t in cuts + middles
+        }
         length += math.dist(p, q) * sum(b - a for a, b in itertools.pairwise(cuts) if found[(a + b) / 2] == "inside")
         meets |= set(found.values()) != {"outside"}
     return length, meets

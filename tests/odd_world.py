@@ -23,6 +23,17 @@ PLACES = ["village", " Village ", "hamlet", "town", "CITY", "suburb", "neighbour
 CLASSES = ["primary", " Primary", "track", "road", "residential", ""]
 BAD_LEVELS = [None, "", "4.5", "8;9", "0x9", "4d", "NaN", "\t4", "4\n", "3000000000", "1e-1", "."]
 
+# Outlines in eighths of a unit's box: holed, with an island, U-shaped, a diamond, in two pieces, overhanging.
+_WHOLE = corners(0, 0, 8, 8)
+_ODD_OUTLINES = [
+    [[_WHOLE, corners(2, 2, 5, 6)]],
+    [[_WHOLE, corners(1, 1, 7, 7)], [corners(2, 2, 6, 6)]],
+    [[[(0, 0), (8, 0), (8, 8), (6, 8), (6, 2), (2, 2), (2, 8), (0, 8)]]],
+    [[[(4, 0), (8, 4), (4, 8), (0, 4)]]],
+    [[corners(0, 0, 2, 8)], [corners(4, 0, 8, 8)]],
+    [[corners(2, 0, 10, 8)]],
+]
+
 
 def odd_world(seed: int) -> dict[str, list[dict]]:
     """Rows for all twelve input tables."""
@@ -60,13 +71,7 @@ class _World(random.Random):
         return vertices
 
     def outline(self, west: float, south: float, east: float, north: float) -> dict:
-        whole = corners(0, 0, 8, 8)
-        polygons = self.choice(
-            [[[whole]]] * 8
-            + [[[whole, corners(2, 2, 5, 6)]], [[whole, corners(1, 1, 7, 7)], [corners(2, 2, 6, 6)]]]
-            + [[[[(0, 0), (8, 0), (8, 8), (6, 8), (6, 2), (2, 2), (2, 8), (0, 8)]]], [[[(4, 0), (8, 4), (4, 8), (0, 4)]]]]
-            + [[[corners(0, 0, 2, 8)], [corners(4, 0, 8, 8)]], [[corners(2, 0, 10, 8)]]]
-        )
+        polygons = self.choice([[[_WHOLE]]] * 8 + _ODD_OUTLINES)
 
         def placed(ring) -> list:
             ring = [((west + (east - west) * x / 8) * STEP, (south + (north - south) * y / 8) * STEP) for x, y in ring]
@@ -84,10 +89,14 @@ class _World(random.Random):
             for _ in range(self.choices([0, 1, 2], [depth > 1, 16, 3])[0]):
                 name = self.choice([" Kinshasa", "KINSHASA", "Lemba"] if level.number == 4 else NAMES[: 6 + 4 * depth])
                 number = level.number if self.random() < 0.96 else level.number + 1
-                found.append({"id": -next(ids) - 10**17, "hierarchy_level": number, "name": name, "geom": geom, **chain})
+                found.append(
+                    {"id": -next(ids) - 10**17, "hierarchy_level": number, "name": name, "geom": geom, **chain}
+                )
             if depth + 1 < len(LEVELS):
                 x, y, chain = (west + east) / 2, (south + north) / 2, {**chain, level.id_column: found[-1]["id"]}
-                halves = [(west, south, x, north), (x, south, east, north)], [(west, south, east, y), (west, y, east, north)]
+                halves = [
+                    (west, south, x, north), (x, south, east, north)
+                ], [(west, south, east, y), (west, y, east, north)]
                 for half in halves[depth % 2]:
                     divide(depth + 1, *half, chain)
 
@@ -109,7 +118,13 @@ class _World(random.Random):
             for n, trace in enumerate(traces)
         ]
         places = [
-            {"id": n - 9, "place": self.choice(PLACES), "name": self.choice(NAMES[:12]), "tags": {"k": ""}, "geom": geom}
+            {
+                "id": n - 9,
+                "place": self.choice(PLACES),
+                "name": self.choice(NAMES[:12]),
+                "tags": {"k": ""},
+                "geom": geom,
+            }
             for n, geom in enumerate(self.sample(shapes, len(shapes)))
         ]
         boundaries = [unit | {"tags": {}} for unit in self.territories()]
@@ -125,7 +140,9 @@ class _World(random.Random):
     def boundary_tags(self, level: int, name: str | None) -> dict:
         text = self.choice([f"{level}", f" {level} ", f"{level}.0", f"+0{level}", f"{level}0e-1"])
         text = text if level < 6 or self.random() < 0.92 else self.choice(BAD_LEVELS)
-        return self.tags(boundary=self.choices(["administrative", "Administrative"], [60, 1])[0], admin_level=text, name=name)
+        return self.tags(
+            boundary=self.choices(["administrative", "Administrative"], [60, 1])[0], admin_level=text, name=name
+        )
 
     def elements(self) -> dict[str, list[dict]]:
         node_at, way_of, relations = {}, {}, []
@@ -143,18 +160,26 @@ class _World(random.Random):
                     way = way_of.setdefault(min(piece, piece[::-1]), len(way_of) + 1)
                     listed = self.choices([0, 1, 2], [unit["hierarchy_level"] > 7, 30, 2])[0]
                     members += [{"type": "way", "ref": way, "role": self.choice(["outer", "inner", ""])}] * listed
-            children = [t for t in territories if unit["id"] in t.values()] + [self.choice(territories), {"id": -(10**17) - 999}]
+            children = [
+                t for t in territories if unit["id"] in t.values()
+            ] + [self.choice(territories), {"id": -(10**17) - 999}]
             for child in self.sample(children, 2):
                 kind = self.choice(["relation", "relation", "node"])
-                members.append({"type": kind, "ref": -child["id"] - 10**17, "role": self.choice(["subarea"] * 5 + ["Subarea"])})
+                members.append(
+                    {"type": kind, "ref": -child["id"] - 10**17, "role": self.choice(["subarea"] * 5 + ["Subarea"])}
+                )
             members = self.sample(members, len(members) if self.random() < 0.98 else 0)
             tags = self.boundary_tags(unit["hierarchy_level"], unit["name"])
             relations.append({"id": -unit["id"] - 10**17, "members": members, "tags": tags})
 
-        ways = [{"id": n, "refs": list(refs), "tags": self.maybe(self.way_tags(), 0.1) or {}} for refs, n in way_of.items()]
+        ways = [
+            {"id": n, "refs": list(refs), "tags": self.maybe(self.way_tags(), 0.1) or {}} for refs, n in way_of.items()
+        ]
         junctions = [*nodes_along(self.position() for _ in range(200)), 5000, 5001, 9998, 9999]
         for n in range(len(ways) + 1, len(ways) + 120):
-            refs = [node for node in self.choices(junctions, k=self.randint(0, 4)) for _ in range(self.choice([1, 1, 2]))]
+            refs = [
+                node for node in self.choices(junctions, k=self.randint(0, 4)) for _ in range(self.choice([1, 1, 2]))
+            ]
             ways.append({"id": n, "refs": refs + refs[: self.randint(0, 1)], "tags": self.way_tags()})
         twins = zip(self.sample(sorted(node_at), 2), (5000, 5001))
         nodes = [{"id": n, "lon": x, "lat": y, "tags": self.node_tags()} for (x, y), n in [*node_at.items(), *twins]]
@@ -173,7 +198,9 @@ class _World(random.Random):
         for table, rows in elements.items():
             for chunk in itertools.batched(rows, 100):
                 style = {option: self.random() < 0.6 for option in ("dense", "compress", "metadata")}
-                payload = pbf_writer.data_block(**{table.removeprefix("osm_"): chunk}, granularity=1, offset=-77, **style)
+                payload = pbf_writer.data_block(
+                    **{table.removeprefix("osm_"): chunk}, granularity=1, offset=-77, **style
+                )
                 payloads.append((self.choice(payloads)[0], payload))
         return [{"block_id": n, "file_name": name, "payload": payload} for n, (name, payload) in enumerate(payloads)]
 
@@ -193,7 +220,9 @@ class _World(random.Random):
                 kind = self.choice(["create", "modify", "modify", "delete"])
                 times = {column: NOON + timedelta(hours=self.randint(0, 99)) for column in ("edited_at", "received_at")}
                 change = {"element_type": table[4:-1], "element_id": element["id"], "change_kind": kind, **times}
-                changes.append(change | {"version_no": self.randint(1, 5)} | ({"tags": {}} if kind == "delete" else state))
+                changes.append(
+                    change | {"version_no": self.randint(1, 5)} | ({"tags": {}} if kind == "delete" else state)
+                )
         return self.with_copies([change | {"change_id": n} for n, change in enumerate(changes)])
 
     def tampered(self, row: dict, columns: list[str], units: list[dict]) -> dict:
@@ -225,18 +254,25 @@ class _World(random.Random):
     def requests(self, units: list[dict]) -> list[dict]:
         name_of, rows = {unit["id"]: unit["name"] for unit in units}, []
         for n, unit in enumerate(self.choices([u for u in units if u["hierarchy_level"] == 9], k=500)):
-            names = {field: name_of.get(unit[f"{field}_id"]) for field in ("neighborhood", "city", "province")}
+            names = {field: name_of.get(unit.get(f"{field}_id")) for field in ("neighborhood", "city", "province")}
             names["locality"] = unit["name"] and f" {unit['name'].upper()}"
-            form = {field: self.choices([name, None, self.choice(NAMES)], [6, 1, 1])[0] for field, name in names.items()}
+            form = {
+                field: self.choices([name, None, self.choice(NAMES)], [6, 1, 1])[0] for field, name in names.items()
+            }
             terms = [term or "" for term in [*form.values(), *self.choices(NAMES, k=self.choice([0, 1, 8]))]]
             geom = unit["geom"]
             inside = (geom["xmin"] + self.choice([0, STEP]), (geom["ymin"] + geom["ymax"]) / 2)
-            lon, lat = self.choice([inside, inside, self.position(), (0.17, 0.1), (None, 0.0), (181.0, 0.0), (-180.0, 90.0)])
+            lon, lat = self.choice(
+                [inside, inside, self.position(), (0.17, 0.1), (None, 0.0), (181.0, 0.0), (-180.0, 90.0)]
+            )
             asked = NOON + timedelta(minutes=30 * self.randint(20, 30))
             rows.append(
                 form
                 | {"request_id": n, "app_id": self.maybe(self.randint(1, 4)), "street": self.choice(NAMES[:8])}
-                | {"requested_at": self.maybe(asked), "received_at": asked + timedelta(seconds=self.choice([1, 3600, 3601]))}
+                | {
+                    "requested_at": self.maybe(asked),
+                    "received_at": asked + timedelta(seconds=self.choice([1, 3600, 3601])),
+                }
                 | {"free_text": self.maybe(",".join(self.sample(terms, len(terms)))), "lon": lon, "lat": lat}
                 | {"confirmed_locality_id": self.choice([None, unit["id"], unit["id"], -1])}
             )
@@ -249,11 +285,17 @@ class _World(random.Random):
 
         def text() -> str:
             value = self.choice(NAMES) or ""
-            return self.choices(['"' + value.replace('"', '""') + '"', value, f'"{value}', f'"{value}"x'], [20, 6, 1, 1])[0]
+            return self.choices(
+                ['"' + value.replace('"', '""') + '"', value, f'"{value}', f'"{value}"x'], [20, 6, 1, 1]
+            )[0]
 
         layouts = {
-            "admin_nodes.csv": {"id": key, "name": text, "hierarchy_level": lambda: self.choice(["2", "4", "6", key()]), "type": text},
-            "admin_edges.csv": {"parent_id": key, "child_id": key, "rel_type": lambda: self.choice(["A", "B", '""', " "])},
+            "admin_nodes.csv": {
+                "id": key, "name": text, "hierarchy_level": lambda: self.choice(["2", "4", "6", key()]), "type": text
+            },
+            "admin_edges.csv": {
+                "parent_id": key, "child_id": key, "rel_type": lambda: self.choice(["A", "B", '""', " "])
+            },
             "roads.csv": {"id": key, "name": text, "ref": text, "highway": text},
             "road_admin_edges.csv": {"road_id": key, "admin_osm_id": key},
         }

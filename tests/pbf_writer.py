@@ -82,7 +82,9 @@ def data_block(
         for number, axis in ((8, "lat"), (9, "lon")):
             message += packed(number, deltas(scaled(node[axis]) for node in nodes))
         if any(node["tags"] for node in nodes):
-            message += packed(10, (n for node in nodes for n in [*map(text, itertools.chain(*node["tags"].items())), 0]))
+            message += packed(
+                10, (n for node in nodes for n in [*map(text, itertools.chain(*node["tags"].items())), 0])
+            )
         return field(2, message)
 
     def relation(element: dict) -> bytes:

@@ -154,8 +154,14 @@ def stated_features(folder: str) -> list[tuple]:
     bounds = ["xmin", "ymin", "xmax", "ymax"]
     lines = {row["id"]: row for row in records(run_statement("way_lines", folder))}
     rows = itertools.chain(
-        ({"table": "osm_boundaries", "kind": "area"} | row for row in records(run_statement("extract_boundaries", folder))),
-        ({"table": "osm_places", "category": row["place"]} | row for row in records(run_statement("extract_places", folder))),
+        (
+            {"table": "osm_boundaries", "kind": "area"} | row
+            for row in records(run_statement("extract_boundaries", folder))
+        ),
+        (
+            {"table": "osm_places", "category": row["place"]} | row
+            for row in records(run_statement("extract_places", folder))
+        ),
         (
             {"table": "osm_roads", "kind": "line", "category": row["highway"]} | lines[row["id"]] | row
             for row in records(run_statement("extract_roads", folder))

@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, frame, records, run_statement, state
 
 def updated_map(folder: str, target) -> str:
     rows = records(run_statement("updated_elements", folder))
-    return write_folder(target, **{f"osm_{kind}s": [r for r in rows if r["element_type"] == kind] for kind in ELEMENT_TYPES})
+    return write_folder(
+        target, **{f"osm_{kind}s": [r for r in rows if r["element_type"] == kind] for kind in ELEMENT_TYPES}
+    )
 
 
 def test_refreshed_features_equal_a_fresh_extraction(spark, data_dir, tmp_path):
@@ -68,7 +70,7 @@ def test_a_stopped_update_is_completed_by_running_it_again(spark, odd_dir, tmp_p
 def test_a_versioned_table_merges_compacts_and_ignores_unfinished_writes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
     schema = "id bigint, name string"
-    table, flagged = VersionedTable(spark, str(tmp_path), schema), f"{schema}, {DELETED} boolean"
+    table, flagged = VersionedTable(spark, str(tmp_path), schema, ["id"]), f"{schema}, {DELETED} boolean"
     assert not table.exists() and table.read().isEmpty()
     table.replace(frame(spark, schema, [(1, "a"), (2, "b"), (3, "c")]))
     table.merge(frame(spark, flagged, [(1, None, True), (2, "b2", False), (9, None, True)]))

@@ -20,12 +20,14 @@ def test_from_extract_files_to_a_query(spark, tiny_dir, tmp_path, capsys):
     main(["check", dataset, release])
     main(["copy", release, "from_the_command_line"])
     main(["query", "address_labels", release, "--output", result])
+    main(["sql", release, "SELECT count(*) > 0 AS is_linked FROM road JOIN city ON city.id = city_id"])
 
     stored = Release.read(spark, release)
     assert_same_rows(Graph.read(spark, graph).admins.select("id"), stored.units.select("id").distinct())
     assert_same_rows(spark.table("from_the_command_line.road"), stored.roads)
     assert_same_rows(spark.read.parquet(result), read_table(spark, release, "address_units_flat"))
-    assert "Sample chains" in capsys.readouterr().err
+    shown = capsys.readouterr()
+    assert "Sample chains" in shown.err and "|true" in shown.out
 
 
 def test_a_missing_extract_is_one_line_and_a_failure(spark, tmp_path, capsys):

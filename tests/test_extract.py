@@ -12,7 +12,16 @@ from terranest.sources.pbf import read_extract
 from terranest.sources.tables import Elements, Features
 from tests.jts import read_text, to_jts
 from tests.pbf_writer import data_block, header_block
-from tests.support import assert_same_rows, corners, elements_of, frame, read_rows, records, run_statement, stated_features
+from tests.support import (
+    assert_same_rows,
+    corners,
+    elements_of,
+    frame,
+    read_rows,
+    records,
+    run_statement,
+    stated_features,
+)
 
 
 def closed(ring) -> list:
@@ -26,14 +35,18 @@ def test_rings_are_stitched_nested_and_kept_apart_where_they_touch(spark):
     cases = {
         "halves in opposite directions": ([[(0, 0), (9, 0), (9, 9)], [(0, 0), (0, 9), (9, 9)]], [1], 81),
         "island in a lake": ([closed(corners(n, n, 10 - n, 10 - n)) for n in (3, 0, 4, 1)], [2, 2], 100 - 64 + 16 - 4),
-        "figure of eight": ([[(0, 0), (2, 0), (2, 2)], [(2, 2), (4, 2), (4, 4)], [(4, 4), (2, 2)], [(2, 2), (0, 0)]], [1, 1], 4),
+        "figure of eight": (
+            [[(0, 0), (2, 0), (2, 2)], [(2, 2), (4, 2), (4, 4)], [(4, 4), (2, 2)], [(2, 2), (0, 0)]], [1, 1], 4
+        ),
         "hole that touches its shell": ([closed(corners(0, 0, 8, 8)), closed([(0, 0), (4, 2), (2, 4)])], [2], 58),
         "rings that meet twice": ([arc(-4), arc(1), arc(-1), arc(4)], None, 30),
         "ring that encloses nothing": ([[(0, 0), (3, 3), (0, 0)]], [1], 0),
     }
     open_ring = [[(0, 0), (9, 0), (9, 9)]]
     elements = elements_of(spark, [lines for lines, _, _ in cases.values()] + [open_ring, []])
-    areas = relation_areas(elements.relations, way_lines(elements.ways, elements.nodes)).withColumn("size", planar_area())
+    areas = relation_areas(
+        elements.relations, way_lines(elements.ways, elements.nodes)
+    ).withColumn("size", planar_area())
     found = {row["id"]: row for row in records(areas)}
     assert len(found) == len(cases)
     for n, (case, (_, rings_per_part, size)) in enumerate(cases.items(), 1):
@@ -75,7 +88,9 @@ def test_open_place_ways_can_be_left_out(spark, odd_dir):
 
 def test_boundaries_keep_all_tags_and_their_exact_id(spark):
     (boundary,) = records(extract_boundaries(elements_of(spark, [[closed(corners(0, 0, 1, 1))]])))
-    assert (boundary["id"], boundary["tags"]) == (-100000000000000001, {"boundary": "administrative", "admin_level": "2"})
+    assert (boundary["id"], boundary["tags"]) == (
+        -100000000000000001, {"boundary": "administrative", "admin_level": "2"}
+    )
 
 
 def test_import_replaces_earlier_tables_with_the_features_of_the_extract(spark, data_dir, tiny_dir, tmp_path):

@@ -19,7 +19,9 @@ def test_components_of_chains_a_hub_and_scraps(spark, edges_per_task):
     rng = random.Random(1)
     shuffled = rng.sample(range(-(2**62), 2**62 - 1), 2000)
     edges = [*itertools.pairwise(shuffled), *itertools.pairwise(range(1000)), (7000, 7000)]
-    edges += [(5000, leaf) for leaf in range(2000, 3500)] + [tuple(rng.sample(range(8000, 9000), 2)) for _ in range(450)]
+    edges += [(5000, leaf) for leaf in range(2000, 3500)] + [
+        tuple(rng.sample(range(8000, 9000), 2)) for _ in range(450)
+    ]
     assert_same_rows(connected_components(frame(spark, EDGES, edges), edges_per_task), components(edges).items())
 
 
@@ -43,7 +45,9 @@ def test_distances_to_the_nearest_source(spark, edges_per_block):
 
 
 def test_closure_of_a_chain_a_cycle_and_a_shortcut(spark):
-    edges = [*itertools.pairwise(range(34)), (100, 101), (101, 102), (102, 100), (200, 201), (201, 202), (200, 202), (0, 1)]
+    edges = [
+        *itertools.pairwise(range(34)), (100, 101), (101, 102), (102, 100), (200, 201), (201, 202), (200, 202), (0, 1)
+    ]
     expected = [(a, b, b - a) for a, b in itertools.combinations(range(34), 2)]
     expected += [(a, b, (b - a - 1) % 3 + 1) for a, b in itertools.product(range(100, 103), repeat=2)]
     expected += [(200, 201, 1), (201, 202, 1), (200, 202, 1)]

@@ -115,7 +115,8 @@ def test_strict_mode_fails_on_null_or_repeated_keys(spark):
 def test_the_check_shows_four_reports_on_a_damaged_release(spark, release):
     shown = io.StringIO()
     counts = check(boundaries(spark), replace(release, units=release.units.where("id NOT IN (20, 60)")), shown)
-    levels, sizes, orphans, sample = ([row.split() for row in r.splitlines()[2:]] for r in shown.getvalue().strip().split("\n\n"))
+    reports = shown.getvalue().strip().split("\n\n")
+    levels, sizes, orphans, sample = ([row.split() for row in report.splitlines()[2:]] for report in reports)
     assert [row[0] for row in levels] == ["2", "4", "5", "6", "7", "8", "9", "10"]
     assert sizes[-2:] == [["bloc", "0"], ["road", "7"]] and orphans[2] == ["municipality->city", "1"]
     assert sample[1] == ["51", "village", "b", "-", "wangata", "-", "équateur", "république", "x"]
@@ -153,7 +154,9 @@ def test_any_text_survives_as_standard_csv(spark, release, tmp_path):
 def test_plain_files_load_in_order_without_their_bad_records(spark, tmp_path):
     # Some of these records are deliberately corrupted for the test.
     contents = {
-        "admin_nodes.csv": ["1,old,6,city", "id,name,hierarchy_level,type", '1,"new,\nname",4,', "2,,x,t", "3,short", "x,a,2,t"],
+        "admin_nodes.csv": [
+            "1,old,6,city", "id,name,hierarchy_level,type", '1,"new,\nname",4,', "2,,x,t", "3,short", "x,a,2,t"
+        ],
         "admin_edges.csv": ["1,2,A", "1,2,A", "1,3,A", "2,1,", "2,1,A,extra"],
         "roads.csv": ['1,"",N1,null', f"{2**63},a,b,c"],
         "road_admin_edges.csv": ["1,2", "2,2"],
@@ -192,7 +195,7 @@ def test_a_dataset_restores_every_column_and_cannot_overwrite_itself(spark, odd_
         assert_same_rows(table, read_table(spark, odd_dir, name))
 
 
-def test_the_workflow_resumes_after_a_stop_and_starts_over_for_a_new_extract(spark, odd_dir, tiny_dir, tmp_path, monkeypatch):
+def test_the_workflow_resumes_or_starts_over(spark, odd_dir, tiny_dir, tmp_path, monkeypatch):
     extract, target, ran = f"{odd_dir}/osm_pbf_blocks.parquet", str(tmp_path), []
 
     def stop(*_):

@@ -55,17 +55,25 @@ def test_addresses_are_matched_before_anything_is_confirmed(spark):
     # The typos are made up for the test.
     texts = ["près de Etiole du Nord BENI", "mbandka / etoile-du-nord", "nowhere", " "]
     requests = [{"request_id": n, "received_at": NOON, "free_text": text} for n, text in enumerate(texts)]
-    found = predict_localities(frame(spark, "address_requests", requests), frame(spark, "admin_units", cities + namesakes))
-    assert_same_rows(found.selectExpr("request_id", "predicted", "confidence > 0"), [(0, 12, True), (1, 11, True), (2, None, None)])
+    found = predict_localities(
+        frame(spark, "address_requests", requests), frame(spark, "admin_units", cities + namesakes)
+    )
+    assert_same_rows(
+        found.selectExpr("request_id", "predicted", "confidence > 0"), [(0, 12, True), (1, 11, True), (2, None, None)]
+    )
 
 
 @pytest.mark.parametrize(("split", "expected"), [("train", ("path", 1.0)), ("test", (None, None))])
 def test_one_class_or_none_to_learn_from(spark, split, expected):
-    rows = frame(spark, "split string, label string, tokens array<string>", [(split, "path", []), ("test", "track", ["a"])])
+    rows = frame(
+        spark, "split string, label string, tokens array<string>", [(split, "path", []), ("test", "track", ["a"])]
+    )
     assert_same_rows(classify(rows).select("predicted", "confidence"), [expected] * 2)
 
 
-@pytest.mark.parametrize(("query", "table"), [("road_class_model", "osm_roads"), ("admin_level_model", "osm_boundaries")])
+@pytest.mark.parametrize(
+    ("query", "table"), [("road_class_model", "osm_roads"), ("admin_level_model", "osm_boundaries")]
+)
 def test_odd_rows_all_get_a_prediction_and_the_score_is_reported(spark, odd_dir, capsys, query, table):
     result = getattr(queries, query)(spark, odd_dir).dropna().where("confidence BETWEEN 0 AND 1")
     assert_same_rows(result.select("id"), [(row["id"],) for row in read_rows(odd_dir, table)])

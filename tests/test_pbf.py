@@ -14,7 +14,9 @@ NODES = [
     {"id": 2**40, "lon": -179.999999, "lat": 89.5, "tags": {"name": "Écluse\n金", "note": ""}, **EDIT},
     {"id": 3, "lon": 15.313, "lat": -4.325, "tags": {}, **EDIT, "uid": None},
 ]
-WAYS = [{"id": 3, "refs": [2**40, 3, 3], "tags": {"highway": "path"}, **EDIT}, {"id": 4, "refs": [], "tags": {}, **EDIT}]
+WAYS = [
+    {"id": 3, "refs": [2**40, 3, 3], "tags": {"highway": "path"}, **EDIT}, {"id": 4, "refs": [], "tags": {}, **EDIT}
+]
 MEMBERS = [{"type": "way", "ref": 3, "role": "outer"}, {"type": "relation", "ref": 1, "role": ""}]
 RELATIONS = [{"id": 3, "members": MEMBERS, "tags": {"": "x"}, **EDIT}, {"id": 9, "members": [], "tags": {}, **EDIT}]
 
@@ -50,7 +52,9 @@ def test_scan_lists_each_element_once_as_text(spark, odd_dir, odd_tables):
     for kind in ("node", "way", "relation"):
         for row in odd_tables[f"osm_{kind}s"]:
             refs = ",".join(map(str, row["refs"])) if kind == "way" else None
-            members = ",".join("{type}:{ref}:{role}".format(**m) for m in row["members"]) if kind == "relation" else None
+            members = ",".join(
+                "{type}:{ref}:{role}".format(**m) for m in row["members"]
+            ) if kind == "relation" else None
             tags = "\n".join(f"{key}={value}" for key, value in sorted(row["tags"].items()))
             expected.add((kind, row["id"], row.get("lon"), row.get("lat"), refs, members, tags))
     assert_same_rows(pbf_scan(spark, odd_dir), expected)
@@ -83,7 +87,9 @@ MALFORMED = {
     "unknown feature": header_block("HistoricalInformation"),
     "bad checksum": (header_block() + data_block(NODES))[:-3] + b"xxx",
     "overlong field": header_block() + block("OSMData", field(1, b"") + field(2, field(3, b"\x08\x01\x42\x09\x02"))),
-    "unknown string": header_block() + block("OSMData", field(1, b"") + field(2, field(3, b"\x08\x01\x10\x05\x18\x05"))),
+    "unknown string": header_block() + block(
+        "OSMData", field(1, b"") + field(2, field(3, b"\x08\x01\x10\x05\x18\x05"))
+    ),
 }
 
 

@@ -46,7 +46,9 @@ def numbered(positions) -> list[tuple]:
 
 def test_nearest_point_on_the_sphere(spark, deep_tree):
     probes, items = scattered(1, 200), scattered(2, 400)
-    found = nearest(frame(spark, PROBES, numbered(probes)), frame(spark, POINTS, numbered(items)), POINTS_ON_SPHERE, key=["id"])
+    found = nearest(
+        frame(spark, PROBES, numbered(probes)), frame(spark, POINTS, numbered(items)), POINTS_ON_SPHERE, key=["id"]
+    )
     best = [min((metres(probe, item), k) for k, item in enumerate(items)) for probe in probes]
     assert_same_rows(found, [(n, k, distance) for n, (distance, k) in enumerate(best)])
 
@@ -75,7 +77,9 @@ def test_nearest_segment_within_reach_and_group(spark, deep_tree):
 
 def test_counts_within_a_radius(spark, deep_tree):
     points = scattered(4, 500)
-    found = count_within(frame(spark, PROBES, numbered(points)), frame(spark, POINTS, numbered(points)), 800, key=["id"])
+    found = count_within(
+        frame(spark, PROBES, numbered(points)), frame(spark, POINTS, numbered(points)), 800, key=["id"]
+    )
     near = [[k for k, other in enumerate(points) if metres(point, other) <= 800] for point in points]
     assert_same_rows(found, [(n, ids[0], len(ids)) for n, ids in enumerate(near)])
 
@@ -84,7 +88,9 @@ def test_clusters_follow_chains_of_neighbours(spark):
     points = scattered(5, 700)
     pairs = itertools.combinations_with_replacement(range(len(points)), 2)
     expected = components((a, b) for a, b in pairs if metres(points[a], points[b]) <= 1000)
-    assert_same_rows(cluster_points(frame(spark, PROBES, numbered(points)), 1000).select("id", "cluster_id"), expected.items())
+    assert_same_rows(
+        cluster_points(frame(spark, PROBES, numbered(points)), 1000).select("id", "cluster_id"), expected.items()
+    )
 
 
 def catchment(spark, geom: dict, site: tuple, rivals: list[tuple]) -> float:
@@ -108,7 +114,11 @@ def test_crowded_areas_are_split_without_changing_the_shares(spark):
     sites = [[p for p in crowd if locate(p, edges_of(geoms[0])) == "inside"], wheel, [(1, 0.5)]]
     sizes = nearest_site_areas(
         frame(spark, f"area_id bigint, geom {GEOM}", enumerate(geoms)),
-        frame(spark, "area_id bigint, site_id bigint, x double, y double", [(k, *s) for k in range(3) for s in numbered(sites[k])]),
+        frame(
+            spark,
+            "area_id bigint, site_id bigint, x double, y double",
+            [(k, *s) for k in range(3) for s in numbered(sites[k])],
+        ),
         sites_per_box=12,
     )
     expected = [(k, n, catchment(spark, geoms[k], site, sites[k])) for k in range(3) for n, site in enumerate(sites[k])]

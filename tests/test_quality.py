@@ -35,7 +35,9 @@ def test_child_overhang(spark, data_dir):
         for level in CHILD_LEVELS
         if level.number == row["hierarchy_level"]
     }
-    expected = [(*link, shapes[link[1]].difference(shapes[link[2]]).getArea() / shapes[link[1]].getArea()) for link in links]
+    expected = [
+        (*link, shapes[link[1]].difference(shapes[link[2]]).getArea() / shapes[link[1]].getArea()) for link in links
+    ]
     assert_same_rows(queries.child_overhang(spark, data_dir), expected)
 
 
@@ -94,11 +96,15 @@ def test_simplified_outlines_are_close_and_nearly_as_thin_as_can_be(spark, data_
     assert sorted(row.id for row in thinned) == sorted(geoms)
     for row in thinned:
         rings = rings_of(geoms[row.id])
-        kept = [[tuple(map(float, v.split())) for v in text.split(",")] for text in re.findall(r"\(([^()]+)\)", row.outline)]
+        kept = [
+            [tuple(map(float, v.split())) for v in text.split(",")] for text in re.findall(r"\(([^()]+)\)", row.outline)
+        ]
         assert (row.n_before, row.n_after) == (sum(map(len, rings)), sum(map(len, kept)))
         for ring, thin in zip(rings, kept, strict=True):
             assert len(thin) >= 4 and thin[0] == thin[-1] == ring[0]
-            places = itertools.accumulate(thin[1:-1], lambda at, vertex, ring=ring: ring.index(vertex, at + 1), initial=0)
+            places = itertools.accumulate(
+                thin[1:-1], lambda at, vertex, ring=ring: ring.index(vertex, at + 1), initial=0
+            )
             assert all(is_shortcut(ring, *span) for span in itertools.pairwise([*places, len(ring) - 1]))
             needed = [1]
             for end in range(1, len(ring)):

@@ -75,8 +75,12 @@ def test_each_kind_of_defect(spark):
         "its duplicate": (4, box(9, 0, 12, 2)),
         "follows its parent into the sliver": (6, box(0, 0, 3.99, 4)),
     }
-    rows = [(row["id"], row["parent_id"], row["status"], row["area_after"]) for row in aligned(spark, list(units.values()))]
-    expected = [(0, None, "unchanged", 48.0), (1, 0, "trimmed", 16.0), (2, 0, "trimmed", 22.0), (3, 0, "unchanged", 6.0)]
+    rows = [
+        (row["id"], row["parent_id"], row["status"], row["area_after"]) for row in aligned(spark, list(units.values()))
+    ]
+    expected = [
+        (0, None, "unchanged", 48.0), (1, 0, "trimmed", 16.0), (2, 0, "trimmed", 22.0), (3, 0, "unchanged", 6.0)
+    ]
     assert_same_rows(rows, [*expected, (4, 0, "removed", 0.0), (5, 1, "grown", 16.0), (None, 0, "remainder", 4.0)])
 
 

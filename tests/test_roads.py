@@ -37,7 +37,10 @@ def road_groups(folder: str, key) -> dict[int, list[dict]]:
     for edge in records(run_statement("road_network_edges", folder)):
         if road := roads.get(edge["way_id"]):
             road["metres"] += edge["length_m"]
-            links += [(road["id"], first_at.setdefault((edge[end], key(road)), road["id"])) for end in ("from_node", "to_node")]
+            links += [
+                (road["id"], first_at.setdefault((edge[end], key(road)), road["id"]))
+                for end in ("from_node", "to_node")
+            ]
     groups = defaultdict(list)
     for way, lowest in components(links).items():
         groups[lowest].append(roads[way])

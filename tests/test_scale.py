@@ -9,7 +9,7 @@ from terranest.operators import tiles
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.ranking import rank_within, top_per_group
 from terranest.places.queries import containment_join
-from terranest.sources import scratch
+from terranest.runtime import scratch
 from tests.support import assert_same_rows, executed_plan, settings
 
 AS_IF_LARGE = {
@@ -26,11 +26,15 @@ AS_IF_LARGE = {
 def skewed(spark):
     """Rows of which a third have the key 0, in a session that treats them as large."""
     with settings(spark, AS_IF_LARGE):
-        yield spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS value")
+        yield spark.range(0, 60_000, numPartitions=8).selectExpr(
+            "IF(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS value"
+        )
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(skewed):
-    joined = skew_safe_join(skewed, skewed.groupBy("key").count(), "key").groupBy("key").agg(F.max("value"), F.max("count"))
+    joined = skew_safe_join(
+        skewed, skewed.groupBy("key").count(), "key"
+    ).groupBy("key").agg(F.max("value"), F.max("count"))
     assert "skew=true" in executed_plan(joined)
     assert_same_rows(joined, skewed.groupBy("key").agg(F.max("value"), F.count("*")))
 
@@ -48,7 +52,8 @@ def test_the_best_of_a_group_are_chosen_before_the_shuffle(skewed):
 def test_small_areas_are_broadcast_and_points_are_read_without_their_vertices(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
         plan = executed_plan(containment_join(spark, tiny_dir, "inner"))
-    assert "BroadcastHashJoin" in plan and "ReadSchema: struct<id:bigint,geom:struct<kind:string,xmin:double,ymin:double>>" in plan
+    assert "BroadcastHashJoin" in plan
+    assert "ReadSchema: struct<id:bigint,geom:struct<kind:string,xmin:double,ymin:double>>" in plan
 
 
 def test_large_areas_are_joined_by_cell_and_never_broadcast(spark, tiny_dir, monkeypatch):

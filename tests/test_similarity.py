@@ -8,7 +8,9 @@ from fractions import Fraction
 import pytest
 
 from terranest.addresses.queries import address_suggestions
-from terranest.operators import similarity
+from terranest.operators import edit_distance
+from terranest.operators.edit_distance import closest_spellings
+from terranest.operators.trigrams import similar_pairs
 from tests.exact import closest
 from tests.support import assert_same_rows, frame, normal, read_rows
 
@@ -31,9 +33,9 @@ def words(seed: int) -> tuple[set[str], set[str]]:
 
 @pytest.mark.parametrize("crowded", [10**6, 4, 0], ids=["by thirds", "mixed", "by deletions"])
 def test_closest_spellings(spark, monkeypatch, crowded):
-    monkeypatch.setattr(similarity, "CROWDED_THIRD", crowded)
+    monkeypatch.setattr(edit_distance, "CROWDED_THIRD", crowded)
     known, typed = words(1)
-    found = similarity.closest_spellings(frame(spark, "typed string", zip(typed)), frame(spark, "known string", zip(known)), 3)
+    found = closest_spellings(frame(spark, "typed string", zip(typed)), frame(spark, "known string", zip(known)), 3)
     expected = [(text, *match) for text in typed for match in closest(text, known)]
     assert_same_rows(found.select("typed", "rank_no", "known", "edit_distance"), expected)
 
@@ -42,14 +44,23 @@ def test_closest_spellings(spark, monkeypatch, crowded):
 def test_similar_pairs_are_complete(spark, threshold):
     names = sorted(set.union(*words(2), {"aaa", "aaaa", "abab", "ababa"}))
     grams = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names if len(name) >= 3}
-    scored = ((a, b, Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b]))) for a, b in itertools.combinations(grams, 2))
+    scored = (
+        (a, b, Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b])))
+        for a, b in itertools.combinations(grams, 2)
+    )
     expected = [(a, b, float(score)) for a, b, score in scored if score >= threshold]
-    assert_same_rows(similarity.similar_pairs(frame(spark, "name string", zip(names)), [], threshold), expected)
+    assert_same_rows(similar_pairs(frame(spark, "name string", zip(names)), [], threshold), expected)
 
 
 def test_address_suggestions(spark, data_dir):
-    known = {unit["name"] for unit in read_rows(data_dir, "admin_units") if unit["hierarchy_level"] == 9 and unit["name"]}
-    typed = Counter({row["request_id"]: normal(row["locality"]) for row in read_rows(data_dir, "address_requests")}.values())
-    expected = [(text, *match, n) for text, n in typed.items() if text and text not in known for match in closest(text, known)]
+    known = {
+        unit["name"] for unit in read_rows(data_dir, "admin_units") if unit["hierarchy_level"] == 9 and unit["name"]
+    }
+    typed = Counter(
+        {row["request_id"]: normal(row["locality"]) for row in read_rows(data_dir, "address_requests")}.values()
+    )
+    expected = [
+        (text, *match, n) for text, n in typed.items() if text and text not in known for match in closest(text, known)
+    ]
     assert expected
     assert_same_rows(address_suggestions(spark, data_dir), expected)

@@ -45,7 +45,11 @@ def test_areas_of_very_different_sizes(spark, any_strategy):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.lists(st.tuples(st.integers(-6, 6), st.integers(-6, 6)), min_size=3, max_size=40), min_size=8, max_size=8))
+@given(
+    st.lists(
+        st.lists(st.tuples(st.integers(-6, 6), st.integers(-6, 6)), min_size=3, max_size=40), min_size=8, max_size=8
+    )
+)
 def test_any_ring_on_the_grid_lines(spark, rings):
     positions = list(itertools.product([n / 2 for n in range(-13, 14)], range(-6, 7)))
     assert_joins_like_brute_force(spark, positions, [area([ring]) for ring in rings])
@@ -56,7 +60,9 @@ def test_left_and_anti_keep_points_on_borders_and_in_holes(spark):
     points = frame(spark, POINTS, [(1, 1, 2), (2, 10, 5), (3, 5, 5), (4, None, 5), (5, float("nan"), 5)])
     left = containment_join(points, areas, "left", key=["point_id"]).select("point_id", "area_id")
     assert_same_rows(left, [(1, 1), (2, None), (3, None), (4, None), (5, None)])
-    assert_same_rows(containment_join(points, areas, "anti", key=["point_id"]).select("point_id"), [(2,), (3,), (4,), (5,)])
+    assert_same_rows(
+        containment_join(points, areas, "anti", key=["point_id"]).select("point_id"), [(2,), (3,), (4,), (5,)]
+    )
 
 
 @pytest.mark.parametrize(("how", "complaint"), [("full", "inner, left or anti"), ("left", "needs the key")])
@@ -86,7 +92,9 @@ def test_shared_and_covered_areas_agree_with_jts(spark, any_strategy):
     geoms = [star(rng, rng.gauss(20, 1), rng.gauss(-5, 1), rng.uniform(0.05, 2), 50, holed=n % 2) for n in range(12)]
     geoms += [geoms[0], geoms[7], geoms[7], box(19, -6, 20, -5), box(20, -6, 21, -4), box(19, -6, 21, -5.5)]
     shapes, rows = [to_jts(spark, geom) for geom in geoms], frame(spark, SHAPES, enumerate(geoms))
-    shared = [(a, b, shapes[a].intersection(shapes[b]).getArea()) for a, b in itertools.combinations(range(len(geoms)), 2)]
+    shared = [
+        (a, b, shapes[a].intersection(shapes[b]).getArea()) for a, b in itertools.combinations(range(len(geoms)), 2)
+    ]
     shared = [row for row in shared if row[2]]
     assert_same_rows(overlaps(rows, []).where("abs(shared_area) > 1e-12"), shared)
 

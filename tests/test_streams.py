@@ -5,7 +5,7 @@ import pytest
 
 from terranest.catalog import named_queries
 from terranest.streaming import edits
-from terranest.streaming.runtime import StreamTarget, read_stream
+from terranest.streaming.target import StreamTarget, read_stream
 from tests.support import arrow_table, assert_same_rows, run_statement, write_folder
 
 SOURCES = {
