@@ -14,13 +14,13 @@ from pyspark.sql.types import StructType
 
 from terranest.functions.fragments import clamp
 from terranest.functions.geometry import planar_length, vertex_count
-from terranest.operators.tiles import CELL_SIZE, EDGE_FIELDS, SMALLEST_CELL, TILE_COLUMNS, TiledAreas
-from terranest.runtime.arrays import offsets_of, ranges, with_columns
+from terranest.operators.tiles import CELL, CELL_SIZE, POLYGON_BOX, SMALLEST_CELL, TILE_CONTENT, TileBatch, TiledAreas
+from terranest.runtime.arrays import with_columns
 
 # How far beside a piece its two sides are tested: far above rounding, far below map precision.
 _ASIDE = 1e-12
 _CELLS_PER_SEGMENT = 2
-_OF_PAIR = ["_t0", "_t1", "_east", "_odd", "_edges"]
+_OF_PAIR = ["_t0", "_t1", *TILE_CONTENT]
 
 
 def smallest_cell_for(lines: DataFrame) -> float:
@@ -50,7 +50,7 @@ def segments_meeting(segments: DataFrame, areas: TiledAreas) -> DataFrame:
 def _near_tiles(segments: DataFrame, areas: TiledAreas, on: Sequence[str]) -> DataFrame:
     boxes_meet = f"""greatest(ax, bx) >= _xmin - {_ASIDE}d AND least(ax, bx) <= _xmax + {_ASIDE}d
                  AND greatest(ay, by) >= _ymin - {_ASIDE}d AND least(ay, by) <= _ymax + {_ASIDE}d"""
-    return areas.join(segments, _cells_along, on).where(boxes_meet).drop(*set(TILE_COLUMNS) - set(_OF_PAIR))
+    return areas.join(segments, _cells_along, on).where(boxes_meet).drop(*CELL, *POLYGON_BOX)
 
 
 def _cells_along(segments: DataFrame) -> DataFrame:
@@ -76,41 +76,30 @@ def _cells_along(segments: DataFrame) -> DataFrame:
 
 
 class _Pairs:
-    """A batch of stretches, each with one tile."""
+    """A batch of stretches of segments, each with one tile."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.ax, self.ay, self.bx, self.by, self.t0, self.t1, self._east, self._odd = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("ax", "ay", "bx", "by", *_OF_PAIR[:-1])
-        )
-        self._edges = [batch["_edges"].flatten().field(name).to_numpy() for name in EDGE_FIELDS]
-        self._n_edges = batch["_edges"].value_lengths().to_numpy()
+        self._ax, self._ay, self._bx, self._by = (batch[name].to_numpy() for name in ("ax", "ay", "bx", "by"))
+        self.t0, self.t1 = batch["_t0"].to_numpy(), batch["_t1"].to_numpy()
+        self._tiles = TileBatch(batch)
 
     def near_edges(self) -> tuple[np.ndarray, ...]:
         """Each edge whose box meets its segment's: the row, the segment's ends and the edge's ends."""
-        x1, y1, x2, y2 = self._edges
+        x1, y1, x2, y2 = self._tiles.edges.T
         west, east, south, north = (
-            np.repeat(bound(a, b) + slack, self._n_edges)
-            for a, b in ((self.ax, self.bx), (self.ay, self.by))
+            np.repeat(bound(a, b) + slack, self._tiles.n_edges)
+            for a, b in ((self._ax, self._bx), (self._ay, self._by))
             for bound, slack in ((np.minimum, -_ASIDE), (np.maximum, _ASIDE))
         )
         near = (y2 >= south) & (y1 <= north) & (np.maximum(x1, x2) >= west) & (np.minimum(x1, x2) <= east)
-        row = np.repeat(np.arange(len(self.ax)), self._n_edges)[near]
-        ends = (self.ax[row], self.ay[row]), (self.bx[row], self.by[row]), (x1[near], y1[near]), (x2[near], y2[near])
-        return row, *map(np.array, ends)
+        row, edges = np.repeat(np.arange(len(self.t0)), self._tiles.n_edges)[near], self._tiles.edges[near].T
+        return row, np.array([self._ax, self._ay])[:, row], np.array([self._bx, self._by])[:, row], edges[:2], edges[2:]
 
     def is_inside(self, rows: np.ndarray, t: np.ndarray, leftward: float = 0.0) -> np.ndarray:
-        """Whether the points at ``t``, moved a little ``leftward``, are in the area, by the ray of ``tiles``."""
-        dx, dy = (self.bx - self.ax)[rows], (self.by - self.ay)[rows]
-        step = leftward and leftward / np.hypot(dx, dy)
-        x, y = self.ax[rows] + dx * t - dy * step, self.ay[rows] + dy * t + dx * step
-
-        point = np.repeat(np.arange(len(rows)), self._n_edges[rows])
-        edge = ranges(offsets_of(self._n_edges)[rows], self._n_edges[rows])
-        reaches_above = self._edges[3][edge] > y[point]
-        point, edge = point[reaches_above], edge[reaches_above]
-        (x1, y1, x2, y2), x, y, east = (end[edge] for end in self._edges), x[point], y[point], self._east[rows][point]
-        flips = np.where(y1 > y, x1 >= east, (x2 - x1) * (y - y1) > (y2 - y1) * (x - x1)) != (x2 >= east)
-        return (np.bincount(point[flips], minlength=len(rows)) % 2 == 1) != self._odd[rows]
+        """Whether the points at ``t``, moved a little ``leftward``, are strictly inside the area."""
+        dx, dy = (self._bx - self._ax)[rows], (self._by - self._ay)[rows]
+        step = leftward / np.hypot(dx, dy) if leftward else 0
+        return self._tiles.contain(rows, self._ax[rows] + dx * t - dy * step, self._ay[rows] + dy * t + dx * step)
 
 
 def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

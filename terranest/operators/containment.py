@@ -1,18 +1,12 @@
 """The point-in-area join on which the hierarchy, road anchoring and geocoding rest."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from terranest.operators.tiles import CELL_SIZE, TILE_COLUMNS, TiledAreas, tile_areas
-
-# The ray of ``tiles``: each edge that it crosses flips the tile's bit, and one through the point voids it.
-_LEFT_OF_EDGE = "(e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1)"
-_STRICTLY_INSIDE = f"""aggregate(_edges, _odd, (odd, e) -> CASE
-    WHEN e.y2 < y THEN odd
-    WHEN e.y1 > y THEN odd != ((e.x1 >= _east) != (e.x2 >= _east))
-    WHEN {_LEFT_OF_EDGE} = 0 AND x >= least(e.x1, e.x2) AND x <= greatest(e.x1, e.x2) THEN NULL
-    ELSE odd != (e.y2 > y AND ({_LEFT_OF_EDGE} > 0) != (e.x2 >= _east)) END)"""
+from terranest.operators.tiles import CELL, CELL_SIZE, POLYGON_BOX, TILE_CONTENT, TileBatch, TiledAreas, tile_areas
 
 
 def containment_join(
@@ -36,11 +30,9 @@ def containment_join(
     if how != "inner" and not key:
         raise ValueError(f"a {how} containment join needs the key of the points")
     tiled = areas if isinstance(areas, TiledAreas) else tile_areas(areas)
-    pairs = (
-        tiled.join(points, _cell_of_point, on)
-        .where(f"x > _xmin AND x < _xmax AND y > _ymin AND y < _ymax AND {_STRICTLY_INSIDE}")
-        .drop(*TILE_COLUMNS)
-    )
+    near = tiled.join(points, _cell_of_point, on).where("x > _xmin AND x < _xmax AND y > _ymin AND y < _ymax")
+    near = near.drop(*CELL, *POLYGON_BOX)
+    pairs = near.mapInArrow(_keep_inside, near.drop(*TILE_CONTENT).schema)
     if how == "inner":
         return pairs
     matches = pairs.drop(*(column for column in points.columns if column not in key))
@@ -49,3 +41,9 @@ def containment_join(
 
 def _cell_of_point(points: DataFrame) -> DataFrame:
     return points.selectExpr("*", f"floor(x / {CELL_SIZE}) AS _cx", f"floor(y / {CELL_SIZE}) AS _cy")
+
+
+def _keep_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        inside = TileBatch(batch).contain(np.arange(len(batch)), batch["x"].to_numpy(), batch["y"].to_numpy())
+        yield batch.drop_columns(TILE_CONTENT).filter(inside)

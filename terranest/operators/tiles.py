@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terranest.functions.geometry import length_by
-from terranest.runtime.arrays import offsets_of, ranges, ring_edges, with_columns
+from terranest.runtime.arrays import offsets_of, pack_runs, ranges, ring_edges, unpack_runs, with_columns
 from terranest.runtime.scratch import materialise
 
 BROADCAST_BYTES = 64 << 20
@@ -31,12 +31,13 @@ SMALLEST_CELL = 1e-6
 
 CELL = ["_zoom", "_cx", "_cy"]
 CELL_SIZE = "pow(4, _zoom)"
-TILE_COLUMNS = [*CELL, "_xmin", "_ymin", "_xmax", "_ymax", "_east", "_odd", "_edges"]
-EDGE_FIELDS = ["x1", "y1", "x2", "y2"]
+POLYGON_BOX = ["_xmin", "_ymin", "_xmax", "_ymax"]
+# The east side of the cell, the bit, and the edges as packed doubles: x and y of the south end, then the north.
+TILE_CONTENT = ["_east", "_odd", "_edges"]
 
 # A tile also answers for points this share of a cell outside it, which absorbs rounding.
 _MARGIN = 1e-4
-_BYTES_PER_EDGE = 48
+_BYTES_PER_EDGE = 32
 _BYTES_PER_TILE = 150
 
 
@@ -97,6 +98,31 @@ def tile_areas(areas: DataFrame, smallest_cell: float = SMALLEST_CELL) -> TiledA
     return TiledAreas(layers)
 
 
+class TileBatch:
+    """The ``TILE_CONTENT`` of a batch of joined rows, within a task."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.edges, self.n_edges = unpack_runs(batch["_edges"], width=4)
+        self._east, self._odd = batch["_east"].to_numpy(), batch["_odd"].to_numpy(zero_copy_only=False)
+
+    def contain(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether each point is strictly inside the area of its row's tile.
+
+        Each edge that the point's ray crosses flips the tile's bit, and one through the point voids it.
+        """
+        point = np.repeat(np.arange(len(rows)), self.n_edges[rows])
+        edge = ranges(offsets_of(self.n_edges)[rows], self.n_edges[rows])
+        reaches_ray = np.flatnonzero(self.edges[:, 3][edge] >= y[point])
+        point = point[reaches_ray]
+        (x1, y1, x2, y2), x, y = self.edges.take(edge[reaches_ray], axis=0).T, x[point], y[point]
+
+        east, left = self._east[rows][point], (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+        flips = (y2 > y) & (np.where(y1 > y, x1 >= east, left > 0) != (x2 >= east))
+        inside = (np.bincount(point[flips], minlength=len(rows)) % 2 == 1) != self._odd[rows]
+        inside[point[(left == 0) & (y1 <= y) & ((x1 - x) * (x2 - x) <= 0)]] = False
+        return inside
+
+
 def _polygons(areas: DataFrame, smallest_cell: float) -> DataFrame:
     """One row per polygon, with its box and a zoom that gives it fewer cells than vertices."""
     carried = [column for column in areas.columns if column != "geom"]
@@ -124,9 +150,8 @@ def _tile_bytes(areas: DataFrame) -> Column:
 
 
 def _tiles(polygons: DataFrame) -> DataFrame:
-    """Cut polygons where they lie, without a shuffle. Spark's array functions take ten times as long for this."""
-    edges = "array<struct<x1: double, y1: double, x2: double, y2: double>>"
-    added = StructType.fromDDL(f"_cx bigint, _cy bigint, _east double, _odd boolean, _edges {edges}")
+    """Cut polygons where they lie, without a shuffle. Spark interprets array lambdas, which is far slower."""
+    added = StructType.fromDDL("_cx bigint, _cy bigint, _east double, _odd boolean, _edges binary")
     polygons = polygons.drop("_vertices")
     return polygons.mapInArrow(_cut_batches, StructType([*polygons.drop("_rings").schema, *added]))
 
@@ -155,9 +180,8 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.searchsorted(first_cell, cells, side="right") - 1
         cx, cy = np.divmod(cells - first_cell[own], n_rows[own]) + np.array([first_column[own], first_row[own]])
         edge = np.repeat(edge, height)[np.argsort(touched, kind="stable")]
-        edges = pa.StructArray.from_arrays([a.real[edge], a.imag[edge], b.real[edge], b.imag[edge]], EDGE_FIELDS)
         added = {"_cx": cx, "_cy": cy, "_east": (cx + 1) * size[own], "_odd": odd[cells]}
-        added["_edges"] = pa.ListArray.from_arrays(offsets_of(n_edges[cells]), edges)
+        added["_edges"] = pack_runs(np.column_stack([a, b])[edge], n_edges[cells])
         yield with_columns(batch.drop_columns("_rings").take(own), added)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from terranest.extract.assembly import in_web_mercator
 from terranest.extract.features import extract_features
 from terranest.quality.repair import repair_boundaries
+from terranest.runtime.scratch import scratch_scope
 from terranest.sources.pbf import read_extract
 from terranest.sources.tables import Features
 
@@ -21,13 +22,14 @@ def import_extract(
     hierarchy can be built on either, but measures on the globe need degrees. With ``repair``,
     boundaries whose rings do not close are mended where that is possible, and not dropped.
     """
-    elements = read_extract(spark, extract)
-    if web_mercator:
-        elements = replace(elements, nodes=in_web_mercator(elements.nodes))
-    features = extract_features(elements)
-    boundaries = features.boundaries
-    if repair:
-        boundaries = boundaries.unionByName(repair_boundaries(elements).select(*boundaries.columns))
-    # Readers take boundaries a level at a time, and in this order Parquet statistics skip the rest.
-    replace(features, boundaries=boundaries.sortWithinPartitions("hierarchy_level")).write(target)
+    with scratch_scope(spark):
+        elements = read_extract(spark, extract)
+        if web_mercator:
+            elements = replace(elements, nodes=in_web_mercator(elements.nodes))
+        features = extract_features(elements)
+        boundaries = features.boundaries
+        if repair:
+            boundaries = boundaries.unionByName(repair_boundaries(elements).select(*boundaries.columns))
+        # Readers take boundaries a level at a time, and in this order Parquet statistics skip the rest.
+        replace(features, boundaries=boundaries.sortWithinPartitions("hierarchy_level")).write(target)
     return Features.read(spark, target)

@@ -1,16 +1,17 @@
 """Rebuild: raw boundaries and roads become the eight domain tables and the address views."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terranest.addresses.views import address_labels, address_units
 from terranest.hierarchy.build import MIRROR_CAPITAL, CityMirror, build_hierarchy, unit_areas, with_geometry
 from terranest.hierarchy.checks import describe_violations, key_violations, release_keys
-from terranest.levels import CITY, LEVELS, PROVINCE, Level, at_level
+from terranest.levels import CITY, LEVELS, PROVINCE, at_level
 from terranest.roads.anchoring import attach_roads, named_roads
 from terranest.runtime.parallel import run_together
-from terranest.runtime.scratch import materialise
+from terranest.runtime.scratch import materialise, scratch_scope
 from terranest.sources.tables import Release, read_table, read_units, write_tables
 
 log = logging.getLogger(__name__)
@@ -25,33 +26,35 @@ def rebuild(
     ``KeyViolationError`` once the tables are written and can be inspected.
     """
     spark = boundaries.sparkSession
-    chains = materialise(build_hierarchy(boundaries, mirror))
-
-    def write_units() -> None:
-        tables = {lv.table: with_geometry(chains.where(at_level(lv)), _source(boundaries, lv)) for lv in LEVELS}
-        write_tables(tables, target)
-        # A session's views end with it, so other programs get a stored copy.
-        write_tables({"address_units": define_views(spark, target)}, target)
-        write_tables({"address_units_flat": address_labels(read_table(spark, target, "address_units"))}, target)
-
-    def write_roads() -> None:
-        write_tables({"road": attach_roads(named_roads(raw_roads), unit_areas(chains, boundaries))}, target)
-
-    run_together(spark, [write_units, write_roads])
+    with scratch_scope(spark):
+        chains = materialise(build_hierarchy(boundaries, mirror))
+        units = partial(_write_units, chains, boundaries, target)
+        roads = partial(_write_roads, chains, boundaries, raw_roads, target)
+        run_together(spark, [roads, units])
     release = Release.read(spark, target)
     if repeats := describe_violations(key_violations(release_keys(release), strict)):
         log.warning("id is not unique in %s", repeats)
     return release
 
 
-def define_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Define ``address_units`` and ``address_units_flat`` over a folder's level tables; return the first."""
+def define_views(spark: SparkSession, folder: str) -> None:
+    """Define the views ``address_units`` and ``address_units_flat`` over a folder's level tables."""
     addresses = address_units(read_units(spark, folder))
     addresses.createOrReplaceTempView("address_units")
     address_labels(addresses).createOrReplaceTempView("address_units_flat")
-    return addresses
 
 
-def _source(boundaries: DataFrame, level: Level) -> DataFrame:
-    """The raw boundaries that can lend their geometry to a level."""
-    return boundaries.where(at_level(CITY, PROVINCE) if level == CITY else at_level(level))
+def _write_units(chains: DataFrame, boundaries: DataFrame, target: str) -> None:
+    spark, tables = chains.sparkSession, {}
+    for level in LEVELS:
+        lenders = at_level(CITY, PROVINCE) if level == CITY else at_level(level)
+        tables[level.table] = with_geometry(chains.where(at_level(level)), boundaries.where(lenders))
+    write_tables(tables, target)
+    define_views(spark, target)
+    # A session's views end with it, so other programs get a stored copy.
+    write_tables({"address_units": address_units(read_units(spark, target))}, target)
+    write_tables({"address_units_flat": address_labels(read_table(spark, target, "address_units"))}, target)
+
+
+def _write_roads(chains: DataFrame, boundaries: DataFrame, raw_roads: DataFrame, target: str) -> None:
+    write_tables({"road": attach_roads(named_roads(raw_roads), unit_areas(chains, boundaries))}, target)

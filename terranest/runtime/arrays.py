@@ -17,6 +17,19 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def pack_runs(rows: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Runs of a matrix's rows as bytes, which Spark moves far faster than arrays of structs."""
+    offsets = pa.array(offsets_of(sizes) * rows.shape[1] * rows.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(rows.tobytes())])
+
+
+def unpack_runs(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``width`` doubles that ``pack_runs`` packed, and the size of each run."""
+    _, offsets, data = packed.cast(pa.binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int32)[packed.offset :][: len(packed) + 1]
+    return np.frombuffer(data[offsets[0] : offsets[-1]]).reshape(-1, width), np.diff(offsets) // (8 * width)
+
+
 def as_points(vertices: pa.StructArray) -> np.ndarray:
     """Vertices as complex numbers."""
     return vertices.field("x").to_numpy() + 1j * vertices.field("y").to_numpy()

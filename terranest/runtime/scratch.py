@@ -1,24 +1,41 @@
 """Intermediate results, kept as Parquet tables in the shared folder ``spark.checkpoint.dir``.
 
 A written table survives the loss of any executor and cuts the lineage. It also tells the planner
-its true size, so a later broadcast rests on a measurement. Each application works in a new
-subfolder of its own, which goes away when the application ends.
+its true size, so a later broadcast rests on a measurement. Scratch tables lie in a new subfolder,
+which goes away when the application ends, or sooner for those written within a ``scratch_scope``.
 """
 
+import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terranest.runtime import files
 
+_scope: ContextVar[files.TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     """An unused path that every executor can reach."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = _scope.get() or _application_folder(spark)
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that a block of code writes when it ends. No frame over them may outlive it."""
+    folder = files.TemporaryFolder(spark, _shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -52,8 +69,8 @@ def materialise_split(frame: DataFrame, column: str, values: Iterable) -> list[D
 
 
 @functools.lru_cache(maxsize=8)
-def _application_folder(spark: SparkSession) -> str:
-    return files.make_temporary_folder(spark, _shared_folder(spark))
+def _application_folder(spark: SparkSession) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, _shared_folder(spark))
 
 
 def _shared_folder(spark: SparkSession) -> str:

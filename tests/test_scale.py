@@ -9,7 +9,8 @@ from terranest.operators import tiles
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.ranking import rank_within, top_per_group
 from terranest.places.queries import containment_join
-from terranest.runtime import scratch
+from terranest.runtime import files, scratch
+from terranest.runtime.parallel import run_together
 from tests.support import assert_same_rows, executed_plan, settings
 
 AS_IF_LARGE = {
@@ -67,6 +68,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in scratch.materialise(spark.range(1)).inputFiles()[0]
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    earlier = scratch.materialise(spark.range(1))
+    with scratch.scratch_scope(spark):
+        (inner,) = run_together(spark, [lambda: scratch.materialise(spark.range(1))])
+        assert files.exists(spark, inner.inputFiles()[0])
+    assert not files.exists(spark, inner.inputFiles()[0]) and earlier.count() == 1
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     class ClusterSession:
         conf = {}
