@@ -13,6 +13,15 @@ _TURNS = (1, 4, 15, 8, 0, 14, 5, 9, 10, 13, 6, 3, 11, 7, 12, 2)
 def hilbert_index(lon: str, lat: str) -> Column:
     """The place of a position along a Hilbert curve over the globe, to about 15 centimetres."""
     x, y = (f"floor(({degrees} + 180) / 360 * {(1 << _BITS) - 1})" for degrees in (lon, lat))
-    turn = f"array{_TURNS}[int((code & 3) * 4 + getbit(cell[0], k) * 2 + getbit(cell[1], k))]"
-    walk = f"aggregate(sequence({_BITS - 1}, 0), 0L, (code, k) -> shiftleft(shiftright(code, 2), 4) + {turn})"
+    table = ",".join(str(_four_turns(state, i, j)) for state in range(4) for i in range(16) for j in range(16))
+    entry = "(code & 3) * 256 + (shiftright(cell[0], k) & 15) * 16 + (shiftright(cell[1], k) & 15)"
+    step = f"shiftleft(shiftright(code, 2), 10) + CAST(split('{table}', ',') AS array<int>)[int({entry})]"
+    walk = f"aggregate(sequence({_BITS - 4}, 0, -4), 0L, (code, k) -> {step})"
     return F.expr(f"shiftright(transform(array(array({x}, {y})), cell -> {walk})[0], 2)")
+
+
+def _four_turns(code: int, x: int, y: int) -> int:
+    """Like an entry of ``_TURNS``, but for four bits of each coordinate at once."""
+    for bit in (3, 2, 1, 0):
+        code = (code >> 2 << 4) + _TURNS[4 * (code & 3) + 2 * (x >> bit & 1) + (y >> bit & 1)]
+    return code

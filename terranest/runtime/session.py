@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+AT_START = {
     "spark.ui.enabled": "false",
+    # One workflow compiles several hundred stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # Map data is concentrated in towns, so a hot join partition is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,14 +21,14 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One workflow compiles several hundred stages, many of them more than once.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` override the cluster's settings, which override ``DEFAULTS``."""
-    builder = SparkSession.builder.appName("terranest")
-    cluster = dict(SparkConf().getAll())
-    return builder.config(map={**DEFAULTS, **cluster, **(settings or {})}).getOrCreate()
+    """Start a session with ``settings``. They override ``AT_START``; they or the cluster override ``UNLESS_SET``."""
+    spark = SparkSession.builder.appName("terranest").config(map={**AT_START, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in UNLESS_SET.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

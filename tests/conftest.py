@@ -1,9 +1,11 @@
 """Fixtures: one local Spark session, the shared sample data and a small hostile map."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from terranest.catalog import named_queries
 from terranest.runtime.session import build_session
 from tests.odd_world import odd_world
 from tests.support import write_folder
@@ -13,7 +15,7 @@ from tests.support import write_folder
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             # On tiny data the optimising compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -54,3 +56,19 @@ def odd_dir(spark, odd_tables, tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result for each selected test of a module that has the parameters ``name`` and ``folder``.
+
+    Small queries mostly wait for planning, so a few of them run at a time.
+    """
+
+    def run(name: str, folder: str):
+        return named_queries()[name](spark, folder).toArrow()
+
+    wanted = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(p["name"], p["folder"]): pool.submit(run, p["name"], request.getfixturevalue(p["folder"])) for p in wanted}
+    pool.shutdown(cancel_futures=True)

@@ -14,5 +14,6 @@ def empty_dir(spark, odd_tables, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_no_rows_in_no_rows_out(spark, empty_dir, name):
-    assert len(named_queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_no_rows_in_no_rows_out(results, name, folder):
+    assert results[name, folder].result().num_rows == FIXED_ROWS.get(name, 0)

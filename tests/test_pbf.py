@@ -67,7 +67,9 @@ def test_files_and_their_block_table_give_the_same_elements(spark, sample_dir, t
 
 
 def test_one_file_is_read_by_several_tasks(spark, tmp_path):
-    (tmp_path / "one.osm.pbf").write_bytes(header_block() + data_block(NODES) * 20)
+    (tmp_path / "one.osm.pbf").write_bytes(
+        header_block() + data_block(NODES) * 4 * spark.sparkContext.defaultParallelism
+    )
     tasks = read_blocks(spark, f"{tmp_path}/*.osm.pbf").select(F.spark_partition_id()).distinct()
     assert tasks.count() == spark.sparkContext.defaultParallelism
 

@@ -10,8 +10,9 @@ STATED = [name for name in named_queries() if name in statement_names()]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_dir, name):
-    actual, expected = named_queries()[name](spark, data_dir).toArrow(), run_statement(name, data_dir)
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_query_equals_its_statement(request, results, name, folder):
+    actual, expected = results[name, folder].result(), run_statement(name, request.getfixturevalue(folder))
     assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
