@@ -60,7 +60,7 @@ def member_ways(relations: DataFrame) -> DataFrame:
 
 def ways_of(relations: DataFrame, ways: DataFrame) -> DataFrame:
     """The ways that are members of these relations."""
-    return ways.join(member_ways(relations).selectExpr("way_id AS id").distinct(), "id", "semi")
+    return skew_safe_join(ways, member_ways(relations).selectExpr("way_id AS id").distinct(), "id", "semi")
 
 
 def member_lines(relations: DataFrame, lines: DataFrame) -> DataFrame:

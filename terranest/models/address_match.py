@@ -34,7 +34,7 @@ def predict_localities(requests: DataFrame, units: DataFrame) -> DataFrame:
     typed = materialise(typed.select("*", split("request_id", "label IS NOT NULL", "unlabelled")))
 
     train = typed.where("split = 'train'").select("request_id", "label")
-    candidates = materialise(_candidates(_mentions(typed, chains), _likeliest(chains, train)))
+    candidates = materialise(_candidates(materialise(_mentions(typed, chains)), _likeliest(chains, train)))
     best = (
         candidates.withColumn("confidence", _learn(candidates.join(train, "request_id")))
         .groupBy("request_id")
@@ -77,7 +77,7 @@ def _readings(words: DataFrame, names: DataFrame) -> DataFrame:
     correctable = words.select("typed").where(F.length("typed") >= _SHORTEST_CORRECTED).distinct()
     strange = correctable.join(exact, "typed", "anti")
     corrected = closest_spellings(strange, vocabulary.select("known"), 1).select("typed", "known", "edit_distance")
-    return exact.union(corrected).join(vocabulary, "known")
+    return materialise(exact.union(corrected).join(vocabulary, "known"))
 
 
 def _likeliest(chains: DataFrame, train: DataFrame) -> DataFrame:
