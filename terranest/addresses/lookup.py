@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terranest.addresses.validation import FORM_FIELDS, distinct_requests, name_patterns
+from terranest.addresses.patterns import FORM_FIELDS, mentioned_patterns, name_patterns, names_by_field
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.ranking import top_per_group
 from terranest.runtime.scratch import materialise
@@ -15,17 +15,17 @@ def lookup_addresses(requests: DataFrame, addresses: DataFrame, limit: int = 3)
     """The best localities for each request's ``free_text``, and how many tie for the top ``score``.
 
     A locality scores a point for each of its four label names among the comma-separated terms, and
-    its own name must be one. Requests meet name patterns and not localities: a pattern brings its
-    count and its lowest few ids, however many localities share it.
+    its own name must be one. A pattern brings its count and its lowest few ids, however many
+    localities share it; no other of them could rank.
     """
     patterns = materialise(name_patterns(addresses))
+    counts = patterns.groupBy(*FORM_FIELDS).agg(F.count("*").alias("n_localities"))
     lowest = top_per_group(patterns, FORM_FIELDS, ["locality_id"], limit).groupBy(*FORM_FIELDS)
-    summaries = materialise(
-        lowest.agg(F.collect_list("locality_id").alias("lowest_ids")).join(
-            patterns.groupBy(*FORM_FIELDS).agg(F.count("*").alias("n_localities")), FORM_FIELDS
-        )
-    )
-    hits = _matching_patterns(requests, summaries).withColumn("score", F.expr(_SCORE))
+    summaries = materialise(lowest.agg(F.collect_list("locality_id").alias("lowest_ids")).join(counts, FORM_FIELDS))
+
+    terms = requests.selectExpr("request_id", "explode(transform(split(free_text, ','), t -> lower(trim(t)))) AS name")
+    hits = mentioned_patterns(skew_safe_join(terms, names_by_field(summaries), "name", "left"), summaries)
+    hits = hits.withColumn("score", F.expr(_SCORE))
     hits = materialise(hits.withColumn("top_score", F.max("score").over(Window.partitionBy("request_id"))))
 
     scores = hits.selectExpr("request_id", "explode(lowest_ids) AS locality_id", "score")
@@ -35,17 +35,6 @@ def lookup_addresses(requests: DataFrame, addresses: DataFrame, limit: int = 3)
     return best.join(ties, "request_id").select("request_id", "rank_no", "locality_id", "score", "n_best")
 
 
-def _matching_patterns(requests: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The patterns made of a request's terms, grown a field at a time so that dead ends stop early."""
-    terms = "array_remove(array_distinct(transform(split(free_text, ','), term -> lower(trim(term)))), '')"
-    texts = distinct_requests(requests.where("free_text IS NOT NULL"), "free_text")
-    grown = texts.selectExpr("request_id", f"{terms} AS terms", *(f"'' AS {field}" for field in FORM_FIELDS))
-    for field in FORM_FIELDS:
-        tried = grown.withColumn(field, F.expr("explode(concat(terms, array('')))"))
-        grown = skew_safe_join(tried, summaries, FORM_FIELDS, "inner" if field == FORM_FIELDS[-1] else "semi")
-    return grown.drop("terms")
-
-
 def _count_localities(top_hits: DataFrame, patterns: DataFrame) -> DataFrame:
     """The number ``n_best`` of distinct localities under each request's best patterns.
 

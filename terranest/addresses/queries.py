@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from terranest.addresses import geocoding, lookup, options, spelling, validation, views
+from terranest.addresses.patterns import FORM_FIELDS
 from terranest.sources.tables import Release, read_roads, read_table, read_units
 
 
@@ -38,7 +39,7 @@ def autocomplete_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each submitted form names exactly one locality, and which."""
-    forms = validation.distinct_requests(_requests(spark, data_dir), *validation.FORM_FIELDS)
+    forms = validation.distinct_requests(_requests(spark, data_dir), *FORM_FIELDS)
     return validation.validate(forms, validation.pattern_matches(read_units(spark, data_dir)))
 
 

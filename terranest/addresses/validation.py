@@ -1,37 +1,22 @@
-"""Checking submitted address forms against a release.
-
-Many localities can share a name and many requests can ask for it, so the two are never paired.
-The localities are instead summed up under every combination of fields that a form could give,
-and a request looks up the one combination that it gave.
-"""
+"""Checking submitted address forms against a release."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terranest.addresses.views import LABEL_LEVELS, address_units
+from terranest.addresses.patterns import FORM_FIELDS, name_patterns
+from terranest.addresses.views import address_units
 from terranest.functions.text import normalised
 from terranest.levels import LOCALITY, at_level
 from terranest.operators.joins import skew_safe_join
 from terranest.runtime.scratch import materialise
 from terranest.sources.tables import Release
 
-FORM_FIELDS = [level.table for level in LABEL_LEVELS]
-
 
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """Each request once, however often it was delivered, with the given columns."""
     return requests.select("request_id", *columns).distinct()
 
 
-def name_patterns(addresses: DataFrame) -> DataFrame:
-    """The distinct ways to fill in ``FORM_FIELDS`` that match each locality; empty text is a field left out."""
-    patterns = addresses.where("locality_name != ''").withColumnRenamed("locality_name", "locality")
-    for level in LABEL_LEVELS[1:]:
-        choices = f"IF({level.name_column} != '', array('', {level.name_column}), array(''))"
-        patterns = patterns.withColumn(level.table, F.expr(f"explode({choices})"))
-    return patterns.select("locality_id", *FORM_FIELDS).distinct()
-
-
 def pattern_matches(units: DataFrame) -> DataFrame:
     """For each of the ``name_patterns``, the number ``n_matches`` of its localities and the lowest."""
     patterns = name_patterns(address_units(units)).groupBy(*FORM_FIELDS)
@@ -39,7 +24,7 @@ def pattern_matches(units: DataFrame) -> DataFrame:
 
 
 def validate(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """Requests, batch or streaming, with ``status``, ``n_matches`` and the ``locality_id`` of valid ones."""
+    """Requests with ``status``, ``n_matches`` and the ``locality_id`` of valid ones."""
     forms = requests.withColumns({field: normalised(field) for field in FORM_FIELDS}).fillna("", FORM_FIELDS)
     names = matches.where(" AND ".join(f"{field} = ''" for field in FORM_FIELDS[1:]))
     forms = skew_safe_join(forms, names.selectExpr("locality", "true AS is_known"), "locality", "left")

@@ -11,7 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terranest.addresses.validation import FORM_FIELDS, distinct_requests
+from terranest.addresses.patterns import FORM_FIELDS, leaving_out, mentioned_patterns, name_chains, names_by_field
+from terranest.addresses.validation import distinct_requests
 from terranest.addresses.views import address_units
 from terranest.functions.text import folded_words
 from terranest.models.classifier import split
@@ -24,8 +25,8 @@ _SHORTEST_CORRECTED = 4
 
 def predict_localities(requests: DataFrame, units: DataFrame) -> DataFrame:
     """``request_id``, ``split``, ``label``, ``predicted`` and ``confidence`` for each request with an address."""
-    folded = (F.concat_ws(" ", folded_words(f"{field}_name")).alias(field) for field in FORM_FIELDS)
-    chains = materialise(address_units(units).select("locality_id", *folded))
+    folded = {field: F.array_join(folded_words(field), " ") for field in FORM_FIELDS}
+    chains = materialise(name_chains(address_units(units)).withColumns(folded))
 
     typed = requests.where("trim(locality) != '' OR trim(free_text) != ''")
     typed = distinct_requests(typed, *FORM_FIELDS, "free_text", "confirmed_locality_id")
@@ -45,8 +46,8 @@ def predict_localities(requests: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def _mentions(typed: DataFrame, chains: DataFrame) -> DataFrame:
-    """For each request, the unit names that it ``mentions``, with their ``field`` and the ``edits`` needed."""
-    names = chains.unpivot([], FORM_FIELDS, "field", "name").where("name != ''").distinct()
+    """Each request with each unit ``name`` that it mentions, its ``field``, and the ``edits`` needed to read it so."""
+    names = names_by_field(chains)
     texts = typed.unpivot("request_id", [*FORM_FIELDS, "free_text"], "source", "text").where("trim(text) != ''")
     words = materialise(texts.select("request_id", "source", F.posexplode(folded_words("text")).alias("n", "typed")))
     phrases = (
@@ -60,8 +61,8 @@ def _mentions(typed: DataFrame, chains: DataFrame) -> DataFrame:
     return (
         skew_safe_join(phrases, names, "name")
         .where("source IN (field, 'free_text')")
-        .groupBy("request_id")
-        .agg(F.expr("collect_set(struct(field, name, edits)) AS mentions"))
+        .groupBy("request_id", "field", "name")
+        .agg(F.min("edits").alias("edits"))
     )
 
 
@@ -86,34 +87,33 @@ def _likeliest(chains: DataFrame, train: DataFrame) -> DataFrame:
     Where a pattern leaves the locality out, one without a name comes first, as it cannot be typed.
     """
     confirmations = train.groupBy(F.col("label").alias("locality_id")).count()
-    patterns = chains.join(confirmations, "locality_id", "left").selectExpr(
+    weighted = chains.join(confirmations, "locality_id", "left").selectExpr(
         "locality_id", *FORM_FIELDS, "locality != '' AS is_named", "coalesce(count, 0) + 1 AS weight"
     )
-    for field in FORM_FIELDS:
-        patterns = patterns.withColumn(field, F.expr(f"explode(array_distinct(array('', {field})))"))
     return materialise(
-        patterns.groupBy(*FORM_FIELDS)
+        leaving_out(weighted, FORM_FIELDS)
+        .groupBy(*FORM_FIELDS)
         .agg(F.expr("min(struct(is_named, -weight, locality_id, weight)) AS best"), F.sum("weight").alias("total"))
         .selectExpr(*FORM_FIELDS, "best.locality_id", "best.is_named", "rint(log2(total / best.weight) * 2) AS doubt")
     )
 
 
 def _candidates(mentions: DataFrame, likeliest: DataFrame) -> DataFrame:
-    """The ``locality_id`` and ``features`` of each existing pattern that is made of a request's mentions."""
-    grown = mentions.selectExpr("*", *(f"'' AS {field}" for field in FORM_FIELDS))
-    features = ["doubt", "int(NOT is_named)"]
-    for field in FORM_FIELDS:
-        named = f"filter(mentions, m -> m.field = '{field}')"
-        left_out = "struct('' AS field, '' AS name, -1 AS edits)"
-        tried = grown.withColumn("choice", F.expr(f"explode(array_append({named}, {left_out}))"))
-        tried = tried.withColumns({field: F.col("choice.name"), f"{field}_edits": F.col("choice.edits")})
-        grown = skew_safe_join(tried, likeliest, FORM_FIELDS, "inner" if field == FORM_FIELDS[-1] else "semi")
-        passed_over = f"exists({named}, m -> m.edits = 0 AND length(m.name) > length({field}))"
-        features += [*(f"int({field}_edits = {edits})" for edits in range(3)), f"int({passed_over})"]
-    explained = " + ".join(f"IF({field} = '', 0, {0.5**n}d)" for n, field in enumerate(FORM_FIELDS, 1))
-    return grown.selectExpr(
-        "request_id", "locality_id", f"array({', '.join(features)}) AS features", f"{explained} AS explained"
-    ).where("explained > 0")
+    """The ``locality_id``, ``features`` and ``explained`` share of each pattern that a request mentions."""
+    features, explained = ["doubt", "int(NOT is_named)"], []
+    for depth, field in enumerate(FORM_FIELDS, 1):
+        edits = f"array_min(filter(mentions, m -> m.field = '{field}' AND m.name = {field}).edits)"
+        passed_over = f"exists(mentions, m -> m.field = '{field}' AND m.edits = 0 AND length(m.name) > length({field}))"
+        features += [f"int({edits} <=> 0)", f"int({field} != '')", f"int({passed_over})"]
+        explained.append(f"IF({field} = '', 0, {0.5**depth}d)")
+    evidence = mentions.groupBy("request_id").agg(F.expr("collect_list(struct(field, name, edits)) AS mentions"))
+    return (
+        mentioned_patterns(mentions, likeliest)
+        .withColumn("explained", F.expr(" + ".join(explained)))
+        .where("explained > 0")
+        .join(evidence, "request_id", "left")
+        .selectExpr("request_id", "locality_id", "explained", f"array({', '.join(features)}) AS features")
+    )
 
 
 def _learn(labelled: DataFrame) -> Column:

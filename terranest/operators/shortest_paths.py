@@ -1,87 +1,123 @@
-"""The distance from every node of a spatial network to the nearest of many sources."""
+"""The distance from every node of a spatial network to the nearest of many sources.
+
+Relaxing edges pass by pass would take as many passes as the longest path has edges. Instead the
+network is cut into compact blocks of bounded size, which meet at the nodes they share, their gates.
+
+1. Each block replaces its chains, dead ends and forks by direct edges. What is left is the core.
+2. A core that is much smaller is solved in the same way. One that is not, such as a street grid, is
+   searched block by block, handing better distances over at the gates until none improves.
+3. With the distances of its gates known, one search finishes each block.
+"""
 
 import heapq
+import itertools
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from terranest.functions.curve import hilbert_index
+from terranest.operators.joins import stack
+from terranest.runtime.parallel import spread_by
 from terranest.runtime.scratch import materialise, materialise_counting
 
 EDGES_PER_BLOCK = 100_000
 
+_EDGES = pa.schema({"block": pa.int32(), "src": pa.int64(), "dst": pa.int64(), "length": pa.float64()})
 _LABELS = pa.schema({"block": pa.int32(), "node": pa.int64(), "distance": pa.float64(), "source": pa.int64()})
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """``node``, ``distance`` and nearest ``source`` for each node that any source reaches.
 
-    ``edges``, a stored table, has ``src``, ``dst``, a ``length`` that holds both ways, and a position ``x``, ``y``;
-    ``sources`` has ``node``. The edges are cut into compact blocks of bounded size. Each pass
-    searches the blocks side by side and hands improved distances over at the nodes that blocks
-    share. Passes thus count the blocks along a path and not its edges, and blocks without news rest.
+    ``edges`` has ``src``, ``dst``, a ``length`` that holds both ways, and a position ``x``, ``y``.
+    ``sources`` has ``node``.
     """
-    n_blocks = edges.count() // edges_per_block + 1
-    blocks = materialise(
-        edges.withColumn("place", hilbert_index("x", "y"))
-        .repartitionByRange(n_blocks, "place", "src", "dst")
-        .selectExpr("spark_partition_id() AS block", "src", "dst", "length")
-    )
-    members = blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
-    offers = members.join(sources, "node", "semi").selectExpr("block", "node", "0d AS distance", "node AS source")
-    if n_blocks > 1:
-        offers = _settle_shared_nodes(blocks, members, materialise(offers))
-    return _best(_search(blocks, offers), "node")
+    placed, count = materialise_counting(edges.select("src", "dst", "length", hilbert_index("x", "y").alias("place")))
+    return _solve(placed, count, sources.selectExpr("node", "0d AS distance", "node AS source"), edges_per_block)
 
 
-def _settle_shared_nodes(blocks: DataFrame, members: DataFrame, offers: DataFrame) -> DataFrame:
-    """Add to the ``offers`` of each block the final distances that reach it from other blocks."""
-    shared = members.groupBy("node").count().where("count > 1")
-    gates = materialise(members.join(shared, "node", "semi"))
-    news, n_news = offers, 1
-    while n_news:
+def _solve(edges: DataFrame, count: int, sources: DataFrame, edges_per_block: int) -> DataFrame:
+    n_blocks = count // edges_per_block + 1
+    in_order = edges.repartitionByRange(n_blocks, "place", "src", "dst")
+    blocks = materialise(in_order.selectExpr("spark_partition_id() AS block", "src", "dst", "length"))
+    members = blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
+    starts = members.join(sources.distinct(), "node")
+    if n_blocks > 1:
+        starts = materialise(starts)
+        gates = materialise(members.join(members.groupBy("node").count().where("count > 1"), "node", "semi"))
+        core, n_core = materialise_counting(_per_block(_bypass_minor_nodes, blocks, stack([gates, starts]), _EDGES))
+        if n_core <= count // 2:
+            solved = _solve(core.withColumnRenamed("block", "place"), n_core, sources, edges_per_block)
+            starts = stack([starts, materialise(gates.join(solved, "node"))])
+        else:
+            starts = _settle_gates(core, gates, starts)
+    return _best(_per_block(_dijkstra, blocks, starts, _LABELS), "node")
+
+
+def _settle_gates(blocks: DataFrame, gates: DataFrame, starts: DataFrame) -> DataFrame:
+    """The ``starts`` of each block with the final distances of its gates. Blocks without news rest."""
+    news = starts
+    while True:
         awake = news.select("block").distinct()
-        searched = _search(blocks.join(awake, "block", "semi"), offers.join(awake, "block", "semi"))
-        at_gates = materialise(searched.join(gates, ["block", "node"], "semi"))
-        known = offers.unionByName(at_gates).groupBy("block", "node").agg(F.min("distance").alias("known"))
-        handed_over = gates.join(_best(at_gates, "node"), "node").join(known, ["block", "node"], "left")
-        news, n_news = materialise_counting(handed_over.where("known IS NULL OR distance < known").drop("known"))
-        if n_news:
-            offers = materialise(_best(offers.unionByName(at_gates).unionByName(news), "block", "node"))
-    return offers
+        searched = _per_block(_dijkstra, *(rows.join(awake, "block", "semi") for rows in (blocks, starts)), _LABELS)
+        known = materialise(_best(stack([starts, searched.join(gates, ["block", "node"], "semi")]), "block", "node"))
+        offered = gates.join(_best(known, "node"), "node")
+        news, n_news = materialise_counting(offered.join(known, ["block", "node", "distance"], "anti"))
+        if not n_news:
+            return known
+        starts = stack([known, news])
 
 
 def _best(labels: DataFrame, *key: str) -> DataFrame:
     return labels.groupBy(*key).agg(F.expr("min(struct(distance, source)) AS best")).select(*key, "best.*")
 
 
-def _search(blocks: DataFrame, offers: DataFrame) -> DataFrame:
-    starts = offers.selectExpr("block AS start_block", "distance", "source", "node")
-    return (
-        blocks.groupBy("block")
-        .cogroup(starts.groupBy("start_block"))
-        .applyInArrow(_dijkstra, "block int, node bigint, distance double, source bigint")
-    )
+def _per_block(work: Callable[..., list[tuple]], blocks: DataFrame, nodes: DataFrame, schema: pa.Schema) -> DataFrame:
+    """The rows that ``work(neighbours, nodes)`` gives for each block, after the block's number."""
+
+    def run(key: tuple[pa.Scalar], edges: pa.Table, own_nodes: pa.Table) -> pa.Table:
+        neighbours = defaultdict(dict)
+        for edge in zip(*(edges[column].to_numpy().tolist() for column in ("src", "dst", "length"))):
+            _connect(neighbours, *edge)
+        rows = work(neighbours, own_nodes.to_pylist())
+        return pa.table([pa.repeat(key[0], len(rows)), *zip(*rows)], schema=schema) if rows else schema.empty_table()
+
+    nodes = spread_by(nodes.withColumnRenamed("block", "of_block"), "of_block").groupBy("of_block")
+    return spread_by(blocks, "block").groupBy("block").cogroup(nodes).applyInArrow(run, from_arrow_schema(schema))
+
+
+def _connect(neighbours: dict, a: int, b: int, length: float) -> None:
+    if a != b and length < neighbours[a].get(b, math.inf):
+        neighbours[a][b] = neighbours[b][a] = length
+
+
+def _bypass_minor_nodes(neighbours: dict, kept: list[dict]) -> list[tuple]:
+    """The edges that remain when nodes with at most three neighbours are bypassed, which never adds any."""
+    pinned, pending = {row["node"] for row in kept}, list(neighbours)
+    while pending:
+        node = pending.pop()
+        if node in neighbours and node not in pinned and len(neighbours[node]) <= 3:
+            around = neighbours.pop(node)
+            for neighbour in around:
+                del neighbours[neighbour][node]
+            for a, b in itertools.combinations(around, 2):
+                _connect(neighbours, a, b, around[a] + around[b])
+            pending += around
+    return [(a, b, length) for a, around in neighbours.items() for b, length in around.items() if a < b]
 
 
-def _dijkstra(key: tuple[pa.Scalar], edges: pa.Table, starts: pa.Table) -> pa.Table:
-    neighbours = defaultdict(list)
-    for src, dst, length in zip(*(edges[column].to_numpy().tolist() for column in ("src", "dst", "length"))):
-        neighbours[src].append((dst, length))
-        neighbours[dst].append((src, length))
-    queue = sorted(zip(*(starts[column].to_pylist() for column in ("distance", "source", "node"))))
-    distances, sources = {}, {}
+def _dijkstra(neighbours: dict, starts: list[dict]) -> list[tuple]:
+    queue, settled = sorted((row["distance"], row["source"], row["node"]) for row in starts), {}
     while queue:
         distance, source, node = heapq.heappop(queue)
-        if node in sources:
-            continue
-        distances[node], sources[node] = distance, source
-        for neighbour, length in neighbours[node]:
-            if distance + length < distances.get(neighbour, math.inf):
-                distances[neighbour] = distance + length
-                heapq.heappush(queue, (distance + length, source, neighbour))
-    columns = [[key[0].as_py()] * len(sources), list(sources), [distances[n] for n in sources], list(sources.values())]
-    return pa.table(columns, schema=_LABELS)
+        if node not in settled:
+            settled[node] = node, distance, source
+            for neighbour, length in neighbours[node].items():
+                if neighbour not in settled:
+                    heapq.heappush(queue, (distance + length, source, neighbour))
+    return list(settled.values())

@@ -40,8 +40,8 @@ def duplicate_places(places: DataFrame, radius_m: float = 500) -> DataFrame:
     named = place_points(places).where("name != ''").selectExpr("place_id AS id", "name", "x", "y")
     recurring = materialise(skew_safe_join(named, named.groupBy("name").count().where("count > 1"), "name", "semi"))
     items = recurring.selectExpr("name", "id AS item", "x AS ax", "y AS ay")
-    twins = count_within(spread(recurring), items, radius_m, key=["id", "name", "x", "y"], on=["name"])
-    return skew_safe_join(twins.where("item < id"), items.drop("name"), "item").select(
+    twins = count_within(spread(recurring), items, radius_m, key=["id"], on=["name"])
+    return skew_safe_join(recurring.join(twins.where("item < id"), "id"), items.drop("name"), "item").select(
         "id",
         "name",
         F.col("item").alias("duplicate_of"),

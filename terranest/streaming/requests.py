@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from terranest.addresses.validation import FORM_FIELDS, pattern_matches, validate
+from terranest.addresses.patterns import FORM_FIELDS
+from terranest.addresses.validation import pattern_matches, validate
 from terranest.functions.sphere import is_position
 from terranest.functions.time import HOUR_MICROS, utc_date, utc_hour
 from terranest.hierarchy.build import distinct_units

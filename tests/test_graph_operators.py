@@ -25,13 +25,15 @@ def test_components_of_chains_a_hub_and_scraps(spark, edges_per_task):
     assert_same_rows(connected_components(frame(spark, EDGES, edges), edges_per_task), components(edges).items())
 
 
-@pytest.mark.parametrize("edges_per_block", [10**5, 150])
-def test_distances_to_the_nearest_source(spark, edges_per_block):
+@pytest.mark.parametrize(
+    ("density", "edges_per_block"), [(0.6, 10**5), (0.6, 150), (0.95, 150)], ids=["one block", "sparse", "grid"]
+)
+def test_distances_to_the_nearest_source(spark, density, edges_per_block):
     rng = random.Random(2)
     edges = [
         (20 * x + y, 20 * (x + dx) + y + dy, rng.choice([0, 1, rng.random() * 9]), x, y)
         for x, y, (dx, dy) in itertools.product(range(19), range(19), [(1, 0), (0, 1), (0, 0)])
-        if rng.random() < 0.6
+        if rng.random() < density
     ]
     found = nearest_source(
         frame(spark, f"{EDGES}, length double, x double, y double", edges),

@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from terranest.addresses.lookup import lookup_addresses
+from terranest.addresses.patterns import FORM_FIELDS
 from terranest.operators import tiles
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.ranking import rank_within, top_per_group
@@ -83,3 +85,11 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(ClusterSession())
+
+
+def test_a_text_with_hundreds_of_names_is_looked_up_without_trying_every_combination(spark):
+    names = (f"concat('{field}', id) AS {field}_name" for field in FORM_FIELDS)
+    text = ",".join(f"{field}{n}" for field in FORM_FIELDS for n in range(200))
+    requests = spark.range(1).selectExpr("id AS request_id").withColumn("free_text", F.lit(text))
+    found = lookup_addresses(requests, spark.range(300).selectExpr("id AS locality_id", *names))
+    assert_same_rows(found, [(0, n + 1, n, 4, 200) for n in range(3)])
