@@ -8,7 +8,7 @@ too far away. With columns ``on``, each group of items has boxes of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -75,7 +75,7 @@ def nearest(
     slack = f"{tie + metric.rounding}d"
     per_probe = Window.partitionBy(*key)
 
-    # Each box names one point of one of its items, and the nearest item is no farther than that.
+    # A box's witness is a point of one of its items, so the nearest item is no farther than that.
     to_witness = _norm(f"box._at{axis} - _p{axis}" for axis in metric.axes)
     frontier = tree.enter(spread_by(probes, *key)).withColumn("_bound", F.lit(within))
     for boxes in tree.levels:
@@ -127,7 +127,11 @@ def count_within(
 
 @dataclass(frozen=True)
 class _BoxTree:
-    """``items`` under their lowest ``_node``, and from the top down the ``_boxes`` in each higher node."""
+    """``items`` under their lowest ``_node``, and from the top down the ``_boxes`` in each higher node.
+
+    On each axis an item or a box reaches from ``_lo`` to ``_hi`` and has its witness ``_at`` some place.
+    A probe is at ``_p``.
+    """
 
     items: DataFrame
     levels: list[DataFrame]
@@ -153,6 +157,7 @@ class _BoxTree:
     def enter(self, probes: DataFrame) -> DataFrame:
         """Probes at the top node, with their embedded position."""
         embedded = (f"{value} AS _p{axis}" for axis, value in enumerate(self.metric.embed("x", "y")))
+        # A plain constant would be folded out of the join condition, which would leave a nested loop.
         return probes.selectExpr("*", *embedded, "explode(array(0L)) AS _node")
 
     def open(self, nodes: DataFrame) -> DataFrame:
@@ -176,9 +181,11 @@ def _levels(items: DataFrame, height: int, metric: Metric, on: Sequence[str]) ->
         return []
     sizes = [FAN_OUT**level for level in range(height, 0, -1)]
     summary = {"item": "min(item)", "n_items": "sum(n_items)" if "n_items" in items.columns else "count(*)"}
+    # The item halfway along a box's run of the curve is a central witness. No two items tie for that.
+    from_middle = "abs((_rank - 1) % _size * 4 - _size * 2 + 1)"
     for axis in metric.axes:
         summary[f"_lo{axis}"], summary[f"_hi{axis}"] = f"min(_lo{axis})", f"max(_hi{axis})"
-        summary[f"_at{axis}"] = f"min_by(_at{axis}, abs((_rank - 1) % _size * 4 - _size * 2 + 1))"
+        summary[f"_at{axis}"] = f"min_by(_at{axis}, {from_middle})"
     nodes = (
         items.withColumn("_size", F.expr(f"explode(array({', '.join(f'{size}L' for size in sizes)}))"))
         .withColumn("_node", F.expr("(_rank - 1) div _size"))
@@ -191,5 +198,5 @@ def _levels(items: DataFrame, height: int, metric: Metric, on: Sequence[str]) ->
     return materialise_split(nodes, "_size", sizes)
 
 
-def _norm(components) -> str:
+def _norm(components: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"

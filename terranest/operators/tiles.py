@@ -8,11 +8,15 @@ tested against, and most of a country is tiles without any edge.
 The bit comes from the ray that decides whether a point is inside. It runs east to the side of the
 cell and then north along that side, so all that it crosses beyond the cell is the same for every
 point of the cell. Holes and ring direction need no special care.
+
+Spark does the join. Cutting and the exact test loop over edges, which Spark's array functions
+interpret instead of compiling, so those two steps run on Arrow batches.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -83,19 +87,17 @@ def tile_areas(areas: DataFrame, smallest_cell: float = SMALLEST_CELL) -> TiledA
     others are shuffled, and adaptive execution splits the cells that are crowded with probes.
     """
     polygons = _polygons(areas, smallest_cell)
-    weights = polygons.groupBy("_zoom").agg(F.sum(_tile_bytes(areas))).collect()
-    zooms = {"broadcast": [], "merge": []}
-    spent = 0
-    for zoom, weight in sorted(weights, key=lambda row: row[1]):
-        spent += weight
-        zooms["broadcast" if spent <= BROADCAST_BYTES else "merge"].append(zoom)
+    weights = polygons.groupBy("_zoom").agg(F.sum(_tile_bytes(areas))).toDF("zoom", "bytes").collect()
+    lightest_first = sorted(weights, key=lambda row: row.bytes)
+    zooms = [row.zoom for row in lightest_first]
+    n_small = sum(spent <= BROADCAST_BYTES for spent in itertools.accumulate(row.bytes for row in lightest_first))
+
+    def layer(own_zooms: list[int], strategy: str) -> _Layer:
+        return _Layer(own_zooms, _tiles(polygons.where(F.col("_zoom").isin(own_zooms))), strategy)
 
-    strategies = [strategy for strategy in zooms if zooms[strategy]] or ["broadcast"]
-    layers = []
-    for strategy in strategies:
-        chosen = polygons.where(F.col("_zoom").isin(zooms[strategy])) if len(strategies) > 1 else polygons
-        layers.append(_Layer(sorted(zooms[strategy]), _tiles(chosen), strategy))
-    return TiledAreas(layers)
+    if 0 < n_small < len(zooms):
+        return TiledAreas([layer(zooms[:n_small], "broadcast"), layer(zooms[n_small:], "merge")])
+    return TiledAreas([layer(zooms, "broadcast" if n_small else "merge")])
 
 
 class TileBatch:
@@ -150,7 +152,7 @@ def _tile_bytes(areas: DataFrame) -> Column:
 
 
 def _tiles(polygons: DataFrame) -> DataFrame:
-    """Cut polygons where they lie, without a shuffle. Spark interprets array lambdas, which is far slower."""
+    """The tiles of each polygon, cut where it lies and so without a shuffle."""
     added = StructType.fromDDL("_cx bigint, _cy bigint, _east double, _odd boolean, _edges binary")
     polygons = polygons.drop("_vertices")
     return polygons.mapInArrow(_cut_batches, StructType([*polygons.drop("_rings").schema, *added]))
@@ -197,5 +199,6 @@ def _column_stretches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _cell_range(low: np.ndarray, high: np.ndarray, margins: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The first cell, and the number of cells, from ``low`` to ``high`` on a unit grid, with margins."""
     first = np.floor(low - margins * _MARGIN).astype(np.int64)
     return first, np.floor(high + margins * _MARGIN).astype(np.int64) - first + 1
