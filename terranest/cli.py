@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the level tables, the road table and the address views from the raw tables."""
     raw = (read_table(spark, args.raw, name) for name in ("osm_boundaries", "osm_roads"))
-    rebuilding.rebuild(*raw, args.target, _mirror(args), args.strict)
+    rebuilding.rebuild(*raw, args.target, _mirror(args), args.strict, args.cluster_roads)
 
 
 def _graph(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,7 +62,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show level counts, table sizes, orphans and sample chains."""
-    checking.check(read_table(spark, args.raw, "osm_boundaries"), Release.read(spark, args.release))
+    checking.check(read_table(spark, args.raw, "osm_boundaries"), Release.read(spark, args.release), sys.stdout)
 
 
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     import_.add_argument("--repair", action="store_true", help="also recover boundaries whose rings do not close")
     rebuild = command(_rebuild, "raw", "target")
     rebuild.add_argument("--strict", action="store_true", help="fail if an id repeats in a domain table")
+    rebuild.add_argument("--cluster-roads", action="store_true", help="order the road table by region and class")
     command(_graph, "release", "csv", "target")
     refresh = command(_refresh, "extract", "target")
     refresh.add_argument("--start-at", choices=workflow.STAGES, help="run this stage and the later ones again")

@@ -10,6 +10,8 @@ from terranest.runtime.scratch import materialise
 
 MAX_CLASSES = 64
 _HASH_BUCKETS = 2048
+# The pull towards zero weights counts like this many examples, so it fades as the data grows.
+_PRIOR_WEIGHT = 30
 
 
 def split(key: str, is_labelled: str = "true", otherwise: str = "unknown") -> Column:
@@ -33,13 +35,15 @@ def classify(rows: DataFrame) -> DataFrame:
     rows = materialise(rows)
     examples = materialise(rows.where("split = 'train'").groupBy("tokens", "label").count())
     commonest = examples.groupBy("label").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "label")
-    classes = [row.label for row in commonest.limit(MAX_CLASSES).collect()]
+    class_sizes = dict(commonest.limit(MAX_CLASSES).collect())
+    classes = list(class_sizes)
     labels = F.lit(classes).cast(f"array<{rows.schema['label'].dataType.simpleString()}>")
 
     if len(classes) > 1:
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
         numbered = examples.withColumn("label", F.array_position(labels, F.col("label")) - 1).where("label >= 0")
-        learner = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-3, maxIter=30)
+        penalty = _PRIOR_WEIGHT / sum(class_sizes.values())
+        learner = LogisticRegression(family="multinomial", weightCol="count", regParam=penalty, maxIter=25)
         scored = learner.fit(hashing.transform(numbered)).transform(hashing.transform(rows))
         # The order in which tasks finish moves the last digits, and must not decide a tie.
         chances = F.transform(vector_to_array("probability"), lambda chance: F.rint(chance * 1e6) / 1e6)

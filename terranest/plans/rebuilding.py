@@ -1,14 +1,14 @@
 """Rebuild: raw boundaries and roads become the eight domain tables and the address views."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terranest.addresses.views import address_labels, address_units
 from terranest.hierarchy.build import MIRROR_CAPITAL, CityMirror, build_hierarchy, unit_areas, with_geometry
 from terranest.hierarchy.checks import describe_violations, key_violations, release_keys
-from terranest.levels import CITY, LEVELS, PROVINCE, at_level
+from terranest.levels import CITY, LEVELS, PROVINCE, Level, at_level
+from terranest.operators.layout import clustered_by_place
 from terranest.roads.anchoring import attach_roads, named_roads
 from terranest.runtime.parallel import run_together
 from terranest.runtime.scratch import materialise, scratch_scope
@@ -18,19 +18,33 @@ log = logging.getLogger(__name__)
 
 
 def rebuild(
-    boundaries: DataFrame, raw_roads: DataFrame, target: str, mirror: CityMirror = MIRROR_CAPITAL, strict: bool = False
+    boundaries: DataFrame,
+    raw_roads: DataFrame,
+    target: str,
+    mirror: CityMirror = MIRROR_CAPITAL,
+    strict: bool = False,
+    cluster_roads: bool = False,
 ) -> Release:
     """Replace the level tables, the road table and the address views in ``target``.
 
     Overlapping boundaries repeat ids. That is logged as a warning, or with ``strict`` raised as a
-    ``KeyViolationError`` once the tables are written and can be inspected.
+    ``KeyViolationError`` once the tables are written and can be inspected. ``cluster_roads`` lays
+    the road table out for readers who filter it by region or class.
     """
     spark = boundaries.sparkSession
     with scratch_scope(spark):
         chains = materialise(build_hierarchy(boundaries, mirror))
-        units = partial(_write_units, chains, boundaries, target)
-        roads = partial(_write_roads, chains, boundaries, raw_roads, target)
-        run_together(spark, [roads, units])
+
+        def write_roads() -> None:
+            roads = attach_roads(named_roads(raw_roads), unit_areas(chains, boundaries))
+            write_tables({"road": clustered_by_place(roads, "highway") if cluster_roads else roads}, target)
+
+        def write_units() -> None:
+            write_tables({level.table: _level_table(level, chains, boundaries) for level in LEVELS}, target)
+            define_views(spark, target)
+            _store_views(spark, target)
+
+        run_together(spark, [write_roads, write_units])
     release = Release.read(spark, target)
     if repeats := describe_violations(key_violations(release_keys(release), strict)):
         log.warning("id is not unique in %s", repeats)
@@ -44,17 +58,13 @@ def define_views(spark: SparkSession, folder: str) -> None:
     address_labels(addresses).createOrReplaceTempView("address_units_flat")
 
 
-def _write_units(chains: DataFrame, boundaries: DataFrame, target: str) -> None:
-    spark, tables = chains.sparkSession, {}
-    for level in LEVELS:
-        lenders = at_level(CITY, PROVINCE) if level == CITY else at_level(level)
-        tables[level.table] = with_geometry(chains.where(at_level(level)), boundaries.where(lenders))
-    write_tables(tables, target)
-    define_views(spark, target)
-    # A session's views end with it, so other programs get a stored copy.
-    write_tables({"address_units": address_units(read_units(spark, target))}, target)
-    write_tables({"address_units_flat": address_labels(read_table(spark, target, "address_units"))}, target)
+def _store_views(spark: SparkSession, folder: str) -> None:
+    """A session's views end with it, so other programs get a stored copy."""
+    write_tables({"address_units": address_units(read_units(spark, folder))}, folder)
+    write_tables({"address_units_flat": address_labels(read_table(spark, folder, "address_units"))}, folder)
 
 
-def _write_roads(chains: DataFrame, boundaries: DataFrame, raw_roads: DataFrame, target: str) -> None:
-    write_tables({"road": attach_roads(named_roads(raw_roads), unit_areas(chains, boundaries))}, target)
+def _level_table(level: Level, chains: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """A level's rows with geometry, read only from the raw levels that can supply it."""
+    suppliers = at_level(CITY, PROVINCE) if level == CITY else at_level(level)
+    return with_geometry(chains.where(at_level(level)), boundaries.where(suppliers))

@@ -7,7 +7,7 @@ from terranest.cli import main
 from terranest.graph.model import Graph
 from terranest.sources.tables import Release, read_table
 from tests.pbf_writer import write_files
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, run_statement
 
 
 def test_from_extract_files_to_a_query(spark, tiny_dir, tmp_path, capsys):
@@ -15,7 +15,7 @@ def test_from_extract_files_to_a_query(spark, tiny_dir, tmp_path, capsys):
     raw, dataset, release, csv, graph, result = (str(tmp_path / name) for name in "abcdef")
     main(["import", extract, raw])
     main(["publish", raw, dataset])
-    main(["rebuild", dataset, release, "--mirror-all", "--only-if-missing"])
+    main(["rebuild", dataset, release, "--mirror-all", "--only-if-missing", "--cluster-roads"])
     main(["graph", release, csv, graph])
     main(["check", dataset, release])
     main(["copy", release, "from_the_command_line"])
@@ -26,8 +26,20 @@ def test_from_extract_files_to_a_query(spark, tiny_dir, tmp_path, capsys):
     assert_same_rows(Graph.read(spark, graph).admins.select("id"), stored.units.select("id").distinct())
     assert_same_rows(spark.table("from_the_command_line.road"), stored.roads)
     assert_same_rows(spark.read.parquet(result), read_table(spark, release, "address_units_flat"))
-    shown = capsys.readouterr()
-    assert "Sample chains" in shown.err and "|true" in shown.out
+    shown = capsys.readouterr().out
+    assert "Sample chains" in shown and "|true" in shown
+
+
+def test_export_and_load_as_separate_steps(spark, tiny_dir, tmp_path):
+    main(["export", tiny_dir, str(tmp_path / "csv")])
+    main(["load", str(tmp_path / "csv"), str(tmp_path)])
+    roads = Release.read(spark, tiny_dir).roads
+    assert_same_rows(Graph.read(spark, str(tmp_path)).roads.select("id"), roads.select("id").distinct())
+
+
+def test_a_streamed_graph_reads_like_a_loaded_one(spark, tiny_dir, tmp_path):
+    main(["stream", "stream_graph_upsert", tiny_dir, str(tmp_path)])
+    assert_same_rows(Graph.read(spark, str(tmp_path)).listing(), run_statement("load_graph", tiny_dir))
 
 
 def test_a_missing_extract_is_one_line_and_a_failure(spark, tmp_path, capsys):

@@ -9,10 +9,12 @@ from terranest.addresses.lookup import lookup_addresses
 from terranest.addresses.patterns import FORM_FIELDS
 from terranest.operators import tiles
 from terranest.operators.joins import skew_safe_join
+from terranest.operators.layout import clustered_by_place
 from terranest.operators.ranking import rank_within, top_per_group
 from terranest.places.queries import containment_join
 from terranest.runtime import files, scratch
 from terranest.runtime.parallel import run_together
+from terranest.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, settings
 
 AS_IF_LARGE = {
@@ -65,6 +67,15 @@ def test_large_areas_are_joined_by_cell_and_never_broadcast(spark, tiny_dir, mon
     assert "SortMergeJoin [_zoom" in plan and "Broadcast" not in plan and "Cartesian" not in plan
 
 
+def test_clustered_files_cover_small_regions(spark, sample_dir, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        clustered_by_place(read_table(spark, sample_dir, "osm_roads")).write.parquet(str(tmp_path / "roads"))
+    roads = spark.read.parquet(str(tmp_path / "roads"))
+    extent = F.expr("(max(geom.xmin) - min(geom.xmin)) * (max(geom.ymin) - min(geom.ymin)) AS extent")
+    per_file = [row.extent for row in roads.groupBy("_metadata.file_name").agg(extent).collect()]
+    assert len(per_file) > 10 and sum(per_file) < 2 * roads.agg(extent).first().extent
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in scratch.materialise(spark.range(1)).inputFiles()[0]
