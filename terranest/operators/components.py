@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terranest.operators.joins import skew_safe_join
-from terranest.runtime.scratch import materialise, materialise_counting, materialise_measuring
+from terranest.runtime.scratch import materialise, materialise_counting
 
 EDGES_PER_TASK = 1_000_000
 
@@ -22,34 +22,26 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     that share a vertex across tasks are the edges of the next, much smaller graph, so the number
     of passes grows with the logarithm of the graph's size and not with the length of its paths.
     """
-    merges = []
-    while True:
-        both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-        edges, count = materialise_counting(both_ways.distinct())
-        tasks = count // edges_per_task + 1
-        groups = edges.repartitionByRange(tasks, "src", "dst").mapInArrow(
-            partial(_merge_connected, seed=len(merges)), "vertex bigint, leader bigint"
-        )
-        if tasks == 1:
-            merges.append(materialise(groups))
-            break
-        groups = materialise(groups)
-        chosen, unsettled = materialise_measuring(
-            groups.groupBy("vertex").agg(F.min("leader").alias("leader"), F.max("leader").alias("rival")),
-            F.expr("count_if(leader != rival)"),
-        )
-        merges.append(chosen.drop("rival"))
-        if not unsettled:
-            break
-        contested = chosen.where("leader != rival").selectExpr("vertex", "leader AS src")
-        edges = groups.join(contested, "vertex").selectExpr("src", "leader AS dst").where("src != dst")
+    leaders = _leaders(edges, edges_per_task, fewest_tasks=edges.sparkSession.sparkContext.defaultParallelism)
+    lowest = leaders.groupBy("leader").agg(F.min("vertex").alias("component"))
+    return skew_safe_join(leaders, lowest, "leader").select("vertex", "component")
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        followed = skew_safe_join(earlier, labels.toDF("leader", "final"), "leader", "left")
-        labels = materialise(followed.selectExpr("vertex", "coalesce(final, leader) AS leader"))
-    lowest = labels.groupBy("leader").agg(F.min("vertex").alias("component"))
-    return skew_safe_join(labels, lowest, "leader").select("vertex", "component")
+
+def _leaders(edges: DataFrame, edges_per_task: int, fewest_tasks: int = 1, seed: int = 0) -> DataFrame:
+    """Each ``vertex`` with a ``leader`` that all of its component have in common."""
+    both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+    edges, count = materialise_counting(both_ways.distinct())
+    tasks = max(count // edges_per_task + 1, fewest_tasks)
+    in_ranges = edges.repartitionByRange(tasks, "src", "dst")
+    groups = materialise(in_ranges.mapInArrow(partial(_merge_connected, seed=seed), "vertex bigint, leader bigint"))
+    if tasks == 1:
+        return groups
+
+    chosen = groups.groupBy("vertex").agg(F.min("leader").alias("src"), F.max("leader").alias("rival"))
+    contested = groups.join(chosen.where("src != rival"), "vertex").selectExpr("src", "leader AS dst")
+    merged = _leaders(contested.where("src != dst"), edges_per_task, seed=seed + 1).toDF("src", "leader")
+    followed = skew_safe_join(chosen, merged, "src", "left")
+    return materialise(followed.selectExpr("vertex", "coalesce(leader, src) AS leader"))
 
 
 def _merge_connected(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -38,20 +38,22 @@ def nearest_source(edges: DataFrame, sources: DataFrame, edges_per_block: int =
     ``sources`` has ``node``.
     """
     placed, count = materialise_counting(edges.select("src", "dst", "length", hilbert_index("x", "y").alias("place")))
-    return _solve(placed, count, sources.selectExpr("node", "0d AS distance", "node AS source"), edges_per_block)
+    starts = sources.selectExpr("node", "0d AS distance", "node AS source").distinct()
+    return _solve(placed, count, starts, edges_per_block, edges.sparkSession.sparkContext.defaultParallelism)
 
 
-def _solve(edges: DataFrame, count: int, sources: DataFrame, edges_per_block: int) -> DataFrame:
-    n_blocks = count // edges_per_block + 1
+def _solve(edges: DataFrame, count: int, sources: DataFrame, edges_per_block: int, fewest_blocks: int = 1) -> DataFrame:
+    n_blocks = max(count // edges_per_block + 1, fewest_blocks)
     in_order = edges.repartitionByRange(n_blocks, "place", "src", "dst")
     blocks = materialise(in_order.selectExpr("spark_partition_id() AS block", "src", "dst", "length"))
     members = blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
-    starts = members.join(sources.distinct(), "node")
+    starts = members.join(sources, "node")
     if n_blocks > 1:
         starts = materialise(starts)
         gates = materialise(members.join(members.groupBy("node").count().where("count > 1"), "node", "semi"))
         core, n_core = materialise_counting(_per_block(_bypass_minor_nodes, blocks, stack([gates, starts]), _EDGES))
-        if n_core <= count // 2:
+        if n_core < max(count // 2, edges_per_block):
+            sources = starts.drop("block").distinct()
             solved = _solve(core.withColumnRenamed("block", "place"), n_core, sources, edges_per_block)
             starts = stack([starts, materialise(gates.join(solved, "node"))])
         else:

@@ -94,10 +94,9 @@ class _World(random.Random):
                 )
             if depth + 1 < len(LEVELS):
                 x, y, chain = (west + east) / 2, (south + north) / 2, {**chain, level.id_column: found[-1]["id"]}
-                halves = [
-                    (west, south, x, north), (x, south, east, north)
-                ], [(west, south, east, y), (west, y, east, north)]
-                for half in halves[depth % 2]:
+                beside = [(west, south, x, north), (x, south, east, north)]
+                stacked = [(west, south, east, y), (west, y, east, north)]
+                for half in stacked if depth % 2 else beside:
                     divide(depth + 1, *half, chain)
 
         divide(0, 0, 0, SIDE, SIDE // 2, {})
@@ -160,9 +159,8 @@ class _World(random.Random):
                     way = way_of.setdefault(min(piece, piece[::-1]), len(way_of) + 1)
                     listed = self.choices([0, 1, 2], [unit["hierarchy_level"] > 7, 30, 2])[0]
                     members += [{"type": "way", "ref": way, "role": self.choice(["outer", "inner", ""])}] * listed
-            children = [
-                t for t in territories if unit["id"] in t.values()
-            ] + [self.choice(territories), {"id": -(10**17) - 999}]
+            children = [other for other in territories if unit["id"] in other.values()]
+            children += [self.choice(territories), {"id": -(10**17) - 999}]
             for child in self.sample(children, 2):
                 kind = self.choice(["relation", "relation", "node"])
                 members.append(
@@ -285,17 +283,18 @@ class _World(random.Random):
 
         def text() -> str:
             value = self.choice(NAMES) or ""
-            return self.choices(
-                ['"' + value.replace('"', '""') + '"', value, f'"{value}', f'"{value}"x'], [20, 6, 1, 1]
-            )[0]
+            quoted = '"' + value.replace('"', '""') + '"'
+            return self.choices([quoted, value, f'"{value}', f'"{value}"x'], [20, 6, 1, 1])[0]
+
+        def level() -> str:
+            return self.choice(["2", "4", "6", key()])
+
+        def edge_type() -> str:
+            return self.choice(["A", "B", '""', " "])
 
         layouts = {
-            "admin_nodes.csv": {
-                "id": key, "name": text, "hierarchy_level": lambda: self.choice(["2", "4", "6", key()]), "type": text
-            },
-            "admin_edges.csv": {
-                "parent_id": key, "child_id": key, "rel_type": lambda: self.choice(["A", "B", '""', " "])
-            },
+            "admin_nodes.csv": {"id": key, "name": text, "hierarchy_level": level, "type": text},
+            "admin_edges.csv": {"parent_id": key, "child_id": key, "rel_type": edge_type},
             "roads.csv": {"id": key, "name": text, "ref": text, "highway": text},
             "road_admin_edges.csv": {"road_id": key, "admin_osm_id": key},
         }

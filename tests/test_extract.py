@@ -44,10 +44,8 @@ def test_rings_are_stitched_nested_and_kept_apart_where_they_touch(spark):
     }
     open_ring = [[(0, 0), (9, 0), (9, 9)]]
     elements = elements_of(spark, [lines for lines, _, _ in cases.values()] + [open_ring, []])
-    areas = relation_areas(
-        elements.relations, way_lines(elements.ways, elements.nodes)
-    ).withColumn("size", planar_area())
-    found = {row["id"]: row for row in records(areas)}
+    areas = relation_areas(elements.relations, way_lines(elements.ways, elements.nodes))
+    found = {row["id"]: row for row in records(areas.withColumn("size", planar_area()))}
     assert len(found) == len(cases)
     for n, (case, (_, rings_per_part, size)) in enumerate(cases.items(), 1):
         assert found[n]["size"] == size, case

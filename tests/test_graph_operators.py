@@ -26,7 +26,7 @@ def test_components_of_chains_a_hub_and_scraps(spark, edges_per_task):
 
 
 @pytest.mark.parametrize(
-    ("density", "edges_per_block"), [(0.6, 10**5), (0.6, 150), (0.95, 150)], ids=["one block", "sparse", "grid"]
+    ("density", "edges_per_block"), [(0.6, 10**5), (0.6, 150), (0.95, 150)], ids=["large blocks", "sparse", "grid"]
 )
 def test_distances_to_the_nearest_source(spark, density, edges_per_block):
     rng = random.Random(2)

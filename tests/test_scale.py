@@ -37,9 +37,8 @@ def skewed(spark):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(skewed):
-    joined = skew_safe_join(
-        skewed, skewed.groupBy("key").count(), "key"
-    ).groupBy("key").agg(F.max("value"), F.max("count"))
+    counted = skew_safe_join(skewed, skewed.groupBy("key").count(), "key")
+    joined = counted.groupBy("key").agg(F.max("value"), F.max("count"))
     assert "skew=true" in executed_plan(joined)
     assert_same_rows(joined, skewed.groupBy("key").agg(F.max("value"), F.count("*")))
 
