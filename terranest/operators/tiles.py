@@ -30,6 +30,7 @@ from terranest.functions.geometry import length_by
 from terranest.runtime.arrays import offsets_of, pack_runs, ranges, ring_edges, unpack_runs, with_columns
 from terranest.runtime.scratch import materialise
 
+BROADCAST_SETTING = "spark.terranest.tileBroadcastBytes"
 BROADCAST_BYTES = 64 << 20
 SMALLEST_CELL = 1e-6
 
@@ -82,15 +83,16 @@ class TiledAreas:
 def tile_areas(areas: DataFrame, smallest_cell: float = SMALLEST_CELL) -> TiledAreas:
     """Cut the ``geom`` of each row into tiles. The polygons of one area must not overlap.
 
-    One pass measures the tiles of each cell size. The sizes that together fit ``BROADCAST_BYTES``
-    are broadcast; these tend to be the coarse ones, whose cells would be the hottest keys. The
-    others are shuffled, and adaptive execution splits the cells that are crowded with probes.
+    One pass measures the tiles of each cell size. The sizes that together fit the session's
+    ``BROADCAST_SETTING`` are broadcast; these tend to be the coarse ones, whose cells would be the
+    hottest keys. The others are shuffled, and adaptive execution splits the cells that are crowded.
     """
     polygons = _polygons(areas, smallest_cell)
     weights = polygons.groupBy("_zoom").agg(F.sum(_tile_bytes(areas))).toDF("zoom", "bytes").collect()
     lightest_first = sorted(weights, key=lambda row: row.bytes)
     zooms = [row.zoom for row in lightest_first]
-    n_small = sum(spent <= BROADCAST_BYTES for spent in itertools.accumulate(row.bytes for row in lightest_first))
+    budget = int(areas.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    n_small = sum(spent <= budget for spent in itertools.accumulate(row.bytes for row in lightest_first))
 
     def layer(own_zooms: list[int], strategy: str) -> _Layer:
         return _Layer(own_zooms, _tiles(polygons.where(F.col("_zoom").isin(own_zooms))), strategy)

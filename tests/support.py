@@ -123,14 +123,17 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def executed_plan(result: DataFrame) -> str:

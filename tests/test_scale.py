@@ -60,9 +60,9 @@ def test_small_areas_are_broadcast_and_points_are_read_without_their_vertices(sp
     assert "ReadSchema: struct<id:bigint,geom:struct<kind:string,xmin:double,ymin:double>>" in plan
 
 
-def test_large_areas_are_joined_by_cell_and_never_broadcast(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(tiles, "BROADCAST_BYTES", 0)
-    plan = executed_plan(containment_join(spark, tiny_dir, "inner"))
+def test_large_areas_are_joined_by_cell_and_never_broadcast(spark, tiny_dir):
+    with settings(spark, {tiles.BROADCAST_SETTING: "0"}):
+        plan = executed_plan(containment_join(spark, tiny_dir, "inner"))
     assert "SortMergeJoin [_zoom" in plan and "Broadcast" not in plan and "Cartesian" not in plan
 
 

@@ -5,7 +5,8 @@ import itertools
 import random
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
 from terranest.operators import tiles
@@ -16,7 +17,7 @@ from terranest.schemas import GEOM
 from terranest.sources.tables import Release
 from tests.exact import clip, edges_of, locate
 from tests.jts import to_jts
-from tests.support import area, assert_same_rows, box, corners, frame, line, rings_of, star
+from tests.support import area, assert_same_rows, box, corners, frame, line, rings_of, settings, star
 
 AREAS = f"area_id bigint, geom {GEOM}"
 POINTS = "point_id bigint, x double, y double"
@@ -24,8 +25,9 @@ SHAPES = f"id bigint, geom {GEOM}"
 
 
 @pytest.fixture(params=[tiles.BROADCAST_BYTES, 40_000, 0], ids=["broadcast", "mixed", "shuffled"])
-def any_strategy(request, monkeypatch):
-    monkeypatch.setattr(tiles, "BROADCAST_BYTES", request.param)
+def any_strategy(request, spark):
+    with settings(spark, {tiles.BROADCAST_SETTING: str(request.param)}):
+        yield
 
 
 def assert_joins_like_brute_force(spark, positions, shapes):
@@ -44,7 +46,9 @@ def test_areas_of_very_different_sizes(spark, any_strategy):
     assert_joins_like_brute_force(spark, positions, shapes)
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@search_settings(
+    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(
     st.lists(
         st.lists(st.tuples(st.integers(-6, 6), st.integers(-6, 6)), min_size=3, max_size=40), min_size=8, max_size=8
