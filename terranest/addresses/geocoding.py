@@ -26,7 +26,11 @@ def positions(requests: DataFrame, *columns: str) -> DataFrame:
 
 
 def reverse_geocode(requests: DataFrame, units: DataFrame) -> DataFrame:
-    """Each request with the lowest unit of every level that strictly contains its position."""
+    """Each request with the lowest unit of every level that strictly contains its position.
+
+    Levels are looked up independently. The ``status`` is ``no_position``, ``outside`` or ``found``, and
+    ``unit_name`` names the deepest unit found.
+    """
     matches = containment_join(spread(positions(requests)), distinct_units(units, "geom"))
     lowest = (F.expr(f"min(IF(hierarchy_level = {lv.number}, id, NULL)) AS {lv.id_column}") for lv in DEEPEST_FIRST)
     located = (
@@ -52,7 +56,10 @@ def nearest_road(requests: DataFrame, roads: DataFrame, within: float = ROAD_REA
 
 
 def position_check(requests: DataFrame, units: DataFrame) -> DataFrame:
-    """Whether each valid request's position is strictly inside its locality, and else how far from its border."""
+    """Whether each valid request's position is strictly inside its locality, and else how far from its border.
+
+    A large ``planar_distance`` suggests that the user picked a namesake, or was not at the address.
+    """
     claims = valid_requests(requests.where(is_position()), units, "lon", "lat")
     claims = materialise(claims.withColumnsRenamed({"lon": "x", "lat": "y"}))
     localities = distinct_units(units.where(at_level(LOCALITY)), "geom").selectExpr("id AS locality_id", "geom")

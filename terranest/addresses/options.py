@@ -11,7 +11,11 @@ from terranest.sources.tables import Release
 
 
 def select_lists(units: DataFrame) -> DataFrame:
-    """The named units under each recorded parent in name order; countries form the first list."""
+    """The named units under each recorded parent in name order; countries form the first list.
+
+    ``is_homonym`` warns that a list shows the same name twice, and ``has_options`` says that choosing
+    the unit opens a further list.
+    """
     options = materialise(
         units.select("hierarchy_level", recorded_parent().alias("parent_id"), "id", "name")
         .where(f"name != '' AND (parent_id IS NOT NULL OR hierarchy_level = {COUNTRY.number})")

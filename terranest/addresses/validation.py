@@ -24,7 +24,12 @@ def pattern_matches(units: DataFrame) -> DataFrame:
 
 
 def validate(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """Requests with ``status``, ``n_matches`` and the ``locality_id`` of valid ones."""
+    """Requests with ``status``, ``n_matches`` and the ``locality_id`` of valid ones.
+
+    Every field that a form gives must equal the name at its level in ``pattern_matches``. A form is
+    ``incomplete`` without a locality, ``unknown`` if none has that name, a ``mismatch`` if the other
+    fields fit none of them, ``valid`` if they fit one and ``ambiguous`` if they fit several.
+    """
     forms = requests.withColumns({field: normalised(field) for field in FORM_FIELDS}).fillna("", FORM_FIELDS)
     names = matches.where(" AND ".join(f"{field} = ''" for field in FORM_FIELDS[1:]))
     forms = skew_safe_join(forms, names.selectExpr("locality", "true AS is_known"), "locality", "left")
@@ -48,7 +53,11 @@ def valid_requests(requests: DataFrame, units: DataFrame, *columns: str) -> Data
 
 
 def validate_streets(requests: DataFrame, release: Release) -> DataFrame:
-    """Whether the street of each valid request exists in its locality, or at least in its city."""
+    """Whether the street of each valid request exists in its locality, or at least in its city.
+
+    The ``status`` is ``in_locality``, ``in_city`` or ``not_found``. ``n_roads`` counts the roads of
+    exactly that name which earn it, and ``road_id`` is the lowest of them.
+    """
     with_street = requests.withColumn("street", normalised("street")).where("street != ''")
     cities = release.units.where(at_level(LOCALITY)).groupBy(F.col("id").alias("locality_id")).agg(_cities())
     asked = materialise(skew_safe_join(valid_requests(with_street, release.units, "street"), cities, "locality_id"))

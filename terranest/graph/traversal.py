@@ -40,7 +40,11 @@ def subtree_totals(graph: Graph) -> DataFrame:
 
 
 def integrity(graph: Graph) -> DataFrame:
-    """For each vertex, its number of parents, its nearest country and whether it lies on a cycle."""
+    """For each vertex, its number of parents, its nearest country and whether it lies on a cycle.
+
+    In a sound hierarchy every vertex has a ``root_id``, at most one parent and no cycle. The link from
+    a mirrored city to itself is not a fault and is ignored.
+    """
     countries = graph.admins.where(f"array_contains(labels, '{COUNTRY.label}')")
     paths = _paths(graph).union(graph.admins.selectExpr("id", "id", "0"))
     return (

@@ -39,6 +39,7 @@ class CityMirror:
     ``only_if_missing``, a province that holds a real city is not mirrored.
     """
 
+    # The capital is a city in its own right, but is mapped only as a province.
     names: tuple[str, ...] | None = ("kinshasa",)
     only_if_missing: bool = False
 

@@ -76,7 +76,12 @@ def describe_violations(violations: DataFrame) -> str:
 
 
 def parent_link_audit(units: DataFrame) -> DataFrame:
-    """The recorded parent links that are missing, dangle, defy the geometry or disagree further up."""
+    """The recorded parent links that are missing, dangle, defy the geometry or disagree further up.
+
+    Orphan counts accept any parent; this looks at the one that each row records. The ``problem`` is the
+    first of ``no_parent_id``, ``parent_missing``, ``outside_parent`` and ``ancestors_differ`` that
+    applies.
+    """
     link = ["parent_id", "hierarchy_level"]
     children = units.where(at_level(*CHILD_LEVELS)).withColumn("parent_id", recorded_parent())
     above_parent = by_level(lambda level: _chain(level.ancestors[1:]), CHILD_LEVELS).alias("chain")
@@ -99,7 +104,11 @@ def parent_link_audit(units: DataFrame) -> DataFrame:
 
 
 def road_chain_conflicts(release: Release) -> DataFrame:
-    """The roads whose deepest unit is unknown or records other ancestors than the road does."""
+    """The roads whose deepest unit is unknown or records other ancestors than the road does.
+
+    A road's levels are looked up independently, so this happens wherever a unit overhangs its parent.
+    The ``problem`` is ``unit_missing`` or ``chain_differs``.
+    """
     unit = ["unit_id", "hierarchy_level"]
     claims = (
         release.roads.withColumns({"unit_id": deepest_id(), "hierarchy_level": deepest_level()})

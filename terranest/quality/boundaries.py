@@ -82,7 +82,12 @@ def level_coverage(boundaries: DataFrame) -> DataFrame:
 
 
 def dropped_boundaries(boundaries: DataFrame, chains: DataFrame) -> DataFrame:
-    """The boundaries that the hierarchy's ``chains`` lack, why, and the kept unit that could adopt each."""
+    """The boundaries that the hierarchy's ``chains`` lack, why, and the kept unit that could adopt each.
+
+    The ``reason`` is ``unused_level``, ``parent_dropped`` if a raw boundary one level up holds its
+    anchor, or ``no_parent``. The holder is the deepest kept unit of a higher level that holds the
+    anchor.
+    """
     kept = materialise(chains.selectExpr("id AS holder_id", "hierarchy_level AS holder_level").distinct())
     dropped = materialise(
         boundaries.join(kept.selectExpr("holder_id AS id"), "id", "anti").select(

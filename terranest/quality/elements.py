@@ -32,7 +32,11 @@ def broken_references(elements: Elements) -> DataFrame:
 
 
 def boundary_rejects(elements: Elements) -> DataFrame:
-    """The administrative relations that give no boundary, with the first reason and their loose ends."""
+    """The administrative relations that give no boundary, with the first reason and their loose ends.
+
+    The ``reason`` is ``no_level``, ``bad_level``, ``no_ways`` if no member has a line, or
+    ``open_ring``. Loose ends are the nodes at which a mapper would have to close a ring.
+    """
     relations = elements.relations.where(IS_ADMINISTRATIVE)
     members = member_lines(relations, way_lines(ways_of(relations, elements.ways), elements.nodes))
     n_loose = line_ends(members).groupBy("id").agg(F.expr("int(sum(n_ends % 2)) AS n_loose_ends"))
@@ -50,7 +54,12 @@ def boundary_rejects(elements: Elements) -> DataFrame:
 
 
 def subarea_check(elements: Elements) -> DataFrame:
-    """Whether each child that a boundary declares as a ``subarea`` exists, is deeper and lies inside it."""
+    """Whether each child that a boundary declares as a ``subarea`` exists, is deeper and lies inside it.
+
+    The hierarchy ignores these declarations, so a disagreement points at an error on one side. The
+    ``status`` is the first of ``missing``, ``not_imported``, ``level_order``, ``outside`` and ``ok``
+    that applies.
+    """
     kept = materialise(extract_boundaries(elements).select(boundary_id().alias("id"), "hierarchy_level", "geom"))
     parents = kept.toDF("parent_relation", "parent_level", "geom")
     subareas = "explode(filter(members, m -> m.type = 'relation' AND m.role = 'subarea').ref) AS child_relation"
@@ -128,7 +137,11 @@ def contributor_summary(elements: Elements) -> DataFrame:
 
 
 def unit_freshness(elements: Elements, recent_days: int = 365) -> DataFrame:
-    """For each boundary, the nodes strictly inside it, their accounts, and how many were edited lately."""
+    """For each boundary, the nodes strictly inside it, their accounts, and how many were edited lately.
+
+    Lately means within ``recent_days`` of the map's newest edit, so the result does not depend on the
+    day.
+    """
     areas = materialise(extract_boundaries(elements).select("id", "hierarchy_level", "geom"))
     nodes = elements.nodes.dropDuplicates(["id"]).selectExpr("lon AS x", "lat AS y", "uid", "edited_at")
     newest = elements.nodes.select(F.max(F.unix_micros("edited_at"))).scalar()
