@@ -45,7 +45,7 @@ def _leaders(edges: DataFrame, edges_per_task: int, fewest_tasks: int = 1, seed:
 
 
 def _merge_connected(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """Give the vertices of one task's edges the leader of their group, by hooking and pointer jumping.
+    """Give the vertices of one task's edges the leader of their group.
 
     Leaders are chosen by a hash that all tasks share, so neighbouring groups often pick the same
     one, and no numbering of the vertices can slow the contraction down.
@@ -55,15 +55,20 @@ def _merge_connected(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[p
         return
     ends = np.concatenate(ends, axis=1).ravel()
     _, first, numbers = np.unique(_scrambled(ends, seed), return_index=True, return_inverse=True)
-    a, b = numbers.reshape(2, -1)
-    leader = np.arange(len(first))
+    leader = lowest_connected(*numbers.reshape(2, -1), len(first))
+    yield pa.record_batch({"vertex": ends[first], "leader": ends[first[leader]]})
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` vertices the lowest that the edges ``a``-``b`` lead to, by hooking and pointer jumping."""
+    leader = np.arange(count)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
         while (leader[leader] != leader).any():
             leader = leader[leader]
         a, b = leader[a], leader[b]
-    yield pa.record_batch({"vertex": ends[first], "leader": ends[first[leader]]})
+    return leader
 
 
 def _scrambled(ids: np.ndarray, seed: int) -> np.ndarray:

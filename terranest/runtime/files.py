@@ -16,12 +16,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme and with special characters escaped."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder for new files and return its URI. Raises ``FileExistsError`` if it holds any already."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    if file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} is not empty")
+    return uri_of(spark, path)
+
+
 def refuse_to_replace_input(frame: DataFrame, path: str) -> None:
     """Fail if overwriting ``path`` with a frame would remove files that the frame has yet to read."""
     spark = frame.sparkSession
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        output = file_system.makeQualified(location).toUri().toString().replace(":///", ":/")
+    if exists(spark, path):
+        output = uri_of(spark, path).replace(":///", ":/")
         inputs = spark._jvm.org.apache.hadoop.util.StringUtils.join(", ", frame._jdf.inputFiles()).split(", ")
         if any(f"{source}/".replace(":///", ":/").startswith(f"{output}/") for source in inputs):
             raise ValueError(f"{path} is both the source and the target")

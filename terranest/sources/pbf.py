@@ -11,7 +11,6 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 from terranest.runtime import files
 from terranest.runtime.parallel import spread
 from terranest.runtime.scratch import materialise_measuring, materialise_split
+from terranest.runtime.storage import Storage
 from terranest.schemas import LAST_EDIT, MEMBERS, TABLES, TAGS
 from terranest.sources.pbf_block import LENGTH_BYTES, decode_block, read_blob_header
 from terranest.sources.tables import ELEMENT_TYPES, Elements
@@ -46,19 +46,25 @@ def read_extract(spark: SparkSession, path: str) -> Elements:
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks of an extract. Raises ``FileNotFoundError`` at once if there is none at ``path``."""
-    names = _extract_files(spark, path).inputFiles()
+    """The blocks of an extract.
+
+    Raises ``FileNotFoundError`` at once if there is none at ``path``, and ``ValueError`` if it
+    lies in a kind of storage that tasks cannot open.
+    """
     if _is_block_table(path):
+        _extract_files(spark, path)
         return spread(spark.read.schema(TABLES["osm_pbf_blocks"]).parquet(path))
+    storage = Storage.of(spark, path)
+    names = _extract_files(spark, path).inputFiles()
     index, size = materialise_measuring(
         spark.createDataFrame(pa.table({"file_name": names})).mapInArrow(
-            _index_files, "file_name string, block_id bigint, size bigint"
+            functools.partial(_index_files, storage=storage), "file_name string, block_id bigint, size bigint"
         ),
         F.sum("size"),
     )
     tasks = max(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     in_order = index.repartitionByRange(tasks, "file_name", "block_id").sortWithinPartitions("file_name", "block_id")
-    return in_order.mapInArrow(_fetch_blocks, TABLES["osm_pbf_blocks"])
+    return in_order.mapInArrow(functools.partial(_fetch_blocks, storage=storage), TABLES["osm_pbf_blocks"])
 
 
 def decode_blocks(blocks: DataFrame) -> DataFrame:
@@ -86,16 +92,11 @@ def _extract_files(spark: SparkSession, path: str) -> DataFrame:
     raise FileNotFoundError(f"no map extract at {path}")
 
 
-def _open(uri: str) -> pa.NativeFile:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return file_system.open_input_file(path)
-
-
-def _index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_files(batches: Iterator[pa.RecordBatch], storage: Storage) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name in batch["file_name"].to_pylist():
             try:
-                with _open(name) as file:
+                with storage.open(name) as file:
                     offsets, sizes = zip(*_block_extents(file))
             except _DECODING_ERRORS as error:
                 raise ValueError(f"{name} is not a well-formed map extract: {error}") from error
@@ -119,10 +120,10 @@ def _block_extents(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
         offset += size
 
 
-def _fetch_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_blocks(batches: Iterator[pa.RecordBatch], storage: Storage) -> Iterator[pa.RecordBatch]:
     extents = (extent for batch in batches for extent in batch.to_pylist())
     for name, of_file in itertools.groupby(extents, key=lambda extent: extent["file_name"]):
-        with _open(name) as file:
+        with storage.open(name) as file:
             for extent in of_file:
                 payload = file.read_at(extent["size"], extent["block_id"])
                 yield pa.record_batch({"block_id": [extent["block_id"]], "file_name": [name], "payload": [payload]})
