@@ -76,7 +76,8 @@ class LanguageModel:
         sizes = words.value_lengths().to_numpy()
         shares, scores = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         main = np.full(len(texts), len(self.languages))
-        if self.languages and (worded := sizes > 0).any():
+        worded = (sizes > 0) & pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        if self.languages and worded.any():
             coded = words.flatten().dictionary_encode()
             likelihoods = self._likelihoods(coded.dictionary).take(coded.indices.to_numpy(), axis=1)
             found, scores[worded] = select_mixtures(likelihoods, sizes[worded], penalty)
