@@ -2,7 +2,10 @@
 
 import itertools
 import math
+import threading
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from terranest.runtime.scratch import materialise
 PORTION_BYTES = 2 << 20
 
 _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STALL_SECONDS = 2.0
 
 
 def whole_text(text: Column | str) -> Column:
@@ -36,7 +40,10 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
-    """The column that ``function`` computes from whole texts, about ``PORTION_BYTES`` of them at a time."""
+    """The column that ``function`` computes from whole texts, about ``PORTION_BYTES`` of them at a time.
+
+    It suits results that are much smaller than the texts. Several such columns share one Python worker.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows].cast(pa.string())) for rows in text_portions(texts)])
@@ -45,6 +52,16 @@ def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Colum
     return F.arrow_udf(apply, returns)(whole_text(text))
 
 
+def bulky_column(function: Callable[[pa.Array], pa.Array], returns: str, column: Column | str) -> Column:
+    """The column that ``function`` computes batch by batch, for results about as large as their input."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return without_stalls(lambda inputs: map(function, inputs), batches)
+
+    _bound_transfers(SparkSession.active())
+    return F.arrow_udf(apply, returns)(column)
+
+
 def map_portions(rows: DataFrame, column: str, function: Callable, schema: StructType | str) -> DataFrame:
     """Like ``mapInArrow``, with batches that hold about ``PORTION_BYTES`` of a text or binary ``column``."""
 
@@ -52,7 +69,33 @@ def map_portions(rows: DataFrame, column: str, function: Callable, schema: Struc
         return function(batch[portion] for batch in batches for portion in text_portions(batch[column]))
 
     _bound_transfers(rows.sparkSession)
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(lambda batches: without_stalls(apply, batches), schema)
+
+
+def without_stalls(function: Callable[[Iterator], Iterator], batches: Iterator, patience: float = _STALL_SECONDS) -> Iterator:
+    """The results of ``function(batches)``, taking input early whenever handing over a result is stuck.
+
+    Input and results share one socket. Some Linux kernels stop accepting acknowledgements once its
+    receive buffer has overflowed, and a worker that only writes would then wait for ever.
+    """
+    early = deque()
+
+    def inputs() -> Iterator:
+        while (batch := early.popleft() if early else next(batches, None)) is not None:
+            yield batch
+
+    def drain(handed_over: threading.Event) -> None:
+        while not handed_over.wait(patience):
+            early.extend(itertools.islice(batches, 1))
+
+    with ThreadPoolExecutor(1) as helper:
+        for result in function(inputs()):
+            draining = helper.submit(drain, handed_over := threading.Event())
+            try:
+                yield result
+            finally:
+                handed_over.set()
+            draining.result()
 
 
 def _bound_transfers(spark: SparkSession) -> None:

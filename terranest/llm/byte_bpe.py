@@ -16,16 +16,14 @@ tokens come out as they were. Everything outside is then final, for two reasons:
 
 import base64
 import functools
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from terranest.llm.batches import flat_bytes, per_text
+from terranest.llm.batches import bulky_column, flat_bytes, whole_text
 
 # The pattern that cuts a text into the pieces within which the public rank files merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,17 +37,12 @@ def encode(text: Column | str, ranks_file: Path | str, leaf_size: int = LEAF_SIZ
     There are no special tokens. A null or empty text has no ids. Each row stands alone, so repeated
     rows and other columns make no difference.
     """
-    return per_text(TreeCodec(ranks_file, leaf_size).encode_all, "array<int>", text)
+    return bulky_column(TreeCodec(ranks_file, leaf_size).encode_all, "array<int>", whole_text(text))
 
 
 def decode(ids: Column | str, ranks_file: Path | str, leaf_size: int = LEAF_SIZE) -> Column:
     """The bytes that ids stand for. They are null if the array is null or holds a null or an unknown id."""
-    codec = TreeCodec(ranks_file, leaf_size)
-
-    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec.decode_all, batches)
-
-    return F.arrow_udf(decode_batches, "binary")(ids)
+    return bulky_column(TreeCodec(ranks_file, leaf_size).decode_all, "binary", ids)
 
 
 class TreeCodec:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from terranest.llm.batches import as_binaries, flat_bytes, per_text
+from terranest.llm.batches import as_binaries, bulky_column, flat_bytes, whole_text
 
 ID_FORMATS = {2: "H", 4: "I"}
 REMEMBERED_WORDS = 400_000
@@ -48,7 +48,7 @@ def token_ids(text: Column | str, tokenizer_file: Path | str, end_id: int, id_by
     A null or empty text is ``end_id`` alone. The file is read here and travels with the job.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, ID_FORMATS[id_bytes])
-    return per_text(encoder.encode, "binary", text)
+    return bulky_column(encoder.encode, "binary", whole_text(text))
 
 
 class _Remembered(dict):
@@ -89,7 +89,7 @@ class _Encoder:
         return pc.binary_join_element_wise(ids, self._packed([self._end_id]), b"")
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary
         letters = pc.if_else(pc.match_substring_regex(distinct, _PLAIN_WORD), pc.ascii_rtrim(distinct, _PUNCTUATION), "")
