@@ -22,8 +22,8 @@ VECTOR = "array<struct<term: int, weight: double>>"
 
 _STEM_LETTERS = (4, 5)
 _LONGEST_TERM = 40
-# The likelihood ratio statistic that a term reaches by chance about once in a thousand times.
-_SIGNIFICANT = 10.8
+# The likelihood ratio statistic that a term reaches by chance about once in two hundred times.
+_SIGNIFICANT = 7.9
 _CANDIDATES_PER_TERM = 8
 _REASONS_PER_EXAMPLE = 3
 
