@@ -2,9 +2,9 @@
 
 import functools
 import json
+import operator
 import os
-import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +15,7 @@ from tokenizers import Tokenizer
 
 from terranest.llm.batches import as_binaries, bulky_column, flat_bytes, whole_text
 
-ID_FORMATS = {2: "H", 4: "I"}
-REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 8 << 20
 
 # How tokenizers of lower-case words with end marks prepare a text for their model.
 _WORD_NORMALIZERS = [
@@ -34,7 +33,7 @@ _PUNCTUATION = '!"#$%&()*+,./:;?'
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]*$"
 # Byte-level vocabularies spell the bytes that do not print as the code points from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_LETTERS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+_BYTE_LETTERS = np.array([256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)], "<u2")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -47,33 +46,29 @@ def token_ids(text: Column | str, tokenizer_file: Path | str, end_id: int, id_by
 
     A null or empty text is ``end_id`` alone. The file is read here and travels with the job.
     """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, ID_FORMATS[id_bytes])
+    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, np.dtype(f"<u{id_bytes}"))
     return bulky_column(encoder.encode, "binary", whole_text(text))
 
 
-class _Remembered(dict):
-    """The values of a function, all forgotten at once when there are too many."""
+class _Remembered:
+    """The ids of the words seen so far, all forgotten at once when there are too many."""
 
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = value = self._function(word)
-        return value
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode, self._words, self._ids = encode, pa.array([], pa.string()), pa.array([], pa.binary())
 
     def of(self, words: pa.Array) -> pa.Array:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
+        known = len(self._words) if self._words.nbytes <= REMEMBERED_BYTES else 0
+        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], self._encode(self._words[known:])])
+        return self._ids.take(coded.indices[known:])
 
 
 class _Encoder:
     """One task's tokenizer. If no token depends on its neighbours, each distinct word is encoded only once."""
 
-    def __init__(self, definition: str, end_id: int, id_format: str):
-        self._definition, self._end_id, self._id_format = definition, end_id, id_format
+    def __init__(self, definition: str, end_id: int, id_type: np.dtype):
+        self._definition, self._end_id, self._id_type = definition, end_id, id_type
         steps = json.loads(definition)
         self._by_word = (
             steps["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
@@ -82,11 +77,8 @@ class _Encoder:
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._by_word:
-            ids = self._encode_by_word(texts)
-        else:
-            ids = pa.array([self._encode_text(text) for text in texts.to_pylist()], pa.binary())
-        return pc.binary_join_element_wise(ids, self._packed([self._end_id]), b"")
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_texts(texts)
+        return pc.binary_join_element_wise(ids, self._packed([[self._end_id]])[0], b"")
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -111,16 +103,20 @@ class _Encoder:
 
     @functools.cached_property
     def _known(self) -> tuple[_Remembered, _Remembered]:
-        tokenize = self._tokenizer.model.tokenize
-
-        def encode_letters(letters: str) -> bytes:
-            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            return self._packed([token.id for token in tokenize(spelled)])
-
-        return _Remembered(encode_letters), _Remembered(self._encode_text)
-
-    def _encode_text(self, text: str) -> bytes:
-        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self._id_format}", *ids)
+        return _Remembered(self._encode_letters), _Remembered(self._encode_texts)
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        data, _ = flat_bytes(pc.binary_join_element_wise(words, "", "-"))
+        spelled = _BYTE_LETTERS[data].tobytes().decode("utf-16-le").split("-")[:-1]
+        ids_of = functools.partial(map, operator.attrgetter("id"))
+        return self._packed(map(ids_of, map(self._tokenizer.model.tokenize, spelled)))
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+
+    def _packed(self, runs: Iterable[Iterable[int]]) -> pa.Array:
+        ids, offsets = [], [0]
+        for run in runs:
+            ids += run
+            offsets.append(len(ids))
+        return as_binaries(np.array(ids, self._id_type), offsets)
