@@ -23,7 +23,7 @@ class BlockMaxIndex:
         self._cut_maxima = np.maximum.reduceat(self._weights, starts)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` rows with the largest positive product with a query, and the products. Ties go to lower rows."""
+        """The ``count`` rows with the largest positive products with a query, and those. Ties go to lower rows."""
         firsts = np.searchsorted(self._cut_terms, terms)
         per_term = np.searchsorted(self._cut_terms, terms, "right") - firsts
         cuts, factors = ranges(firsts, per_term), np.repeat(weights, per_term)

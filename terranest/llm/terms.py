@@ -1,7 +1,7 @@
 """The terms by which texts are compared, which of them tell labels apart, and their TF-IDF weights.
 
-A text's terms are its words and their first four and five letters, so that forms of one word meet
-in any language.
+A text's terms are its words and their beginnings of four to seven letters, so that forms of one
+word meet in any language.
 """
 
 import dataclasses
@@ -20,12 +20,15 @@ from terranest.runtime.arrays import offsets_of
 
 VECTOR = "array<struct<term: int, weight: double>>"
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 6, 7)
 _LONGEST_TERM = 40
-# The likelihood ratio statistic that a term reaches by chance about once in two hundred times.
-_SIGNIFICANT = 7.9
+# Values of the likelihood ratio statistic that chance reaches once in two hundred times, and once in twenty million.
+_SIGNIFICANT, _CERTAIN = 7.9, 30.0
+# All words outside the vocabulary count as one more term, of about the weight of two or three rare ones.
+# Without it, a text with one stray term would look exactly like a text that is full of them.
+REST_WEIGHT = 12.0
 _CANDIDATES_PER_TERM = 8
-_REASONS_PER_EXAMPLE = 3
+_REASONS_PER_EXAMPLE = 2
 
 
 @dataclasses.dataclass(frozen=True)
@@ -55,20 +58,22 @@ class Vocabulary:
         return per_text(self.vectors, VECTOR, text)
 
     def vectors(self, texts: pa.Array) -> pa.ListArray:
-        """The TF-IDF vector of each text, with logarithmic counts and length 1, or empty without any term."""
+        """The TF-IDF vector of each text, with logarithmic counts and length 1. Its last entry is the rest."""
         rows, terms, counts = _occurrences(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.rarity[terms]
+        ends = np.searchsorted(rows, np.arange(len(texts)), "right")
+        weights = np.insert((1 + np.log(counts)) * self.rarity[terms], ends, REST_WEIGHT)
+        rows, terms = np.insert(rows, ends, np.arange(len(texts))), np.insert(terms, ends, len(self.terms))
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
         entries = pa.StructArray.from_arrays([terms.astype(np.int32), weights], ["term", "weight"])
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32), entries)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), entries)
 
 
 def telling_terms(examples: DataFrame, most: int) -> pa.Array:
     """The ``most`` terms that best set the examples (``text``) with ``label`` 1 apart from those with 0.
 
     A term must occur in significantly more positive examples than their share of all term
-    occurrences suggests. It must also be among the few strongest terms of one of them, which
-    discards the many that only happen to stand beside a stronger one.
+    occurrences suggests. Unless that is beyond doubt, it must also be among the two strongest terms
+    of one of them, which discards the many that only happen to stand beside a stronger one.
     """
     if examples.isEmpty():
         return pa.array([], pa.string())
@@ -78,35 +83,36 @@ def telling_terms(examples: DataFrame, most: int) -> pa.Array:
         f"2 * (positive * ln(positive / n / {share!r}D)"
         f" + if(positive < n, (n - positive) * ln((n - positive) / n / {1 - share!r}D), 0))"
     )
-    candidates = (
+    ranked = (
         map_portions(examples, "text", _count_by_label, "term string, n bigint, positive bigint")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
-        .where(f"positive > n * {(1 + share) / 2!r}D")
+        .where(f"positive > n * {(1 + 3 * share) / 4!r}D")
         .withColumn("strength", F.expr(strength))
         .where(F.col("strength") >= _SIGNIFICANT)
         .orderBy(F.desc("strength"), "term")
         .limit(_CANDIDATES_PER_TERM * most)
-        .toArrow()["term"]
-        .combine_chunks()
-        .cast(pa.string())
+        .toArrow()
     )
+    candidates = ranked["term"].combine_chunks().cast(pa.string())
 
     def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, terms, _ = _occurrences(batch["text"], candidates)
-            yield pa.record_batch({"term": terms[np.arange(len(rows)) - np.searchsorted(rows, rows) < _REASONS_PER_EXAMPLE]})
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            yield pa.record_batch({"term": terms[places < _REASONS_PER_EXAMPLE]})
 
     reasons = map_portions(examples.where("label = 1"), "text", strongest, "term bigint").distinct()
-    return candidates.take(np.sort(reasons.toArrow()["term"].to_numpy())[:most])
+    certain = np.flatnonzero(ranked["strength"].to_numpy() >= _CERTAIN)
+    return candidates.take(np.union1d(certain, reasons.toArrow()["term"].to_numpy())[:most])
 
 
 def _forms(words: pa.Array) -> pa.Array:
-    """The terms of some words, one kind after the other. A word too short for a stem has null there."""
+    """The terms of some words, one kind after the other. A word no longer than a stem has null there."""
     lengths, forms = pc.utf8_length(words), [pc.utf8_slice_codeunits(words, 0, _LONGEST_TERM)]
     for letters in _STEM_LETTERS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, letters), stems, None))
+        forms.append(pc.if_else(pc.greater(lengths, letters), stems, None))
     return pa.concat_arrays(forms)
 
 

@@ -20,8 +20,10 @@ from terranest.runtime.scratch import materialise, materialise_measuring, scratc
 
 THRESHOLD = 0.3
 
-# The weight of a standing vote for "clean", which outvotes a handful of distant neighbours.
-_DOUBT = 0.25
+# A neighbour's vote weighs its cosine to this power.
+_SHARPNESS = 8
+# There is always one vote for "clean" from this cosine, which outvotes a few distant neighbours.
+_DOUBT = 0.5
 _RESULT = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic_share: double>>"
 
 
@@ -58,15 +60,16 @@ class ToxicityModel:
         asker, rows, cosines = self._search(self.vocabulary.vectors(texts), self.neighbours)
         shares = self.toxic[rows] / self.examples[rows]
         scores = _logistic(np.polyval(self.calibration, _vote(asker, cosines, shares, len(texts)))) * self.toxic.any()
-        found = pa.StructArray.from_arrays([self.doc_ids[rows], cosines, shares], ["doc_id", "similarity", "toxic_share"])
-        evidence = pa.ListArray.from_arrays(offsets_of(np.bincount(asker, minlength=len(texts))).astype(np.int32), found)
+        found = pa.record_batch({"doc_id": self.doc_ids[rows], "similarity": cosines, "toxic_share": shares})
+        offsets = offsets_of(np.bincount(asker, minlength=len(texts)))
+        evidence = pa.ListArray.from_arrays(offsets, found.to_struct_array())
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
     def _search(self, vectors: pa.ListArray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each neighbour found: the position of the vector that asked, its own row, and their cosine."""
         (terms, weights), offsets = _entries(vectors), offsets_of(vectors.value_lengths())
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for asker in np.flatnonzero(np.diff(offsets)):
+        for asker in np.flatnonzero(np.diff(offsets) > 1):
             own = slice(offsets[asker], offsets[asker + 1])
             rows, cosines = self.index.nearest(terms[own], weights[own], count)
             found.append((np.full(len(rows), asker), rows, np.minimum(cosines, 1)))
@@ -94,7 +97,7 @@ def fit_toxicity(
         examples = materialise(_sample(documents, labels, max_examples))
         vocabulary = Vocabulary.weigh(telling_terms(examples, max_terms), documents)
         distinct = _distinct_vectors(examples, vocabulary, max_postings)
-        held = distinct.toArrow().sort_by([("main_term", "ascending"), ("doc_id", "ascending")])
+        held = distinct.toArrow().sort_by([(name, "ascending") for name in ("first_term", "rest", "doc_id")])
         vectors = held["vector"].combine_chunks()
         index = BlockMaxIndex(vectors.value_parent_indices().to_numpy(), *_entries(vectors))
         votes = (held[name].to_numpy() for name in ("doc_id", "examples", "toxic"))
@@ -122,9 +125,10 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 def _distinct_vectors(examples: DataFrame, vocabulary: Vocabulary, max_postings: int) -> DataFrame:
     grouped = examples.withColumn("vector", vocabulary.vector("text")).groupBy("vector")
-    counted = grouped.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("examples"), F.sum("label").alias("toxic"))
-    main_term = F.expr("array_max(transform(vector, entry -> struct(entry.weight, entry.term))).term")
-    distinct, postings = materialise_measuring(counted.withColumn("main_term", main_term), F.sum(F.size("vector")))
+    counted = grouped.agg(*map(F.expr, ["min(doc_id) AS doc_id", "count(*) AS examples", "sum(label) AS toxic"]))
+    # Similar vectors lie in one block of the index if they are ordered by these.
+    order = counted.selectExpr("*", "vector[0].term AS first_term", "element_at(vector, -1).weight AS rest")
+    distinct, postings = materialise_measuring(order, F.sum(F.size("vector")))
     share = 1.0
     while (postings or 0) > max_postings:
         share *= 0.95 * max_postings / postings
@@ -151,8 +155,8 @@ def _entries(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _vote(asker: np.ndarray, cosines: np.ndarray, shares: np.ndarray, count: int) -> np.ndarray:
-    weights = cosines**2
-    return np.bincount(asker, weights * shares, count) / (np.bincount(asker, weights, count) + _DOUBT)
+    weights = cosines**_SHARPNESS
+    return np.bincount(asker, weights * shares, count) / (np.bincount(asker, weights, count) + _DOUBT**_SHARPNESS)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
