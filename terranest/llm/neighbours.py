@@ -18,7 +18,7 @@ from terranest.runtime.scratch import materialise
 
 QUERIES_PER_BLOCK = 16384
 
-_NODES = "dimension int, shard bigint, node bigint, ids array<bigint>, vector array<double>, slots array<int>"
+_NODES = "dimension int, shard int, node bigint, ids array<bigint>, vector array<double>, slots array<int>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -35,7 +35,7 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, shard_rows: int = 16384, degree: int = 16, width: int = 64) -> Self:
-        """Index all rows (``vec_id``, ``embedding``). Ids are hashed to shards, and equal vectors there share a node."""
+        """Index all rows (``vec_id``, ``embedding``), hashed to shards. Equal vectors in a shard share a node."""
         if degree < 2:
             raise ValueError("a node needs at least two neighbours")
         usable = _usable(vectors)
@@ -44,8 +44,8 @@ class NeighbourIndex:
         def build_shard(rows: pa.Table) -> pa.Table:
             return _build_shard(rows, degree, width)
 
-        dealt = usable.distinct().withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)))
-        grouped = spread_by(dealt, "dimension", "shard").groupBy("dimension", "shard")
+        dealt = usable.distinct().withColumn("shard", F.expr(f"pmod(hash(vec_id, vector), {shards})"))
+        grouped = dealt.repartitionById(shards, "shard").groupBy("shard", "dimension")
         return cls(materialise(grouped.applyInArrow(build_shard, _NODES)))
 
     def search(self, queries: DataFrame, count: int, width: int = 128) -> DataFrame:
@@ -87,7 +87,7 @@ class NeighbourIndex:
         last_shard = self.nodes.agg(F.max("shard")).first()[0] or 0
         nodes = self.nodes.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
         asked = usable.selectExpr(
-            "*", f"explode(sequence(0L, {last_shard})) AS shard", f"pmod(xxhash64(vec_id, vector), {blocks}) AS block"
+            "*", f"explode(sequence(0, {last_shard})) AS shard", f"pmod(xxhash64(vec_id, vector), {blocks}) AS block"
         )
         paired = spread_by(nodes, *key).groupBy(*key).cogroup(spread_by(asked, *key).groupBy(*key))
         found = paired.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
@@ -112,7 +112,7 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.ravel())
+    return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
 def _build_shard(rows: pa.Table, degree: int, width: int) -> pa.Table:
