@@ -72,7 +72,9 @@ def map_portions(rows: DataFrame, column: str, function: Callable, schema: Struc
     return rows.mapInArrow(lambda batches: without_stalls(apply, batches), schema)
 
 
-def without_stalls(function: Callable[[Iterator], Iterator], batches: Iterator, patience: float = _STALL_SECONDS) -> Iterator:
+def without_stalls(
+    function: Callable[[Iterator], Iterator], batches: Iterator, patience: float = _STALL_SECONDS
+) -> Iterator:
     """The results of ``function(batches)``, taking input early whenever handing over a result is stuck.
 
     Input and results share one socket. Some Linux kernels stop accepting acknowledgements once its

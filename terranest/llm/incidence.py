@@ -84,7 +84,8 @@ def _together() -> list[Column]:
 
 def _batch(schema: pa.Schema, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """A batch that is null in the columns not given."""
-    return pa.record_batch([columns.get(f.name, pa.nulls(len(columns["holder"]), f.type)) for f in schema], schema=schema)
+    nulls = {field.name: pa.nulls(len(columns["holder"]), field.type) for field in schema}
+    return pa.record_batch(nulls | columns, schema=schema)
 
 
 def _post(batches: Iterator[pa.RecordBatch], features: Features, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,8 @@ def _merge_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _batch(_HOLDINGS, holder=members["holder"], member=members["member"])
         features, offsets = flat_bytes(batch["features"])
         numbers, counts = (flat_bytes(batch[name])[0].view(np.uint32) for name in ("numbers", "counts"))
-        postings.append((features.view(np.uint64), batch["holder"].to_numpy().repeat(np.diff(offsets) // 8) + numbers, counts))
+        bases = batch["holder"].to_numpy().repeat(np.diff(offsets) // 8)
+        postings.append((features.view(np.uint64), bases + numbers, counts))
     if not postings:
         return
     features, holders, counts = map(np.concatenate, zip(*postings))
@@ -168,8 +170,8 @@ def _order_columns(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> It
         clusters, firsts = np.zeros(len(batch), np.uint64), run_starts(rows)
         clusters[rows[firsts]] = columns[np.lexsort((finishes, rows))[firsts]]
         added = {
-            "columns": pa.ListArray.from_arrays(offsets.astype(np.int32), columns.view(np.int64)),
-            "weights": pa.ListArray.from_arrays(offsets.astype(np.int32), weights),
+            "columns": pa.ListArray.from_arrays(offsets, columns.view(np.int64)),
+            "weights": pa.ListArray.from_arrays(offsets, weights),
             "prefix": np.bincount(rows[may_be_first], minlength=len(batch)),
             "cluster": clusters.view(np.int64),
         }

@@ -50,7 +50,8 @@ def drop_near_duplicates(
     keyed = documents.select(any_id, row_identity(), "*").toDF("id", "identity", *numbered)
     others = [F.col(number).cast("string") for number, name in zip(numbered, documents.columns) if name != "text"]
     once = top_per_group(keyed, ["id", "identity"], others, 1)
-    return once.join(materialise(leaders.distinct()), ["id", "identity"], "semi").select(numbered).toDF(*documents.columns)
+    kept = once.join(materialise(leaders.distinct()), ["id", "identity"], "semi")
+    return kept.select(numbered).toDF(*documents.columns)
 
 
 def shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:

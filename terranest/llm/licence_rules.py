@@ -57,7 +57,7 @@ SENTENCES = {
     "mit_named": rf"{_GRANT} (mit|expat) license|(under( the)?|license) mit|^ ?(the )?mit licensed?",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"this permission notice( \S+){0,5} shall be included in all copies or substantial portions",
-    "isc_grant": r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee",
+    "isc_grant": r"permission to use copy modify and( or)? distribute this software for any purpose with or without",
     "isc_notice": r"this permission notice appear in all copies",
     "bsd_grant": r"redistribution and use in source and binary forms",
     "bsd_source": r"redistributions of source code must retain",

@@ -65,7 +65,8 @@ class SmallWorld:
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search: expand each query's best unexpanded node until its ``width`` best all are expanded."""
-        nodes, scores = np.full((len(queries), width), -1, np.int32), np.full((len(queries), width), -np.inf, np.float32)
+        nodes = np.full((len(queries), width), -1, np.int32)
+        scores = np.full(nodes.shape, -np.inf, np.float32)
         nodes[:, 0], scores[:, 0] = entries, np.einsum("ij,ij->i", self.vectors[entries], queries)
         waiting, active = scores.copy(), np.arange(len(queries))
         seen = np.zeros((len(queries), len(layer) + 1), bool)
@@ -123,7 +124,7 @@ class SmallWorld:
             layer[owners[some]] = np.pad(chosen, ((0, 0), (0, room // 8)), constant_values=-1)
 
     def _choose(self, nodes: np.ndarray, scores: np.ndarray, width: int, count: int) -> np.ndarray:
-        """``count`` of each row's ``width`` best nodes, first those nearer to the row's owner than to any chosen one."""
+        """``count`` of each row's ``width`` best nodes, first those nearer to its owner than to any chosen one."""
         order = np.argsort(np.where(nodes < 0, np.inf, -scores), axis=1)[:, :width]
         nodes, scores = np.take_along_axis(nodes, order, 1), np.take_along_axis(scores, order, 1)
         vectors = self.vectors[nodes]

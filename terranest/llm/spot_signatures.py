@@ -49,7 +49,8 @@ class SpotSignatures:
     def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The position of the text and the 64-bit hash of every signature."""
         words = letter_words(texts, "LMN")
-        hashes, rows, offsets = hash_words(words.values), words.value_parent_indices().to_numpy(), words.offsets.to_numpy()
+        hashes, offsets = hash_words(words.values), words.offsets.to_numpy()
+        rows = words.value_parent_indices().to_numpy()
         is_anchor = pc.is_in(words.values, pa.array(self.anchors, pa.string())).to_numpy(zero_copy_only=False)
         places = np.arange(len(hashes))
         last_anchor = np.maximum.accumulate(np.where(is_anchor, places, offsets[rows]))
@@ -70,7 +71,7 @@ class SpotSignatures:
         pairs = np.sort(rows << 32 | (signatures >> 32).view(np.int64))
         pairs = pairs[run_starts(pairs)]
         offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ((pairs & 0xFFFFFFFF) - 2**31).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, ((pairs & 0xFFFFFFFF) - 2**31).astype(np.int32))
 
 
 def near_duplicates(

@@ -84,7 +84,8 @@ class _Encoder:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary
-        letters = pc.if_else(pc.match_substring_regex(distinct, _PLAIN_WORD), pc.ascii_rtrim(distinct, _PUNCTUATION), "")
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        letters = pc.if_else(is_plain, pc.ascii_rtrim(distinct, _PUNCTUATION), "")
         data, offsets = flat_bytes(distinct)
         cuts = np.column_stack([offsets[:-1], offsets[:-1] + pc.binary_length(letters).to_numpy()])
         rests = as_binaries(data, np.append(cuts, len(data)))[1::2].view(pa.string())

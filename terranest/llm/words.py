@@ -73,4 +73,4 @@ def _classified(data: np.ndarray, table: bytes) -> np.ndarray:
 def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> pa.ListArray:
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
     words = as_binaries(data[inside], offsets_of(ends - starts)).view(pa.string())
-    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), words)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), words)
