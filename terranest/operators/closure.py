@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terranest.operators.joins import skew_safe_join
-from terranest.runtime.scratch import materialise_measuring
+from terranest.runtime.scratch import Passes
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -13,12 +13,13 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     Each pass doubles the distance covered, by extending only the pairs that are exactly as far
     apart as the pass before could see. A path of a thousand edges thus takes ten passes.
     """
-    paths, longest = materialise_measuring(edges.selectExpr("src", "dst", "1 AS hops").distinct(), F.max("hops"))
+    passes = Passes(edges.sparkSession)
+    paths, longest = passes.measure(edges.selectExpr("src", "dst", "1 AS hops").distinct(), F.max("hops"))
     covered = 1
     while longest == covered:
         farthest = paths.where(f"hops = {covered}").selectExpr("src AS origin", "dst AS src")
         longer = skew_safe_join(paths, farthest, "src").selectExpr("origin", "dst", f"hops + {covered}")
         shortest = paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        paths, longest = materialise_measuring(shortest, F.max("hops"))
+        paths, longest = passes.measure(shortest, F.max("hops"))
         covered *= 2
     return paths

@@ -36,7 +36,7 @@ def refuse_to_replace_input(frame: DataFrame, path: str) -> None:
     spark = frame.sparkSession
     if exists(spark, path):
         output = uri_of(spark, path).replace(":///", ":/")
-        inputs = spark._jvm.org.apache.hadoop.util.StringUtils.join(", ", frame._jdf.inputFiles()).split(", ")
+        inputs = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", frame._jdf.inputFiles()).split("\n")
         if any(f"{source}/".replace(":///", ":/").startswith(f"{output}/") for source in inputs):
             raise ValueError(f"{path} is both the source and the target")
 
@@ -52,6 +52,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file."""
     file_system, location = _locate(spark, path)
@@ -84,3 +90,4 @@ class TemporaryFolder:
     def remove(self) -> None:
         """Remove this folder now. Its parent stays."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

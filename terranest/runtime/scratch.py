@@ -9,7 +9,7 @@ import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -46,6 +46,15 @@ def materialise(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialise_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise the frame that ``compute`` builds, and free the scratch tables that building it took."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        frame = compute()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialise_measuring(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
     """Materialise a frame and take one aggregate over it in the same pass."""
     observation = Observation()
@@ -68,6 +77,30 @@ def materialise_split(frame: DataFrame, column: str, values: Iterable) -> list[D
     return [spark.read.schema(schema).parquet(*found) for found in folders]
 
 
+class Passes:
+    """The table that an iterative job replaces in every pass. Storing a new one frees the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, None
+
+    def measure(self, frame: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+        """Like ``materialise_measuring``. No frame over the table of an earlier pass may be used afterwards."""
+        folder = files.TemporaryFolder(self._spark, (_scope.get() or _application_folder(self._spark)).path)
+        outer = _scope.set(folder)
+        try:
+            measured = materialise_measuring(frame, aggregate)
+        finally:
+            _scope.reset(outer)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return measured
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialise``, with the same proviso."""
+        return self.measure(frame, F.count("*"))[0]
+
+
 @functools.lru_cache(maxsize=8)
 def _application_folder(spark: SparkSession) -> files.TemporaryFolder:
     return files.TemporaryFolder(spark, _shared_folder(spark))

@@ -48,18 +48,19 @@ class Storage:
 
     def open(self, uri: str) -> pa.NativeFile:
         """A file for reading at any position."""
-        return self._file_system().open_input_file(self._path(uri))
+        return self.file_system().open_input_file(self._path(uri))
 
     @contextlib.contextmanager
     def create(self, uri: str) -> Iterator[pa.NativeFile]:
         """A file for writing that gets its name only when complete, so a repeated or lost task does no harm."""
-        file_system, path = self._file_system(), self._path(uri)
+        file_system, path = self.file_system(), self._path(uri)
         attempt = posixpath.join(posixpath.dirname(path), f".attempt-{uuid.uuid4().hex}")
         with file_system.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as stream:
             yield stream
         file_system.move(attempt, path)
 
-    def _file_system(self) -> pyarrow.fs.FileSystem:
+    def file_system(self) -> pyarrow.fs.FileSystem:
+        """A new connection to the storage."""
         return getattr(pyarrow.fs, self.kind)(**self.options)
 
     def _path(self, uri: str) -> str:

@@ -13,7 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -136,6 +136,19 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def scratch_writes(monkeypatch) -> list[tuple[Path, int]]:
+    """A list that from now on gets the folder and the number of rows of every Parquet table that is written."""
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        folder = Path(path.removeprefix("file:"))
+        written.append((folder, sum(pq.read_metadata(part).num_rows for part in folder.rglob("part-*"))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return written
+
+
 def executed_plan(result: DataFrame) -> str:
     """The plan that a frame ends up with once adaptive execution has run it."""
     result.collect()
