@@ -50,11 +50,12 @@ def segments_meeting(segments: DataFrame, areas: TiledAreas) -> DataFrame:
 def _near_tiles(segments: DataFrame, areas: TiledAreas, on: Sequence[str]) -> DataFrame:
     boxes_meet = f"""greatest(ax, bx) >= _xmin - {_ASIDE}d AND least(ax, bx) <= _xmax + {_ASIDE}d
                  AND greatest(ay, by) >= _ymin - {_ASIDE}d AND least(ay, by) <= _ymax + {_ASIDE}d"""
-    return areas.join(segments, _cells_along, on).where(boxes_meet).drop(*CELL, *POLYGON_BOX)
+    whole = segments.selectExpr("*", "0d AS _t0", "1d AS _t1")
+    return areas.join(whole, _cells_along, on).where(boxes_meet).drop(*CELL, *POLYGON_BOX)
 
 
 def _cells_along(segments: DataFrame) -> DataFrame:
-    """One row for each cell that a segment crosses, with its stretch ``_t0`` to ``_t1`` there."""
+    """One row for each cell that the stretch ``_t0`` to ``_t1`` of a segment crosses, with its stretch there."""
 
     def split(rows: DataFrame, a: str, b: str, cell: str) -> DataFrame:
         def cell_at(t: str) -> str:
@@ -63,7 +64,8 @@ def _cells_along(segments: DataFrame) -> DataFrame:
         def reaches(grid_line: str) -> str:
             return clamp(f"(({grid_line}) * _size - {a}) / ({b} - {a})", "_t0", "_t1")
 
-        cells = rows.selectExpr("*", f"explode(sequence({cell_at('_t0')}, {cell_at('_t1')})) AS {cell}")
+        crossed = f"sequence(coalesce({cell}, {cell_at('_t0')}), coalesce({cell}, {cell_at('_t1')}))"
+        cells = rows.withColumn(cell, F.expr(f"explode({crossed})"))
         return cells.withColumns(
             {
                 "_t0": F.expr(f"IF({a} = {b}, _t0, {reaches(f'{cell} + IF({a} < {b}, 0, 1)')})"),
@@ -71,8 +73,8 @@ def _cells_along(segments: DataFrame) -> DataFrame:
             }
         )
 
-    whole = segments.selectExpr("*", f"{CELL_SIZE} AS _size", "0d AS _t0", "1d AS _t1")
-    return split(split(whole, "ax", "bx", "_cx"), "ay", "by", "_cy").drop("_size")
+    sized = segments.withColumn("_size", F.expr(CELL_SIZE))
+    return split(split(sized, "ax", "bx", "_cx"), "ay", "by", "_cy").drop("_size")
 
 
 class _Pairs:

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from terranest.operators.tiles import CELL, CELL_SIZE, POLYGON_BOX, TILE_CONTENT, TileBatch, TiledAreas, tile_areas
 
@@ -30,7 +31,8 @@ def containment_join(
     if how != "inner" and not key:
         raise ValueError(f"a {how} containment join needs the key of the points")
     tiled = areas if isinstance(areas, TiledAreas) else tile_areas(areas)
-    near = tiled.join(points, _cell_of_point, on).where("x > _xmin AND x < _xmax AND y > _ymin AND y < _ymax")
+    probes = points if how == "inner" else points.select(*dict.fromkeys([*key, *on, "x", "y"]))
+    near = tiled.join(probes, _cell_of_point, on).where("x > _xmin AND x < _xmax AND y > _ymin AND y < _ymax")
     near = near.drop(*CELL, *POLYGON_BOX)
     pairs = near.mapInArrow(_keep_inside, near.drop(*TILE_CONTENT).schema)
     if how == "inner":
@@ -40,7 +42,7 @@ def containment_join(
 
 
 def _cell_of_point(points: DataFrame) -> DataFrame:
-    return points.selectExpr("*", f"floor(x / {CELL_SIZE}) AS _cx", f"floor(y / {CELL_SIZE}) AS _cy")
+    return points.withColumns({f"_c{axis}": F.expr(f"floor({axis} / {CELL_SIZE})") for axis in "xy"})
 
 
 def _keep_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,10 @@
 """Areas cut into grid tiles, which turns spatial joins into equi-joins on a cell.
 
 Areas range from a country to a city block, so every polygon picks its own cell size, a power of
-four that leaves a handful of edges in each cell. A tile holds only the edges that pass through its
-cell and one bit for all the others. A national border is thus never copied to the points it is
-tested against, and most of a country is tiles without any edge.
+four, and a cell with more than ``EDGES_PER_TILE`` edges is split into sixteen, again and again. A
+tile holds only the edges that pass through its cell and one bit for all the others. A national
+border is thus never copied to the points it is tested against, and most of a country is tiles
+without any edge.
 
 The bit comes from the ray that decides whether a point is inside. It runs east to the side of the
 cell and then north along that side, so all that it crosses beyond the cell is the same for every
@@ -17,22 +18,25 @@ from __future__ import annotations
 
 import functools
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terranest.functions.geometry import length_by
+from terranest.functions.fragments import clamp
 from terranest.runtime.arrays import offsets_of, pack_runs, ranges, ring_edges, unpack_runs, with_columns
-from terranest.runtime.scratch import materialise
+from terranest.runtime.scratch import materialise, materialise_measuring
 
 BROADCAST_SETTING = "spark.terranest.tileBroadcastBytes"
 BROADCAST_BYTES = 64 << 20
 SMALLEST_CELL = 1e-6
+EDGES_PER_TILE = 256
 
 CELL = ["_zoom", "_cx", "_cy"]
 CELL_SIZE = "pow(4, _zoom)"
@@ -42,78 +46,93 @@ TILE_CONTENT = ["_east", "_odd", "_edges"]
 
 # A tile also answers for points this share of a cell outside it, which absorbs rounding.
 _MARGIN = 1e-4
-_BYTES_PER_EDGE = 32
+# The finest cells are a sixth of the precision of map data. Only edges that share a point can crowd them.
+_ZOOMS = range(-13, 16)
 _BYTES_PER_TILE = 150
 
 
-@dataclass(frozen=True)
-class _Layer:
-    """The tiles of some cell sizes, and the join strategy that their measured size allows."""
-
-    zooms: list[int]
-    tiles: DataFrame
-    strategy: str
-
-
 @dataclass(frozen=True)
 class TiledAreas:
-    """Areas ready to be joined. Tiles carry every column of their area except ``geom``."""
+    """Areas ready to be joined: a stored table of tiles that carry every column of their area except ``geom``.
 
-    layers: list[_Layer]
+    A cell that was split has a row with null ``_edges``. ``strategies`` gives the kind of join that
+    the measured size of each zoom allows, and ``first_zoom`` is the finest that a polygon starts at.
+    """
 
-    def materialised(self) -> TiledAreas:
-        """The same tiles computed once, for areas that are joined again and again."""
-        return TiledAreas([replace(layer, tiles=materialise(layer.tiles)) for layer in self.layers])
+    tiles: DataFrame
+    strategies: dict[int, str]
+    first_zoom: int
 
     def join(
         self, probes: DataFrame, to_cells: Callable[[DataFrame], DataFrame], on: Sequence[str] = ()
     ) -> DataFrame:
         """Pair probes with the tiles of their cells that agree in the columns ``on``.
 
-        ``to_cells`` gets each probe once for each ``_zoom`` in use and adds ``_cx`` and ``_cy``.
+        ``to_cells`` gets each probe once for each ``_zoom`` in use, and fills in ``_cx`` and ``_cy``
+        where they are null. A long probe would cross countless cells below ``first_zoom``, so it
+        goes there only from cells that were split.
         """
-        joined = []
-        for layer in self.layers:
-            zooms = F.expr(f"explode(CAST(array({', '.join(map(str, layer.zooms))}) AS array<int>))")
-            cells = to_cells(probes.withColumn("_zoom", zooms))
-            joined.append(cells.join(layer.tiles.hint(layer.strategy), [*CELL, *on]))
+        layers = {kind: [z for z, own in self.strategies.items() if own == kind] for kind in self.strategies.values()}
+        if len(layers) > 1 and not probes.isStreaming:
+            probes = materialise(probes)
+        joined, unplaced = [], probes.selectExpr("*", "bigint(NULL) AS _cx", "bigint(NULL) AS _cy")
+        for strategy, zooms in layers.items():
+            starts = F.explode(F.lit(sorted({max(zoom, self.first_zoom) for zoom in zooms})))
+            cells = to_cells(unplaced.withColumn("_zoom", starts))
+            for zoom in range(self.first_zoom, min(zooms), -1):
+                cells = to_cells(self._with_finer(cells, zoom))
+            tiles = self.tiles.where(F.col("_zoom").isin(zooms) & F.col("_edges").isNotNull())
+            joined.append(cells.join(tiles.hint(strategy), [*CELL, *on]))
         return functools.reduce(DataFrame.unionByName, joined)
 
+    def _with_finer(self, cells: DataFrame, zoom: int) -> DataFrame:
+        """The same rows, and those in a split cell of this zoom once more, without a cell, at the next finer one."""
+        split = self.tiles.where(f"_zoom = {zoom} AND _edges IS NULL").selectExpr(*CELL, "true AS _split").distinct()
+        return (
+            cells.join(split.hint(self.strategies[zoom]), CELL, "left")
+            .withColumn("_finer", F.expr("explode(IF(_split, array(0, 1), array(0)))"))
+            .withColumns({cell: F.expr(f"IF(_finer = 0, {cell}, NULL)") for cell in ("_cx", "_cy")})
+            .withColumn("_zoom", F.expr("_zoom - _finer"))
+            .drop("_split", "_finer")
+        )
+
 
 def tile_areas(areas: DataFrame, smallest_cell: float = SMALLEST_CELL) -> TiledAreas:
     """Cut the ``geom`` of each row into tiles. The polygons of one area must not overlap.
 
-    One pass measures the tiles of each cell size. The sizes that together fit the session's
-    ``BROADCAST_SETTING`` are broadcast; these tend to be the coarse ones, whose cells would be the
-    hottest keys. The others are shuffled, and adaptive execution splits the cells that are crowded.
+    Cells are finer than ``smallest_cell`` only where edges crowd. The tiles are stored and measured
+    in one pass. The cell sizes that together fit the session's ``BROADCAST_SETTING`` are broadcast;
+    these tend to be the coarse ones, whose cells would be the hottest keys. The others are
+    shuffled, and adaptive execution splits the cells that are crowded.
     """
-    polygons = _polygons(areas, smallest_cell)
-    weights = polygons.groupBy("_zoom").agg(F.sum(_tile_bytes(areas))).toDF("zoom", "bytes").collect()
-    lightest_first = sorted(weights, key=lambda row: row.bytes)
-    zooms = [row.zoom for row in lightest_first]
-    budget = int(areas.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    n_small = sum(spent <= budget for spent in itertools.accumulate(row.bytes for row in lightest_first))
+    first_zoom = max(math.ceil(math.log(smallest_cell, 4)), _ZOOMS.start)
+    varying = [name for name, kind in areas.dtypes if kind == "string"] + ["_edges"]
+    size = " + ".join([str(_BYTES_PER_TILE), *(f"coalesce(octet_length({name}), 0)" for name in varying)])
+    by_zoom = F.expr(f"array({', '.join(f'sum(IF(_zoom = {zoom}, {size}, 0))' for zoom in _ZOOMS)})")
+    tiles, sizes = materialise_measuring(_tiles(_polygons(areas, first_zoom)), by_zoom)
 
-    def layer(own_zooms: list[int], strategy: str) -> _Layer:
-        return _Layer(own_zooms, _tiles(polygons.where(F.col("_zoom").isin(own_zooms))), strategy)
-
-    if 0 < n_small < len(zooms):
-        return TiledAreas([layer(zooms[:n_small], "broadcast"), layer(zooms[n_small:], "merge")])
-    return TiledAreas([layer(zooms, "broadcast" if n_small else "merge")])
+    lightest_first = sorted((size, zoom) for size, zoom in zip(sizes, _ZOOMS) if size) or [(0, first_zoom)]
+    budget = int(areas.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    spent = itertools.accumulate(size for size, _ in lightest_first)
+    strategies = {zoom: "broadcast" if total <= budget else "merge" for total, (_, zoom) in zip(spent, lightest_first)}
+    return TiledAreas(tiles, strategies, first_zoom)
 
 
 class TileBatch:
-    """The ``TILE_CONTENT`` of a batch of joined rows, within a task."""
+    """The ``TILE_CONTENT`` of a batch of rows, within a task."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.edges, self.n_edges = unpack_runs(batch["_edges"], width=4)
         self._east, self._odd = batch["_east"].to_numpy(), batch["_odd"].to_numpy(zero_copy_only=False)
 
     def contain(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Whether each point is strictly inside the area of its row's tile.
+        """Whether each point is strictly inside the area of its row's tile."""
+        inside, on_edge = self.cast_rays(rows, x, y)
+        inside[on_edge] = False
+        return inside
 
-        Each edge that the point's ray crosses flips the tile's bit, and one through the point voids it.
-        """
+    def cast_rays(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's tile's bit, flipped by every edge that its ray crosses, and the points that lie on an edge."""
         point = np.repeat(np.arange(len(rows)), self.n_edges[rows])
         edge = ranges(offsets_of(self.n_edges)[rows], self.n_edges[rows])
         reaches_ray = np.flatnonzero(self.edges[:, 3][edge] >= y[point])
@@ -122,85 +141,118 @@ class TileBatch:
 
         east, left = self._east[rows][point], (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
         flips = (y2 > y) & (np.where(y1 > y, x1 >= east, left > 0) != (x2 >= east))
-        inside = (np.bincount(point[flips], minlength=len(rows)) % 2 == 1) != self._odd[rows]
-        inside[point[(left == 0) & (y1 <= y) & ((x1 - x) * (x2 - x) <= 0)]] = False
-        return inside
+        odd = (np.bincount(point[flips], minlength=len(rows)) % 2 == 1) != self._odd[rows]
+        return odd, point[(left == 0) & (y1 <= y) & ((x1 - x) * (x2 - x) <= 0)]
 
 
-def _polygons(areas: DataFrame, smallest_cell: float) -> DataFrame:
+def _polygons(areas: DataFrame, first_zoom: int) -> DataFrame:
     """One row per polygon, with its box and a zoom that gives it fewer cells than vertices."""
     carried = [column for column in areas.columns if column != "geom"]
-    cell = f"greatest(greatest(_xmax - _xmin, _ymax - _ymin) * 1.5d / sqrt(_vertices), {smallest_cell}d)"
+    cell = "greatest(_xmax - _xmin, _ymax - _ymin) * 1.5d / sqrt(size(_xs))"
+    zoom = clamp(f"ceil(log(4, {cell}))", str(first_zoom), str(_ZOOMS[-1]))
     return (
         areas.selectExpr(*carried, "explode(geom.parts) AS _rings")
         .selectExpr("*", "flatten(_rings).x AS _xs", "flatten(_rings).y AS _ys")
         .selectExpr(
-            *carried,
-            "_rings",
+            "*",
             """inline(array(struct(
-                   size(_xs) AS _vertices, array_min(_xs) AS _xmin, array_min(_ys) AS _ymin,
+                   array_min(_xs) AS _xmin, array_min(_ys) AS _ymin,
                    array_max(_xs) AS _xmax, array_max(_ys) AS _ymax)))""",
         )
-        .selectExpr("*", f"int(ceil(log(4, {cell}))) AS _zoom")
+        .selectExpr("* EXCEPT (_xs, _ys)", f"int({zoom}) AS _zoom")
     )
 
 
-def _tile_bytes(areas: DataFrame) -> Column:
-    """The size of a polygon's tiles: one for each cell of its box, and an edge again at each grid line it crosses."""
-    cells = f"((_xmax - _xmin) / {CELL_SIZE} + 1) * ((_ymax - _ymin) / {CELL_SIZE} + 1)"
-    texts = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in areas.dtypes if kind == "string")
-    crossings = length_by("abs(b.x - a.x) + abs(b.y - a.y)", "array(_rings)") / F.expr(CELL_SIZE)
-    return F.expr(f"{cells} * ({_BYTES_PER_TILE}{texts})") + (crossings + F.col("_vertices")) * _BYTES_PER_EDGE
-
-
 def _tiles(polygons: DataFrame) -> DataFrame:
     """The tiles of each polygon, cut where it lies and so without a shuffle."""
-    added = StructType.fromDDL("_cx bigint, _cy bigint, _east double, _odd boolean, _edges binary")
-    polygons = polygons.drop("_vertices")
-    return polygons.mapInArrow(_cut_batches, StructType([*polygons.drop("_rings").schema, *added]))
+    added = StructType.fromDDL("_zoom int, _cx bigint, _cy bigint, _east double, _edges binary, _odd boolean")
+    return polygons.mapInArrow(_cut_batches, StructType([*polygons.drop("_rings", "_zoom").schema, *added]))
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        # Edges point north, so two neighbours compute the same side for the edge that they share.
-        starts, ends, polygon = ring_edges(batch["_rings"])
-        a, b = np.where(starts.imag <= ends.imag, [starts, ends], [ends, starts])
-
-        # The cells of all polygons get one running number, column by column and from the south.
-        size = 4.0 ** batch["_zoom"].to_numpy()
-        first_column, n_columns = _cell_range(batch["_xmin"].to_numpy() / size, batch["_xmax"].to_numpy() / size, 2)
-        first_row, n_rows = _cell_range(batch["_ymin"].to_numpy() / size, batch["_ymax"].to_numpy() / size, 2)
-        first_cell = offsets_of(n_columns * n_rows)
-
-        edge, column, row, height, crosses_east = _column_stretches(a / size[polygon], b / size[polygon])
-        own = polygon[edge]
-        lowest = first_cell[own] + (column - first_column[own]) * n_rows[own] + row - first_row[own]
-        touched = ranges(lowest, height)
-        n_edges = np.bincount(touched, minlength=first_cell[-1])
-        # Rings cross a line an even number of times, so the crossings above are odd if those below are.
-        odd = np.cumsum(np.bincount(lowest[crosses_east], minlength=first_cell[-1])) % 2 == 1
-
-        cells = np.flatnonzero(odd | (n_edges > 0))
-        own = np.searchsorted(first_cell, cells, side="right") - 1
-        cx, cy = np.divmod(cells - first_cell[own], n_rows[own]) + np.array([first_column[own], first_row[own]])
-        edge = np.repeat(edge, height)[np.argsort(touched, kind="stable")]
-        added = {"_cx": cx, "_cy": cy, "_east": (cx + 1) * size[own], "_odd": odd[cells]}
-        added["_edges"] = pack_runs(np.column_stack([a, b])[edge], n_edges[cells])
-        yield with_columns(batch.drop_columns("_rings").take(own), added)
-
-
-def _column_stretches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+        carried, (polygon, tiles) = batch.drop_columns(["_rings", "_zoom"]), _first_tiles(batch)
+        while len(tiles):
+            crowded = (TileBatch(tiles).n_edges > EDGES_PER_TILE) & (tiles["_zoom"].to_numpy() > _ZOOMS.start)
+            edges = pc.if_else(crowded, None, tiles["_edges"])
+            yield with_columns(carried.take(polygon), dict(zip(tiles.column_names, tiles.columns), _edges=edges))
+            if not crowded.any():
+                break
+            parent, tiles = _finer_tiles(tiles.filter(crowded))
+            polygon = polygon[crowded][parent]
+
+
+def _first_tiles(polygons: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The tiles of polygons at their own zooms, and the polygon of each."""
+    # Edges point north, so two neighbours compute the same side for the edge that they share.
+    starts, ends, polygon = ring_edges(polygons["_rings"])
+    a, b = np.where(starts.imag <= ends.imag, [starts, ends], [ends, starts])
+
+    # The cells of all polygons get one running number, column by column and from the south.
+    zoom = polygons["_zoom"].to_numpy()
+    size = 4.0**zoom
+    first_column, n_columns = _cell_range(polygons["_xmin"].to_numpy() / size, polygons["_xmax"].to_numpy() / size, 2)
+    first_row, n_rows = _cell_range(polygons["_ymin"].to_numpy() / size, polygons["_ymax"].to_numpy() / size, 2)
+    first_cell = offsets_of(n_columns * n_rows)
+
+    edge, column, row, height, crosses_east = _column_stretches(a / size[polygon], b / size[polygon])
+    own = polygon[edge]
+    lowest = first_cell[own] + (column - first_column[own]) * n_rows[own] + row - first_row[own]
+    touched = ranges(lowest, height)
+    n_edges = np.bincount(touched, minlength=first_cell[-1])
+    # Rings cross a line an even number of times, so the crossings above are odd if those below are.
+    odd = np.cumsum(np.bincount(lowest[crosses_east], minlength=first_cell[-1])) % 2 == 1
+
+    cells = np.flatnonzero(odd | (n_edges > 0))
+    own = np.searchsorted(first_cell, cells, side="right") - 1
+    cx, cy = np.divmod(cells - first_cell[own], n_rows[own]) + np.array([first_column[own], first_row[own]])
+    edges = np.column_stack([a, b])[np.repeat(edge, height)[np.argsort(touched, kind="stable")]]
+    return own, with_columns(_cells(zoom[own], cx, cy, edges, n_edges[cells]), {"_odd": odd[cells]})
+
+
+def _finer_tiles(crowded: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The tiles of the next finer zoom that replace some tiles, and which of those each is a part of."""
+    whole, zoom = TileBatch(crowded), crowded["_zoom"].to_numpy() - 1
+    size, corner = 4.0**zoom, 4 * (crowded["_cx"].to_numpy() + 1j * crowded["_cy"].to_numpy())
+    tile = np.repeat(np.arange(len(crowded)), whole.n_edges)
+    a, b = whole.edges.view(complex).T / size[tile] - corner[tile]
+    edge, column, row, height, _ = _column_stretches(a, b, within=4)
+    touched = ranges(16 * tile[edge] + 4 * column + row, height)
+    n_edges = np.bincount(touched, minlength=16 * len(crowded))
+
+    own, column, row = np.unravel_index(np.arange(len(n_edges)), (len(crowded), 4, 4))
+    cx, cy = corner.real[own].astype(np.int64) + column, corner.imag[own].astype(np.int64) + row
+    parts = _cells(zoom[own], cx, cy, whole.edges[np.repeat(edge, height)[np.argsort(touched, kind="stable")]], n_edges)
+    # A part's bit is whatever makes the ray from its centre end as it does in the whole tile.
+    centres = (cx + 0.5) * size[own], (cy + 0.5) * size[own]
+    unset = TileBatch(with_columns(parts, {"_odd": np.zeros(len(parts), bool)}))
+    odd = whole.cast_rays(own, *centres)[0] != unset.cast_rays(np.arange(len(parts)), *centres)[0]
+    kept = odd | (n_edges > 0)
+    return own[kept], with_columns(parts, {"_odd": odd}).filter(kept)
+
+
+def _cells(zoom: np.ndarray, cx: np.ndarray, cy: np.ndarray, edges: np.ndarray, n_edges: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([zoom, cx, cy, (cx + 1) * 4.0**zoom, pack_runs(edges, n_edges)], [*CELL, "_east", "_edges"])
+
+
+def _column_stretches(a: np.ndarray, b: np.ndarray, within: int | None = None) -> tuple[np.ndarray, ...]:
     """Northward edges on a unit grid, column by column: edge, column, lowest row, rows, and whether it crosses east."""
-    first, count = _cell_range(np.minimum(a.real, b.real), np.maximum(a.real, b.real))
+    first, count = _cell_range(np.minimum(a.real, b.real), np.maximum(a.real, b.real), within=within)
     edge, column = np.repeat(np.arange(len(a)), count), ranges(first, count)
     a, b, run = a[edge], b[edge], (b - a)[edge]
     sides = np.array([column - _MARGIN, column + 1 + _MARGIN])
     along = np.sort(np.clip((sides - a.real) / np.where(run.real == 0, 1e-200, run.real), 0, 1), axis=0)
-    row, height = _cell_range(*(a.imag + run.imag * along))
+    row, height = _cell_range(*(a.imag + run.imag * along), within=within)
     return edge, column, row, height, (a.real >= column + 1) != (b.real >= column + 1)
 
 
-def _cell_range(low: np.ndarray, high: np.ndarray, margins: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The first cell, and the number of cells, from ``low`` to ``high`` on a unit grid, with margins."""
-    first = np.floor(low - margins * _MARGIN).astype(np.int64)
-    return first, np.floor(high + margins * _MARGIN).astype(np.int64) - first + 1
+def _cell_range(
+    low: np.ndarray, high: np.ndarray, margins: int = 1, within: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first cell, and the number of cells, from ``low`` to ``high`` on a unit grid, with margins.
+
+    With ``within``, the grid has only that many cells from 0 on.
+    """
+    bounds = np.floor([low - margins * _MARGIN, high + margins * _MARGIN]).astype(np.int64) + [[0], [1]]
+    first, end = bounds.clip(0, within) if within else bounds
+    return first, end - first

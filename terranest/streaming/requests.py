@@ -49,7 +49,7 @@ def city_demand(target: StreamTarget) -> VersionedTable:
 def keep_city_demand(requests: DataFrame, units: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Start placing requests in the lowest city that holds their position, and keeping ``city_demand``."""
     cities = distinct_units(units.where(at_level(CITY)), "geom").selectExpr("id AS city_id", "geom")
-    tiles = tile_areas(cities).materialised()
+    tiles = tile_areas(cities)
     visit = ["request_date", "city_id", "app_id"]
     seen_apps = target.table("seen_apps", "request_date date, city_id bigint, app_id bigint", visit)
 

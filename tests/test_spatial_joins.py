@@ -2,14 +2,17 @@
 
 import functools
 import itertools
+import math
 import random
 
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from terranest.operators import tiles
+from terranest.operators.clipping import clip_segments
 from terranest.operators.containment import containment_join
 from terranest.operators.overlay import covered_areas, intersections, overlaps
 from terranest.roads.crossings import deepest_intersected, units_crossed
@@ -17,7 +20,7 @@ from terranest.schemas import GEOM
 from terranest.sources.tables import Release
 from tests.exact import clip, edges_of, locate
 from tests.jts import to_jts
-from tests.support import area, assert_same_rows, box, corners, frame, line, rings_of, settings, star
+from tests.support import area, assert_same_rows, box, corners, frame, line, point, rings_of, settings, star
 
 AREAS = f"area_id bigint, geom {GEOM}"
 POINTS = "point_id bigint, x double, y double"
@@ -107,3 +110,26 @@ def test_shared_and_covered_areas_agree_with_jts(spark, any_strategy):
     cover = functools.reduce(lambda a, b: a.union(b), shapes[5:])
     covered = [(n, shape.intersection(cover).getArea()) for n, shape in enumerate(shapes[:5])]
     assert_same_rows(covered_areas(first, rest, []), [row for row in covered if row[1]])
+
+
+@pytest.fixture(scope="module")
+def river_border(spark) -> tuple[dict, list, list]:
+    """An area with 30,000 vertices along 0.2 degrees of one side, and what JTS says of points and segments there."""
+    rng = random.Random(5)
+    river = [(5 + n / 150_000, 0.002 * math.sin(n / 300) + rng.uniform(0, 2e-4)) for n in range(30_000)]
+    geom = area([[(0, 0), *river, (10, 0), (10, 10), (0, 10)]])
+    shape, spots = to_jts(spark, geom), [(rng.uniform(4.99, 5.21), rng.gauss(0, 0.002)) for _ in range(400)]
+    points = [(*spot, shape.contains(to_jts(spark, point(*spot)))) for spot in [*spots, *river[::1000], (5.1, 0.01)]]
+    ends = [*itertools.batched(spots[:40], 2), ((5.1, -1), (5.1, 11)), ((4, 0), (6, 0.001))]
+    return geom, points, [(*a, *b, shape.intersection(to_jts(spark, line(a, b))).getLength()) for a, b in ends]
+
+
+def test_a_dense_stretch_of_border_is_cut_into_tiles_of_bounded_size(spark, river_border, any_strategy):
+    geom, points, segments = river_border
+    tiled = tiles.tile_areas(frame(spark, AREAS, [(1, geom)]), smallest_cell=0.05)
+    assert tiled.tiles.agg(F.max(F.length("_edges") / 32)).first()[0] <= tiles.EDGES_PER_TILE
+    inside = containment_join(frame(spark, "x double, y double", points), tiled).drop("area_id")
+    assert_same_rows(inside, [(x, y) for x, y, is_inside in points if is_inside])
+    pieces = clip_segments(frame(spark, "ax double, ay double, bx double, by double", segments), tiled)
+    lengths = pieces.groupBy("ax", "ay", "bx", "by").agg(F.expr("sum((t1 - t0) * hypot(bx - ax, by - ay))"))
+    assert_same_rows(lengths, [tuple(map(float, segment)) for segment in segments if segment[-1]])
