@@ -26,15 +26,17 @@ def way_paths(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 
     A path lists ``node``, ``x`` and ``y`` in order; missing nodes are skipped. The format limits a
     way to 2000 nodes, so the groups are small. They are shuffled as plain rows, because the join
-    scatters a way's nodes and gathering them before the shuffle would save nothing.
+    scatters a way's nodes and gathering them before the shuffle would save nothing. Repeated rows
+    are dropped within each way, which spares the nodes a shuffle of their own.
     """
-    steps = ways.select("id", "refs").distinct().selectExpr("id", "posexplode(refs) AS (step, node)")
+    steps = ways.selectExpr("id", "posexplode(refs) AS (step, node)")
     return (
-        skew_safe_join(steps, node_positions(nodes).toDF("node", "x", "y"), "node")
+        skew_safe_join(steps, nodes.selectExpr("id AS node", "lon AS x", "lat AS y"), "node")
         .repartition("id")
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(step, node, x, y))) AS path"))
         .where("exists(path, v -> v.x != path[0].x OR v.y != path[0].y)")
+        .withColumn("path", F.expr(without_repeats("path", "step")))
     )
 
 

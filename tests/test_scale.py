@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from terranest.addresses.lookup import lookup_addresses
 from terranest.addresses.patterns import FORM_FIELDS
-from terranest.operators import tiles
+from terranest.extract.assembly import way_paths
+from terranest.operators import containment, tiles
 from terranest.operators.joins import skew_safe_join
 from terranest.operators.layout import clustered_by_place
 from terranest.operators.ranking import rank_within, top_per_group
@@ -66,6 +67,30 @@ def test_large_areas_are_joined_by_cell_and_never_broadcast(spark, tiny_dir):
     assert "SortMergeJoin [_zoom" in plan and "Broadcast" not in plan and "Cartesian" not in plan
 
 
+def test_probes_are_computed_once_for_two_layers_of_tiles(spark, tiny_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    points = read_table(spark, tiny_dir, "osm_places").selectExpr("geom.xmin AS x", "geom.ymin AS y")
+    with settings(spark, {tiles.BROADCAST_SETTING: "20000"}):
+        tiled = tiles.tile_areas(read_table(spark, tiny_dir, "osm_boundaries").select("id", "geom"))
+    assert set(tiled.strategies.values()) == {"broadcast", "merge"}
+    assert containment.containment_join(points.mapInArrow(count, points.schema), tiled).count()
+    assert computed.value == points.count()
+
+
+def test_nodes_are_shuffled_once_on_their_way_into_lines(spark, tiny_dir):
+    ways, nodes = (read_table(spark, tiny_dir, name) for name in ("osm_ways", "osm_nodes"))
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(way_paths(ways, nodes))
+    assert plan.count("Exchange hashpartitioning(node") == 2 and plan.count("Exchange") == 3
+    assert_same_rows(way_paths(ways.union(ways), nodes.union(nodes)), way_paths(ways, nodes))
+
+
 def test_clustered_files_cover_small_regions(spark, sample_dir, tmp_path):
     with settings(spark, AS_IF_LARGE):
         clustered_by_place(read_table(spark, sample_dir, "osm_roads")).write.parquet(str(tmp_path / "roads"))
