@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from terranest.runtime.scratch import materialise
 
-MAX_CLASSES = 64
 _HASH_BUCKETS = 2048
 # The pull towards zero weights counts like this many examples, so it fades as the data grows.
 _PRIOR_WEIGHT = 30
@@ -29,19 +28,19 @@ def classify(rows: DataFrame) -> DataFrame:
     """Rows with ``split``, ``label`` and ``tokens`` get the ``predicted`` label and its ``confidence``.
 
     A multinomial logistic regression learns from the train rows alone. These are first counted by
-    their tokens, so its passes read the distinct combinations and not the table. It chooses among
-    the ``MAX_CLASSES`` commonest labels. Without train rows both results are null.
+    their tokens, so its passes read the distinct combinations and not the table. Every label of
+    the train rows can be predicted. Without train rows both results are null.
     """
     rows = materialise(rows)
     examples = materialise(rows.where("split = 'train'").groupBy("tokens", "label").count())
     commonest = examples.groupBy("label").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "label")
-    class_sizes = dict(commonest.limit(MAX_CLASSES).collect())
+    class_sizes = dict(commonest.collect())
     classes = list(class_sizes)
     labels = F.lit(classes).cast(f"array<{rows.schema['label'].dataType.simpleString()}>")
 
     if len(classes) > 1:
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
-        numbered = examples.withColumn("label", F.array_position(labels, F.col("label")) - 1).where("label >= 0")
+        numbered = examples.withColumn("label", F.array_position(labels, F.col("label")) - 1)
         penalty = _PRIOR_WEIGHT / sum(class_sizes.values())
         learner = LogisticRegression(family="multinomial", weightCol="count", regParam=penalty, maxIter=25)
         scored = learner.fit(hashing.transform(numbered)).transform(hashing.transform(rows))

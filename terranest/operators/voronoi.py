@@ -2,7 +2,8 @@
 
 A site's ground is what remains of its area after cutting away every rival's side. An area with many
 sites is first split into boxes, again and again, and each box keeps only the sites that could own
-some of it. So no row holds more than a few dozen rivals, and the result is still exact.
+some of it. So a row holds a few dozen rivals, except at a point that more sites than that are
+equally near to. No rival is ever dropped, and the result is exact.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ SITES_PER_BOX = 64
 _BOX = ["area_id", "col", "row"]
 _SPLIT = 4
 _CENTRE, _CORNERS = (0.5, 0.5), [(0, 0), (0, 1), (1, 0), (1, 1)]
-# Sites on one circle stay rivals for its centre in a box of any size; by this depth none is left of it.
+# Sites on one circle stay rivals for its centre in a box of any size, so at this depth a box is divided as it is.
 _DEEPEST = 12
 
 
@@ -41,13 +42,15 @@ def nearest_site_areas(areas: DataFrame, sites: DataFrame, sites_per_box: int =
     )
     rivals = sites.selectExpr(*whole, "struct(x, y, site_id) AS site")
     shares = []
-    for depth in range(_DEEPEST + 1):
+    for _ in range(_DEEPEST):
         crowded, n_crowded = materialise_counting(rivals.groupBy(*_BOX).count().where(F.col("count") > sites_per_box))
         shares.append(_divide(boxes, rivals.join(crowded, _BOX, "anti")))
         if not n_crowded:
             break
         boxes = materialise(split_boxes(boxes.join(crowded, _BOX, "semi"), _SPLIT))
-        rivals = materialise(_contenders(rivals, boxes, only_nearest=depth + 1 == _DEEPEST))
+        rivals = materialise(_contenders(rivals, boxes))
+    else:
+        shares.append(_divide(boxes, rivals))
     return stack(shares).groupBy("area_id", "site_id").agg(F.sum("size").alias("size"))
 
 
@@ -67,7 +70,7 @@ def _divide(boxes: DataFrame, rivals: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(rivals: DataFrame, boxes: DataFrame, only_nearest: bool) -> DataFrame:
+def _contenders(rivals: DataFrame, boxes: DataFrame) -> DataFrame:
     """Hand the rivals of each split box down to its parts, except where they cannot own anything.
 
     A box's leaders are the sites nearest to its centre and corners. A site is out if one leader is
@@ -87,7 +90,5 @@ def _contenders(rivals: DataFrame, boxes: DataFrame, only_nearest: bool) -> Data
     spots = {f"leader{n}": spot for n, spot in enumerate([_CENTRE, *_CORNERS])}
     nearest = (F.expr(f"min(struct({distance('site', spot)}, site)).site AS {name}") for name, spot in spots.items())
     leaders = materialise(handed_down.groupBy(*_BOX).agg(*nearest))
-    if only_nearest:
-        return leaders.selectExpr(*_BOX, "leader0 AS site")
     is_out = " OR ".join(map(beats_site, spots))
     return skew_safe_join(handed_down, leaders, _BOX).where(f"NOT ({is_out})").select(*_BOX, "site")

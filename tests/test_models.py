@@ -78,3 +78,9 @@ def test_odd_rows_all_get_a_prediction_and_the_score_is_reported(spark, odd_dir,
     result = getattr(queries, query)(spark, odd_dir).dropna().where("confidence BETWEEN 0 AND 1")
     assert_same_rows(result.select("id"), [(row["id"],) for row in read_rows(odd_dir, table)])
     assert "test rows right, against" in capsys.readouterr().err
+
+
+def test_every_class_of_the_train_rows_can_be_predicted(spark):
+    rows = spark.range(80 * 40).selectExpr("IF(id < 80, 'test', 'train') AS split", "id % 80 AS label")
+    tokens = F.expr("array(concat('is', label), string(label))")
+    assert held_out_score(classify(rows.withColumn("tokens", tokens))).accuracy == 1

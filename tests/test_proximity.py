@@ -140,3 +140,13 @@ def test_settlement_catchments(spark, data_dir):
             size = 0.0 if sites[n] in sites[:n] else catchment(spark, geom, sites[n], sites)
             expected.append((boundary["id"], place, len(inside), size / to_jts(spark, geom).getArea()))
     assert_same_rows(settlement_catchments(spark, data_dir), expected)
+
+
+def test_more_sites_on_one_circle_than_a_box_holds_all_keep_their_ground(spark, monkeypatch):
+    monkeypatch.setattr("terranest.operators.voronoi._DEEPEST", 2)
+    rim = [cmath.rect(1, math.tau * (n + 0.5) / 80) for n in range(80)]
+    spokes = [cmath.rect(0.5, math.tau * n / 80) for n in range(80)]
+    wheel = frame(spark, f"area_id bigint, geom {GEOM}", [(0, area([[(corner.real, corner.imag) for corner in rim]]))])
+    sites = [(0, n, spoke.real, spoke.imag) for n, spoke in enumerate(spokes)]
+    sizes = nearest_site_areas(wheel, frame(spark, "area_id bigint, site_id bigint, x double, y double", sites))
+    assert_same_rows(sizes, [(0, n, math.sin(math.tau / 80) / 2) for n in range(80)], tolerance=1e-12)
