@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from terranest.extract.assembly import in_web_mercator
 from terranest.extract.features import extract_features
-from terranest.quality.repair import repair_boundaries
+from terranest.quality.repair import IS_REPAIRED, repair_boundaries
 from terranest.runtime.scratch import scratch_scope
 from terranest.sources.pbf import read_extract
 from terranest.sources.tables import Features
@@ -29,7 +29,8 @@ def import_extract(
         features = extract_features(elements)
         boundaries = features.boundaries
         if repair:
-            boundaries = boundaries.unionByName(repair_boundaries(elements).select(*boundaries.columns))
+            repaired = repair_boundaries(elements).where(IS_REPAIRED)
+            boundaries = boundaries.unionByName(repaired.select(*boundaries.columns))
         # Readers take boundaries a level at a time, and in this order Parquet statistics skip the rest.
         replace(features, boundaries=boundaries.sortWithinPartitions("hierarchy_level")).write(target)
     return Features.read(spark, target)

@@ -1,11 +1,13 @@
 """Redrawing borders so that the units of each level tile their parents.
 
 From the top down, a unit loses what lies outside its parent, and where siblings overlap the smaller
-one keeps the ground. Slivers that no sibling covers go to the one beside them. Wider gaps are not
-guessed at: they become an explicit remainder of the parent, which shows mappers what is missing.
+one keeps the ground. What no sibling covers is a gap. A gap that is thin as a whole is a sliver and
+goes to a unit beside it. Wider gaps are not guessed at: they become an explicit remainder of the
+parent, which shows mappers what is missing.
 
-The map is split into boxes of bounded size, all levels are settled box by box, and each unit then
-collects only the pieces of its own new border.
+The map is split into boxes of bounded size, all levels are overlaid box by box, and each unit then
+collects only the pieces of its own new border. Gaps are judged only after they have been put
+together again, so the result does not depend on the boxes.
 """
 
 import math
@@ -15,27 +17,39 @@ from pyspark.sql import functions as F
 
 from terranest.extract.rings import stitch_batches
 from terranest.functions.fragments import computed_once, per_segment, total
-from terranest.functions.geometry import geometry, oriented_rings, planar_area, signed_ring_area
+from terranest.functions.geometry import (
+    geometry,
+    oriented_rings,
+    planar_area,
+    planar_length,
+    segments,
+    signed_ring_area,
+)
 from terranest.hierarchy.build import with_geometry
-from terranest.levels import child_level, parent_level, recorded_parent
+from terranest.levels import CHILD_LEVELS, child_level, parent_level, recorded_parent
 from terranest.operators.boxes import split_boxes
+from terranest.operators.clipping import clip_segments, smallest_cell_for
 from terranest.operators.joins import skew_safe_join, stack
-from terranest.quality.ownership import HAIRLINE, PIECES, border_pieces, complete_outlines
+from terranest.operators.tiles import tile_areas
+from terranest.quality.ownership import PIECES, border_pieces, complete_outlines
 from terranest.quality.simplify import simplify_areas
 from terranest.runtime.parallel import spread, spread_by
-from terranest.runtime.scratch import materialise, materialise_counting
+from terranest.runtime.scratch import Passes, materialise, materialise_counting, materialise_only
 from terranest.schemas import PARTS
 
 SLIVER_SHARE = 0.02
 VERTICES_PER_BOX = 4000
+HAIRLINE = 1e-9
 
 _UNIT = ["hierarchy_level", "id"]
 _OWNER = [*_UNIT, "is_remainder"]
+_LINK = "struct<hierarchy_level: int, id: bigint, has_children: boolean>"
 _BOX = ["col", "row"]
 _SPLIT = 8
-_DEEPEST = 9
-# A box also sees this much of its surroundings, so that it can tell a sliver along its own side.
-_MARGIN = 1 / 16
+# Rings are cut a little outside a box, so that no cut lies on its sides.
+_MARGIN = 1 / 64
+# How far outside a gap's border its neighbours are looked for.
+_BESIDE = 10 * HAIRLINE
 
 
 def align_borders(
@@ -46,16 +60,23 @@ def align_borders(
 ) -> DataFrame:
     """Each unit of the hierarchy's ``chains`` with one parent, its new ``geom``, both areas and a ``status``.
 
-    A gap is a sliver where it is no wider than ``sliver_share`` of the side of a square as large as
-    the unit beside it. The status is ``unchanged``, ``trimmed``, ``grown``, ``removed`` if no ground
-    is left, as for a duplicate, or ``remainder``, which has a parent but no id.
+    A gap is a sliver if its mean width is at most ``sliver_share`` of the side of a square as large
+    as a unit beside it, or as their parent if that is smaller. It goes to the unit along most of its
+    border, the smaller one if that is about even, and on to that unit's child beside it likewise.
+
+    The status is ``unchanged``, ``trimmed``, ``grown``, ``removed`` if no ground is left, as for a
+    duplicate, or ``remainder``, which has a parent but no id. Raises ``ValueError`` if so many
+    different borders meet in one point that no box around it gets down to ``vertices_per_box``.
     """
-    units = materialise(_with_one_parent(chains, boundaries))
-    shapes = with_geometry(units, boundaries).withColumn("reach", F.sqrt("area_before") * sliver_share)
-    boxes = _in_small_boxes(shapes.drop("name"), vertices_per_box)
-    pieces = spread_by(boxes, *_BOX).groupBy(*_BOX).applyInArrow(border_pieces, PIECES)
-    redrawn = materialise(_enclosed(pieces).withColumn("area_after", planar_area()))
+    units = materialise_only(chains.sparkSession, lambda: _with_one_parent(chains, boundaries))
+
+    def redraw() -> DataFrame:
+        boxes = _in_small_boxes(with_geometry(units, boundaries).drop("name"), vertices_per_box)
+        pieces = spread_by(boxes, *_BOX).groupBy(*_BOX).applyInArrow(border_pieces, PIECES)
+        areas = _without_slivers(_enclosed(pieces), units.withColumn("reach", F.sqrt("area_before") * sliver_share))
+        return simplify_areas(areas, HAIRLINE).withColumn("area_after", planar_area())
 
+    redrawn = materialise_only(chains.sparkSession, redraw)
     status = f"""CASE WHEN geom IS NULL THEN 'removed'
                       WHEN abs(area_after - area_before) <= {HAIRLINE} * sqrt(area_before) THEN 'unchanged'
                       WHEN area_after < area_before THEN 'trimmed' ELSE 'grown' END"""
@@ -92,19 +113,93 @@ def _in_small_boxes(shapes: DataFrame, vertices_per_box: int) -> DataFrame:
     whole = [f"{west}d AS west", f"{south}d AS south", f"{side}d AS width", f"{side}d AS height"]
     boxes = spread(shapes).withColumn("rings", oriented_rings()).drop("geom")
     boxes, small = boxes.selectExpr("*", "1L AS col", "1L AS row", *whole), []
-    for _ in range(_DEEPEST):
-        boxes = materialise(split_boxes(boxes, _SPLIT, _MARGIN))
-        load = boxes.groupBy(*_BOX).agg(F.expr("sum(size(flatten(rings))) AS n_vertices"))
+    while side > _BESIDE:
+        boxes, side = materialise(split_boxes(boxes, _SPLIT, _MARGIN)), side / _SPLIT
+        vertices = boxes.selectExpr(*_BOX, "explode(flatten(rings)) AS vertex")
+        load = vertices.groupBy(*_BOX).agg(F.approx_count_distinct(F.xxhash64("vertex"), 0.2).alias("n_vertices"))
         crowded, n_crowded = materialise_counting(load.where(F.col("n_vertices") > vertices_per_box))
         if not n_crowded:
-            break
+            return stack([*small, boxes])
         small.append(boxes.join(crowded, _BOX, "anti"))
         boxes = boxes.join(crowded, _BOX, "semi")
-    return stack([*small, boxes])
+    west, south = boxes.select("west", "south").first()
+    raise ValueError(f"more borders meet at {west}, {south} than a box of {vertices_per_box} vertices can hold")
+
+
+def _without_slivers(areas: DataFrame, units: DataFrame) -> DataFrame:
+    """Move the slivers of all remainders to their takers.
+
+    A taker's children may not touch a sliver until they have taken slivers of their own, so
+    remainders that were handed one are looked at again.
+    """
+    of_areas, of_moves = Passes(areas.sparkSession), Passes(areas.sparkSession)
+    areas = unsettled = of_areas.store(areas)
+    smallest_cell = smallest_cell_for(areas)
+    for _ in CHILD_LEVELS:
+        handed_down = F.max(F.expr("is_remainder AND gains > 0"))
+        moves, any_handed_down = of_moves.measure(_sliver_moves(unsettled, areas, units, smallest_cell), handed_down)
+        if any_handed_down is None:
+            break
+        before = areas.join(moves, _OWNER, "semi").selectExpr(*_OWNER, "1 AS gains", "geom.parts")
+        borders = stack([before, moves]).select(*_OWNER, "gains", oriented_rings("parts").alias("rings"))
+        west_first = "IF(ax < bx, struct(ax, ay, bx, by), struct(bx AS ax, by AS ay, ax AS bx, ay AS by))"
+        pieces = borders.select(*_OWNER, "gains", F.inline(segments("rings"))).selectExpr(
+            *_OWNER, "IF(ax < bx, gains, -gains) AS facing", f"inline(array({west_first}))"
+        )
+        areas = of_areas.store(stack([areas.join(moves, _OWNER, "anti"), _enclosed(pieces)]))
+        if not any_handed_down:
+            break
+        unsettled = areas.join(moves.where("gains > 0"), _OWNER, "semi")
+    return areas
+
+
+def _sliver_moves(unsettled: DataFrame, areas: DataFrame, units: DataFrame, smallest_cell: float) -> DataFrame:
+    """The ``parts`` of each sliver of the ``unsettled`` remainders, for each owner that ``gains`` 1 or -1 of it."""
+    gaps = materialise(
+        unsettled.where("is_remainder")
+        .join(units.select(*_UNIT, "reach"), _UNIT)
+        .selectExpr(*_UNIT, "reach", "posexplode(geom.parts) AS (number, part)")
+        .selectExpr("struct(hierarchy_level, id, number) AS gap", "reach", "array(part) AS parts")
+        .withColumn("perimeter", planar_length("parts"))
+        .withColumn("width", 2 * planar_area("parts") / F.col("perimeter"))
+        .where("width <= reach")
+    )
+    outward = {"x": "(by - ay)", "y": "(ax - bx)"}
+    beside = {name: F.expr(f"{name} + {outward[name[1]]} * {_BESIDE}d / length") for name in ("ax", "ay", "bx", "by")}
+    edges = gaps.select("gap", "perimeter", "width", oriented_rings("parts").alias("rings"))
+    edges = edges.select("*", F.inline(segments("rings"))).withColumn("length", F.expr("hypot(bx - ax, by - ay)"))
+    around = edges.drop("rings").where("length > 0").withColumns(beside)
+    neighbours = (
+        clip_segments(around, tile_areas(areas.where("NOT is_remainder").drop("is_remainder"), smallest_cell))
+        .groupBy("gap", "width", *_UNIT)
+        .agg(F.expr("sum((t1 - t0) * length / perimeter) AS contact"), F.expr("sum((t1 - t0) * length) AS length"))
+        .where(F.col("length") > 2 * _BESIDE)
+    )
+    ranked = "struct(hierarchy_level, -round(8 * contact) AS rank, size, id, parent_level, parent_id, has_children)"
+    candidates = (
+        skew_safe_join(neighbours, units.withColumn("parent_level", parent_level()), _UNIT)
+        .where("width <= reach")
+        .groupBy("gap")
+        .agg(F.expr(f"sort_array(collect_list({ranked})) AS beside"))
+    )
+
+    def link(unit: str, has_children: str) -> str:
+        return f"struct({unit}.hierarchy_level AS hierarchy_level, {unit}.id AS id, {has_children} AS has_children)"
+
+    # From the deepest taker up to the parent whose gap it is.
+    chain = f"""aggregate(beside, CAST(array({link("gap", "true")}) AS array<{_LINK}>), (chain, unit) ->
+                    IF(unit.parent_level = chain[0].hierarchy_level AND unit.parent_id = chain[0].id,
+                       array_prepend(chain, {link("unit", "unit.has_children")}), chain))"""
+    taken = candidates.selectExpr("gap", f"{computed_once(chain)} AS chain").where("size(chain) > 1").join(gaps, "gap")
+    effects = """CASE WHEN place = size(chain) - 1 THEN map(true, -1)
+                      WHEN place = 0 AND unit.has_children THEN map(false, 1, true, 1) ELSE map(false, 1) END"""
+    return taken.selectExpr("parts", "chain", "posexplode(chain) AS (place, unit)").selectExpr(
+        "unit.hierarchy_level", "unit.id", f"explode({effects}) AS (is_remainder, gains)", "parts"
+    )
 
 
 def _enclosed(pieces: DataFrame) -> DataFrame:
-    """The ``geom`` that each owner's pieces enclose, without the vertices that the boxes added.
+    """The ``geom`` that each owner's pieces enclose.
 
     A horizontal piece is replaced by its two ends. Where a unit goes on into the next box these come
     from both sides and cancel, so what a unit gathers is its outline and not the boxes within it.
@@ -125,7 +220,7 @@ def _enclosed(pieces: DataFrame) -> DataFrame:
         .selectExpr("id.*", f"{computed_once(_without_hairlines('parts'))} AS parts")
         .where("size(parts) > 0")
     )
-    return simplify_areas(areas.select(*_OWNER, geometry("area", "parts").alias("geom")), HAIRLINE)
+    return areas.select(*_OWNER, geometry("area", "parts").alias("geom"))
 
 
 def _without_hairlines(parts: str) -> str:

@@ -8,12 +8,11 @@ Positions are complex numbers, and units are numbered in their order of preceden
 import numpy as np
 import pyarrow as pa
 
-from terranest.runtime.arrays import offsets_of, ranges, ring_edges, to_segments
+from terranest.runtime.arrays import offsets_of, ranges, ring_edges
 
 PIECES = (
     "hierarchy_level int, id bigint, is_remainder boolean, facing bigint, ax double, ay double, bx double, by double"
 )
-HAIRLINE = 1e-9
 
 _NOBODY = -1
 _DECIMALS = 10
@@ -23,7 +22,8 @@ def border_pieces(units: pa.Table) -> pa.Table:
     """The straight ``PIECES`` of border, other than vertical ones, of the units that reach into one box.
 
     ``facing`` is 1 if the unit lies above a piece and -1 if below. A remainder is ground of a parent
-    that no child owns, and has its parent's id and level.
+    that no child owns, and has its parent's id and level. All owners along a border get the same
+    pieces of it, so those cancel exactly when two of them are merged.
     """
     units = units.sort_by([(column, "ascending") for column in ("hierarchy_level", "size", "id")])
     rows = units.drop_columns("rings").to_pylist()
@@ -32,15 +32,22 @@ def border_pieces(units: pa.Table) -> pa.Table:
     with_children = [n for n, row in enumerate(rows) if row["has_children"]]
 
     # The box is the parent of all countries, and a last, empty level finds the deepest units' remainders.
-    parents, number_of, found = np.where(ground.inside[-1], len(rows), _NOBODY), {None: len(rows)}, []
+    parents, number_of = np.where(ground.inside(len(rows)), len(rows), _NOBODY), {None: len(rows)}
+    holdings, deepest = [], np.full(len(parents), _NOBODY)
     for level in [*np.unique(levels), None]:
-        in_parent = {n: parents == number_of.get(rows[n]["parent_id"]) for n in np.flatnonzero(levels == level)}
-        owners = _share_out(ground, in_parent, units["reach"].to_numpy())
+        owners, of_level = np.full(len(parents), _NOBODY, np.int32), np.flatnonzero(levels == level)
+        for n in reversed(of_level):
+            owners[(parents == number_of.get(rows[n]["parent_id"], -2)) & ground.inside(n)] = n
         remainders = np.where((owners == _NOBODY) & np.isin(parents, with_children), parents, _NOBODY)
-        for is_remainder, holders in ((False, owners), (True, remainders)):
-            n, facing, a, b = ground.outlines(holders)
-            found.append([levels[n], ids[n], np.full(len(n), is_remainder), facing, a.real, a.imag, b.real, b.imag])
-        parents, number_of = owners, {rows[n]["id"]: n for n in in_parent}
+        holdings += [(False, owners), (True, remainders)]
+        parents, number_of, deepest = owners, {rows[n]["id"]: n for n in of_level}, np.maximum(deepest, owners)
+
+    (above, a, b), found = ground.borders(deepest), []
+    for is_remainder, holders in holdings:
+        for facing, own, other in ((1, holders[above], holders[above - 1]), (-1, holders[above - 1], holders[above])):
+            kept = (own != other) & (own != _NOBODY)
+            owner = [levels[own], ids[own], np.full(len(own), is_remainder), np.full(len(own), facing)]
+            found.append([column[kept] for column in (*owner, a.real, a.imag, b.real, b.imag)])
     return pa.table([np.concatenate(column) for column in zip(*found)], [c.split()[0] for c in PIECES.split(", ")])
 
 
@@ -69,36 +76,19 @@ def complete_outlines(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"id": batch["id"], "lines": pa.ListArray.from_arrays(offsets_of(sizes), lines)})
 
 
-def _share_out(ground: "_Trapezoids", in_parent: dict[int, np.ndarray], reach: np.ndarray) -> np.ndarray:
-    """The owner of each trapezoid among the units of one level, given where each unit's parent is."""
-    owners = np.full(ground.inside.shape[1], _NOBODY)
-    for unit in reversed(in_parent):
-        owners[in_parent[unit] & ground.inside[unit]] = unit
-    gaps, nearest = owners == _NOBODY, np.full(len(owners), np.inf)
-    for unit in in_parent:
-        if len(own_gaps := np.flatnonzero(gaps & in_parent[unit])):
-            slivers, distance = ground.slivers(own_gaps, unit, max(in_parent), reach[unit])
-            # A sliver is about equally near to both its sides, and should go to one of them whole.
-            wins = distance < nearest[slivers] / 2
-            owners[slivers[wins]], nearest[slivers[wins]] = unit, distance[wins]
-    return owners
-
-
 class _Trapezoids:
     """The trapezoids of a box, strip by strip from the bottom up. The box itself counts as a last unit."""
 
     def __init__(self, rings_of_unit: pa.ListArray, box: dict):
         starts, ends, units = ring_edges(rings_of_unit)
         frame = complex(box["west"], box["south"]) + np.array([0, 1, 1 + 1j, 1j, 0]) * box["width"]
-        self._starts, self._ends = np.r_[starts, frame[:-1]], np.r_[ends, frame[1:]]
-        self._units = np.r_[units, [len(rings_of_unit)] * 4]
+        starts, ends, units = np.r_[starts, frame[:-1]], np.r_[ends, frame[1:]], np.r_[units, [len(rings_of_unit)] * 4]
 
         # Rings have their unit on the left, so going up, an eastward edge enters it and a westward one leaves it.
-        eastward = np.sign((self._ends - self._starts).real).astype(np.int8)
-        west_first = np.sort(np.column_stack([self._starts, self._ends]))[eastward != 0]
-        distinct, numbers = np.unique(west_first, axis=0, return_inverse=True)
-        entering = np.zeros((len(rings_of_unit) + 1, len(distinct)), np.int8)
-        np.add.at(entering, (self._units[eastward != 0], numbers), eastward[eastward != 0])
+        eastward = np.sign((ends - starts).real)
+        west_first = np.sort(np.column_stack([starts, ends]))[eastward != 0]
+        distinct, self._edges = np.unique(west_first, axis=0, return_inverse=True)
+        self._units, self._eastward = units[eastward != 0], eastward[eastward != 0]
 
         a, b = distinct.T
         cuts = np.unique(np.clip(np.r_[a.real, b.real, _crossings(a, b)], frame[0].real, frame[1].real))
@@ -108,38 +98,20 @@ class _Trapezoids:
         left, right = (x + 1j * (a.imag[edge] + slope[edge] * (x - a.real[edge])) for x in cuts[[strip, strip + 1]])
         order = np.lexsort((left.imag + right.imag, strip))
         self._floor, self._left, self._right = edge[order], left[order], right[order]
-        self.inside = np.cumsum(entering[:, self._floor], axis=1, dtype=np.int8) > 0
-
-    def slivers(self, gaps: np.ndarray, unit: int, last_wall: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ``gaps`` that are squeezed between a unit and a wall, and how far each is from the unit.
-
-        Walls are the borders of the other units up to ``last_wall``: the unit's own level and those above.
-        """
-
-        def steps(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
-            return to_segments(points[:, None], self._starts[edges], self._ends[edges])
 
+    def inside(self, unit: int) -> np.ndarray:
+        """Whether each trapezoid lies in a unit."""
         own = self._units == unit
-        for side, above in ((self._left, 0), (self._right, 1), (self._left, 1), (self._right, 0)):
-            gaps = gaps[abs(steps(side[gaps + above], own)).min(axis=1) <= reach]
-        middles = (self._left[gaps] + self._right[gaps] + self._left[gaps + 1] + self._right[gaps + 1]) / 4
-        to_own, to_walls = steps(middles, own), steps(middles, ~own & (self._units <= last_wall))
-        to_own = np.take_along_axis(to_own, abs(to_own).argmin(axis=1, keepdims=True), axis=1)
-        width = abs(to_own) + abs(to_walls)
-        is_opposite = abs(to_own - to_walls) >= 0.95 * width - HAIRLINE
-        squeezed = ((width <= reach) & is_opposite).any(axis=1)
-        return gaps[squeezed], abs(to_own[squeezed, 0])
-
-    def outlines(self, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The owner, facing and ends of each longest stretch of an edge that has this owner on one side only."""
-        changes = np.flatnonzero(owners != np.roll(owners, 1))
-        at, owner = np.tile(changes, 2), np.r_[owners[changes], owners[changes - 1]]
-        order = np.lexsort((at, self._floor[at], owner))[np.count_nonzero(owner == _NOBODY) :]
-        owner, edge, left, right = owner[order], self._floor[at[order]], self._left[at[order]], self._right[at[order]]
-        opens = (owner != np.roll(owner, 1)) | (edge != np.roll(edge, 1)) | (left != np.roll(right, 1))
-        facing = np.where(order < len(changes), 1, -1)
-        opens |= facing != np.roll(facing, 1)
-        return owner[opens], facing[opens], left[opens].round(_DECIMALS), right[np.roll(opens, -1)].round(_DECIMALS)
+        entering = np.bincount(self._edges[own], self._eastward[own], len(self._edges)).astype(np.int8)
+        return np.cumsum(entering[self._floor], dtype=np.int8) > 0
+
+    def borders(self, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest stretches of edges between the same two owners: a trapezoid above each, and its ends."""
+        at = np.flatnonzero(owners != np.roll(owners, 1))
+        at = at[np.argsort(self._floor[at], kind="stable")]
+        sides, left, right = np.array([self._floor[at], owners[at], owners[at - 1]]), self._left[at], self._right[at]
+        opens = (sides != np.roll(sides, 1, axis=1)).any(axis=0) | (left != np.roll(right, 1))
+        return at[opens], left[opens].round(_DECIMALS), right[np.roll(opens, -1)].round(_DECIMALS)
 
 
 def _crossings(a: np.ndarray, b: np.ndarray) -> np.ndarray:

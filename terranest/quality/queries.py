@@ -24,11 +24,12 @@ def boundary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boundaries with open rings that can be closed: how, in what shape, and what the hierarchy gains."""
+    """The boundaries with open rings: whether and how they can be closed, and what the hierarchy gains."""
     decoded = Elements.read(spark, data_dir)
     steps = [lambda: materialise(extract_boundaries(decoded)), lambda: materialise(repair.repair_boundaries(decoded))]
     intact, repaired = run_together(spark, steps)
-    reached = repair.with_reach(repaired, build_hierarchy(intact.unionByName(repaired.select(*intact.columns))))
+    recovered = repaired.where(repair.IS_REPAIRED).select(*intact.columns)
+    reached = repair.with_reach(repaired, build_hierarchy(intact.unionByName(recovered)))
     return reached.withColumns({"area_km2": area_km2(), "outline": multipolygon_text()}).drop("tags", "geom")
 
 

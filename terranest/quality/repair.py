@@ -24,16 +24,18 @@ from terranest.runtime.scratch import materialise
 from terranest.sources.tables import Elements
 
 MAX_BRIDGED_SHARE = 0.45
+IS_REPAIRED = "status = 'repaired'"
 
 _LINE = ["id", "way_id", "first_node", "last_node", "vertices"]
 _MEANS = ("borrowed", "dropped", "bridged")
 
 
 def repair_boundaries(elements: Elements, max_bridged_share: float = MAX_BRIDGED_SHARE) -> DataFrame:
-    """The recovered rows of ``osm_boundaries``, with how many lines were mended by each means.
+    """A row of ``osm_boundaries`` for each relation with an open ring, with how many lines were mended by each means.
 
-    ``bridged_share`` is the part of the border that was made up. A repair that makes up more than
-    ``max_bridged_share`` encloses little more than the bridge itself, and is left to a mapper.
+    ``bridged_share`` is the part of the border that was made up. The ``status`` is ``repaired``, or
+    says why the repair is left to a mapper and has no ``geom``: it encloses ``no_area``, or it is
+    ``too_open``, making up more than ``max_bridged_share``.
     """
     relations = boundary_relations(elements.relations)
     borders = ways_of(elements.relations.where(IS_ADMINISTRATIVE), elements.ways)
@@ -53,10 +55,11 @@ def repair_boundaries(elements: Elements, max_bridged_share: float = MAX_BRIDGED
         *(F.expr(f"int(count_if(means = '{means}')) AS n_{means}") for means in _MEANS),
         F.sum(_length() * F.expr("int(means = 'bridged')")).alias("bridged"),
     )
-    areas = close_rings(mended.select(*_LINE)).join(broken.select("id", "tags"), "id").join(summary, "id")
-    areas = areas.withColumn("bridged_share", F.try_divide("bridged", planar_length()))
-    sound = areas.where((F.col("bridged_share") <= max_bridged_share) & (planar_area() > 0))
-    return as_boundaries(sound, *(f"n_{means}" for means in _MEANS), "bridged_share")
+    areas = broken.select("id", "tags").join(summary, "id").join(close_rings(mended.select(*_LINE)), "id", "left")
+    areas = areas.withColumns({"bridged_share": F.try_divide("bridged", planar_length()), "area": planar_area()})
+    status = f"IF(area > 0, IF(bridged_share <= {max_bridged_share}d, 'repaired', 'too_open'), 'no_area')"
+    judged = areas.withColumn("status", F.expr(status)).withColumn("geom", F.expr(f"IF({IS_REPAIRED}, geom, NULL)"))
+    return as_boundaries(judged, "status", *(f"n_{means}" for means in _MEANS), "bridged_share")
 
 
 def with_reach(repaired: DataFrame, chains: DataFrame) -> DataFrame:

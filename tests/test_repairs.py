@@ -1,6 +1,7 @@
 """Mending open rings and aligning borders."""
 
 import itertools
+import math
 import random
 from collections import defaultdict
 from dataclasses import replace
@@ -13,11 +14,11 @@ from terranest.hierarchy.build import build_hierarchy
 from terranest.plans.importing import import_extract
 from terranest.quality import queries
 from terranest.quality.alignment import align_borders
-from terranest.quality.repair import repair_boundaries
+from terranest.quality.repair import IS_REPAIRED, repair_boundaries
 from terranest.sources.pbf import read_extract
-from terranest.sources.tables import Elements
+from terranest.sources.tables import Elements, read_table
 from tests.jts import read_text, to_jts
-from tests.support import assert_same_rows, box, elements_of, frame, read_rows, records, star
+from tests.support import area, assert_same_rows, box, elements_of, frame, read_rows, records, star
 
 
 def test_each_means_of_repair(spark):
@@ -28,11 +29,15 @@ def test_each_means_of_repair(spark):
         "two gaps": [[(21, 0), (20, 0), (20, 4), (21, 4)], [(22, 0), (24, 0), (24, 4), (22, 4)]],
         "spur": [[(30, 0), (34, 0), (34, 4), (30, 0)], [(30, 0), (28, 0)]],
         "mere scrap": [[(40, 0), (45, 0.1), (50, 0)]],
+        "one segment": [[(60, 0), (61, 0)]],
     }
     repaired = repair_boundaries(elements_of(spark, list(outlines.values())))
+    means = ["n_borrowed", "n_dropped", "n_bridged", "bridged_share"]
+    expected = [(2, 1, 0, 0, 0.0, 20.0), (3, 0, 0, 2, 0.125, 16.0), (4, 0, 1, 0, 0.0, 8.0)]
+    refused = [("too_open", 5, 0, 0, 1, 10 / (10 + 2 * math.hypot(5, 0.1)), None), ("no_area", 6, 0, 0, 1, 0.5, None)]
     assert_same_rows(
-        repaired.select(-repaired.id - 10**17, "n_borrowed", "n_dropped", "n_bridged", "bridged_share", planar_area()),
-        [(2, 1, 0, 0, 0.0, 20.0), (3, 0, 0, 2, 0.125, 16.0), (4, 0, 1, 0, 0.0, 8.0)],
+        repaired.select("status", -repaired.id - 10**17, *means, planar_area()),
+        [*(("repaired", *row) for row in expected), *refused],
     )
 
 
@@ -41,7 +46,7 @@ def test_areas_are_recovered_after_ways_are_held_out(spark, sample_dir):
     truth = dict(extract_boundaries(elements).select("id", planar_area()).collect())
     damaged = replace(elements, ways=elements.ways.where("pmod(xxhash64(id), 15) != 0"))
     lost = truth.keys() - {row.id for row in extract_boundaries(damaged).select("id").collect()}
-    repaired = dict(repair_boundaries(damaged).select("id", planar_area()).collect())
+    repaired = dict(repair_boundaries(damaged).where(IS_REPAIRED).select("id", planar_area()).collect())
     errors = sorted(abs(repaired.get(boundary, 0) / truth[boundary] - 1) for boundary in lost)
     assert len(errors) > 30 and errors[len(errors) // 2] < 0.02 and errors[len(errors) * 4 // 5] < 0.1
 
@@ -84,6 +89,34 @@ def test_each_kind_of_defect(spark):
     assert_same_rows(rows, [*expected, (4, 0, "removed", 0.0), (5, 1, "grown", 16.0), (None, 0, "remainder", 4.0)])
 
 
+@pytest.mark.parametrize("extra_vertices", [0, 20_000])
+def test_a_wide_gap_stays_however_dense_the_borders_beside_it(spark, extra_vertices):
+    def province(west: float, east: float) -> tuple[int, dict]:
+        heights = [4 * n / (extra_vertices + 1) for n in range(extra_vertices + 2)]
+        return 4, area([[*((east, y) for y in heights), *((west, y) for y in reversed(heights))]])
+
+    rows = aligned(spark, [(2, box(0, 0, 8, 4)), province(0, 3.97), province(5.5, 8)])
+    expected = [(0, "unchanged", 32.0), (1, "unchanged", 15.88), (2, "unchanged", 10.0), (None, "remainder", 6.12)]
+    assert_same_rows([(row["id"], row["status"], row["area_after"]) for row in rows], expected)
+
+
+def test_a_child_reaches_the_sliver_of_its_parent_across_one_of_its_own(spark):
+    rows = aligned(spark, [(2, box(0, 0, 4, 4)), (4, box(0, 0, 3.99, 4)), (6, box(0, 0, 3.98, 4))])
+    assert_same_rows([(row["area_after"], len(row["geom"]["parts"])) for row in rows], [(16.0, 1)] * 3)
+
+
+def test_the_size_of_the_boxes_does_not_change_the_result(spark, sample_dir):
+    boundaries = read_table(spark, sample_dir, "osm_boundaries")
+    small, large = (align_borders(boundaries, build_hierarchy(boundaries), vertices_per_box=n) for n in (400, 4000))
+    assert_same_rows(small.drop("geom"), large.drop("geom"))
+
+
+def test_a_point_that_no_box_can_hold_is_reported(spark):
+    fan = [(2, area([[(0.3, 0.3), (1, n), (1, n + 0.5)]])) for n in range(-30, 30)]
+    with pytest.raises(ValueError, match="more borders meet at 0.[23]"):
+        aligned(spark, fan, vertices_per_box=60)
+
+
 def assert_children_tile_their_parents(rows: list[dict]) -> None:
     """The children of a parent leave none of it bare and add up to its area, so none overlap or overhang."""
     families = defaultdict(list)
