@@ -6,37 +6,50 @@ from pyspark.sql import functions as F
 from terranest.graph.model import Graph
 from terranest.levels import COUNTRY
 from terranest.operators.closure import transitive_closure
+from terranest.operators.forest import Forest
 from terranest.operators.joins import skew_safe_join, stack
-from terranest.runtime.scratch import materialise
+from terranest.runtime.parallel import run_together
+from terranest.runtime.scratch import Passes, materialise
+
+_IS_ROOT = f"array_contains(labels, '{COUNTRY.label}')"
 
 
 def ancestors(graph: Graph) -> DataFrame:
     """Every pair of different vertices with a path between them, and the fewest ``hops`` on one."""
-    return _paths(graph).where("ancestor_id != descendant_id")
+    return transitive_closure(_edges(graph)).where("src != dst").toDF("ancestor_id", "descendant_id", "hops")
 
 
 def subtree_totals(graph: Graph) -> DataFrame:
     """The units and roads under each vertex. One that is reached by several paths counts once.
 
-    Most roads lie in one unit, and those climb the graph as one count per unit. Only roads with
-    several units climb one by one, so that a common ancestor does not count them twice.
+    Counts are added up within trees. Only what could be reached twice climbs by name: the head of
+    another tree, which stands for that whole tree, and a road with several units.
     """
-    above = ancestors(graph).selectExpr("descendant_id AS admin_id", "ancestor_id AS id")
-    at_or_above = above.union(graph.admins.select("id", "id"))
+    forest = Forest.of(graph.admins, _edges(graph))
     units_of_road = graph.in_admin.groupBy("road_id").agg(F.count("*").alias("n_units"))
-    links = materialise(skew_safe_join(graph.in_admin, units_of_road, "road_id"))
-
-    single = links.where("n_units = 1").groupBy("admin_id").agg(F.count("*").alias("n_roads"))
-    shared = skew_safe_join(links.where("n_units > 1"), at_or_above, "admin_id").select("id", "road_id").distinct()
-    contributions = [
-        graph.admins.select("id"),
-        above.selectExpr("id", "1L AS n_descendants"),
-        links.selectExpr("admin_id AS id", "1L AS n_direct_roads"),
-        single.join(at_or_above, "admin_id").select("id", "n_roads"),
-        shared.selectExpr("id", "1L AS n_roads"),
+    links = materialise(skew_safe_join(graph.in_admin, units_of_road, "road_id").withColumnRenamed("admin_id", "id"))
+    direct = links.groupBy("id").agg(F.count("*").alias("n_direct_roads"), F.expr("count_if(n_units = 1) AS n_roads"))
+    own = materialise(forest.places.selectExpr("id", "head", "1L AS n_units").join(direct, "id", "left").fillna(0))
+    shared = skew_safe_join(links.where("n_units > 1").drop("n_units"), own, "id").select("id", "head", "road_id")
+
+    exits = forest.bridges.selectExpr("exit AS id", "dst AS head")
+    onward = transitive_closure(forest.bridges).selectExpr("src AS head", "dst")
+    beyond = exits.union(skew_safe_join(exits, onward, "head").select("id", "dst")).distinct()
+    roads = [shared.drop("head"), skew_safe_join(beyond, shared.drop("id"), "head").drop("head")]
+    under = forest.gather(stack([own.select("id", "n_units", "n_roads"), beyond, *roads]), ["n_units", "n_roads"])
+
+    trees = own.groupBy("head").agg(F.sum("n_units").alias("n_units"), F.sum("n_roads").alias("n_roads"))
+    heads = under.where("head IS NOT NULL").select("id", "head")
+    # A vertex on a cycle reaches its own head, and the whole of that tree includes its own part.
+    on_cycles = heads.join(own, ["id", "head"], "semi")
+    parts = [
+        under.where("head IS NULL AND road_id IS NULL").join(on_cycles, "id", "anti"),
+        skew_safe_join(heads, trees, "head"),
+        under.where("road_id IS NOT NULL").selectExpr("id", "1L AS n_roads"),
+        own.select("id", "n_direct_roads"),
     ]
-    totals = (F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_descendants", "n_direct_roads", "n_roads"))
-    return stack(contributions).groupBy("id").agg(*totals)
+    totals = ("sum(n_units) - 1 AS n_descendants", "sum(n_direct_roads) AS n_direct_roads", "sum(n_roads) AS n_roads")
+    return stack(parts).groupBy("id").agg(*map(F.expr, totals))
 
 
 def integrity(graph: Graph) -> DataFrame:
@@ -45,20 +58,37 @@ def integrity(graph: Graph) -> DataFrame:
     In a sound hierarchy every vertex has a ``root_id``, at most one parent and no cycle. The link from
     a mirrored city to itself is not a fault and is ignored.
     """
-    countries = graph.admins.where(f"array_contains(labels, '{COUNTRY.label}')")
-    paths = _paths(graph).union(graph.admins.selectExpr("id", "id", "0"))
+    forest, roots = Forest.of(graph.admins, _edges(graph), _IS_ROOT), graph.admins.where(_IS_ROOT)
+    searches = [lambda: _nearest_roots(forest, roots), lambda: _on_cycles(forest)]
+    nearest, circling = run_together(roots.sparkSession, searches)
     return (
-        skew_safe_join(paths, countries.selectExpr("id AS ancestor_id", "true AS is_root"), "ancestor_id", "left")
-        .groupBy(F.col("descendant_id").alias("id"))
-        .agg(
-            F.expr("count_if(hops = 1) AS n_parents"),
-            F.expr("min(IF(is_root, struct(hops AS depth, ancestor_id AS root_id), NULL)) AS nearest"),
-            F.expr("bool_or(hops > 0 AND ancestor_id = descendant_id) AS on_cycle"),
-        )
-        .select("id", "n_parents", "nearest.*", "on_cycle")
+        skew_safe_join(forest.places, nearest, "head", "left")
+        .join(circling.withColumn("on_cycle", F.lit(True)), "id", "left")
+        .selectExpr("id", "n_parents", "depth + hops AS depth", "root_id", "on_cycle IS NOT NULL AS on_cycle")
     )
 
 
-def _paths(graph: Graph) -> DataFrame:
-    edges = graph.has_child.where("parent_id != child_id").selectExpr("parent_id AS src", "child_id AS dst")
-    return transitive_closure(edges).toDF("ancestor_id", "descendant_id", "hops")
+def _nearest_roots(forest: Forest, roots: DataFrame) -> DataFrame:
+    """The ``depth`` and ``root_id`` of each ``head`` that a root reaches, spread one tree further per pass."""
+    passes, n_news = Passes(roots.sparkSession), 1
+    known = roots.selectExpr("id AS src", "0 AS depth", "id AS root_id", "true AS is_news")
+    while n_news:
+        offered = skew_safe_join(forest.bridges, known.where("is_news"), "src")
+        news = offered.selectExpr("dst", "depth + hops + 1", "root_id", "true")
+        labels = known.withColumn("is_news", F.lit(False)).union(news)
+        best = labels.groupBy("src").agg(F.expr("min(struct(depth, root_id, is_news)) AS best"))
+        known, n_news = passes.measure(best.select("src", "best.*"), F.count_if("is_news"))
+    return known.selectExpr("src AS head", "depth", "root_id")
+
+
+def _on_cycles(forest: Forest) -> DataFrame:
+    """A cycle leaves a tree by a bridge from which its head is reached again, and takes in all above that exit."""
+    bridges = forest.bridges
+    entered, left = bridges.selectExpr("dst AS src").distinct(), bridges.selectExpr("src AS dst").distinct()
+    through = skew_safe_join(skew_safe_join(bridges, entered, "src", "semi"), left, "dst", "semi")
+    returning = transitive_closure(through).selectExpr("dst AS src", "src AS dst")
+    return forest.gather(bridges.join(returning, ["src", "dst"], "semi").selectExpr("exit AS id"))
+
+
+def _edges(graph: Graph) -> DataFrame:
+    return graph.has_child.where("parent_id != child_id").selectExpr("parent_id AS src", "child_id AS dst")
