@@ -15,6 +15,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from terranest.functions.curve import hilbert_index
 from terranest.operators.joins import stack
+from terranest.runtime.arrays import offsets_of
 from terranest.runtime.parallel import spread_by
-from terranest.runtime.scratch import materialise, materialise_counting
+from terranest.runtime.scratch import Passes, materialise, materialise_counting
 
 EDGES_PER_BLOCK = 100_000
+# Each pass stores only the gates that it improved, and after this many they are folded into one table.
+FOLD_AFTER = 4
 
 _EDGES = pa.schema({"block": pa.int32(), "src": pa.int64(), "dst": pa.int64(), "length": pa.float64()})
 _LABELS = pa.schema({"block": pa.int32(), "node": pa.int64(), "distance": pa.float64(), "source": pa.int64()})
@@ -62,45 +66,53 @@ def _solve(edges: DataFrame, count: int, sources: DataFrame, edges_per_block: in
 
 
 def _settle_gates(blocks: DataFrame, gates: DataFrame, starts: DataFrame) -> DataFrame:
-    """The ``starts`` of each block with the final distances of its gates. Blocks without news rest."""
-    news = starts
-    while True:
-        awake = news.select("block").distinct()
-        searched = _per_block(_dijkstra, *(rows.join(awake, "block", "semi") for rows in (blocks, starts)), _LABELS)
-        known = materialise(_best(stack([starts, searched.join(gates, ["block", "node"], "semi")]), "block", "node"))
-        offered = gates.join(_best(known, "node"), "node")
-        news, n_news = materialise_counting(offered.join(known, ["block", "node", "distance"], "anti"))
-        if not n_news:
-            return known
-        starts = stack([known, news])
+    """The ``starts`` of each block with the final distances of its gates.
+
+    A search restarts only from the gates that improved, and stops at those that it cannot improve.
+    Blocks without news rest.
+    """
+    folded, recent = Passes(blocks.sparkSession), [Passes(blocks.sparkSession) for _ in range(FOLD_AFTER)]
+    news, known = starts, [starts.drop("block")]
+    for passes in itertools.cycle(recent):
+        best, awake = _best(stack(known), "node"), news.select("block").distinct()
+        limits = gates.join(awake, "block", "semi").join(best.drop("source"), "node")
+        searched = _per_block(_dijkstra, blocks.join(awake, "block", "semi"), stack([news, limits]), _LABELS)
+        reached = searched.join(gates, ["block", "node"], "semi").join(news, ["block", "node", "distance"], "anti")
+        improved, n_improved = passes.measure(_best(reached, "node"), F.count("*"))
+        known.append(improved)
+        if not n_improved:
+            return stack([starts, gates.join(best, "node")])
+        if passes is recent[-1]:
+            known = [folded.store(_best(stack(known), "node"))]
+        news = gates.join(improved, "node")
 
 
 def _best(labels: DataFrame, *key: str) -> DataFrame:
     return labels.groupBy(*key).agg(F.expr("min(struct(distance, source)) AS best")).select(*key, "best.*")
 
 
-def _per_block(work: Callable[..., list[tuple]], blocks: DataFrame, nodes: DataFrame, schema: pa.Schema) -> DataFrame:
-    """The rows that ``work(neighbours, nodes)`` gives for each block, after the block's number."""
+def _per_block(work: Callable[..., list], blocks: DataFrame, nodes: DataFrame, schema: pa.Schema) -> DataFrame:
+    """The columns that ``work(edges, nodes)`` gives for each block, after the block's number."""
 
     def run(key: tuple[pa.Scalar], edges: pa.Table, own_nodes: pa.Table) -> pa.Table:
-        neighbours = defaultdict(dict)
-        for edge in zip(*(edges[column].to_numpy().tolist() for column in ("src", "dst", "length"))):
-            _connect(neighbours, *edge)
-        rows = work(neighbours, own_nodes.to_pylist())
-        return pa.table([pa.repeat(key[0], len(rows)), *zip(*rows)], schema=schema) if rows else schema.empty_table()
+        columns = work(edges, own_nodes)
+        return pa.table([pa.repeat(key[0], len(columns[0])), *columns], schema=schema)
 
     nodes = spread_by(nodes.withColumnRenamed("block", "of_block"), "of_block").groupBy("of_block")
     return spread_by(blocks, "block").groupBy("block").cogroup(nodes).applyInArrow(run, from_arrow_schema(schema))
 
 
-def _connect(neighbours: dict, a: int, b: int, length: float) -> None:
-    if a != b and length < neighbours[a].get(b, math.inf):
-        neighbours[a][b] = neighbours[b][a] = length
+def _bypass_minor_nodes(edges: pa.Table, kept: pa.Table) -> list:
+    """The edges that remain when nodes with at most three neighbours are bypassed, which never adds any."""
+    neighbours = defaultdict(dict)
 
+    def connect(a: int, b: int, length: float) -> None:
+        if a != b and length < neighbours[a].get(b, math.inf):
+            neighbours[a][b] = neighbours[b][a] = length
 
-def _bypass_minor_nodes(neighbours: dict, kept: list[dict]) -> list[tuple]:
-    """The edges that remain when nodes with at most three neighbours are bypassed, which never adds any."""
-    pinned, pending = {row["node"] for row in kept}, list(neighbours)
+    for edge in zip(*(edges[column].to_numpy().tolist() for column in ("src", "dst", "length"))):
+        connect(*edge)
+    pinned, pending = set(kept["node"].to_numpy().tolist()), list(neighbours)
     while pending:
         node = pending.pop()
         if node in neighbours and node not in pinned and len(neighbours[node]) <= 3:
@@ -108,18 +120,35 @@ def _bypass_minor_nodes(neighbours: dict, kept: list[dict]) -> list[tuple]:
             for neighbour in around:
                 del neighbours[neighbour][node]
             for a, b in itertools.combinations(around, 2):
-                _connect(neighbours, a, b, around[a] + around[b])
+                connect(a, b, around[a] + around[b])
             pending += around
-    return [(a, b, length) for a, around in neighbours.items() for b, length in around.items() if a < b]
+    remaining = [(a, b, length) for a, around in neighbours.items() for b, length in around.items() if a < b]
+    return list(zip(*remaining)) or [[]] * 3
+
 
+def _dijkstra(edges: pa.Table, labels: pa.Table) -> list:
+    """The node, distance and source of all that is reached from the ``labels`` with a source.
 
-def _dijkstra(neighbours: dict, starts: list[dict]) -> list[tuple]:
-    queue, settled = sorted((row["distance"], row["source"], row["node"]) for row in starts), {}
+    A label without one is a distance to beat: the search goes past that node only if it does.
+    """
+    ends = np.concatenate([edges["src"], edges["dst"], labels["node"]])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    tails, labelled = np.split(numbers, [2 * len(edges)])
+    order, offsets = np.argsort(tails), offsets_of(np.bincount(tails, minlength=len(nodes))).tolist()
+    heads, lengths = np.roll(tails, len(edges))[order].tolist(), np.tile(edges["length"], 2)[order].tolist()
+
+    best, is_start = np.full(len(nodes), math.inf), labels["source"].is_valid().to_numpy()
+    np.minimum.at(best, labelled, labels["distance"].to_numpy())
+    starts = labels.filter(is_start)
+    queue = sorted(zip(starts["distance"].to_pylist(), starts["source"].to_pylist(), labelled[is_start].tolist()))
+    best, sources = best.tolist(), {}
     while queue:
         distance, source, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = node, distance, source
-            for neighbour, length in neighbours[node].items():
-                if neighbour not in settled:
-                    heapq.heappush(queue, (distance + length, source, neighbour))
-    return list(settled.values())
+        if distance == best[node] and node not in sources:
+            sources[node] = source
+            for edge in range(offsets[node], offsets[node + 1]):
+                if (further := distance + lengths[edge]) < best[heads[edge]]:
+                    best[heads[edge]] = further
+                    heapq.heappush(queue, (further, source, heads[edge]))
+    settled = list(sources)
+    return [nodes[settled], np.array(best)[settled], list(sources.values())]

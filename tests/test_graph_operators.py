@@ -9,7 +9,7 @@ from terranest.operators.closure import transitive_closure
 from terranest.operators.components import connected_components
 from terranest.operators.shortest_paths import nearest_source
 from tests.exact import components, distances_from
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, scratch_writes
 
 EDGES = "src bigint, dst bigint"
 
@@ -54,3 +54,12 @@ def test_closure_of_a_chain_a_cycle_and_a_shortcut(spark):
     expected += [(a, b, (b - a - 1) % 3 + 1) for a, b in itertools.product(range(100, 103), repeat=2)]
     expected += [(200, 201, 1), (201, 202, 1), (200, 202, 1)]
     assert_same_rows(transitive_closure(frame(spark, EDGES, edges)), expected)
+
+
+def test_the_passes_over_a_long_grid_free_their_tables(spark, monkeypatch):
+    steps = itertools.product(range(150), range(6), [(1, 0), (0, 1), (1, 1)])
+    edges = [(10 * x + y, 10 * (x + dx) + y + dy, 1 + x * y % 7, 0, 0) for x, y, (dx, dy) in steps]
+    written, network = scratch_writes(monkeypatch), frame(spark, f"{EDGES}, length double, x double, y double", edges)
+    found = nearest_source(network, frame(spark, "node bigint", [(0,)]), edges_per_block=170)
+    assert_same_rows(found.drop("source"), distances_from([0], [edge[:3] for edge in edges]).items())
+    assert sum(folder.exists() for folder, _ in written) <= 10 < len(written) // 2
