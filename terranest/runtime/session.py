@@ -16,7 +16,9 @@ UNLESS_SET = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition is measured to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    # The streams accept rows however late, so their state must be able to outgrow the heap.
+}
+# The streams accept rows however late, so their state must be able to outgrow the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -2,100 +2,160 @@
 
 Each merge writes only the changed rows, to a numbered folder that counts once its ``_SUCCESS``
 file is there. A stopped merge therefore leaves the table as it was, and no merge rewrites the
-files that it reads. Every ``COMPACT_AFTER`` merges the whole table is written again, so reads stay
-cheap; folders older than the newest whole one are no longer needed and may be expired.
+files that it reads. When ``COMPACT_AFTER`` folders of changes have piled up, the newest are folded
+into one, together with those older folders that are not much larger. So a large table is written
+again only when its changes have grown to a like size.
 """
 
-import functools
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terranest.operators.joins import stack
 from terranest.runtime import files
 
 COMPACT_AFTER = 16
 DELETED = "_deleted"
+KEYS_PER_RANGE = 1 << 22
+
+_RANGES = 4096
+
+
+class _Version(NamedTuple):
+    """A folder that holds the effect of the merges from ``first`` to ``number``."""
+
+    number: int
+    first: int
+    kind: str
+    path: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``path`` with one row for each value of its ``key``, which is never null."""
+    """A table at ``path`` with one row for each value of its ``key``, which is never null.
+
+    With ``by_range``, whole and folded versions are partitioned by ranges of the first key column,
+    an integer, so that ``read_near`` can leave most of them alone.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    by_range: bool = False
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._versions())
+        return bool(self._current())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.select(*self._columns()), self._next_version(), "whole")
+        self._write(rows.select(*self._columns()), _next_number(self._current()), "whole")
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert rows by key, or delete them where an optional ``DELETED`` column is true.
 
         A stream passes its batch number as ``version``, so a batch that is replayed counts once.
         """
-        next_version = self._next_version()
+        current = self._current()
         if version is None:
-            version = next_version
-        elif version < next_version:
+            version = _next_number(current)
+        elif version < _next_number(current):
             return
         flag = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.select(*self._columns(), flag.alias(DELETED))
-        if len(self._current()[1]) < COMPACT_AFTER:
+        if sum(earlier.kind != "whole" for earlier in current) < COMPACT_AFTER:
             self._write(changes, version, "changes")
-        else:
+        elif (folded := self._worth_folding(current)) == current:
             self._write(self._apply(self.read(), changes), version, "whole")
+        else:
+            self._write(self._latest([*map(self._scan, folded), changes]), version, f"since{folded[0].first}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table had before a version."""
-        whole, merges = self._current(before)
-        rows = self.spark.read.schema(self.schema).parquet(whole) if whole else self._empty()
-        if not merges:
-            return rows
-        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean")
-        if len(merges) == 1:
-            return self._apply(rows, reader.parquet(*merges))
-        numbered = (reader.parquet(path).withColumn("_order", F.lit(n)) for n, path in enumerate(merges))
-        latest = (
-            functools.reduce(DataFrame.union, numbered)
-            .groupBy(*self.key)
-            .agg(F.max_by(F.struct(*rows.columns, DELETED), "_order").alias("_row"))
-        )
-        return self._apply(rows, latest.select("_row.*"))
+        return self._rows(self._current(before))
+
+    def read_near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but maybe without the rows whose first key column is not in the one column of ``keys``."""
+        current = self._current(before)
+        if not any(self._is_ranged(version.kind) for version in current):
+            return self._rows(current)
+        return self._rows(current, [number for (number,) in keys.select(_range(*keys.columns)).distinct().collect()])
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs. They may be removed once earlier readers have finished."""
+        current = self._current()
+        return [old.path for old in self._listed() if old.number < _next_number(current) and old not in current]
+
+    def _rows(self, versions: list[_Version], ranges: list[int] | None = None) -> DataFrame:
+        scans = [self._scan(version, ranges) for version in versions]
+        rows = scans.pop(0).drop(DELETED) if versions and versions[0].kind == "whole" else self._empty()
+        return self._apply(rows, self._latest(scans)) if scans else rows
+
+    def _scan(self, version: _Version, ranges: list[int] | None = None) -> DataFrame:
+        paths = [version.path]
+        if ranges is not None and self._is_ranged(version.kind):
+            paths = files.matching(self.spark, f"{version.path}/key_range={{{','.join(map(str, ranges))}}}")
+        scan = self.spark.read.schema(f"{self.schema}, {DELETED} boolean").parquet(*paths)
+        return scan.drop("key_range")
+
+    def _latest(self, changes: list[DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return changes[0]
+        numbered = stack(rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(changes))
+        latest = F.max_by(F.struct(*changes[0].columns), "_order")
+        return numbered.groupBy(*self.key).agg(latest.alias("_row")).select("_row.*")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, list(self.key), "anti").select(*rows.columns)
         return untouched.unionByName(changes.where(f"NOT {DELETED}").drop(DELETED))
 
+    def _worth_folding(self, current: list[_Version]) -> list[_Version]:
+        """The newest versions, and as many older ones as are each at most twice the size of all after them."""
+        sizes = [files.size(self.spark, version.path) for version in current]
+        first = len(current) - max(COMPACT_AFTER // 2, 1)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return current[first:]
+
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _columns(self) -> list[str]:
         return self._empty().columns
 
+    def _is_ranged(self, kind: str) -> bool:
+        return self.by_range and kind != "changes"
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
-
-    def _versions(self) -> list[tuple[int, str, str]]:
-        markers = files.matching(self.spark, f"{self.path}/*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/(\d+)-(whole|changes))/_SUCCESS", marker) for marker in markers)
-        return [(int(match[2]), match[3], match[1]) for match in found if match]
-
-    def _next_version(self) -> int:
-        return max((version for version, _, _ in self._versions()), default=-1) + 1
-
-    def _current(self, before: int | None = None) -> tuple[str | None, list[str]]:
-        """The newest whole copy, if any, and the merges since."""
-        whole, merges = None, []
-        for version, kind, path in self._versions():
-            if before is None or version < before:
-                whole, merges = (path, []) if kind == "whole" else (whole, [*merges, path])
-        return whole, merges
+        writer = rows.write
+        if self._is_ranged(kind):
+            ranged = rows.withColumn("key_range", _range(self.key[0])).hint("rebalance", "key_range")
+            writer = ranged.write.partitionBy("key_range")
+        writer.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+
+    def _listed(self) -> list[_Version]:
+        paths = files.matching(self.spark, f"{self.path}/*")
+        names = (re.fullmatch(r".*/(\d+)-(whole|changes|since)(\d*)", path) for path in paths)
+        return [_Version(int(n[1]), 0 if n[2] == "whole" else int(n[3] or n[1]), n[2], n[0]) for n in names if n]
+
+    def _current(self, before: int | None = None) -> list[_Version]:
+        """The complete versions that make up the table, oldest first. Superseded folders are never opened."""
+        current = []
+        for version in reversed(self._listed()):
+            if (before is None or version.number < before) and files.exists(self.spark, f"{version.path}/_SUCCESS"):
+                current.insert(0, version)
+                before = version.first
+        return current
+
+
+def _next_number(current: list[_Version]) -> int:
+    return current[-1].number + 1 if current else 0
+
+
+def _range(key: str) -> Column:
+    return F.expr(f"pmod({key} div {KEYS_PER_RANGE}, {_RANGES})")

@@ -47,14 +47,20 @@ def point_places(target: StreamTarget) -> VersionedTable:
 
 
 def keep_point_places(changes: DataFrame, nodes: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Start keeping ``point_places``, beginning with those among ``nodes``."""
+    """Start keeping ``point_places``, beginning with those among ``nodes``.
+
+    The versions of the nodes are stored once, by range of id, and a batch reads only the ranges that it touches.
+    """
     places = point_places(target)
+    versions = target.table("node_versions", "id bigint, held_version int", ["id"], by_range=True)
     if not places.exists():
         places.replace(nodes.where(IS_PLACE).select(*_PLACE_COLUMNS).distinct())
+    if not versions.exists():
+        versions.replace(nodes.groupBy("id").agg(F.max("version_no").alias("held_version")))
 
     def merge(winners: DataFrame, batch_no: int) -> None:
-        held = nodes.selectExpr("id", "version_no AS held_version")
-        overtaken = held.join(winners, "id").where("held_version >= version_no").select("id").distinct()
+        held = versions.read_near(winners.select("id"))
+        overtaken = held.join(winners, "id").where("held_version >= version_no").select("id")
         places.merge(winners.join(overtaken, "id", "anti"), batch_no + 1)
 
     winners = of_type(changes, "node").groupBy("element_id").agg(winning_change())

@@ -1,13 +1,16 @@
 """Merging graph records into the stored graph as they arrive."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from terranest.graph.model import Graph, ending_at, gathered_labels
+from terranest.graph.model import Graph, gathered_labels
+from terranest.operators.joins import skew_safe_join, stack
 from terranest.runtime.parallel import run_together
+from terranest.schemas import TABLES
 from terranest.sources.graph_csv import ADMIN_EDGES, ADMIN_NODES, ROAD_ADMIN_EDGES, ROADS, GraphFile, parse_records
 from terranest.sources.tables import versioned_table
 from terranest.sources.versioned import DELETED, VersionedTable
@@ -39,7 +42,7 @@ def _merge_batch(target: StreamTarget, upserts: DataFrame, batch_no: int) -> Non
 
     vertices = {_table(target, "admin_vertices"): of(ADMIN_NODES), _table(target, "road_vertices"): of(ROADS)}
     run_together(target.spark, [partial(table.merge, rows, batch_no) for table, rows in vertices.items()])
-    admins, roads = (table.read() for table in vertices)
+    admins, roads = vertices.items()
 
     has_child = of(ADMIN_EDGES).selectExpr("id AS parent_id", "target_id AS child_id", "edge_type AS type")
     in_admin = of(ROAD_ADMIN_EDGES).selectExpr("id AS road_id", "target_id AS admin_id")
@@ -50,15 +53,30 @@ def _merge_batch(target: StreamTarget, upserts: DataFrame, batch_no: int) -> Non
     run_together(target.spark, merges)
 
 
-def _merge_edges(target: StreamTarget, name: str, arrived: DataFrame, batch_no: int, **vertices: DataFrame) -> None:
-    """Store the edges whose ends exist by now. The others wait in a table beside the graph."""
-    waiting = versioned_table(target.spark, f"{target.folder}/waiting", name)
-    candidates = arrived.unionByName(waiting.read(before=batch_no)).distinct()
-    complete = target.stage(ending_at(candidates, **vertices), name)
-    _table(target, name).merge(complete, batch_no)
-    settled = candidates.join(complete.withColumn(DELETED, F.lit(True)), complete.columns, "left")
-    waiting.merge(settled.fillna(False), batch_no)
+def _merge_edges(
+    target: StreamTarget, name: str, arrived: DataFrame, batch_no: int, **ends: tuple[VersionedTable, DataFrame]
+) -> None:
+    """Store the edges whose ends exist by now. Each end comes with its vertex table and this batch's part of it.
+
+    The others wait beside the graph under the id that they are ``missing``, and are not looked at
+    again until a vertex with that id arrives.
+    """
+    edge = arrived.columns
+    waiting = target.table(f"waiting/{name}", f"missing bigint, {TABLES[name]}", ["missing", *edge], by_range=True)
+    fresh = stack(vertices.selectExpr("id AS missing") for _, vertices in ends.values())
+    woken = skew_safe_join(waiting.read_near(fresh, before=batch_no), fresh, "missing", "semi")
+
+    tried = candidates = arrived.unionByName(woken.select(*edge)).distinct()
+    for column, (table, _) in ends.items():
+        stored = table.read_near(candidates.select(column)).selectExpr(f"id AS {column}", f"true AS has_{column}")
+        tried = skew_safe_join(tried, stored, column, "left")
+    first_missing = F.coalesce(*(F.expr(f"IF(has_{column}, NULL, {column})") for column in ends))
+    tried = target.stage(tried.select(first_missing.alias("missing"), *edge), name)
+
+    _table(target, name).merge(tried.where("missing IS NULL"), batch_no)
+    still, over = tried.where("missing IS NOT NULL"), woken.join(tried, tried.columns, "anti")
+    waiting.merge(stack([still, over.withColumn(DELETED, F.lit(True))]).fillna(False), batch_no)
 
 
 def _table(target: StreamTarget, name: str) -> VersionedTable:
-    return versioned_table(target.spark, target.folder, name)
+    return replace(versioned_table(target.spark, target.folder, name), by_range=name.endswith("vertices"))

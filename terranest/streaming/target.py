@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from terranest.runtime.session import STATE_ON_DISK
 from terranest.schemas import TABLES
 from terranest.sources.versioned import VersionedTable
 
@@ -31,12 +32,15 @@ class StreamTarget:
     folder: str
     interval: str | None = None
 
-    def table(self, name: str, schema: str, key: Sequence[str]) -> VersionedTable:
+    def table(self, name: str, schema: str, key: Sequence[str], by_range: bool = False) -> VersionedTable:
         """One of the stream's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, by_range)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer with this stream's checkpoint and trigger."""
+        """A writer with this stream's checkpoint and trigger. State goes to disk unless the session chose a store."""
+        for key, value in STATE_ON_DISK.items():
+            if self.spark.conf.get(key, None) is None:
+                self.spark.conf.set(key, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint").trigger(**trigger)
 

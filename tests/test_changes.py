@@ -85,3 +85,17 @@ def test_a_versioned_table_merges_compacts_and_ignores_unfinished_writes(spark,
     table.merge(frame(spark, schema, [(4, "d")]))
     assert_same_rows(spark.read.parquet(str(tmp_path / "0000000003-whole")), [(1, "back"), (3, "c"), (4, "d")])
     assert_same_rows(table.read(before=2), [(2, "b2"), (3, "c")])
+
+
+def test_small_merges_never_rewrite_a_large_table_and_lookups_read_only_their_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(versioned, "KEYS_PER_RANGE", 10_000)
+    table = VersionedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], by_range=True)
+    table.replace(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    for n in range(5):
+        table.merge(frame(spark, f"id bigint, value bigint, {DELETED} boolean", [(n, None, True), (20_000, n, False)]))
+
+    assert [path.name for path in tmp_path.glob("*-whole")] == ["0000000000-whole"] and len(table.superseded()) >= 3
+    assert table.read().count() == 49_995 and table.read_near(frame(spark, "id bigint", [])).count() <= 1
+    near = table.read_near(frame(spark, "id bigint", [(20_000,), (10**9,)]))
+    assert near.count() == 10_000 and near.where("id = 20000").first().value == 4

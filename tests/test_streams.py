@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from terranest.catalog import named_queries
+from terranest.runtime.session import STATE_ON_DISK
 from terranest.streaming import edits
 from terranest.streaming.target import StreamTarget, read_stream
-from tests.support import arrow_table, assert_same_rows, run_statement, write_folder
+from tests.support import arrow_table, assert_same_rows, run_statement, scratch_writes, settings, write_folder
 
 SOURCES = {
     "stream_element_state": "osm_changes",
@@ -51,3 +52,42 @@ def test_a_stream_with_an_interval_keeps_running(spark, odd_tables, tmp_path):
         assert stream.isActive and edits.element_state(target).read().count() == 1
     finally:
         stream.stop()
+
+
+def test_waiting_edges_are_left_alone_until_their_missing_end_arrives(spark, tmp_path, monkeypatch):
+    arrivals, target = tmp_path / "graph_csv_records.parquet", StreamTarget(spark, str(tmp_path / "target"))
+    arrivals.mkdir()
+    dangling = [(n, "admin_edges.csv", f"1,{n},A") for n in range(500)]
+    for n, batch in enumerate([dangling, [(500, "admin_nodes.csv", "7,,4,")], [(501, "admin_nodes.csv", "1,,2,")]]):
+        pq.write_table(arrow_table("graph_csv_records", batch), arrivals / f"{n}.parquet")
+        written = scratch_writes(monkeypatch)
+        graph = named_queries()["stream_graph_upsert"](spark, str(tmp_path), target)
+        assert max(rows for _, rows in written) <= 2 * len(batch)
+    assert_same_rows(graph.where("kind = 'HAS_CHILD'").select("id", "target_id"), [(1, 1), (1, 7)])
+
+
+def test_a_batch_reads_only_the_ranges_of_nodes_that_it_touches(spark, tmp_path):
+    nodes = [{"id": n << 30, "version_no": 2, "tags": {}} for n in range(3)]
+    data, target = write_folder(tmp_path, osm_nodes=nodes), StreamTarget(spark, str(tmp_path / "target"))
+    (tmp_path / "osm_changes.parquet").mkdir()
+    for version, expected in ((1, []), (3, [(0, 3)])):
+        change = {"change_id": version, "element_type": "node", "element_id": 0, "version_no": version}
+        rows = arrow_table("osm_changes", [change | {"change_kind": "modify", "tags": {"place": "town"}}])
+        pq.write_table(rows, tmp_path / "osm_changes.parquet" / f"{version}.parquet")
+        places = named_queries()["stream_place_upserts"](spark, data, target)
+        assert_same_rows(places.select("id", "version_no"), expected)
+        others = [*tmp_path.glob("target/node_versions/*/key_range=[1-9]*/part-*"), tmp_path / "osm_nodes.parquet"]
+        assert len(others) == 3
+        for path in others:
+            path.write_text("deliberately corrupted for the test, so that reading it would fail")
+
+
+def test_state_goes_to_disk_unless_the_session_chose_a_store(spark, tmp_path):
+    (key, on_disk), _ = STATE_ON_DISK.items()
+    stream, target = spark.readStream.format("rate").load(), StreamTarget(spark, str(tmp_path))
+    with settings(spark, {key: "chosen.Provider"}):
+        target.writer(stream)
+        assert spark.conf.get(key) == "chosen.Provider"
+        spark.conf.unset(key)
+        target.writer(stream)
+        assert spark.conf.get(key) == on_disk
