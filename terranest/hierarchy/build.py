@@ -98,8 +98,9 @@ def cities(links: DataFrame, mirror: CityMirror = MIRROR_CAPITAL) -> DataFrame:
 
 
 def unit_chains(links: DataFrame, mirror: CityMirror = MIRROR_CAPITAL) -> DataFrame:
-    """One row per kept unit and distinct chain of recorded ancestors, from ``parent_links``.
+    """One row per kept unit and chain of ancestors, from ``parent_links``.
 
+    A bloc records no municipality, so chains that differ only there give it identical rows.
     Rows climb from the bottom and each level joins them on the way, so every link is used once.
     """
     rows = _linked(links, DEEPEST_FIRST[0])
@@ -107,7 +108,7 @@ def unit_chains(links: DataFrame, mirror: CityMirror = MIRROR_CAPITAL) -> DataFr
         units = cities(links, mirror).drop("is_mirror") if level == CITY else _linked(links, level)
         rows = stack([_under(rows, units, level), units])
     rows = stack([rows, _linked(links, PROVINCE), links.where(at_level(COUNTRY)).drop("parent_id")])
-    return rows.select("hierarchy_level", "id", "name", *map(_if_recorded, ANCESTOR_COLUMNS)).distinct()
+    return rows.select("hierarchy_level", "id", "name", *map(_if_recorded, ANCESTOR_COLUMNS))
 
 
 def build_hierarchy(boundaries: DataFrame, mirror: CityMirror = MIRROR_CAPITAL) -> DataFrame:

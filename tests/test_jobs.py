@@ -105,6 +105,11 @@ def test_a_real_city_can_displace_the_mirror(spark):
     assert_same_rows(chains.where("hierarchy_level = 7").select("id", "city_id"), [(30, 21), (31, 20)])
 
 
+def test_a_bloc_under_two_municipalities_has_two_identical_rows(spark):
+    chains = build_hierarchy(boundaries(spark, (33, 7, "Twin", (0, 0, 10, 10))))
+    assert_same_rows(chains.where("id = 60"), [(10, 60, "bloc 1", 50, 40, None, 10, 10, 1)] * 2)
+
+
 def test_strict_mode_fails_on_null_or_repeated_keys(spark):
     keys = frame(spark, "table_name string, id bigint", [("city", 1), ("province", 1), ("road", None), ("city", 1)])
     assert_same_rows(key_violations(keys), [("city", 1, 2), ("road", None, 1)])
