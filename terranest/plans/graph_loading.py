@@ -1,18 +1,32 @@
 """Graph: a release becomes four CSV files, and those become vertex and edge tables."""
 
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
 from terranest.graph import model
+from terranest.graph.audit import record_outcomes
 from terranest.graph.export import graph_records
+from terranest.operators.joins import stack
+from terranest.runtime.scratch import materialise, materialise_only
+from terranest.sources.csv_records import with_line_numbers
 from terranest.sources.graph_csv import (
     ADMIN_EDGES,
     ADMIN_NODES,
+    GRAPH_FILES,
     ROAD_ADMIN_EDGES,
     ROADS,
     GraphRecords,
+    good_records,
+    parse_records,
+    read_file,
     read_graph_csv,
     write_graph_csv,
 )
 from terranest.sources.tables import Release, read_table, write_tables
 
+log = logging.getLogger(__name__)
+
 
 def export_graph(release: Release, csv_folder: str) -> GraphRecords:
     """Replace the four CSV outputs in ``csv_folder``, and return their records as read back."""
@@ -37,6 +51,27 @@ def load_graph(records: GraphRecords, target: str, latest_unit: str = "sequence"
     return model.Graph.read(spark, target)
 
 
+def load_audited(spark: SparkSession, csv_folder: str, target: str) -> DataFrame:
+    """Replace the graph in ``target`` with that of files written by others, and return their ``record_outcomes``.
+
+    Later lines win. Bad and dangling records are counted in the log and replace the table
+    ``quarantined_records``, with their file, line and text. Lines run on through the parts of a file.
+    """
+
+    def load() -> DataFrame:
+        records = with_line_numbers(stack(read_file(spark, csv_folder, file) for file in GRAPH_FILES), per="file_name")
+        graph = load_graph(good_records(records), target)
+        outcomes = materialise(record_outcomes(materialise(parse_records(records)), graph))
+        refused = outcomes.where("outcome IN ('bad', 'dangling')")
+        texts = records.withColumnRenamed("record_id", "line_no")
+        write_tables({"quarantined_records": refused.join(texts, ["file_name", "line_no"])}, target)
+        for file_name, outcome, count in sorted(refused.groupBy("file_name", "outcome").count().collect()):
+            log.warning("%s: skipped %d %s records", file_name, count, outcome)
+        return outcomes
+
+    return materialise_only(spark, load)
+
+
 def refresh_graph(release: Release, csv_folder: str, target: str) -> model.Graph:
     """Export a release and load the files. If the export fails, the stored graph is not touched.
 

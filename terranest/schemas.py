@@ -15,6 +15,7 @@ def _ids(columns: list[str]) -> str:
     return "".join(f", {column} bigint" for column in columns)
 
 
+_BOUNDARY = f"id bigint, hierarchy_level int, name string, tags {TAGS}, geom {GEOM}"
 _UNIT = f"id bigint, name string, hierarchy_level int, geom {GEOM}"
 _ROAD = f"id bigint, name string, ref string, highway string, geom {GEOM}" + _ids(UNIT_COLUMNS)
 
@@ -28,7 +29,8 @@ TABLES = {
         "edited_at timestamp, received_at timestamp, uid bigint, lon double, lat double, "
         f"refs array<bigint>, members {MEMBERS}, tags {TAGS}"
     ),
-    "osm_boundaries": f"id bigint, hierarchy_level int, name string, tags {TAGS}, geom {GEOM}",
+    "osm_boundaries": _BOUNDARY,
+    "traced_boundaries": _BOUNDARY,
     "osm_places": f"id bigint, place string, name string, tags {TAGS}, geom {GEOM}",
     "osm_roads": f"id bigint, highway string, name string, ref string, tags {TAGS}, geom {GEOM}",
     **{level.table: _UNIT + _ids([up.id_column for up in level.ancestors]) for level in LEVELS},
@@ -39,12 +41,14 @@ TABLES = {
     "address_units_flat": "locality_id bigint, label string",
     "admin_units": _UNIT + _ids(ANCESTOR_COLUMNS),
     "admin_roads": _ROAD,
+    "quarantined_units": _UNIT + _ids(ANCESTOR_COLUMNS),
     "address_requests": (
         "request_id bigint, app_id bigint, requested_at timestamp, received_at timestamp, "
         "province string, city string, neighborhood string, locality string, street string, "
         "free_text string, lon double, lat double, confirmed_locality_id bigint"
     ),
     "graph_csv_records": "record_id bigint, file_name string, record_text string",
+    "quarantined_records": "file_name string, line_no bigint, outcome string, record_text string",
     "admin_vertices": "id bigint, name string, hierarchy_level int, type string, labels array<string>",
     "road_vertices": "id bigint, name string, ref string, highway string",
     "has_child_edges": "parent_id bigint, child_id bigint, type string",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from terranest.functions.fragments import computed_once
 from terranest.operators.joins import stack
 from terranest.runtime.parallel import run_together
+from terranest.sources.csv_records import BYTES_PER_TASK, FIELD, read_records
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Possessive repeats keep the match linear and off the stack, however long a field is.
-_FIELD = r'("(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _UNQUOTED_FIELDS = f"""transform(
-    regexp_extract_all(concat(record_text, ','), r'{_FIELD},', 1),
+    regexp_extract_all(concat(record_text, ','), r'{FIELD},', 1),
     field -> IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field))"""
 
 
@@ -111,10 +110,7 @@ def parse_records(records: DataFrame, of_files: Sequence[GraphFile] = GRAPH_FILE
 
 def good_records(records: DataFrame) -> GraphRecords:
     """The ``ok`` records as one typed table per file. ``sequence`` is the order of writing."""
-    return {
-        file: parse_records(records, [file]).where("status = 'ok'").selectExpr(*file.columns, "record_id AS sequence")
-        for file in GRAPH_FILES
-    }
+    return {file: _good_records(records, file) for file in GRAPH_FILES}
 
 
 def write_graph_csv(records: GraphRecords, folder: str) -> None:
@@ -127,21 +123,14 @@ def write_graph_csv(records: GraphRecords, folder: str) -> None:
     run_together(records[ROADS].sparkSession, [functools.partial(write, file) for file in GRAPH_FILES])
 
 
-def read_graph_csv(spark: SparkSession, folder: str) -> GraphRecords:
-    """The four files, or folders of part files, as ``good_records`` gives them.
-
-    Repeated headers, and records with the wrong number of fields or without a required value, are
-    skipped. Fields may span lines, so each part file is read by one task.
-    """
+def read_file(spark: SparkSession, folder: str, file: GraphFile, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """One of the files in a folder, or its part files, as the records that ``parse_records`` takes."""
+    return read_records(spark, f"{folder}/{file.name}", bytes_per_task).withColumn("file_name", F.lit(file.name))
 
-    def read(file: GraphFile) -> DataFrame:
-        reader = spark.read.schema(", ".join(f"{field} string" for field in file.header))
-        text = reader.options(**_CSV_OPTIONS, multiLine=True, mode="DROPMALFORMED").csv(f"{folder}/{file.name}")
-        columns = (f"{_typed(field, RECORD_TYPES[c])} AS {c}" for field, c in zip(file.header, file.columns))
-        sequence = "struct(_metadata.file_name, monotonically_increasing_id() AS position) AS sequence"
-        return text.selectExpr(*columns, sequence).where(_is_complete(file))
 
-    return {file: read(file) for file in GRAPH_FILES}
+def read_graph_csv(spark: SparkSession, folder: str) -> GraphRecords:
+    """The four files, or folders of part files, as ``good_records`` gives them: without headers and bad records."""
+    return {file: _good_records(read_file(spark, folder, file), file) for file in GRAPH_FILES}
 
 
 def record_listing(records: GraphRecords) -> DataFrame:
@@ -150,6 +139,10 @@ def record_listing(records: GraphRecords) -> DataFrame:
     return rows.select("file_name", *RECORD_TYPES)
 
 
+def _good_records(records: DataFrame, file: GraphFile) -> DataFrame:
+    return parse_records(records, [file]).where("status = 'ok'").selectExpr(*file.columns, "record_id AS sequence")
+
+
 def _typed(text: str, data_type: str) -> str:
     if data_type == "string":
         return f"IF({text} = '', NULL, {text})"
@@ -157,7 +150,7 @@ def _typed(text: str, data_type: str) -> str:
 
 
 def _is_well_formed(file: GraphFile) -> str:
-    fields = ",".join([_FIELD] * len(file.header))
+    fields = ",".join([FIELD] * len(file.header))
     return rf"record_text RLIKE r'\A{fields}\z'"
 
 
