@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terranest.addresses import geocoding, lookup, options, spelling, validation, views
 from terranest.addresses.patterns import FORM_FIELDS
+from terranest.addresses.positions import geocode_forms
 from terranest.sources.tables import Release, read_roads, read_table, read_units
 
 
@@ -68,6 +69,11 @@ def similar_locality_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.similar_locality_names(read_units(spark, data_dir))
 
 
+def geocode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position of each submitted form: on its street, or else in the deepest unit that it identifies."""
+    return geocode_forms(read_table(spark, data_dir, "address_requests"), Release.read(spark, data_dir))
+
+
 def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit of every level that holds each submitted position."""
     return geocoding.reverse_geocode(_requests(spark, data_dir), read_units(spark, data_dir))

@@ -16,6 +16,11 @@ def hierarchy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuilds.hierarchy_changes(*_map_and_edits(spark, data_dir))
 
 
+def unit_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit that takes the place of each one that the feed removes."""
+    return rebuilds.removed_units(*_map_and_edits(spark, data_dir))
+
+
 def _map_and_edits(spark: SparkSession, data_dir: str) -> tuple[Elements, DataFrame]:
     elements = Elements.read(spark, data_dir)
     return elements, feed.effective_changes(elements, read_table(spark, data_dir, "osm_changes"))

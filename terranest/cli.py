@@ -11,9 +11,8 @@ from pyspark.sql import SparkSession
 from terranest.catalog import PACKAGES, named_queries
 from terranest.hierarchy.build import MIRROR_CAPITAL, CityMirror
 from terranest.hierarchy.checks import KeyViolationError
-from terranest.plans import checking, graph_loading, importing, publishing, rebuilding, updating, workflow
+from terranest.plans import checking, cleaning, graph_loading, importing, publishing, rebuilding, updating, workflow
 from terranest.runtime.session import build_session
-from terranest.sources.graph_csv import read_graph_csv
 from terranest.sources.pbf import read_extract
 from terranest.sources.tables import Features, Release, read_table, register_tables
 from terranest.streaming.target import StreamTarget
@@ -56,8 +55,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load four graph CSV files into the graph tables."""
-    graph_loading.load_graph(read_graph_csv(spark, args.csv), args.target)
+    """Load four graph CSV files into the graph tables, and quarantine the records that they cannot take."""
+    graph_loading.load_audited(spark, args.csv, args.target)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,6 +64,11 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     checking.check(read_table(spark, args.raw, "osm_boundaries"), Release.read(spark, args.release), sys.stdout)
 
 
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a release anew with one row per id and one consistent chain of ancestors each."""
+    cleaning.clean_release(Release.read(spark, args.release), args.target)
+
+
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the eight domain tables into a database of the catalog."""
     publishing.copy_domain_tables(Release.read(spark, args.release), args.database, args.location)
@@ -126,11 +130,8 @@ def _mirror(args: argparse.Namespace) -> CityMirror:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="terranest", description=__doc__)
-    parser.add_argument(
-        "--conf", action="append", default=[], type=lambda s: s.split(
-            "=", 1
-        ), metavar="KEY=VALUE", help="a Spark setting"
-    )
+    setting = {"type": lambda text: text.split("=", 1), "metavar": "KEY=VALUE", "help": "a Spark setting"}
+    parser.add_argument("--conf", action="append", default=[], **setting)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(run, *paths: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
@@ -158,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         mirroring.add_argument("--mirror-all", action="store_true", help="mirror provinces whatever their name")
         mirroring.add_argument("--only-if-missing", action="store_true", help="mirror no province that has a city")
     command(_check, "raw", "release")
+    command(_clean, "release", "target")
     command(_export, "release", "csv")
     command(_load, "csv", "target")
     command(_copy, "release", "database").add_argument("--location", help="the folder of a new database")

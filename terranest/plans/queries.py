@@ -13,9 +13,10 @@ from terranest.changes.rebuilds import feature_changes
 from terranest.extract.features import feature_listing
 from terranest.functions.geometry import BOX, ring_count, vertex_count
 from terranest.functions.text import element_as_text
+from terranest.hierarchy.mending import release_changes
 from terranest.levels import ANCESTOR_COLUMNS, UNIT_COLUMNS
 from terranest.operators.joins import stack
-from terranest.plans import checking, graph_loading, importing, publishing, rebuilding, updating, workflow
+from terranest.plans import checking, cleaning, graph_loading, importing, publishing, rebuilding, updating, workflow
 from terranest.runtime.parallel import run_together
 from terranest.runtime.scratch import scratch_path
 from terranest.sources.graph_csv import good_records, record_listing
@@ -64,6 +65,12 @@ def check_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return checking.check(read_table(spark, data_dir, "osm_boundaries"), Release.read(spark, data_dir))
 
 
+def clean_release(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Mend the folder's release so that its keys and links hold; one row per stored unit and road."""
+    release = Release.read(spark, data_dir)
+    return release_changes(release, cleaning.clean_release(release, target or scratch_path(spark, "release")))
+
+
 def copy_domain_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Copy the folder's release into the database named ``target``; one row per copied row."""
     database = (target,) if target else (f"release_{uuid.uuid4().hex}", scratch_path(spark, "database"))
