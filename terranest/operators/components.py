@@ -32,7 +32,7 @@ def _leaders(edges: DataFrame, edges_per_task: int, fewest_tasks: int = 1, seed:
     both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
     edges, count = materialise_counting(both_ways.distinct())
     tasks = max(count // edges_per_task + 1, fewest_tasks)
-    in_ranges = edges.repartitionByRange(tasks, "src", "dst")
+    in_ranges = edges.repartitionByRange(tasks, "src", "dst") if tasks > 1 else edges.coalesce(1)
     groups = materialise(in_ranges.mapInArrow(partial(_merge_connected, seed=seed), "vertex bigint, leader bigint"))
     if tasks == 1:
         return groups
