@@ -7,7 +7,7 @@ per class and nothing from any other task, so the tokens are never shuffled.
 
 import functools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,15 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from terranest.llm.batches import map_portions, repeatable
+from terranest.llm.batches import map_portions, repeatable, whole_text
 
 _NUMBERS = ("doc_id", "doc_tokens", "start", "length", "sequence_id", "offset", "size_class")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
 
-def pack(documents: DataFrame, capacity: int = 4096, classes: int = 64, slack: int = 8, id_bytes: int = 4) -> DataFrame:
+def pack(
+    documents: DataFrame,
+    capacity: int = 4096,
+    classes: int = 64,
+    slack: int = 8,
+    id_bytes: int = 4,
+    encode: Callable[[pa.Array], pa.Array] | None = None,
+) -> DataFrame:
     """Cut documents (``doc_id``, packed ``ids``) into pieces and give each a place in a sequence.
 
+    With ``encode``, the documents have a ``text`` instead, which the packing task itself turns into ids.
+
     Returns a row per piece: ``doc_id``, ``doc_tokens``, the ``start`` and ``length`` of its ``ids``
     in the document, its ``sequence_id`` and its gapless ``offset`` there, and that sequence's
     ``size_class``. Sequence ids are unique but not consecutive.
@@ -39,15 +48,16 @@ def pack(documents: DataFrame, capacity: int = 4096, classes: int = 64, slack: i
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    rows = documents.select(F.col("doc_id").cast("bigint"), "ids")
-    run = functools.partial(_pack_task, capacity=capacity, classes=classes, slack=slack, id_bytes=id_bytes)
-    return map_portions(repeatable(rows), "ids", run, from_arrow_schema(_PIECES))
+    content = whole_text("text") if encode else F.col("ids")
+    rows = repeatable(documents.select(F.col("doc_id").cast("bigint"), content.alias("content")))
+    sizes = {"capacity": capacity, "classes": classes, "slack": slack, "id_bytes": id_bytes}
+    return map_portions(rows, "content", functools.partial(_pack_task, encode, **sizes), from_arrow_schema(_PIECES))
 
 
-def _pack_task(batches: Iterator[pa.RecordBatch], **sizes: int) -> Iterator[pa.RecordBatch]:
+def _pack_task(encode: Callable | None, batches: Iterator[pa.RecordBatch], **sizes: int) -> Iterator[pa.RecordBatch]:
     packer = _Packer(TaskContext.get().partitionId() << 32, **sizes)
-    for batch in batches:
-        for doc_id, ids in zip(*batch.to_pydict().values()):
+    for doc_ids, content in (batch.columns for batch in batches):
+        for doc_id, ids in zip(doc_ids.to_pylist(), (encode(content) if encode else content).to_pylist()):
             packer.add(doc_id, ids or b"")
         yield packer.take_placed()
     packer.finish()

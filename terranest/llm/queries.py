@@ -12,7 +12,7 @@ from terranest.llm.language import LanguageModel
 from terranest.llm.licences import scan_licences
 from terranest.llm.neighbours import NeighbourIndex
 from terranest.llm.packing import pack
-from terranest.llm.tokens import token_ids, vocabulary_file
+from terranest.llm.tokens import Encoder, token_ids, vocabulary_file
 from terranest.runtime.parallel import spread
 from terranest.runtime.scratch import scratch_path
 
@@ -35,8 +35,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     """The pieces of ``packing.pack``, ids included, for documents that are still text."""
-    ids = token_ids("text", vocabulary_file(WORD_TOKENIZER), END_OF_DOCUMENT)
-    return pack(documents.select("doc_id", ids.alias("ids")))
+    return pack(documents, encode=Encoder(vocabulary_file(WORD_TOKENIZER), END_OF_DOCUMENT).encode)
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

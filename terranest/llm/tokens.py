@@ -42,12 +42,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 def token_ids(text: Column | str, tokenizer_file: Path | str, end_id: int, id_bytes: int = 4) -> Column:
-    """The ids of a text without added special tokens, then ``end_id``, in ``id_bytes`` (2 or 4) each.
-
-    A null or empty text is ``end_id`` alone. The file is read here and travels with the job.
-    """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, np.dtype(f"<u{id_bytes}"))
-    return bulky_column(encoder.encode, "binary", whole_text(text))
+    """The column of a text's ids, as an ``Encoder`` gives them. A null or empty text is ``end_id`` alone."""
+    return bulky_column(Encoder(tokenizer_file, end_id, id_bytes).encode, "binary", whole_text(text))
 
 
 class _Remembered:
@@ -64,12 +60,16 @@ class _Remembered:
         return self._ids.take(coded.indices[known:])
 
 
-class _Encoder:
-    """One task's tokenizer. If no token depends on its neighbours, each distinct word is encoded only once."""
+class Encoder:
+    """A tokenizer that is read here and travels with the job.
+
+    If no token depends on the words beside it, a task encodes each distinct word only once.
+    """
 
-    def __init__(self, definition: str, end_id: int, id_type: np.dtype):
-        self._definition, self._end_id, self._id_type = definition, end_id, id_type
-        steps = json.loads(definition)
+    def __init__(self, tokenizer_file: Path | str, end_id: int, id_bytes: int = 4):
+        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._end_id, self._id_type = end_id, np.dtype(f"<u{id_bytes}")
+        steps = json.loads(self._definition)
         self._by_word = (
             steps["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
             and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_PRE_TOKENIZERS}
@@ -77,6 +77,7 @@ class _Encoder:
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text without added special tokens, then ``end_id``, in ``id_bytes`` (2 or 4) each."""
         ids = self._encode_by_word(texts) if self._by_word else self._encode_texts(texts)
         return pc.binary_join_element_wise(ids, self._packed([[self._end_id]])[0], b"")
 
