@@ -12,7 +12,7 @@ from terranest.llm.set_join import BLOCK_ROWS, join_sets
 from terranest.llm.words import hash_words, mix, spaced_words
 from terranest.operators.ranking import top_per_group
 from terranest.runtime.arrays import offsets_of, ranges
-from terranest.runtime.scratch import materialise
+from terranest.runtime.scratch import materialise_only
 
 
 def jaccard_join(
@@ -40,17 +40,20 @@ def drop_near_duplicates(
 
     Of rows that agree in both id and text, one stays.
     """
-    features = functools.partial(shingles, length=words)
-    joined = join_sets(documents, features, threshold, count_links=False, block_rows=block_rows)
     any_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id")
-    leaders = joined.where("doc_id <=> component_id AND identity = component_identity").select(any_id, "identity")
+
+    def leaders() -> DataFrame:
+        features = functools.partial(shingles, length=words)
+        joined = join_sets(documents, features, threshold, count_links=False, block_rows=block_rows)
+        leading = joined.where("doc_id <=> component_id AND identity = component_identity")
+        return leading.select(any_id, "identity").distinct()
 
     # The columns travel under numbers, so that their own names clash with nothing.
     numbered = [f"_{number}" for number in range(len(documents.columns))]
     keyed = documents.select(any_id, row_identity(), "*").toDF("id", "identity", *numbered)
     others = [F.col(number).cast("string") for number, name in zip(numbered, documents.columns) if name != "text"]
     once = top_per_group(keyed, ["id", "identity"], others, 1)
-    kept = once.join(materialise(leaders.distinct()), ["id", "identity"], "semi")
+    kept = once.join(materialise_only(documents.sparkSession, leaders), ["id", "identity"], "semi")
     return kept.select(numbered).toDF(*documents.columns)
 
 

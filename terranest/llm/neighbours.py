@@ -44,8 +44,8 @@ class NeighbourIndex:
         def build_shard(rows: pa.Table) -> pa.Table:
             return _build_shard(rows, degree, width)
 
-        dealt = usable.distinct().withColumn("shard", F.expr(f"pmod(hash(vec_id, vector), {shards})"))
-        grouped = dealt.repartitionById(shards, "shard").groupBy("shard", "dimension")
+        dealt = usable.withColumn("shard", F.expr(f"pmod(hash(vec_id, vector), {shards})"))
+        grouped = dealt.repartitionById(shards, "shard").distinct().groupBy("shard", "dimension")
         return cls(materialise(grouped.applyInArrow(build_shard, _NODES)))
 
     def search(self, queries: DataFrame, count: int, width: int = 128) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terranest.llm import byte_bpe, shards, toxicity, warc
+from terranest.llm import byte_bpe, shards, spot_signatures, toxicity, warc
 from terranest.llm.corpus import read_corpus_table
 from terranest.llm.jaccard import jaccard_join
 from terranest.llm.language import LanguageModel
@@ -91,6 +91,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spot_signature_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document among those whose spot signatures have a Jaccard similarity of 0.8."""
+    return spot_signatures.near_duplicates(read_corpus_table(spark, folder, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for each one whose id is divisible by 20."""
     embeddings = read_corpus_table(spark, folder, "embeddings")

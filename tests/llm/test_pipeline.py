@@ -7,23 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from terranest.llm import queries
+from terranest.llm.__main__ import QUERIES
 from terranest.llm.corpus import COLUMNS
 from tests.llm.support import edited, prose, with_clashes
 
-QUERIES = [
-    queries.near_duplicate_groups,
-    queries.packed_pieces,
-    queries.document_licences,
-    queries.document_languages,
-    queries.byte_bpe_round_trip,
-    queries.archive_round_trip,
-    queries.training_shards,
-    queries.toxicity_scores,
-    queries.nearest_embeddings,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     rng = random.Random(1)
@@ -50,7 +37,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert tokens.keys() == clean.keys() and sum(piece.length for piece in pieces) == sum(tokens.values())
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_no_rows_give_no_rows(spark, tiny_dir, tmp_path, query):
     for name in COLUMNS:
         pq.write_table(pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
