@@ -3,7 +3,7 @@
 Each word of a text is taken to come from one language, in proportions that are the text's own, and
 each language spells words by a model of byte n-grams. Expectation-maximisation finds the
 proportions. Languages join a text's set one at a time, while they raise its likelihood by more
-than a penalty.
+than a penalty. Words that no language spells better than chance does count as undetermined.
 """
 
 import dataclasses
@@ -28,7 +28,8 @@ MOST_LANGUAGES = 256
 _ORDER = 4
 _BUCKET_BITS = 18
 _SMOOTHING = 4.0
-# Names and noise belong to no language, so one word counts against a language by at most this log-likelihood.
+_CHANCE_OF_BYTE = 1 / 64
+# Names and loans turn up in any language, so one word counts against a language by at most this log-likelihood.
 _STRONGEST_WORD = 8.0
 _TOLERANCE = 1e-3
 _RESULT = "lang string, score double, mixture map<string, double>"
@@ -44,7 +45,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, documents: DataFrame) -> Self:
         """Count the n-grams of every ``text`` that has a ``lang``. Raises ``ValueError`` over ``MOST_LANGUAGES``."""
-        labelled = documents.where(F.col("lang").isNotNull()).select("lang", whole_text("text").alias("text"))
+        labelled = documents.where(F.col("lang") != UNDETERMINED).select("lang", whole_text("text").alias("text"))
         if labelled.select("lang").distinct().count() > MOST_LANGUAGES:
             raise ValueError(f"a model of more than {MOST_LANGUAGES} languages is too large to send to every task")
         counted = map_portions(labelled, "text", _count_grams, "lang string, bucket bigint, n double")
@@ -62,33 +63,35 @@ class LanguageModel:
         the languages left out explains the text. A further language must gain ``penalty`` plus
         half the logarithm of the number of words. Ties go to the first language by name.
 
+        A text in a language that was not learned gets the nearest one, with a score near 0 and its
+        words under ``und`` in the mixture.
+
         A text that is null or has no letter is ``und`` with score 0, and so is every text if the
         model has learned no language. Each row stands alone.
         """
         return per_text(functools.partial(self._identify_portion, penalty=penalty), _RESULT, text)
 
     def _identify_portion(self, texts: pa.Array, penalty: float) -> pa.Array:
-        parts = text_portions(texts, 8 * PORTION_BYTES // max(len(self.languages), 1))
+        parts = text_portions(texts, 8 * PORTION_BYTES // (len(self.languages) + 1))
         return pa.concat_arrays([self._identify(texts[rows], penalty) for rows in parts])
 
     def _identify(self, texts: pa.Array, penalty: float) -> pa.Array:
         words = letter_words(texts)
         sizes = words.value_lengths().to_numpy()
-        shares, scores = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        shares, scores = np.zeros((len(texts), len(self.languages) + 1)), np.zeros(len(texts))
         main = np.full(len(texts), len(self.languages))
         worded = (sizes > 0) & pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         if self.languages and worded.any():
-            coded = words.flatten().dictionary_encode()
+            coded = words.filter(worded).flatten().dictionary_encode()
             likelihoods = self._likelihoods(coded.dictionary).take(coded.indices.to_numpy(), axis=1)
-            found, scores[worded] = select_mixtures(likelihoods, sizes[worded], penalty)
-            shares[worded], main[worded] = found.T, found.argmax(axis=0)
+            shares.T[:, worded], main[worded], scores[worded] = select_mixtures(likelihoods, sizes[worded], penalty)
         names = pa.array([*self.languages, UNDETERMINED])
         offsets = offsets_of(np.count_nonzero(shares, axis=1)).astype(np.int32)
         mixtures = pa.MapArray.from_arrays(offsets, names.take(np.nonzero(shares)[1]), shares[shares > 0])
         return pa.StructArray.from_arrays([names.take(main), scores, mixtures], ["lang", "score", "mixture"])
 
     def _likelihoods(self, words: pa.Array) -> np.ndarray:
-        """Languages by words: how likely each spells each, relative to the language that does so best."""
+        """Languages, then chance, by words: how likely each spells each, relative to the one that does so best."""
         buckets, offsets = _grams(words)
         chances = np.float32(1 / 256)
         contexts = self.counts.sum(axis=1, keepdims=True) / _ORDER
@@ -98,6 +101,7 @@ class LanguageModel:
             contexts = np.roll(seen, 1, axis=1)
         chances[:, offsets[:-1]] = 1
         logarithms = np.add.reduceat(np.log(np.maximum(chances, 1e-30)), offsets[:-1], axis=1)
+        logarithms = np.vstack([logarithms, (np.diff(offsets) - 1) * np.log(_CHANCE_OF_BYTE)], dtype=np.float32)
         return np.exp(np.maximum(logarithms - logarithms.max(axis=0), -_STRONGEST_WORD))
 
 
@@ -111,8 +115,11 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     return documents.where(model.identify("text").score >= min_score)
 
 
-def select_mixtures(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The shares (languages by texts) and scores of texts whose words' ``likelihoods`` lie in runs of ``sizes``."""
+def select_mixtures(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:
+    """The shares (languages by texts), main languages and scores of texts whose words lie in runs of ``sizes``.
+
+    The last row of the ``likelihoods`` is that of chance, which is never the main language.
+    """
     starts, texts = offsets_of(sizes)[:-1], np.arange(len(sizes))
     alone = np.add.reduceat(np.log(likelihoods), starts, axis=1, dtype=float)
     shares, best = np.eye(len(likelihoods))[:, alone.argmax(axis=0)], alone.max(axis=0)
@@ -129,8 +136,9 @@ def select_mixtures(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float)
         growing = growing[better]
         shares[:, growing], best[growing] = tried[:, better], reached[better]
 
-    lead = np.minimum(alone - alone[shares.argmax(axis=0), texts], 50)
-    return shares, shares.max(axis=0) / (1 + np.exp(lead).sum(axis=0, where=shares == 0))
+    main = np.where(shares[:-1].any(axis=0), shares[:-1].argmax(axis=0), alone[:-1].argmax(axis=0))
+    lead = np.minimum(alone - alone[main, texts], 50)
+    return shares, main, shares[main, texts] / (1 + np.exp(lead).sum(axis=0, where=shares == 0))
 
 
 def _maximise(

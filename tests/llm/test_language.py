@@ -59,14 +59,21 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert found[: len(ODD_TEXTS)] == found[len(ODD_TEXTS) :]
     for text, (language, score, mixture) in zip(ODD_TEXTS, found):
         if any(map(str.isalpha, text or "")):
-            assert language in SYLLABLES and 0 < score <= 1
+            assert language in SYLLABLES and 0 <= score <= 1 and sum(mixture.values()) == pytest.approx(1)
         else:
             assert (language, score, mixture) == ("und", 0, {})
-    documents = corpus(spark, [None, "42", "kalo mine ruka", "́"])
-    assert identify(spark, model, ["́"])[0].lang == "und"
+    documents = corpus(spark, [None, "42", "kalo mine ruka", "\u0301"])
+    assert [found.lang for found in identify(spark, model, ["\u0301 \u0301", "цажи", "kalo"])] == ["und", "cc", "aa"]
     assert keep_identified(documents, model).collect() == documents.where("doc_id = 2").collect()
 
 
+def test_an_unknown_language_scores_low_and_has_its_own_share(spark, model):
+    greek = prose(random.Random(5), 60, "κα λη με ρα")
+    alone, mixed = identify(spark, model, [greek, f"{greek} {prose(random.Random(6), 40, SYLLABLES['aa'])}"])
+    assert alone.lang in SYLLABLES and (alone.score, alone.mixture) == (0, {"und": 1})
+    assert mixed.lang == "aa" and mixed.mixture == pytest.approx({"aa": 0.4, "und": 0.6}, abs=0.02)
+
+
 def test_a_model_without_languages_keeps_what_has_letters(spark):
     documents = corpus(spark, ["text", "42"], lang=[None, None])
     model = LanguageModel.fit(documents)
