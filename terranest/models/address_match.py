@@ -18,13 +18,17 @@ from terranest.functions.text import folded_words
 from terranest.models.classifier import split
 from terranest.operators.edit_distance import closest_spellings
 from terranest.operators.joins import skew_safe_join
-from terranest.runtime.scratch import materialise, materialise_measuring
+from terranest.runtime.scratch import materialise, materialise_measuring, materialise_only
 
 _SHORTEST_CORRECTED = 4
 
 
 def predict_localities(requests: DataFrame, units: DataFrame) -> DataFrame:
     """``request_id``, ``split``, ``label``, ``predicted`` and ``confidence`` for each request with an address."""
+    return materialise_only(requests.sparkSession, lambda: _predictions(requests, units))
+
+
+def _predictions(requests: DataFrame, units: DataFrame) -> DataFrame:
     folded = {field: F.array_join(folded_words(field), " ") for field in FORM_FIELDS}
     chains = materialise(name_chains(address_units(units)).withColumns(folded))
 
@@ -42,7 +46,7 @@ def predict_localities(requests: DataFrame, units: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-confidence, locality_id AS predicted, confidence)) AS best"))
         .select("request_id", "best.predicted", "best.confidence")
     )
-    return materialise(typed.select("request_id", "split", "label").join(best, "request_id", "left"))
+    return typed.select("request_id", "split", "label").join(best, "request_id", "left")
 
 
 def _mentions(typed: DataFrame, chains: DataFrame) -> DataFrame:

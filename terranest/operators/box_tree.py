@@ -152,7 +152,10 @@ class _BoxTree:
         height = 0
         while FAN_OUT ** (height + 1) < (largest_group or 0):
             height += 1
-        return cls(packed, _levels(packed, height, metric, on), metric, [*on, "_node"])
+        top, *below = [*_levels(packed, height, metric, on), packed]
+        # Without groups every probe meets the same top node, which holds no more than FAN_OUT entries.
+        *levels, leaves = top if on else F.broadcast(top), *below
+        return cls(leaves, levels, metric, [*on, "_node"])
 
     def enter(self, probes: DataFrame) -> DataFrame:
         """Probes at the top node, with their embedded position."""

@@ -30,7 +30,7 @@ ELEMENT_SCHEMA = (
 )
 BYTES_PER_TASK = 16 << 20
 
-_LARGEST_HEADER = 64 << 10
+_USUAL_HEADER, _LARGEST_HEADER = 256, 64 << 10
 _DECODING_ERRORS = (ValueError, IndexError, KeyError, TypeError, zlib.error)
 
 
@@ -107,10 +107,13 @@ def _block_extents(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
     """The offset and size of each block, found by hopping from header to header past the data."""
     offset, end = 0, file.size()
     while offset < end:
-        header_size = int.from_bytes(file.read_at(LENGTH_BYTES, offset))
+        start = file.read_at(_USUAL_HEADER, offset)
+        header_size = int.from_bytes(start[:LENGTH_BYTES])
         if header_size > _LARGEST_HEADER:
             raise ValueError(f"no block starts at byte {offset}")
-        block_type, blob_size = read_blob_header(file.read_at(header_size, offset + LENGTH_BYTES))
+        if len(start) < LENGTH_BYTES + header_size:
+            start = file.read_at(LENGTH_BYTES + header_size, offset)
+        block_type, blob_size = read_blob_header(start[LENGTH_BYTES:][:header_size])
         size = LENGTH_BYTES + header_size + blob_size
         if offset == 0 and block_type != b"OSMHeader":
             raise ValueError("the first block is not a header")

@@ -7,9 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from terranest.changes.feed import ELEMENT_KEY, of_type, winning_change
 from terranest.extract.features import IS_ADMINISTRATIVE, IS_PLACE
 from terranest.operators.joins import skew_safe_join
-from terranest.runtime.scratch import materialise
 from terranest.schemas import LAST_EDIT, MEMBERS, TAGS
-from terranest.sources.tables import table_path
 from terranest.sources.versioned import DELETED, VersionedTable
 from terranest.streaming.target import StreamTarget
 
@@ -19,6 +17,7 @@ _STATE = (
 )
 _PLACES = "id bigint, version_no int, place string, name string, lon double, lat double"
 _PLACE_COLUMNS = ["id", "version_no", "tags.place", "tags.name", "lon", "lat"]
+_WATCHED = "element_id bigint, element_type string, relation_id bigint, admin_level string"
 _ALERTS = (
     "change_id bigint, relation_id bigint, element_type string, element_id bigint, "
     "change_kind string, admin_level string"
@@ -69,21 +68,25 @@ def keep_point_places(changes: DataFrame, nodes: DataFrame, target: StreamTarget
     return target.for_each_batch(states.selectExpr(*_PLACE_COLUMNS, gone), merge)
 
 
-def boundary_alerts(target: StreamTarget) -> DataFrame:
+def boundary_alerts(target: StreamTarget) -> VersionedTable:
     """Each change with each administrative relation that it touches."""
-    return target.spark.read.schema(_ALERTS).parquet(table_path(target.folder, "boundary_alerts"))
+    return target.table("boundary_alerts", _ALERTS, ["change_id", "relation_id"])
 
 
 def keep_boundary_alerts(
     changes: DataFrame, relations: DataFrame, ways: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
-    """Start appending ``boundary_alerts``. What is watched is fixed by the given map."""
-    alerts = (
-        changes.select("change_id", *ELEMENT_KEY, "change_kind")
-        .join(materialise(watched_elements(relations, ways)), ELEMENT_KEY)
-        .dropDuplicates(["change_id", "relation_id"])
-    )
-    return target.writer(alerts).format("parquet").start(table_path(target.folder, "boundary_alerts"))
+    """Start appending ``boundary_alerts``. What is watched is fixed by the map given at the first start."""
+    watched = target.table("watched", _WATCHED, ["element_id", "element_type", "relation_id"], by_range=True)
+    if not watched.exists():
+        watched.replace(watched_elements(relations, ways))
+
+    def append(edits: DataFrame, batch_no: int) -> None:
+        touched = skew_safe_join(edits, watched.read_near(edits.select("element_id")), ELEMENT_KEY)
+        boundary_alerts(target).merge(touched, batch_no)
+
+    edits = changes.select("change_id", *ELEMENT_KEY, "change_kind").dropDuplicates(["change_id"])
+    return target.for_each_batch(edits, append)
 
 
 def watched_elements(relations: DataFrame, ways: DataFrame) -> DataFrame:

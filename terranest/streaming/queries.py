@@ -34,7 +34,7 @@ def stream_boundary_alerts(spark: SparkSession, data_dir: str, target: StreamTar
     target = target or _in_scratch(spark)
     watched = (read_table(spark, data_dir, name) for name in ("osm_relations", "osm_ways"))
     edits.keep_boundary_alerts(read_stream(spark, data_dir, "osm_changes"), *watched, target).awaitTermination()
-    return edits.boundary_alerts(target)
+    return edits.boundary_alerts(target).read()
 
 
 def stream_graph_upsert(spark: SparkSession, data_dir: str, target: StreamTarget | None = None) -> DataFrame:
