@@ -76,8 +76,12 @@ def level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit redrawn so that each level tiles the one above, with what that did to it."""
-    raw = _boundaries(spark, data_dir)
-    return alignment.align_borders(raw, build_hierarchy(raw)).withColumn("outline", multipolygon_text()).drop("geom")
+    return _aligned(_boundaries(spark, data_dir))
+
+
+def align_traced_borders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boundaries that were traced one by one, redrawn without the overlaps and slivers between them."""
+    return _aligned(read_table(spark, data_dir, "traced_boundaries"))
 
 
 def dropped_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +101,9 @@ def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return thinned.select("id", multipolygon_text().alias("outline"), "n_before", vertex_count().alias("n_after"))
 
 
+def _aligned(raw: DataFrame) -> DataFrame:
+    return alignment.align_borders(raw, build_hierarchy(raw)).withColumn("outline", multipolygon_text()).drop("geom")
+
+
 def _boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "osm_boundaries")

@@ -127,7 +127,7 @@ class _World(random.Random):
             for n, geom in enumerate(self.sample(shapes, len(shapes)))
         ]
         boundaries = [unit | {"tags": {}} for unit in self.territories()]
-        return {"osm_boundaries": boundaries, "osm_roads": roads, "osm_places": places}
+        return {"osm_boundaries": boundaries, "traced_boundaries": boundaries, "osm_roads": roads, "osm_places": places}
 
     def way_tags(self) -> dict:
         highway, place = self.maybe(self.choice(CLASSES)), self.maybe(self.choice(PLACES), 0.2)

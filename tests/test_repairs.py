@@ -105,8 +105,9 @@ def test_a_child_reaches_the_sliver_of_its_parent_across_one_of_its_own(spark):
     assert_same_rows([(row["area_after"], len(row["geom"]["parts"])) for row in rows], [(16.0, 1)] * 3)
 
 
-def test_the_size_of_the_boxes_does_not_change_the_result(spark, sample_dir):
-    boundaries = read_table(spark, sample_dir, "osm_boundaries")
+@pytest.mark.parametrize("table", ["osm_boundaries", "traced_boundaries"])
+def test_the_size_of_the_boxes_does_not_change_the_result(spark, sample_dir, table):
+    boundaries = read_table(spark, sample_dir, table)
     small, large = (align_borders(boundaries, build_hierarchy(boundaries), vertices_per_box=n) for n in (400, 4000))
     assert_same_rows(small.drop("geom"), large.drop("geom"))
 
