@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terranest.runtime import files
 from terranest.runtime.arrays import with_columns
 from terranest.runtime.scratch import materialise
 from terranest.runtime.storage import Storage
@@ -37,14 +38,10 @@ def read_records(spark: SparkSession, path: str, bytes_per_task: int = BYTES_PER
     cut = functools.partial(_cut_ranges, storage=Storage.of(spark, path), size=bytes_per_task)
     listing = spark.read.format("binaryFile").load(path).where("length > 0")
     starts = listing.selectExpr("_metadata.file_path", f"explode(sequence(0L, length - 1, {bytes_per_task}L)) AS start")
-    return (
-        starts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        .mapInArrow(cut, _RECORDS)
-        .selectExpr(
-            "struct(path, start, line_no) AS record_id",
-            "n_lines",
-            "make_valid_utf8(string(record_text)) AS record_text",
-        )
+    if tasks := files.size(spark, path) // bytes_per_task:
+        starts = starts.repartition(tasks + 1)
+    return starts.mapInArrow(cut, _RECORDS).selectExpr(
+        "struct(path, start, line_no) AS record_id", "n_lines", "make_valid_utf8(string(record_text)) AS record_text"
     )
 
 

@@ -130,7 +130,11 @@ def read_file(spark: SparkSession, folder: str, file: GraphFile, bytes_per_task:
 
 def read_graph_csv(spark: SparkSession, folder: str) -> GraphRecords:
     """The four files, or folders of part files, as ``good_records`` gives them: without headers and bad records."""
-    return {file: _good_records(read_file(spark, folder, file), file) for file in GRAPH_FILES}
+
+    def read(file: GraphFile) -> DataFrame:
+        return _good_records(read_file(spark, folder, file), file)
+
+    return dict(zip(GRAPH_FILES, run_together(spark, [functools.partial(read, file) for file in GRAPH_FILES])))
 
 
 def record_listing(records: GraphRecords) -> DataFrame:
