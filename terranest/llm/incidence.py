@@ -36,7 +36,7 @@ _HOLDINGS = pa.schema({"holder": pa.int64(), "member": _MEMBER, "shared": pa.int
 _ENTRY = np.dtype([("column", "<u8"), ("frequency", "<f4"), ("weight", "<u4")])
 _ROWS = (
     "row bigint, doc_id bigint, identity bigint, size bigint, shared bigint, "
-    "columns array<bigint>, weights array<bigint>, prefix bigint, cluster bigint"
+    "columns array<bigint>, weights array<bigint>, limits array<bigint>, cluster bigint"
 )
 
 
@@ -49,8 +49,9 @@ def reduced_rows(documents: DataFrame, features: Features, threshold: Fraction)
     """A ``row`` of the matrix for every document: its ``doc_id``, ``identity``, set ``size`` and ``shared`` part.
 
     Its ``columns`` and their ``weights`` come rarest first. They are empty if too little is shared
-    for the document to reach the ``threshold`` with any other. Two rows that reach it have a common
-    column among the first ``prefix`` of each, and most often the same ``cluster``.
+    for the document to reach the ``threshold`` with any other. Its first few columns, the prefix,
+    have ``limits``: the largest size of a set that can reach it with this as the first common
+    column. Rows that reach it most often have the same ``cluster``.
     """
     texts = repeatable(documents.select(F.col("doc_id").cast("bigint"), "text"))
     buckets = tasks_for(texts, INPUT_BYTES_PER_BUCKET)
@@ -164,7 +165,9 @@ def _order_columns(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> It
         # A pair overlaps at most in what lies from its first common column on.
         before = offsets_of(weights)
         from_here = before[offsets[rows + 1]] - before[:-1]
-        may_be_first = from_here * threshold.denominator >= batch["size"].to_numpy()[rows] * threshold.numerator
+        sizes = batch["size"].to_numpy()[rows]
+        in_prefix = from_here * threshold.denominator >= sizes * threshold.numerator
+        limits = from_here * threshold.denominator // threshold.numerator + from_here - sizes
         # Each column finishes after a random time that is shorter the heavier it is, as in weighted min-hashing.
         finishes = -np.log((mix(columns) + 0.5) / 2.0**64) / weights
         clusters, firsts = np.zeros(len(batch), np.uint64), run_starts(rows)
@@ -172,7 +175,7 @@ def _order_columns(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> It
         added = {
             "columns": pa.ListArray.from_arrays(offsets, columns.view(np.int64)),
             "weights": pa.ListArray.from_arrays(offsets, weights),
-            "prefix": np.bincount(rows[may_be_first], minlength=len(batch)),
+            "limits": pa.ListArray.from_arrays(offsets_of(in_prefix)[offsets], limits[in_prefix]),
             "cluster": clusters.view(np.int64),
         }
         yield with_columns(batch.drop_columns("entries"), added)

@@ -82,7 +82,7 @@ def _one_per_twins(rows: DataFrame, least: Fraction) -> DataFrame:
     length_class = F.floor(F.log(max(1 / float(least), 1.05), F.col("size")))
     return counted.join(rows.drop("twins", "first"), "row").select(
         *counted.columns,
-        *("size", "columns", "weights", "prefix"),
+        *("size", "columns", "weights", "limits"),
         F.xxhash64(length_class, "cluster").alias("cluster"),
         F.greatest(F.size("columns") / _COLUMNS_PER_ROW, F.lit(1)).alias("load"),
         F.lit(None).cast("bigint").alias("crowd"),
@@ -119,18 +119,16 @@ def _connect_crowds(classes: DataFrame, least: Fraction, block_rows: int) -> Dat
 
 def _blocks_to_meet(blocked: DataFrame, least: Fraction) -> DataFrame:
     """For each ``row``, the ``others`` of all blocks in which it may find a link that is not known yet."""
-    prefixes = blocked.selectExpr("row", "block", "size", "crowd", "explode(slice(columns, 1, int(prefix))) AS column")
+    prefix = "inline(transform(limits, (most, place) -> struct(columns[place] AS column, most AS most)))"
+    prefixes = blocked.selectExpr("row", "block", "size", "crowd", prefix)
     sole_crowd = "if(count(crowd) = count(*) AND min(crowd) = max(crowd), min(crowd), NULL) AS their_crowd"
     holding = (
         prefixes.groupBy("column", "block")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.expr(sole_crowd))
+        .agg(F.min("size").alias("smallest"), F.max("most").alias("most"), F.expr(sole_crowd))
         .groupBy("column", "their_crowd")
-        .agg(F.collect_list(F.struct("block", "smallest", "largest")).alias("blocks"))
-    )
-    fits = (
-        f"other.block != block AND other.largest * {least.denominator} >= size * {least.numerator}"
-        f" AND size * {least.denominator} >= other.smallest * {least.numerator}"
+        .agg(F.collect_list(F.struct("block", "smallest", "most")).alias("blocks"))
     )
+    fits = "other.block != block AND other.smallest <= most AND size <= other.most"
     return (
         skew_safe_join(prefixes, holding, "column")
         .where("(crowd = their_crowd) IS NOT TRUE")

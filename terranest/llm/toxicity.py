@@ -115,7 +115,7 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label"))
-        .join(texts, "doc_id", "semi")
+        .join(texts.select("doc_id").distinct(), "doc_id", "semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from terranest.llm import queries
+from terranest.llm import queries, set_join
 from terranest.llm.block_product import overlaps
 from terranest.llm.jaccard import drop_near_duplicates, jaccard_join
 from terranest.statements import statement
@@ -49,6 +49,19 @@ def test_one_row_of_each_component_stays_although_crowds_are_not_compared_in_ful
     assert_same_rows(kept.select("doc_id", "text"), [(number, texts[number]) for number in expected])
 
 
+def test_blocks_do_not_meet_over_boilerplate_that_cannot_link_their_rows(spark, monkeypatch):
+    multiply, visitors = set_join._multiply, []
+
+    def count_and_multiply(rows, least):
+        visitors.append(rows.where("others IS NOT NULL").count())
+        return multiply(rows, least)
+
+    monkeypatch.setattr(set_join, "_multiply", count_and_multiply)
+    texts = [" ".join([*map(str, range(17)), f"a{n}", f"b{n}", f"c{n}"]) for n in range(500)]
+    assert not jaccard_join(corpus(spark, texts), words=1, block_rows=16).where("n_links > 0").count()
+    assert visitors == [0]
+
+
 def test_the_threshold_itself_links_and_odd_ids_have_their_place(spark):
     words = [f"w{n}" for n in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:]), "same", "same", "same", "alone"]
