@@ -1,6 +1,7 @@
 """The Jaccard join against comparing every pair."""
 
 import random
+from functools import partial
 
 import duckdb
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from terranest.llm import queries, set_join
 from terranest.llm.block_product import overlaps
 from terranest.llm.jaccard import drop_near_duplicates, jaccard_join
+from terranest.runtime.parallel import run_together
 from terranest.statements import statement
 from tests.llm.support import ODD_TEXTS, compare_all_sets, corpus, edited, prose
 from tests.support import assert_same_rows
@@ -35,10 +37,12 @@ def texts() -> list:
     return texts
 
 
-@pytest.mark.parametrize(("length", "threshold", "block_rows"), [(4, 0.85, 1024), (5, 0.8, 16), (1, 0.5, 50)])
-def test_links_and_components_are_those_of_all_pairs(spark, texts, length, threshold, block_rows):
-    expected = compare_all_sets([shingle_set(text, length) for text in texts], threshold)
-    assert_same_rows(jaccard_join(corpus(spark, texts).repartition(5), length, threshold, block_rows), expected)
+def test_links_and_components_are_those_of_all_pairs(spark, texts):
+    def compare(length: int, threshold: float, block_rows: int) -> None:
+        expected = compare_all_sets([shingle_set(text, length) for text in texts], threshold)
+        assert_same_rows(jaccard_join(corpus(spark, texts).repartition(5), length, threshold, block_rows), expected)
+
+    run_together(spark, [partial(compare, *case) for case in [(4, 0.85, 1024), (5, 0.8, 16), (1, 0.5, 50)]])
 
 
 def test_one_row_of_each_component_stays_although_crowds_are_not_compared_in_full(spark, texts):

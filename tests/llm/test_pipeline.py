@@ -1,14 +1,15 @@
 """The stages together, and every query on a corpus without rows."""
 
 import random
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from terranest.llm.__main__ import QUERIES
 from terranest.llm.corpus import COLUMNS
+from terranest.runtime.parallel import run_together
 from tests.llm.support import edited, prose, with_clashes
 
 
@@ -37,8 +38,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert tokens.keys() == clean.keys() and sum(piece.length for piece in pieces) == sum(tokens.values())
 
 
-@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
-def test_no_rows_give_no_rows(spark, tiny_dir, tmp_path, query):
+def test_no_rows_give_no_rows(spark, tiny_dir, tmp_path):
     for name in COLUMNS:
         pq.write_table(pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
-    assert query(spark, str(tmp_path)).collect() == []
+    runs = [partial(query, spark, str(tmp_path)) for query in (corpus_pipeline.run, *QUERIES.values())]
+    assert [result.collect() for result in run_together(spark, runs)] == [[]] * len(runs)
