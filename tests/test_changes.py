@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from terranest.changes.queries import hierarchy_diff
+from terranest.changes.queries import hierarchy_diff, unit_successors
 from terranest.extract.features import extract_boundaries, feature_listing
 from terranest.functions.geometry import BOX
 from terranest.levels import CHILD_LEVELS
@@ -12,7 +12,8 @@ from terranest.plans import queries, updating
 from terranest.sources import versioned
 from terranest.sources.tables import ELEMENT_TYPES, Elements, Features, read_table
 from terranest.sources.versioned import DELETED, VersionedTable
-from tests.support import assert_same_rows, frame, records, run_statement, stated_features, write_folder
+from tests.exact import edges_of, locate
+from tests.support import assert_same_rows, frame, read_rows, records, run_statement, stated_features, write_folder
 
 
 def updated_map(folder: str, target) -> str:
@@ -26,12 +27,42 @@ def test_refreshed_features_equal_a_fresh_extraction(spark, data_dir, tmp_path):
     assert_same_rows(queries.refresh_features(spark, data_dir), stated_features(updated_map(data_dir, tmp_path)))
 
 
-def test_hierarchy_diff_equals_the_difference_of_two_rebuilds(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def two_rebuilds(request, spark, tmp_path_factory) -> tuple[str, list[str], list[list[dict]]]:
+    """A data folder, and before and after its feed a folder with the boundaries and the rows of the hierarchy."""
+    data_dir, new_folder = request.getfixturevalue(request.param), lambda: tmp_path_factory.mktemp("map")
+    maps = (Elements.read(spark, folder) for folder in (data_dir, updated_map(data_dir, new_folder())))
+    raws = [write_folder(new_folder(), osm_boundaries=records(extract_boundaries(elements))) for elements in maps]
+    return data_dir, raws, [records(run_statement("rebuild_hierarchy", raw)) for raw in raws]
+
+
+def test_successors_are_the_best_of_all_new_units(spark, two_rebuilds):
+    data_dir, (before, after), hierarchies = two_rebuilds
+    old, new = ({(row["hierarchy_level"], row["id"]): row["name"] for row in rows} for rows in hierarchies)
+    anchors = {row["id"]: (row["x"], row["y"]) for row in records(run_statement("shape_anchors", before))}
+    outlines = {row["id"]: edges_of(row["geom"]) for row in read_rows(after, "osm_boundaries")}
+    expected = []
+    for level, unit_id in old.keys() - new.keys():
+        name = old[level, unit_id]
+        holders = [unit for unit in new if locate(anchors[unit_id], outlines[unit[1]]) == "inside"]
+        found = {
+            "same_id": [unit for unit in new if unit[1] == unit_id],
+            "same_name": [unit for unit in holders if unit[0] == level and name and new[unit] == name],
+            "same_level": [unit for unit in holders if unit[0] == level],
+            "higher_level": [unit for unit in holders if unit[0] < level],
+        }
+        best = ((basis, *min(units, key=lambda unit: (-unit[0], unit[1]))) for basis, units in found.items() if units)
+        expected.append((level, unit_id, *next(best, ("none", None, None))))
+    assert expected
+    assert_same_rows(unit_successors(spark, data_dir), expected)
+
+
+def test_hierarchy_diff_equals_the_difference_of_two_rebuilds(spark, two_rebuilds):
+    data_dir, _, hierarchies = two_rebuilds
     parent_column = {level.number: level.parent.id_column for level in CHILD_LEVELS}
     units = defaultdict(lambda: {"names": [None, None], "parents": [set(), set()]})
-    for n, folder in enumerate([data_dir, updated_map(data_dir, tmp_path)]):
-        raw = write_folder(tmp_path / str(n), osm_boundaries=records(extract_boundaries(Elements.read(spark, folder))))
-        for row in records(run_statement("rebuild_hierarchy", raw)):
+    for n, rows in enumerate(hierarchies):
+        for row in rows:
             unit = units[row["hierarchy_level"], row["id"]]
             unit["names"][n] = row["name"]
             unit["parents"][n].add(row.get(parent_column.get(row["hierarchy_level"])))

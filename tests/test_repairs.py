@@ -5,6 +5,7 @@ import math
 import random
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -15,6 +16,7 @@ from terranest.plans.importing import import_extract
 from terranest.quality import queries
 from terranest.quality.alignment import align_borders
 from terranest.quality.repair import IS_REPAIRED, repair_boundaries
+from terranest.runtime.parallel import run_together
 from terranest.sources.pbf import read_extract
 from terranest.sources.tables import Elements, read_table
 from tests.jts import read_text, to_jts
@@ -105,11 +107,14 @@ def test_a_child_reaches_the_sliver_of_its_parent_across_one_of_its_own(spark):
     assert_same_rows([(row["area_after"], len(row["geom"]["parts"])) for row in rows], [(16.0, 1)] * 3)
 
 
-@pytest.mark.parametrize("table", ["osm_boundaries", "traced_boundaries"])
-def test_the_size_of_the_boxes_does_not_change_the_result(spark, sample_dir, table):
-    boundaries = read_table(spark, sample_dir, table)
-    small, large = (align_borders(boundaries, build_hierarchy(boundaries), vertices_per_box=n) for n in (400, 4000))
-    assert_same_rows(small.drop("geom"), large.drop("geom"))
+def test_the_size_of_the_boxes_does_not_change_the_result(spark, sample_dir):
+    def align(table: str, vertices_per_box: int):
+        boundaries = read_table(spark, sample_dir, table)
+        return align_borders(boundaries, build_hierarchy(boundaries), vertices_per_box=vertices_per_box).drop("geom")
+
+    cases = itertools.product(["osm_boundaries", "traced_boundaries"], [400, 4000])
+    for small, large in itertools.batched(run_together(spark, [partial(align, *case) for case in cases]), 2):
+        assert_same_rows(small, large)
 
 
 def test_a_point_that_no_box_can_hold_is_reported(spark):

@@ -3,10 +3,9 @@
 import itertools
 import random
 
-import pytest
-
 from terranest.graph.model import Graph
 from terranest.graph.traversal import integrity, subtree_totals
+from terranest.runtime.parallel import run_together
 from tests.support import assert_same_rows, frame, scratch_writes
 
 
@@ -15,21 +14,26 @@ def graph_of(spark, size: int, roots: set, edges: list, roads: list) -> Graph:
     return Graph(*(frame(spark, *table) for table in zip(Graph.NAMES, [admins, [], edges, roads])))
 
 
+def assert_answers(spark, graph: Graph, checked: list, totals: list) -> None:
+    found = run_together(spark, [lambda: integrity(graph), lambda: subtree_totals(graph)])
+    for result, expected in zip(found, [checked, totals]):
+        assert_same_rows(result, expected)
+
+
 def test_a_long_chain_and_a_long_cycle_take_few_passes_over_few_rows(spark, monkeypatch):
     n = 20_000
     edges = [*itertools.pairwise(range(n)), *itertools.pairwise([*range(n, 2 * n), n])]
     graph = graph_of(spark, 2 * n, {0}, edges, [(1, n - 1), (2, 5), (2, n)])
     written = scratch_writes(monkeypatch)
-    of_chain = [(v, min(v, 1), v, 0, False) for v in range(n)]
-    assert_same_rows(integrity(graph), [*of_chain, *((v, 1, None, None, True) for v in range(n, 2 * n))])
-    of_chain = [(v, n - 1 - v, int(v in (5, n - 1)), 1 + (v <= 5)) for v in range(n)]
-    assert_same_rows(subtree_totals(graph), [*of_chain, *((v, n - 1, int(v == n), 1) for v in range(n, 2 * n))])
+    chain, cycle = range(n), range(n, 2 * n)
+    checked = [(v, min(v, 1), v, 0, False) for v in chain] + [(v, 1, None, None, True) for v in cycle]
+    totals = [(v, n - 1 - v, int(v in (5, n - 1)), 1 + (v <= 5)) for v in chain]
+    assert_answers(spark, graph, checked, totals + [(v, n - 1, int(v == n), 1) for v in cycle])
     assert len(written) < 10 * n.bit_length() and max(rows for _, rows in written) < 5 * n
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_tangled_graphs(spark, seed):
-    rng, size = random.Random(seed), 240
+def test_tangled_graphs(spark):
+    rng, size = random.Random(1), 960
     edges = {(v // 12 * 12 + rng.randrange(12), v) for v in range(size) for _ in range(rng.choice([0, 1, 1, 1, 1, 2]))}
     roots = set(rng.sample(range(size), 30))
     roads = {(rng.randrange(150), rng.randrange(size // 4)) for _ in range(250)}
@@ -45,5 +49,4 @@ def test_tangled_graphs(spark, seed):
         checked.append((v, sum(a != b == v for a, b in edges), *nearest, any((b, v) in hops for b in below - {v})))
         totals.append((v, len(below) - 1, sum(u == v for _, u in roads), len({r for r, u in roads if u in below})))
     graph = graph_of(spark, size, roots, [(*edge, kind) for edge in edges for kind in "AB"], [*roads])
-    assert_same_rows(integrity(graph), checked)
-    assert_same_rows(subtree_totals(graph), totals)
+    assert_answers(spark, graph, checked, totals)
