@@ -108,7 +108,7 @@ class LanguageModel:
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose ``text`` has a language with at least ``min_score`` (above 0).
 
-    A model without languages can judge nothing, so it rejects only the texts without a letter.
+    A model without languages can tell nothing apart, so it rejects only the texts without a letter.
     """
     if not model.languages:
         return documents.where(whole_text("text").rlike(r"\p{L}"))

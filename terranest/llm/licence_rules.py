@@ -10,9 +10,11 @@ from typing import NamedTuple
 TERMS = ("public_domain", "permissive", "weak_copyleft", "copyleft", "no_derivatives", "non_commercial", "reserved")
 
 # A text without any of these is not cut into sentences at all.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "redistribut", "permission", "warrant")
-CUES += ("gpl", "creative commons", "creativecommons", "cc by", "cc-by", "cc0")
-CUES += ("rechte vorbehalten", "droits réservés", "derechos reservados")
+CUES = (
+    *("licen", "copyright", "domain", "redistribut", "permission", "warrant", "gpl"),
+    *("creative", "cc by", "cc-by", "cc0", "apache", "bsd", "under mit", "under the mit"),
+    *("reserved", "vorbehalten", "réservés", "reservados"),
+)
 
 # Marks a sentence that denies the licence that it names, or only speaks of it.
 DISCLAIMED = (

@@ -58,9 +58,7 @@ def _step(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _holds_any(text: Column, cues: tuple[str, ...]) -> Column:
-    """Whether a text holds the longest word of any cue, so that a line break within a cue does not hide it."""
-    words = sorted({cue if cue.startswith("cc") else max(cue.split(), key=len) for cue in cues})
-    return functools.reduce(operator.or_, map(text.contains, words))
+    return functools.reduce(operator.or_, map(text.contains, cues))
 
 
 def _identify(lowered: Column) -> Column:

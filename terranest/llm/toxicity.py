@@ -130,9 +130,11 @@ def _distinct_vectors(examples: DataFrame, vocabulary: Vocabulary, max_postings:
     order = counted.selectExpr("*", "vector[0].term AS first_term", "element_at(vector, -1).weight AS rest")
     distinct, postings = materialise_measuring(order, F.sum(F.size("vector")))
     share = 1.0
-    while (postings or 0) > max_postings:
+    # The one vector without terms stands for most clean examples, so it is never left out.
+    while (postings or 0) > max(max_postings, 1):
         share *= 0.95 * max_postings / postings
-        distinct = distinct.where(F.xxhash64("doc_id", F.lit("postings")) / 2.0**64 + 0.5 < share)
+        draw = F.xxhash64("doc_id", F.lit("postings")) / 2.0**64 + 0.5
+        distinct = distinct.where((draw < share) | (F.size("vector") == 1))
         postings = distinct.agg(F.sum(F.size("vector"))).first()[0]
     return distinct
 

@@ -34,6 +34,7 @@ NOTICES = [
     (GNU.format("Lesser ", 2.1), "LGPL-2.1-or-later", "weak_copyleft"),
     (GNU.format("Affero ", 3), "AGPL-3.0-or-later", "copyleft"),
     ("Distributed under GPLv2.", "GPL-2.0-only", "copyleft"),
+    ("Available under MIT or Apache 2.0.", "Apache-2.0 MIT", "permissive"),
     ("Released under the GPL.", "LicenseRef-GPL", "copyleft"),
     ("RELEASED UNDER THE\nMIT LICENCE", "MIT", "permissive"),
     ('Licensed under the Apache License, Version 2.0 (the "License").', "Apache-2.0", "permissive"),
