@@ -34,7 +34,7 @@ class NeighbourIndex:
     nodes: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_rows: int = 8192, degree: int = 16, width: int = 64) -> Self:
+    def build(cls, vectors: DataFrame, shard_rows: int = 16384, degree: int = 40, width: int = 64) -> Self:
         """Index all rows (``vec_id``, ``embedding``), hashed to shards. Equal vectors in a shard share a node."""
         if degree < 2:
             raise ValueError("a node needs at least two neighbours")
@@ -48,7 +48,7 @@ class NeighbourIndex:
         grouped = dealt.repartitionById(shards, "shard").distinct().groupBy("shard", "dimension")
         return cls(materialise(grouped.applyInArrow(build_shard, _NODES)))
 
-    def search(self, queries: DataFrame, count: int, width: int = 160) -> DataFrame:
+    def search(self, queries: DataFrame, count: int, width: int = 96) -> DataFrame:
         """The ``count`` nearest rows found for each query (``vec_id``, ``embedding``), other than its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the ``score`` in double precision, with
