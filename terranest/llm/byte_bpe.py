@@ -1,7 +1,7 @@
 """Byte-level BPE as a tree reduction.
 
-Encodings form a monoid: the product of two is the encoding of their texts joined. A text is halved
-down to short leaves, the leaves are encoded, and neighbours are multiplied up the tree. So merging
+Encodings form a monoid: the product of two is the encoding of their texts joined. A text is cut into
+short leaves, the leaves are encoded, and halves are multiplied recursively up the tree. So merging
 is done on short stretches, unless a change really does travel far, as in a run of one letter.
 
 The product re-encodes only a window around the seam, doubled until the first and last ``GUARD``
@@ -16,22 +16,24 @@ tokens come out as they were. Everything outside is then final, for two reasons:
 
 import base64
 import functools
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column
 
 from terranest.llm.batches import bulky_column, flat_bytes, whole_text
+from terranest.llm.byte_merges import Merger, split_pattern
+from terranest.runtime.arrays import offsets_of
 
-# The pattern that cuts a text into the pieces within which the public rank files merge bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GUARD = 32
-LEAF_SIZE = 2048
+LEAF_CHARACTERS = 512
+LEAF_IDS = 2048
 
 
-def encode(text: Column | str, ranks_file: Path | str, leaf_size: int = LEAF_SIZE) -> Column:
+def encode(text: Column | str, ranks_file: Path | str, leaf_size: int = LEAF_CHARACTERS) -> Column:
     """The ids of a whole text by a ``.tiktoken`` rank file, from leaves of at most ``leaf_size`` characters.
 
     There are no special tokens. A null or empty text has no ids. Each row stands alone, so repeated
@@ -40,7 +42,7 @@ def encode(text: Column | str, ranks_file: Path | str, leaf_size: int = LEAF_SIZ
     return bulky_column(TreeCodec(ranks_file, leaf_size).encode_all, "array<int>", whole_text(text))
 
 
-def decode(ids: Column | str, ranks_file: Path | str, leaf_size: int = LEAF_SIZE) -> Column:
+def decode(ids: Column | str, ranks_file: Path | str, leaf_size: int = LEAF_IDS) -> Column:
     """The bytes that ids stand for. They are null if the array is null or holds a null or an unknown id."""
     return bulky_column(TreeCodec(ranks_file, leaf_size).decode_all, "binary", ids)
 
@@ -48,33 +50,34 @@ def decode(ids: Column | str, ranks_file: Path | str, leaf_size: int = LEAF_SIZE
 class TreeCodec:
     """Encodes and decodes by halving. The rank file travels with the job and is parsed by each task."""
 
-    def __init__(self, ranks_file: Path | str, leaf_size: int = LEAF_SIZE):
+    def __init__(self, ranks_file: Path | str, leaf_size: int = LEAF_CHARACTERS):
         if leaf_size < 1:
             raise ValueError("a leaf must hold at least one character")
-        self._rank_lines, self._leaf_size = Path(ranks_file).read_bytes(), leaf_size
+        self._rank_lines, self._pattern, self._leaf_size = Path(ranks_file).read_bytes(), split_pattern(), leaf_size
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        return pa.array((self.encode(text) for text in texts.to_pylist()), pa.list_(pa.int32()), size=len(texts))
+        encoded = self.encode(*texts.to_pylist())
+        return pa.ListArray.from_arrays(offsets_of([*map(len, encoded)]), np.frombuffer(b"".join(encoded), np.int32))
 
     def decode_all(self, rows: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
         return pa.array([self.decode(row.values) if row.is_valid else None for row in rows], pa.binary())
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text: the product of those of its halves."""
-        if len(text) <= self._leaf_size:
-            return self._merger.encode_ordinary(text)
-        middle = len(text) // 2
-        return self.join(self.encode(text[:middle]), self.encode(text[middle:]))
+    def encode(self, *texts: str) -> list[array]:
+        """The ids of each text: the product of those of its leaves."""
+        starts = [range(0, len(text) or 1, self._leaf_size) for text in texts]
+        leaves = (text[start : start + self._leaf_size] for text, own in zip(texts, starts) for start in own)
+        encoded = self._merger.encode_each(leaves)
+        return [self._product(encoded, len(own)) for own in starts]
 
-    def join(self, left: list[int], right: list[int]) -> list[int]:
+    def join(self, left: array, right: array) -> array:
         """The encoding of two texts joined, from the encoding of each."""
         reach = GUARD + GUARD // 4
         while True:
             start, end = self._whole_character(left, len(left) - reach, -1), self._whole_character(right, reach, 1)
             before = left[start:] + right[:end]
-            after = self._merger.encode_ordinary(self._merger.decode_bytes(before).decode())
+            after = self._merger.encode(b"".join(map(self._bytes_of.__getitem__, before)).decode())
             stable_left = start == 0 or after[:GUARD] == before[:GUARD]
             stable_right = end == len(right) or after[-GUARD:] == before[-GUARD:]
             if stable_left and stable_right:
@@ -92,10 +95,16 @@ class TreeCodec:
             return None
         return None if tokens.null_count else flat_bytes(tokens)[0].tobytes()
 
-    def _whole_character(self, ids: list[int], cut: int, step: int) -> int:
+    def _product(self, leaves: Iterator[array], count: int) -> array:
+        """The product of the next ``count`` leaves: that of their halves."""
+        if count == 1:
+            return next(leaves)
+        return self.join(self._product(leaves, count // 2), self._product(leaves, count - count // 2))
+
+    def _whole_character(self, ids: array, cut: int, step: int) -> int:
         """The nearest cut between tokens, from ``cut`` on in steps of ``step``, that splits no character."""
         cut = min(max(cut, 0), len(ids))
-        while 0 < cut < len(ids) and self._merger.decode_single_token_bytes(ids[cut])[0] & 0xC0 == 0x80:
+        while 0 < cut < len(ids) and self._bytes_of[ids[cut]][0] & 0xC0 == 0x80:
             cut += step
         return cut
 
@@ -105,12 +114,14 @@ class TreeCodec:
         return {base64.b64decode(token): int(rank) for token, _, rank in lines}
 
     @functools.cached_property
-    def _merger(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+    def _merger(self) -> Merger:
+        return Merger(self._ranks, self._pattern)
+
+    @functools.cached_property
+    def _bytes_of(self) -> list[bytes | None]:
+        tokens = {rank: token for token, rank in self._ranks.items()}
+        return [tokens.get(rank) for rank in range(max(tokens) + 1)]
 
     @functools.cached_property
     def _tokens(self) -> pa.Array:
-        tokens = np.full(max(self._ranks.values()) + 1, None)
-        for token, rank in self._ranks.items():
-            tokens[rank] = token
-        return pa.array(tokens, pa.binary())
+        return pa.array(self._bytes_of, pa.binary())

@@ -9,13 +9,15 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from terranest.llm import queries
-from terranest.llm.byte_bpe import SPLIT_PATTERN, TreeCodec, decode, encode
+from terranest.llm import byte_merges, queries
+from terranest.llm.byte_bpe import TreeCodec, decode, encode
 from terranest.llm.tokens import vocabulary_file
 from tests.llm.support import ODD_TEXTS, column_of, corpus, prose
 from tests.support import assert_same_rows
 
 RANKS = vocabulary_file(queries.BYTE_RANKS)
+# The published split pattern of that rank file.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = [*"aes'lrv \n\t1é語😀.", "'re", "'ll", "the", "  ", "tion", "　", "ab"]
 RUNS = st.lists(st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 70, 301])))
 
@@ -33,17 +35,29 @@ def codec():
 
 
 @settings(deadline=None, max_examples=200)
-@given(RUNS.map("".join))
+@given(RUNS.map("".join) | st.text())
 def test_tiny_leaves_join_to_the_whole_encoding(codec, in_one_go, text):
-    assert codec.encode(text) == in_one_go(text)
+    assert codec.encode(text)[0].tolist() == in_one_go(text)
 
 
 @settings(deadline=None)
 @given(*[RUNS.map("".join)] * 3)
 def test_joining_is_associative_with_the_empty_encoding_as_its_unit(codec, a, b, c):
-    a, b, c = map(codec.encode, (a, b, c))
+    a, b, c, empty = codec.encode(a, b, c, "")
     assert codec.join(codec.join(a, b), c) == codec.join(a, codec.join(b, c))
-    assert codec.join(a, []) == a == codec.join([], a)
+    assert codec.join(a, empty) == a == codec.join(empty, a)
+
+
+def test_characters_of_all_planes_are_split_as_in_one_go(in_one_go):
+    points = [*range(0x3400), *range(0x3400, 0xD800, 97), *range(0xE000, 0x34000, 7), 0x10FFFF]
+    text = "".join(f"{chr(point)}'s 1{chr(point)}  " for point in points)
+    assert TreeCodec(RANKS).encode(text)[0].tolist() == in_one_go(text)
+
+
+def test_a_change_travels_through_a_long_run_and_forgetting_pieces_changes_nothing(in_one_go, monkeypatch):
+    monkeypatch.setattr(byte_merges, "REMEMBERED_PIECES", 10)
+    texts = ["b" + "a" * 5001, "x" + "-" * 5001, prose(random.Random(1), 20_000), ""]
+    assert [ids.tolist() for ids in TreeCodec(RANKS, leaf_size=50).encode(*texts)] == [*map(in_one_go, texts)]
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, in_one_go):
