@@ -9,22 +9,26 @@ import dataclasses
 import functools
 import itertools
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terranest.llm.batches import PORTION_BYTES, as_binaries, flat_bytes, map_portions, repeatable
+from terranest.llm.batches import PORTION_BYTES, as_binaries, flat_bytes, map_portions
 from terranest.llm.feistel import Permutation
 from terranest.runtime import files
+from terranest.runtime.arrays import offsets_of
+from terranest.runtime.scratch import materialise, scratch_scope
 from terranest.runtime.storage import Storage
 
 _MANIFEST = "manifest.json"
 _PADDING = 0xFF
+_CODEC = ("zstd", 3)
+_SEQUENCES = "part bigint, number bigint, compressed binary"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -82,30 +86,28 @@ def write_shards(
     a layout without shards, and other columns are ignored. The same key and the same partitions
     give the same files.
 
-    Slots depend on the number of sequences, so the documents are read twice. Those that fit in
-    memory are kept in between and the rest are computed again, which needs no disk.
+    Slots depend on the number of sequences, so these wait compressed in a scratch table until all
+    are cut. The ``ids`` are thus computed once at any size, and no lost executor can renumber them.
     """
+    if min(sequence_length, sequences_per_shard) < 1:
+        raise ValueError("a sequence must hold at least one token, and a shard at least one sequence")
     spark = documents.sparkSession
     storage = Storage.of(spark, folder)
     target = files.create_folder(spark, folder)
-    rows = repeatable(documents.select("ids")).withColumn("part", F.spark_partition_id())
-    rows.persist(StorageLevel.MEMORY_ONLY)
-    try:
-        needed = F.ceil(F.coalesce(F.sum(F.length("ids")), F.lit(0)) / (sequence_length * id_bytes))
-        counts = dict(sorted(rows.groupBy("part").agg(needed).collect()))
-        firsts = dict(zip(counts, itertools.accumulate(counts.values(), initial=0)))
-        layout = Layout(key, sum(counts.values()), sequence_length, sequences_per_shard, id_bytes)
-        cut = functools.partial(_cut_sequences, layout=layout, firsts=firsts)
+    with scratch_scope(spark):
+        cut = functools.partial(_cut_sequences, stride=sequence_length * id_bytes)
+        sequences = materialise(map_portions(documents.select("ids"), "ids", cut, _SEQUENCES))
+        parts, counts = (column.to_numpy() for column in sequences.groupBy("part").count().toArrow())
+        firsts = offsets_of(np.bincount(parts, counts))
+        layout = Layout(key, int(firsts[-1]), sequence_length, sequences_per_shard, id_bytes)
         (
-            map_portions(rows, "ids", cut, "slot bigint, ids binary")
+            sequences.select(_slot(layout.order, firsts).alias("slot"), "compressed")
             .repartitionById(max(layout.shards, 1), F.expr(f"int(slot div {sequences_per_shard})"))
             .sortWithinPartitions("slot")
             .mapInArrow(functools.partial(_write_shard, layout=layout, storage=storage, folder=target), "shard bigint")
             .write.format("noop")
             .save(mode="append")
         )
-    finally:
-        rows.unpersist()
     files.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(dataclasses.asdict(layout)))
     return layout
 
@@ -125,37 +127,48 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
     )
 
 
-def _cut_sequences(
-    batches: Iterator[pa.RecordBatch], layout: Layout, firsts: Mapping[int, int]
-) -> Iterator[pa.RecordBatch]:
-    def slotted(data: np.ndarray, first: int) -> pa.RecordBatch:
-        numbers = np.arange(len(data) // layout.stride + 1)
-        slots = layout.order.forward(first + numbers[:-1])
-        return pa.record_batch({"slot": slots, "ids": as_binaries(data, numbers * layout.stride)})
+def _cut_sequences(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+    """The sequences of one task, its ``part`` of the corpus, each with its ``number`` in that part."""
+    codec, part = pa.Codec(*_CODEC), TaskContext.get().partitionId()
+
+    def numbered(data: np.ndarray, first: int) -> pa.RecordBatch:
+        compressed = pa.array([codec.compress(ids, asbytes=True) for ids in data.reshape(-1, stride)], pa.binary())
+        numbers = first + np.arange(len(compressed))
+        return pa.record_batch({"part": np.full(len(numbers), part), "number": numbers, "compressed": compressed})
 
     rest, done = np.empty(0, np.uint8), 0
     for batch in batches:
-        first = firsts[batch["part"][0].as_py()]
         waiting = np.concatenate([rest, flat_bytes(batch["ids"])[0]])
-        whole, rest = np.split(waiting, [len(waiting) - len(waiting) % layout.stride])
-        yield slotted(whole, first + done)
-        done += len(whole) // layout.stride
+        whole, rest = np.split(waiting, [len(waiting) - len(waiting) % stride])
+        yield numbered(whole, done)
+        done += len(whole) // stride
     if len(rest):
-        yield slotted(np.pad(rest, (0, layout.stride - len(rest)), constant_values=_PADDING), first + done)
+        yield numbered(np.pad(rest, (0, stride - len(rest)), constant_values=_PADDING), done)
+
+
+def _slot(order: Permutation, firsts: np.ndarray) -> Column:
+    """A sequence's slot, given how many sequences lie before each part."""
+
+    @F.arrow_udf("bigint")
+    def slot(parts: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array(order.forward(firsts[parts.to_numpy()] + numbers.to_numpy()))
+
+    return slot("part", "number")
 
 
 def _write_shard(
     batches: Iterator[pa.RecordBatch], layout: Layout, storage: Storage, folder: str
 ) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec(*_CODEC)
     by_shard = itertools.groupby(batches, lambda batch: batch["slot"][0].as_py() // layout.sequences_per_shard)
     for shard, of_shard in by_shard:
         with storage.create(f"{folder}/{shard_name(shard)}") as file:
             slots = []
             for batch in of_shard:
-                file.write(flat_bytes(batch["ids"])[0])
+                file.write(b"".join(codec.decompress(ids, layout.stride) for ids in batch["compressed"].to_pylist()))
                 slots += batch["slot"].to_pylist()
             if slots != list(layout.slots_of(shard)):
-                raise RuntimeError(f"the documents changed while shard {shard} was being written")
+                raise RuntimeError(f"shard {shard} did not get exactly its own slots")
         yield pa.record_batch({"shard": [shard]})
 
 

@@ -1,6 +1,7 @@
 """Shards hold every token once, in an order that only the key decides, and can be read from any slot."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,20 @@ def test_several_partitions_lose_no_token(spark, tmp_path):
     assert sorted(ids) == TOKENS.tolist()
 
 
+def test_ids_are_computed_once_and_may_come_from_a_shuffle(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def tokenise(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield pa.record_batch({"ids": [number.to_bytes(2, "little") for number in batch["id"].to_pylist()]})
+
+    documents = spark.range(300).repartition(5, F.col("id") % 2).mapInArrow(tokenise, "ids binary")
+    write_shards(documents, str(tmp_path), "key", sequence_length=7, sequences_per_shard=16)
+    ids = b"".join(row.ids[: 2 * row.n_tokens] for row in read_shards(spark, str(tmp_path)).collect())
+    assert computed.value == 300 and sorted(np.frombuffer(ids, "<u2")) == [*range(300)]
+
+
 def test_the_query_stores_as_many_tokens_as_packing_places(spark, tiny_dir):
     sequences = queries.training_shards(spark, tiny_dir).collect()
     for numbering in ("slot", "sequence_no"):
