@@ -12,7 +12,7 @@ from terranest.llm.language import LanguageModel
 from terranest.llm.licences import scan_licences
 from terranest.llm.neighbours import NeighbourIndex
 from terranest.llm.packing import pack
-from terranest.llm.tokens import Encoder, token_ids, vocabulary_file
+from terranest.llm.tokens import Encoder, vocabulary_file
 from terranest.runtime.parallel import spread
 from terranest.runtime.scratch import scratch_path
 
@@ -74,9 +74,9 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Store all documents' tokens as shuffled binary shards, and list each sequence as read back from them."""
-    ids = token_ids("text", vocabulary_file(WORD_TOKENIZER), END_OF_DOCUMENT, id_bytes=2)
+    encoder = Encoder(vocabulary_file(WORD_TOKENIZER), END_OF_DOCUMENT, id_bytes=2)
     target = scratch_path(spark, "shards")
-    shards.write_shards(read_corpus_table(spark, folder, "documents").select(ids.alias("ids")), target, key="epoch-1")
+    shards.write_shards(read_corpus_table(spark, folder, "documents"), target, key="epoch-1", encode=encoder.encode)
     return shards.read_shards(spark, target).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

@@ -9,7 +9,7 @@ import dataclasses
 import functools
 import itertools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Self
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terranest.llm.batches import PORTION_BYTES, as_binaries, flat_bytes, map_portions
+from terranest.llm.batches import PORTION_BYTES, as_binaries, flat_bytes, map_portions, whole_text
 from terranest.llm.feistel import Permutation
 from terranest.runtime import files
 from terranest.runtime.arrays import offsets_of
@@ -78,9 +78,12 @@ def write_shards(
     sequence_length: int = 4096,
     sequences_per_shard: int = 2048,
     id_bytes: int = 2,
+    encode: Callable[[pa.Array], pa.Array] | None = None,
 ) -> Layout:
     """Write the packed ``ids`` of all documents to a new or empty folder, in the order that ``key`` selects.
 
+    With ``encode``, the documents have a ``text`` instead, which the cutting task itself turns into ids.
+
     The last sequence of each input partition is filled up with the largest id that ``id_bytes``
     can hold. Every row is written, repeated or not; null or empty ``ids`` add nothing, no rows give
     a layout without shards, and other columns are ignored. The same key and the same partitions
@@ -94,9 +97,10 @@ def write_shards(
     spark = documents.sparkSession
     storage = Storage.of(spark, folder)
     target = files.create_folder(spark, folder)
+    contents = documents.select((whole_text("text") if encode else F.col("ids")).alias("content"))
+    cut = functools.partial(_cut_sequences, stride=sequence_length * id_bytes, encode=encode)
     with scratch_scope(spark):
-        cut = functools.partial(_cut_sequences, stride=sequence_length * id_bytes)
-        sequences = materialise(map_portions(documents.select("ids"), "ids", cut, _SEQUENCES))
+        sequences = materialise(map_portions(contents, "content", cut, _SEQUENCES))
         parts, counts = (column.to_numpy() for column in sequences.groupBy("part").count().toArrow())
         firsts = offsets_of(np.bincount(parts, counts))
         layout = Layout(key, int(firsts[-1]), sequence_length, sequences_per_shard, id_bytes)
@@ -127,7 +131,7 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
     )
 
 
-def _cut_sequences(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+def _cut_sequences(batches: Iterator[pa.RecordBatch], stride: int, encode: Callable | None) -> Iterator[pa.RecordBatch]:
     """The sequences of one task, its ``part`` of the corpus, each with its ``number`` in that part."""
     codec, part = pa.Codec(*_CODEC), TaskContext.get().partitionId()
 
@@ -137,8 +141,8 @@ def _cut_sequences(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[p
         return pa.record_batch({"part": np.full(len(numbers), part), "number": numbers, "compressed": compressed})
 
     rest, done = np.empty(0, np.uint8), 0
-    for batch in batches:
-        waiting = np.concatenate([rest, flat_bytes(batch["ids"])[0]])
+    for content in (batch["content"] for batch in batches):
+        waiting = np.concatenate([rest, flat_bytes(encode(content) if encode else content)[0]])
         whole, rest = np.split(waiting, [len(waiting) - len(waiting) % stride])
         yield numbered(whole, done)
         done += len(whole) // stride
