@@ -16,10 +16,11 @@ from terranest.runtime.scratch import materialise
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mainly in one of the languages that ``docs`` are labelled with.
+    """Keep the documents that are at least half in the languages that ``docs`` are labelled with, alone or mixed.
 
-    Null texts and texts without a letter go. A document's own ``lang`` may be null or wrong, and
-    repeated rows share their fate. If no row has a ``lang``, every text with a letter stays.
+    Null texts, texts without a letter and texts mostly in other languages go. A document's own
+    ``lang`` may be null or wrong, and repeated rows share their fate. If no row has a ``lang``,
+    every text with a letter stays.
     """
     documents = docs.select(*COLUMNS["documents"])
     return keep_identified(documents, LanguageModel.fit(documents))

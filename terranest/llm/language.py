@@ -9,7 +9,7 @@ than a penalty. Words that no language spells better than chance does count as u
 import dataclasses
 import functools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import Self
 
 import numpy as np
@@ -105,14 +105,24 @@ class LanguageModel:
         return np.exp(np.maximum(logarithms - logarithms.max(axis=0), -_STRONGEST_WORD))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` has a language with at least ``min_score`` (above 0).
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_share: float = 0.5
+) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` has at least ``min_share`` of its words in the ``languages``.
 
-    A model without languages can tell nothing apart, so it rejects only the texts without a letter.
+    These are by default all that the model has learned, and naming another raises ``ValueError``.
+    Their shares add up, so a text that mixes them stays although none has a majority. Null texts
+    and those without a letter go. A model without languages rejects nothing else.
     """
+    wanted = list(model.languages if languages is None else languages)
+    if unlearned := sorted(set(wanted) - set(model.languages)):
+        raise ValueError(f"the model has not learned {', '.join(unlearned)}")
+    if not 0 < min_share <= 1:
+        raise ValueError("the share must be above 0 and at most 1")
     if not model.languages:
         return documents.where(whole_text("text").rlike(r"\p{L}"))
-    return documents.where(model.identify("text").score >= min_score)
+    shares = F.map_values(F.map_filter(model.identify("text").mixture, lambda language, _: language.isin(wanted)))
+    return documents.where(F.round(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share), 6) >= min_share)
 
 
 def select_mixtures(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:

@@ -74,6 +74,20 @@ def test_an_unknown_language_scores_low_and_has_its_own_share(spark, model):
     assert mixed.lang == "aa" and mixed.mixture == pytest.approx({"aa": 0.4, "und": 0.6}, abs=0.02)
 
 
+def test_a_text_stays_if_the_wanted_languages_together_make_up_enough_of_it(spark, model):
+    rng = random.Random(7)
+    aa, bb, cc, greek = (prose(rng, 100, own) for own in (*[*SYLLABLES.values()][:3], "κα λη με ρα"))
+    documents = corpus(spark, [f"{aa} {bb} {cc}", f"{aa} {greek} {greek}", greek, cc, None])
+
+    def kept(**choice) -> list[int]:
+        return sorted(row.doc_id for row in keep_identified(documents, model, **choice).collect())
+
+    assert kept() == kept(min_share=1) == [0, 3]
+    assert kept(languages=["aa", "bb"]) == [0] and kept(languages=["cc"]) == [3]
+    with pytest.raises(ValueError):
+        kept(languages=["zz"])
+
+
 def test_a_model_without_languages_keeps_what_has_letters(spark):
     documents = corpus(spark, ["text", "42"], lang=[None, None])
     model = LanguageModel.fit(documents)

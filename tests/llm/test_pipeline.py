@@ -19,8 +19,9 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     # "grubnix" is a rude word made up for this test.
     toxic = {n: f"{prose(rng, 100)} grubnix" for n in range(200, 230)}
     letterless, copies = {300: None, 301: "", 302: "1 2 3"}, {400: clean[0].upper(), 401: edited(rng, clean[1], 1)}
-    ids, texts = zip(*(clean | toxic | letterless | copies).items(), (2, clean[2]))
-    columns = {"doc_id": ids, "text": texts, "lang": [None, *["aa"] * (len(ids) - 1)]}
+    foreign = (303, prose(rng, 100, "κα λη με ρα"))
+    ids, texts = zip(*(clean | toxic | letterless | copies).items(), (2, clean[2]), foreign)
+    columns = {"doc_id": ids, "text": texts, "lang": [None, *["aa"] * (len(ids) - 2), None]}
     columns |= {"source": pa.nulls(len(ids), pa.string()), "n_chars": pa.nulls(len(ids), pa.int64())}
     pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
     labels = {"doc_id": [*range(80), *range(200, 220)], "toxic": [0] * 80 + [1] * 20}
