@@ -16,7 +16,7 @@ from terranest.runtime.scratch import materialise_only
 
 
 def jaccard_join(
-    documents: DataFrame, words: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS
+    documents: DataFrame, words: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS, count_links: bool = True
 ) -> DataFrame:
     """For each document (``doc_id``, ``text``) its ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -28,8 +28,11 @@ def jaccard_join(
     A null, empty or blank text has an empty set and links to nothing. Every row gives one row:
     repeated rows link to each other, and a row with a null id links like any other but names no
     component. No rows give no rows, and other columns are ignored.
+
+    Counting links costs the square of a group's distinct near copies. Without ``count_links`` they
+    are null and the components are the same, but a group is not compared further once it is connected.
     """
-    joined = join_sets(documents, functools.partial(shingles, length=words), threshold, block_rows=block_rows)
+    joined = join_sets(documents, functools.partial(shingles, length=words), threshold, count_links, block_rows)
     return joined.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
 
 

@@ -38,11 +38,13 @@ def texts() -> list:
 
 
 def test_links_and_components_are_those_of_all_pairs(spark, texts):
-    def compare(length: int, threshold: float, block_rows: int) -> None:
+    def compare(length: int, threshold: float, block_rows: int, count_links: bool = True) -> None:
         expected = compare_all_sets([shingle_set(text, length) for text in texts], threshold)
-        assert_same_rows(jaccard_join(corpus(spark, texts).repartition(5), length, threshold, block_rows), expected)
+        found = jaccard_join(corpus(spark, texts).repartition(5), length, threshold, block_rows, count_links)
+        assert_same_rows(found, [(*row, links if count_links else None) for *row, links in expected])
 
-    run_together(spark, [partial(compare, *case) for case in [(4, 0.85, 1024), (5, 0.8, 16), (1, 0.5, 50)]])
+    cases = [(4, 0.85, 1024), (5, 0.8, 16), (1, 0.5, 50), (4, 0.85, 50, False)]
+    run_together(spark, [partial(compare, *case) for case in cases])
 
 
 def test_one_row_of_each_component_stays_although_crowds_are_not_compared_in_full(spark, texts):
