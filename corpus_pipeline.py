@@ -12,7 +12,7 @@ from terranest.llm.jaccard import drop_near_duplicates
 from terranest.llm.language import LanguageModel, keep_identified
 from terranest.llm.queries import pack_documents
 from terranest.llm.toxicity import fit_toxicity, keep_clean
-from terranest.runtime.scratch import materialise
+from terranest.runtime.scratch import Passes
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read by the next.
+
+    A stage's table is freed once the next one is written, so at most two of them exist at a time.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Passes(spark)
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs

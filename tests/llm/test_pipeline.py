@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from terranest.llm.__main__ import QUERIES
 from terranest.llm.corpus import COLUMNS
+from terranest.runtime import files
 from terranest.runtime.parallel import run_together
-from tests.llm.support import edited, prose, with_clashes
+from tests.llm.support import column_of, edited, prose, with_clashes
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
@@ -39,6 +40,19 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert tokens.keys() == clean.keys() and sum(piece.length for piece in pieces) == sum(tokens.values())
 
 
+def test_each_stage_reads_the_table_of_the_one_before_which_is_then_freed(spark, tiny_dir, monkeypatch):
+    read = []
+
+    def shift_ids(_spark, docs, _folder):
+        read.append(docs.inputFiles()[0])
+        return docs.withColumn("doc_id", docs.doc_id + 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shift", shift_ids)] * 3)
+    shifted = corpus_pipeline.run(spark, tiny_dir).collect()
+    assert sorted(row.doc_id - 3 for row in shifted) == sorted(column_of(tiny_dir, "documents", "doc_id"))
+    assert [files.exists(spark, path) for path in read] == [True, False, False]
+
+
 def test_no_rows_give_no_rows(spark, tiny_dir, tmp_path):
     for name in COLUMNS:
         pq.write_table(pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
