@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from terranest.llm.batches import map_portions, per_text, run_starts, whole_text
 from terranest.llm.words import letter_words
 from terranest.runtime.arrays import offsets_of
+from terranest.runtime.scratch import materialise_measuring
 
 VECTOR = "array<struct<term: int, weight: double>>"
 
@@ -27,7 +28,6 @@ _SIGNIFICANT, _CERTAIN = 7.9, 30.0
 # All words outside the vocabulary count as one more term, of about the weight of two or three rare ones.
 # Without it, a text with one stray term would look exactly like a text that is full of them.
 REST_WEIGHT = 12.0
-_CANDIDATES_PER_TERM = 8
 _REASONS_PER_EXAMPLE = 2
 
 
@@ -68,30 +68,28 @@ class Vocabulary:
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), entries)
 
 
-def telling_terms(examples: DataFrame, most: int) -> pa.Array:
-    """The ``most`` terms that best set the examples (``text``) with ``label`` 1 apart from those with 0.
+def telling_terms(examples: DataFrame) -> pa.Array:
+    """All terms that set the examples (``text``) with ``label`` 1 apart from those with 0, the strongest first.
+
+    The examples of one ``group`` and label count as one that holds the terms of them all. Those
+    that are ``alone`` in their group say so.
 
     A term must occur in significantly more positive examples than their share of all term
     occurrences suggests. Unless that is beyond doubt, it must also be among the two strongest terms
     of one of them, which discards the many that only happen to stand beside a stronger one.
     """
-    if examples.isEmpty():
+    counts, share = materialise_measuring(_holders(examples), F.expr("double((sum(positive) + 1) / (sum(n) + 2))"))
+    if share is None:
         return pa.array([], pa.string())
-    sizes = examples.select("label", per_text(_term_counts, "bigint", "text").alias("terms"))
-    share = sizes.selectExpr("double((sum(label * terms) + 1) / (sum(terms) + 2))").first()[0]
     strength = (
         f"2 * (positive * ln(positive / n / {share!r}D)"
         f" + if(positive < n, (n - positive) * ln((n - positive) / n / {1 - share!r}D), 0))"
     )
     ranked = (
-        map_portions(examples, "text", _count_by_label, "term string, n bigint, positive bigint")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
-        .where(f"positive > n * {(1 + 3 * share) / 4!r}D")
+        counts.where(f"positive > n * {(1 + 3 * share) / 4!r}D")
         .withColumn("strength", F.expr(strength))
         .where(F.col("strength") >= _SIGNIFICANT)
         .orderBy(F.desc("strength"), "term")
-        .limit(_CANDIDATES_PER_TERM * most)
         .toArrow()
     )
     candidates = ranked["term"].combine_chunks().cast(pa.string())
@@ -104,7 +102,15 @@ def telling_terms(examples: DataFrame, most: int) -> pa.Array:
 
     reasons = map_portions(examples.where("label = 1"), "text", strongest, "term bigint").distinct()
     certain = np.flatnonzero(ranked["strength"].to_numpy() >= _CERTAIN)
-    return candidates.take(np.union1d(certain, reasons.toArrow()["term"].to_numpy())[:most])
+    return candidates.take(np.union1d(certain, reasons.toArrow()["term"].to_numpy()))
+
+
+def _holders(examples: DataFrame) -> DataFrame:
+    """For each ``term``, the ``n`` groups that hold it, counted once per label, and how many are ``positive``."""
+    single = map_portions(examples.where("alone"), "text", _count_by_label, "term string, n bigint, positive bigint")
+    held = map_portions(examples.where("NOT alone"), "text", _terms_by_group, "term string, group bigint, label int")
+    counts = single.union(held.distinct().select("term", F.lit(1), "label"))
+    return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
 
 
 def _forms(words: pa.Array) -> pa.Array:
@@ -139,8 +145,12 @@ def _tally(words: pa.ListArray, codes: pa.Array, numbers: pa.Array) -> tuple[np.
     return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
 
 
-def _term_counts(texts: pa.Array) -> pa.Array:
-    return pa.array(np.bincount(_all_occurrences(texts)[1], minlength=len(texts)))
+def _terms_by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms, rows, numbers = _all_occurrences(batch["text"])
+        held = pa.table({"term": numbers, "group": batch["group"].take(rows), "label": batch["label"].take(rows)})
+        once = held.group_by(held.column_names, use_threads=False).aggregate([])
+        yield from once.set_column(0, "term", terms.take(once["term"])).to_batches()
 
 
 def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ words they would drown, so the vectors span only the terms that the labels show
 """
 
 import dataclasses
+import functools
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from terranest.llm.batches import per_text, whole_text
 from terranest.llm.block_max import BlockMaxIndex
+from terranest.llm.incidence import row_identity
+from terranest.llm.jaccard import shingles
+from terranest.llm.set_join import join_sets
 from terranest.llm.terms import Vocabulary, telling_terms
 from terranest.runtime.arrays import offsets_of
 from terranest.runtime.parallel import spread_by
-from terranest.runtime.scratch import materialise, materialise_measuring, scratch_scope
+from terranest.runtime.scratch import materialise, materialise_measuring, materialise_only, scratch_scope
 
 THRESHOLD = 0.3
 
@@ -24,6 +28,8 @@ THRESHOLD = 0.3
 _SHARPNESS = 8
 # There is always one vote for "clean" from this cosine, which outvotes a few distant neighbours.
 _DOUBT = 0.5
+# Examples are near copies from this Jaccard similarity of their runs of so many words.
+_NEAR, _RUN_WORDS = 0.8, 5
 _RESULT = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic_share: double>>"
 
 
@@ -81,21 +87,23 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 15,
     max_examples: int = 200_000,
-    max_terms: int = 8192,
     max_postings: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from the documents (``doc_id``, ``text``) that have a label (``doc_id``, ``toxic``).
 
     The model goes to every task, so it is fitted on a bounded sample, drawn by a hash of the
     id: at most ``max_examples``, and fewer if their vectors have over ``max_postings`` entries.
-    Document frequencies are counted over all documents.
+    Every telling term of the sample is kept, and document frequencies are counted over all documents.
+
+    Near copies with one label count once for each term that any of them holds, and once for each
+    vector among them, so a much repeated text does not make its ordinary words look toxic.
 
     Null ids and labels are ignored, a null text is empty, copies of a text count once, and a
     text with conflicting labels is toxic. Other columns are ignored.
     """
     with scratch_scope(documents.sparkSession):
-        examples = materialise(_sample(documents, labels, max_examples))
-        vocabulary = Vocabulary.weigh(telling_terms(examples, max_terms), documents)
+        examples = _with_groups(materialise(_sample(documents, labels, max_examples)))
+        vocabulary = Vocabulary.weigh(telling_terms(examples), documents)
         distinct = _distinct_vectors(examples, vocabulary, max_postings)
         held = distinct.toArrow().sort_by([(name, "ascending") for name in ("first_term", "rest", "doc_id")])
         vectors = held["vector"].combine_chunks()
@@ -123,8 +131,23 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
 
 
+def _with_groups(examples: DataFrame) -> DataFrame:
+    """Distinct texts with the ``group`` of near copies that each is in, and whether it is ``alone`` there."""
+
+    def members() -> DataFrame:
+        joined = join_sets(examples, functools.partial(shingles, length=_RUN_WORDS), _NEAR, count_links=False)
+        followers = joined.where("identity != component_identity").withColumnRenamed("component_identity", "group")
+        return followers.select(F.explode(F.array("identity", "group")).alias("identity"), "group").distinct()
+
+    groups = materialise_only(examples.sparkSession, members)
+    found = examples.select("*", row_identity().alias("identity")).join(groups, "identity", "left")
+    group, alone = F.coalesce("group", "identity").alias("group"), F.isnull("group").alias("alone")
+    return found.select(*examples.columns, group, alone)
+
+
 def _distinct_vectors(examples: DataFrame, vocabulary: Vocabulary, max_postings: int) -> DataFrame:
-    grouped = examples.withColumn("vector", vocabulary.vector("text")).groupBy("vector")
+    copies = examples.withColumn("vector", vocabulary.vector("text")).groupBy("vector", "group", "label")
+    grouped = copies.agg(F.min("doc_id").alias("doc_id")).groupBy("vector")
     counted = grouped.agg(*map(F.expr, ["min(doc_id) AS doc_id", "count(*) AS examples", "sum(label) AS toxic"]))
     # Similar vectors lie in one block of the index if they are ordered by these.
     order = counted.selectExpr("*", "vector[0].term AS first_term", "element_at(vector, -1).weight AS rest")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ import pytest
 from terranest.llm import queries
 from terranest.llm.block_max import BlockMaxIndex
 from terranest.llm.terms import REST_WEIGHT
-from terranest.llm.toxicity import fit_toxicity, keep_clean
-from tests.llm.support import ODD_TEXTS, column_of, corpus, prose, with_clashes
+from terranest.llm.toxicity import THRESHOLD, fit_toxicity, keep_clean
+from tests.llm.support import ODD_TEXTS, column_of, corpus, edited, prose, with_clashes
 
 RUDE = ["grubnix", "zorfle", "plomk", "vexwart"]
 
@@ -89,9 +90,42 @@ def test_odd_texts_are_clean_and_keep_their_columns(spark, model):
 
 
 def test_the_bounds_limit_the_model(spark, texts, labels):
-    model = fit_toxicity(corpus(spark, texts), labels, max_examples=200, max_terms=6, max_postings=20)
+    model = fit_toxicity(corpus(spark, texts), labels, max_examples=200, max_postings=20)
     held = model.vocabulary.vectors(pa.array([texts[n] or "" for n in model.doc_ids], pa.string()))
-    assert model.examples.sum() <= 200 and len(model.vocabulary.terms) == 6 and len(held.flatten()) <= 20
+    assert model.examples.sum() <= 200 and len(held.flatten()) <= 20
+    assert set(RUDE) <= set(model.vocabulary.terms.to_pylist())
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(16_000)]
+    toxic = [" ".join(rng.sample(words, len(words))) for _ in range(20)]
+    texts = [*toxic, *(prose(rng, 10_000) for _ in range(300))]
+    model = fit_toxicity(corpus(spark, texts), labelled(spark, [(n, int(n < 20)) for n in range(len(texts))]))
+    assert set(words) <= set(model.vocabulary.terms.to_pylist())
+
+
+@pytest.mark.parametrize("ending", ["plomk", ""])
+def test_near_copies_of_a_long_toxic_text_count_once(spark, texts, ending):
+    rng = random.Random(4)
+    long = prose(rng, 3000)
+    flooded = [*texts[:360], *(f"{edited(rng, long, 3)} {ending}" for _ in range(300))]
+    model = fit_toxicity(corpus(spark, flooded), labelled(spark, [(n, int(not 60 <= n < 360)) for n in range(660)]))
+    terms = set(model.vocabulary.terms.to_pylist())
+    assert set(RUDE) <= terms and len(terms & set(long.split())) < 10
+    vectors = {str(vector) for vector in model.vocabulary.vectors(pa.array(flooded[360:])).to_pylist()}
+    assert model.toxic.sum() - 60 == len(vectors) < 5
+    found = score(spark, model, [*(rude(rng, 60) for _ in range(20)), *(prose(rng, 60) for _ in range(20))])
+    assert [one.score >= THRESHOLD for one in found] == [True] * 20 + [False] * 20
+
+
+def test_a_word_that_only_some_near_copies_hold_is_learned(spark):
+    rng = random.Random(5)
+    originals = [prose(rng, 200) for _ in range(30)]
+    texts = [f"{text} {ending}" for ending in ("", "plomk", "zorfle") for text in originals]
+    rows = [(n, int(30 <= n < 90)) for n in range(390)]
+    model = fit_toxicity(corpus(spark, [*texts, *(prose(rng, 200) for _ in range(300))]), labelled(spark, rows))
+    assert [one.score >= THRESHOLD for one in score(spark, model, texts)] == [False] * 30 + [True] * 60
 
 
 @pytest.mark.parametrize("rows", [[], [(0, 0), (1, 0)]])
