@@ -9,11 +9,13 @@ from typing import NamedTuple
 # What a licence allows, from the freest to the most restrictive.
 TERMS = ("public_domain", "permissive", "weak_copyleft", "copyleft", "no_derivatives", "non_commercial", "reserved")
 
-# A text without any of these is not cut into sentences at all.
+# Whatever fits ``SENTENCES`` or ``LEGAL`` holds one of these, so other texts and sentences are not looked up.
+# They apply before normalising, and a space stands for any run of non-letters.
 CUES = (
-    *("licen", "copyright", "domain", "redistribut", "permission", "warrant", "gpl"),
-    *("creative", "cc by", "cc-by", "cc0", "apache", "bsd", "under mit", "under the mit"),
+    *("licen", "copyright", "domain", "redistribut", "permission", "warrant", "gpl", "gnu", "mpl ", "epl "),
+    *("creative", "cc by", "cc0", "apache", "bsd", "under mit", "under the mit"),
     *("reserved", "vorbehalten", "réservés", "reservados"),
+    *("advertising", "endorse", "misrepresented", "provided", "later", "newer", "basis"),
 )
 
 # Marks a sentence that denies the licence that it names, or only speaks of it.

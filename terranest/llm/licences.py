@@ -17,8 +17,8 @@ from terranest.llm.licence_rules import CUES, DISCLAIMED, LEGAL, NO_GRANT, RULES
 
 # A full stop, but not that of a usual abbreviation, or an empty line, which may carry a comment sign.
 _SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[ \t\r#*/;-]*+\n"
-# Words of which every known sentence has one. Other sentences are not normalised or looked up.
-_SENTENCE_CUES = (*CUES, "advertising", "endorse", "misrepresented", "provided", "later", "basis")
+# Sentences that do not speak of licensing by themselves.
+_NEUTRAL = ["copyright", "or_later"]
 _TAG = r"(?i)SPDX-License-Identifier:[ \t]*+([\w.+() -]++)"
 
 
@@ -34,7 +34,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", whole_text("text").alias("text"))
     texts = texts.withColumn("lowered", F.lower("text"))
-    cued = _holds_any(F.col("lowered"), CUES)
+    cued = _has_cue(F.col("lowered"))
     identified = _step(
         texts,
         sentences=F.when(cued, _identify(F.col("lowered"))).otherwise(F.array()),
@@ -46,7 +46,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
 
     withheld = (F.size("granted") == 0) & F.array_contains(sentences, NO_GRANT.sentences)
     licences = F.when(withheld, F.array(F.lit(NO_GRANT.licence))).otherwise(F.array_sort("granted"))
-    unruled = F.when(F.size(F.array_remove(sentences, "copyright")) > 0, "unknown").otherwise("none")
+    unruled = F.when(F.size(F.array_except(sentences, F.lit(_NEUTRAL))) > 0, "unknown").otherwise("none")
     return matched.select("doc_id", licences.alias("licences"), sentences).select(
         "doc_id", "licences", F.coalesce(_strictest_terms(F.col("licences")), unruled).alias("terms"), sentences
     )
@@ -57,12 +57,16 @@ def _step(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("doc_id", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def _holds_any(text: Column, cues: tuple[str, ...]) -> Column:
-    return functools.reduce(operator.or_, map(text.contains, cues))
+def _has_cue(lowered: Column) -> Column:
+    def holds(cue: str) -> Column:
+        first, *others = words = cue.split(" ")
+        return lowered.contains(first) & lowered.rlike(r"\P{L}++".join(words)) if others else lowered.contains(first)
+
+    return functools.reduce(operator.or_, map(holds, CUES))
 
 
 def _identify(lowered: Column) -> Column:
-    candidates = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: _holds_any(sentence, _SENTENCE_CUES))
+    candidates = F.filter(F.split(lowered, _SENTENCE_END), _has_cue)
     identifiers = F.array_join(F.transform(F.transform(candidates, _normalised), _identifiers), " ")
     return F.regexp_extract_all(identifiers, F.lit(r"\S+"), 0)
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from terranest.llm import queries
+from terranest.llm import licences, queries
 from terranest.llm.licence_rules import RULES, SENTENCES, TERMS
 from terranest.llm.licences import scan_licences
 from tests.llm.support import ODD_TEXTS, column_of, corpus, prose
@@ -48,7 +48,37 @@ NOTICES = [
     ("This is not licensed under the MIT License.", "", "unknown"),
     ("Use it under the Example Corporation License.", "", "unknown"),
     ("Copyright 2020. Er kam mit dem Hund, and the Apache saw version 2 of it.", "", "none"),
+    ("Released under MPL 2.0.", "MPL-2.0", "weak_copyleft"),
+    ("Distributed under the EPL-2.0.", "EPL-2.0", "weak_copyleft"),
+    ("Released under\n * the MIT terms.", "MIT", "permissive"),
+    ("Pictures: CC BY 4.0.", "CC-BY-4.0", "permissive"),
+    ("It needs Python 3 or later.", "", "none"),
 ]
+# The wordings of each known sentence, with as few other words as possible.
+WORDINGS = {
+    "copyright": "copyright 2020",
+    "reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    "mit_named": "under mit|under the mit|licence mit|or expat license|mit licensed",
+    "mit_notice": "this permission notice shall be included in all copies or substantial portions",
+    "isc_grant": "permission to use copy modify and distribute this software for any purpose with or without",
+    "bsd2_named": "under bsd 2 clause|under 2 clause bsd|under simplified bsd",
+    "bsd3_named": "under bsd 3 clause|under 3 clause bsd|under new bsd",
+    "boost_named": "boost software license 1.0",
+    "apache_named": "under apache 2.0|apache license version 2",
+    "mozilla_named": "under mpl 2.0|under mpl v2|under mozilla public license 2",
+    **{f"eclipse{n}_named": f"under epl {n}.0|under eclipse public license v{n}" for n in "12"},
+    "gnu_copy": "you should have received a copy of the gnu|see the gnu terms for more details",
+    "AGPL_named": "under agpl|gnu affero general public license",
+    "LGPL_named": "under lgplv3|gnu library general public license",
+    "GPL_named": "under gpl|gnu general public license",
+    **{f"gnu_{n}": f"gplv{n}|general public license version {n}" for n in ("1", "2", "2.1", "3")},
+    "or_later": "any later version|2 or later|2 or newer",
+    "commons_named": "cc by|creative commons attribution|creativecommons org licenses by",
+    **{f"commons_{part}": f"cc by {part}" for part in ("NC", "ND", "SA", "2", "2.5", "3", "4")},
+    "cc0_named": "under cc0|under creative commons zero|cc0 1.0|creativecommons org publicdomain zero",
+    "dedication": "is in the public domain",
+    "as_is": "provided as is|on an as is basis|without warranty",
+}
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +95,21 @@ def test_the_evidence_is_the_sequence_of_sentences(scanned):
     assert scanned[1].sentences == ["copyright", "reserved", "bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement"]
 
 
+def test_cues_change_no_result(spark, monkeypatch):
+    """A sentence without ``WORDINGS`` has a pattern of plain words, which is its own wording."""
+    cases = [
+        (identifier, wording.replace(" ", gap))
+        for identifier, wordings in (SENTENCES | WORDINGS | {"unknown": "licensor|redistributed|warranties"}).items()
+        for wording in wordings.split("|")
+        for gap in (" ", "\n", " ", "-", "_", "\r\n * ")
+    ]
+    documents = corpus(spark, [text for _, text in cases])
+    with_cues = sorted(scan_licences(documents).collect())
+    monkeypatch.setattr(licences, "CUES", ("",))
+    assert with_cues == sorted(scan_licences(documents).collect())
+    assert [case for case, row in zip(cases, with_cues) if case[0] not in row.sentences] == []
+
+
 def test_rules_name_only_known_sentences_and_terms():
     assert all(rule.terms in TERMS and set(rule.sentences.split()) <= {*SENTENCES, "..."} for rule in RULES)
 
