@@ -32,9 +32,10 @@ COMMON_WORDS = (
 class SpotSignatures:
     """After each anchor, a chain takes every ``distance``-th content word until it has ``chain`` or the text ends.
 
-    So that lists and other languages are covered too, a text's first word and every ``longest_gap``-th
-    word of a stretch without anchors stand in for one. A text without letters or digits is its own
-    single signature, and a null or empty text has none.
+    So that lists and other languages are covered too, every word stands in for an anchor if it comes
+    before the first one, or in a stretch of at least ``longest_gap`` words without one. An edit thus
+    changes only the signatures near it. A text without letters or digits is its own single
+    signature, and a null or empty text has none.
     """
 
     anchors: tuple[str, ...] = tuple(" ".join(COMMON_WORDS).split())
@@ -54,7 +55,8 @@ class SpotSignatures:
         is_anchor = pc.is_in(words.values, pa.array(self.anchors, pa.string())).to_numpy(zero_copy_only=False)
         places = np.arange(len(hashes))
         last_anchor = np.maximum.accumulate(np.where(is_anchor, places, offsets[rows]))
-        spots = np.flatnonzero((places - last_anchor) % self.longest_gap == 0)
+        gaps = np.bincount(last_anchor)[last_anchor] - 1
+        spots = np.flatnonzero(is_anchor | ~is_anchor[last_anchor] | (gaps >= self.longest_gap))
 
         content, content_before = np.append(hashes[~is_anchor], np.uint64(0)), offsets_of(~is_anchor)
         link, end = content_before[spots + 1] - 1, content_before[offsets[rows[spots] + 1]]

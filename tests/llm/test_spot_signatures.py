@@ -10,10 +10,12 @@ from tests.support import assert_same_rows
 
 
 def plain_signatures(text: str, spots: SpotSignatures) -> set:
-    words, found, gap = text.split(), set(), 0
+    words, found = text.split(), set()
+    anchored = [place for place, word in enumerate(words) if word in spots.anchors]
     for place, word in enumerate(words):
-        gap = 0 if word in spots.anchors or not place else gap + 1
-        if gap % spots.longest_gap == 0:
+        before = max((anchor for anchor in anchored if anchor <= place), default=None)
+        after = min((anchor for anchor in anchored if anchor > place), default=len(words))
+        if before in (None, place) or after - before - 1 >= spots.longest_gap:
             content = [later for later in words[place + 1 :] if later not in spots.anchors]
             found.add((word, *content[spots.distance - 1 :: spots.distance][: spots.chain]))
     return found
@@ -41,6 +43,17 @@ def test_partitioning_and_pruning_lose_no_link(spark, texts):
     assert_same_rows(near_duplicates(corpus(spark, texts), 0.7), expected)
 
 
+@pytest.mark.parametrize("opening", [[], ["the"]])
+def test_one_word_more_or_less_in_a_list_changes_few_signatures(spark, opening):
+    words = [f"item{number}" for number in range(100)]
+    inserted = ([*words[:place], "extra", *words[place:]] for place in range(100))
+    deleted = ([*words[:place], *words[place + 1 :]] for place in range(100))
+    original, *copies = (" ".join([*opening, *listed]) for listed in (words, *inserted, *deleted))
+    pairs, spots = corpus(spark, copies, other=[original] * len(copies)), SpotSignatures()
+    printed = pairs.select(spots.fingerprint("text").alias("a"), spots.fingerprint("other").alias("b"))
+    assert all(0.9 < alike < 1 for (alike,) in printed.select(likeness("a", "b")).collect())
+
+
 def test_odd_and_long_texts_are_like_themselves_only(spark):
     long = prose(random.Random(1), 400_000)
     texts = [*ODD_TEXTS, "!!!", "???", long, f"{long} the very end"]
