@@ -10,6 +10,7 @@ collects only the pieces of its own new border. Gaps are judged only after they
 together again, so the result does not depend on the boxes.
 """
 
+import functools
 import math
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ from terranest.operators.tiles import tile_areas
 from terranest.quality.ownership import PIECES, border_pieces, complete_outlines
 from terranest.quality.simplify import simplify_areas
 from terranest.runtime.parallel import spread, spread_by
-from terranest.runtime.scratch import Passes, materialise, materialise_counting, materialise_only
+from terranest.runtime.scratch import Passes, materialise, materialise_counting, materialise_only, materialise_split
 from terranest.schemas import PARTS
 
 SLIVER_SHARE = 0.02
@@ -130,14 +131,17 @@ def _without_slivers(areas: DataFrame, units: DataFrame) -> DataFrame:
     """Move the slivers of all remainders to their takers.
 
     A taker's children may not touch a sliver until they have taken slivers of their own, so
-    remainders that were handed one are looked at again.
+    remainders that were handed one are looked at again. Only what lies below those can still
+    change, and the rest of the map is set aside.
     """
-    of_areas, of_moves = Passes(areas.sparkSession), Passes(areas.sparkSession)
-    areas = unsettled = of_areas.store(areas)
-    smallest_cell = smallest_cell_for(areas)
-    for _ in CHILD_LEVELS:
-        handed_down = F.max(F.expr("is_remainder AND gains > 0"))
-        moves, any_handed_down = of_moves.measure(_sliver_moves(unsettled, areas, units, smallest_cell), handed_down)
+    areas = unsettled = materialise(areas)
+    smallest_cell, of_moves = smallest_cell_for(areas), Passes(areas.sparkSession)
+    settled, lineage = [], functools.cache(lambda: materialise(_lineage(units)))
+    is_handed_down = F.expr("is_remainder AND gains > 0")
+    for level in CHILD_LEVELS:
+        takers = areas.where(f"NOT is_remainder AND hierarchy_level >= {level.number}").drop("is_remainder")
+        moves = _sliver_moves(unsettled, takers, units, smallest_cell)
+        moves, any_handed_down = of_moves.measure(moves, F.max(is_handed_down))
         if any_handed_down is None:
             break
         before = areas.join(moves, _OWNER, "semi").selectExpr(*_OWNER, "1 AS gains", "geom.parts")
@@ -146,14 +150,30 @@ def _without_slivers(areas: DataFrame, units: DataFrame) -> DataFrame:
         pieces = borders.select(*_OWNER, "gains", F.inline(segments("rings"))).selectExpr(
             *_OWNER, "IF(ax < bx, gains, -gains) AS facing", f"inline(array({west_first}))"
         )
-        areas = of_areas.store(stack([areas.join(moves, _OWNER, "anti"), _enclosed(pieces)]))
+        areas = stack([areas.join(moves, _OWNER, "anti"), _enclosed(pieces)])
         if not any_handed_down:
-            break
-        unsettled = areas.join(moves.where("gains > 0"), _OWNER, "semi")
-    return areas
-
-
-def _sliver_moves(unsettled: DataFrame, areas: DataFrame, units: DataFrame, smallest_cell: float) -> DataFrame:
+            return stack([*settled, materialise(areas)])
+        handed = moves.where(is_handed_down)
+        below = lineage().join(handed.select(F.struct(*_UNIT).alias("ancestor")), "ancestor", "semi")
+        areas = areas.join(below.selectExpr(*_UNIT, "1 AS may_change").distinct(), _UNIT, "left")
+        final, areas = materialise_split(areas.fillna(0, "may_change"), "may_change", [0, 1])
+        settled.append(final)
+        unsettled = areas.join(handed, _OWNER, "semi")
+    return stack([*settled, areas])
+
+
+def _lineage(units: DataFrame) -> DataFrame:
+    """Each unit with itself and with each unit above it as its ``ancestor``."""
+    parent = F.struct(parent_level().alias("hierarchy_level"), F.col("parent_id").alias("id"))
+    parents = units.select(F.struct(*_UNIT).alias("top"), parent.alias("parent"))
+    paths = parents.selectExpr("top.*", "array(top, parent) AS path", "parent AS top")
+    for _ in CHILD_LEVELS[1:]:
+        longer = skew_safe_join(paths, parents, "top", "left")
+        paths = longer.selectExpr(*_UNIT, "array_append(path, parent) AS path", "parent AS top")
+    return paths.selectExpr(*_UNIT, "explode(path) AS ancestor").where("ancestor.id IS NOT NULL")
+
+
+def _sliver_moves(unsettled: DataFrame, takers: DataFrame, units: DataFrame, smallest_cell: float) -> DataFrame:
     """The ``parts`` of each sliver of the ``unsettled`` remainders, for each owner that ``gains`` 1 or -1 of it."""
     gaps = materialise(
         unsettled.where("is_remainder")
@@ -170,7 +190,7 @@ def _sliver_moves(unsettled: DataFrame, areas: DataFrame, units: DataFrame, smal
     edges = edges.select("*", F.inline(segments("rings"))).withColumn("length", F.expr("hypot(bx - ax, by - ay)"))
     around = edges.drop("rings").where("length > 0").withColumns(beside)
     neighbours = (
-        clip_segments(around, tile_areas(areas.where("NOT is_remainder").drop("is_remainder"), smallest_cell))
+        clip_segments(around, tile_areas(takers, smallest_cell), where="hierarchy_level > gap.hierarchy_level")
         .groupBy("gap", "width", *_UNIT)
         .agg(F.expr("sum((t1 - t0) * length / perimeter) AS contact"), F.expr("sum((t1 - t0) * length) AS length"))
         .where(F.col("length") > 2 * _BESIDE)
@@ -204,15 +224,17 @@ def _enclosed(pieces: DataFrame) -> DataFrame:
     A horizontal piece is replaced by its two ends. Where a unit goes on into the next box these come
     from both sides and cancel, so what a unit gathers is its outline and not the boxes within it.
     """
-    as_ends = "map(array(ax, ay, ax, ay), facing, array(bx, by, bx, by), -facing)"
+    piece = "struct({} AS ax, {} AS ay, {} AS bx, {} AS by, {} AS facing)".format
+    as_ends = f"array({piece('ax', 'ay', 'ax', 'ay', 'facing')}, {piece('bx', 'by', 'bx', 'by', '-facing')})"
     outlines = (
         pieces.where("ax != bx")
-        .selectExpr(*_OWNER, f"explode(IF(ay = by, {as_ends}, map(array(ax, ay, bx, by), facing))) AS (piece, facing)")
-        .groupBy(*_OWNER, "piece")
+        .selectExpr(*_OWNER, f"inline(IF(ay = by, {as_ends}, array(struct(ax, ay, bx, by, facing))))")
+        .groupBy(*_OWNER, "ax", "ay", "bx", "by")
         .agg(F.expr("int(abs(sum(facing))) AS times"))
-        .selectExpr(*_OWNER, "explode(array_repeat(piece, times)) AS piece")
-        .groupBy(F.struct(*_OWNER).alias("id"))
-        .agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
+        .selectExpr(*_OWNER, "explode(array_repeat(array(ax, ay, bx, by), times)) AS piece")
+        .groupBy(*_OWNER)
+        .agg(F.collect_list("piece").alias("pieces"))
+        .select(F.struct(*_OWNER).alias("id"), "pieces")
     )
     schema = f"id {outlines.schema['id'].dataType.simpleString()}, parts {PARTS}"
     areas = (

@@ -32,12 +32,14 @@ def border_pieces(units: pa.Table) -> pa.Table:
     with_children = [n for n, row in enumerate(rows) if row["has_children"]]
 
     # The box is the parent of all countries, and a last, empty level finds the deepest units' remainders.
-    parents, number_of = np.where(ground.inside(len(rows)), len(rows), _NOBODY), {None: len(rows)}
+    parents, number_of = np.full(len(ground), _NOBODY), {None: len(rows)}
+    parents[ground.inside(len(rows))] = len(rows)
     holdings, deepest = [], np.full(len(parents), _NOBODY)
     for level in [*np.unique(levels), None]:
         owners, of_level = np.full(len(parents), _NOBODY, np.int32), np.flatnonzero(levels == level)
         for n in reversed(of_level):
-            owners[(parents == number_of.get(rows[n]["parent_id"], -2)) & ground.inside(n)] = n
+            inside = ground.inside(n)
+            owners[inside[parents[inside] == number_of.get(rows[n]["parent_id"], -2)]] = n
         remainders = np.where((owners == _NOBODY) & np.isin(parents, with_children), parents, _NOBODY)
         holdings += [(False, owners), (True, remainders)]
         parents, number_of, deepest = owners, {rows[n]["id"]: n for n in of_level}, np.maximum(deepest, owners)
@@ -52,20 +54,21 @@ def border_pieces(units: pa.Table) -> pa.Table:
 
 
 def complete_outlines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Rows of ``id`` and ``pieces`` as rows of ``id`` and ``lines`` that close into rings.
+    """Rows of ``id`` and ``pieces``, in any order, as rows of ``id`` and ``lines`` that close into rings.
 
     Pieces of no length are the ends of horizontal lines and pair up along their row. Ends that are
     then still loose pair up along their column.
     """
     owner = batch["pieces"].value_parent_indices().to_numpy()
-    pieces = batch["pieces"].flatten().flatten().to_numpy().reshape(-1, 2, 2)
+    pieces = batch["pieces"].flatten().flatten().to_numpy().reshape(-1, 4)
+    pieces = pieces[np.lexsort((*pieces.T[::-1], owner))].reshape(-1, 2, 2)
     ends = np.concatenate([np.repeat(owner, 2).reshape(-1, 2, 1), pieces], axis=2)
     is_lone = pieces[:, 0, 0] == pieces[:, 1, 0]
     owner, x, y = ends[is_lone, 0].T
     ends = np.r_[ends[~is_lone].reshape(-1, 3), ends[is_lone, 0][np.lexsort((x, y, owner))]]
 
-    spots, nodes, degrees = np.unique(ends, axis=0, return_inverse=True, return_counts=True)
-    verticals = np.flatnonzero(np.cumsum(degrees) % 2)[:, None] + [0, 1]
+    spots, nodes = _distinct_rows(ends)
+    verticals = np.flatnonzero(np.cumsum(np.bincount(nodes)) % 2)[:, None] + [0, 1]
     nodes = np.r_[nodes.reshape(-1, 2), verticals]
     nodes = nodes[np.argsort(nodes[:, 0], kind="stable")]
 
@@ -87,10 +90,11 @@ class _Trapezoids:
         # Rings have their unit on the left, so going up, an eastward edge enters it and a westward one leaves it.
         eastward = np.sign((ends - starts).real)
         west_first = np.sort(np.column_stack([starts, ends]))[eastward != 0]
-        distinct, self._edges = np.unique(west_first, axis=0, return_inverse=True)
-        self._units, self._eastward = units[eastward != 0], eastward[eastward != 0]
+        distinct, self._edges = _distinct_rows(west_first.view(float))
+        self._first_edge = np.searchsorted(units[eastward != 0], np.arange(len(rings_of_unit) + 2))
+        self._eastward = eastward[eastward != 0]
 
-        a, b = distinct.T
+        a, b = distinct.view(complex).T
         cuts = np.unique(np.clip(np.r_[a.real, b.real, _crossings(a, b)], frame[0].real, frame[1].real))
         first, last = (np.searchsorted(cuts, np.clip(end.real, cuts[0], cuts[-1])) for end in (a, b))
         edge, strip = np.repeat(np.arange(len(a)), last - first), ranges(first, last - first)
@@ -98,12 +102,18 @@ class _Trapezoids:
         left, right = (x + 1j * (a.imag[edge] + slope[edge] * (x - a.real[edge])) for x in cuts[[strip, strip + 1]])
         order = np.lexsort((left.imag + right.imag, strip))
         self._floor, self._left, self._right = edge[order], left[order], right[order]
+        self._spanned = np.searchsorted(strip[order], [first, last])
+
+    def __len__(self) -> int:
+        return len(self._floor)
 
     def inside(self, unit: int) -> np.ndarray:
-        """Whether each trapezoid lies in a unit."""
-        own = self._units == unit
-        entering = np.bincount(self._edges[own], self._eastward[own], len(self._edges)).astype(np.int8)
-        return np.cumsum(entering[self._floor], dtype=np.int8) > 0
+        """The trapezoids that lie in a unit. Only the strips that it spans are looked at."""
+        own = slice(*self._first_edge[unit : unit + 2])
+        edges, (first, end) = self._edges[own], self._spanned
+        entering = np.bincount(edges, self._eastward[own], len(first)).astype(np.int8)
+        first, end = first[edges].min(initial=len(self)), end[edges].max(initial=0)
+        return first + np.flatnonzero(np.cumsum(entering[self._floor[first:end]], dtype=np.int8) > 0)
 
     def borders(self, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The longest stretches of edges between the same two owners: a trapezoid above each, and its ends."""
@@ -114,6 +124,15 @@ class _Trapezoids:
         return at[opens], left[opens].round(_DECIMALS), right[np.roll(opens, -1)].round(_DECIMALS)
 
 
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix in order, and which of them each row is. Far faster than ``np.unique`` on rows."""
+    order = np.lexsort(rows.T[::-1])
+    rows, is_new, number = rows[order], np.ones(len(rows), bool), np.empty(len(rows), np.int64)
+    is_new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
+    number[order] = np.cumsum(is_new) - 1
+    return rows[is_new], number
+
+
 def _crossings(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The x of each crossing among edges that are sorted by their western end ``a``."""
     later = np.searchsorted(a.real, b.real) - np.arange(len(a)) - 1

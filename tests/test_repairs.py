@@ -12,8 +12,9 @@ import pytest
 from terranest.extract.features import extract_boundaries
 from terranest.functions.geometry import planar_area
 from terranest.hierarchy.build import build_hierarchy
+from terranest.operators.tiles import tile_areas
 from terranest.plans.importing import import_extract
-from terranest.quality import queries
+from terranest.quality import alignment, queries
 from terranest.quality.alignment import align_borders
 from terranest.quality.repair import IS_REPAIRED, repair_boundaries
 from terranest.runtime.parallel import run_together
@@ -107,6 +108,21 @@ def test_a_child_reaches_the_sliver_of_its_parent_across_one_of_its_own(spark):
     assert_same_rows([(row["area_after"], len(row["geom"]["parts"])) for row in rows], [(16.0, 1)] * 3)
 
 
+def test_later_passes_search_only_below_the_units_that_were_handed_a_sliver(spark, monkeypatch):
+    searched = []
+
+    def recording(areas, smallest_cell):
+        searched.append(sorted(row.id for row in areas.select("id").collect()))
+        return tile_areas(areas, smallest_cell)
+
+    monkeypatch.setattr(alignment, "tile_areas", recording)
+    with_slivers = [(2, box(0, 0, 4, 4)), (4, box(0, 0, 3.99, 4))]
+    with_slivers += [(level, box(0, 0, 3.98, 4)) for level in (6, 7, 8, 9, 10)]
+    rows = aligned(spark, [*with_slivers, *((level, box(5, 0, 7, 2)) for level in (2, 4, 6))])
+    assert_same_rows([(row["id"], row["area_after"]) for row in rows], list(enumerate([16.0] * 7 + [4.0] * 3)))
+    assert searched == [[1, 2, 3, 4, 5, 6, 8, 9], [2, 3, 4, 5, 6]]
+
+
 def test_the_size_of_the_boxes_does_not_change_the_result(spark, sample_dir):
     def align(table: str, vertices_per_box: int):
         boundaries = read_table(spark, sample_dir, table)
