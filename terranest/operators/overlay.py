@@ -27,7 +27,7 @@ _SHARE_INSIDE = "(t1 - t0) * IF(on_right, 1, 0.5d)"
 def overlaps(shapes: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``shared_area`` of each two shapes ``id_a`` below ``id_b`` that overlap."""
     shapes = _on_side(shapes, 0)
-    pieces = _clip(_borders(spread(shapes)), shapes, "array(0)", on).where("on_left")
+    pieces = _clip(spread(shapes), shapes, "array(0)", on).where("on_left")
     return pieces.groupBy(*on, F.expr("least(id, other_id) AS id_a"), F.expr("greatest(id, other_id) AS id_b")).agg(
         F.expr(f"sum({_swept('IF(id < other_id, origin, other_origin)')} * {_SHARE_INSIDE}) AS shared_area")
     )
@@ -36,7 +36,7 @@ def overlaps(shapes: DataFrame, on: Sequence[str]) -> DataFrame:
 def intersections(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``shared_area`` of each ``left_id`` and ``right_id`` that overlap."""
     shapes = materialise(_on_side(left, 0).unionByName(_on_side(right, 1)))
-    pieces = _clip(_borders(spread(shapes)), shapes, "array(1 - side)", on).where("on_left")
+    pieces = _clip(spread(shapes), shapes, "array(1 - side)", on).where("on_left")
     pair = [F.expr("IF(side = 0, id, other_id) AS left_id"), F.expr("IF(side = 0, other_id, id) AS right_id")]
     return pieces.groupBy(*on, *pair).agg(
         F.expr(f"sum({_swept('IF(side = 0, origin, other_origin)')} * {_SHARE_INSIDE}) AS shared_area")
@@ -100,14 +100,18 @@ def _borders(shapes: DataFrame) -> DataFrame:
 
 
 def _clip(borders: DataFrame, shapes: DataFrame, other_sides: str, on: Sequence[str]) -> DataFrame:
-    """Borders clipped to the other shapes on the ``other_sides``."""
+    """Borders, given as segments or as whole shapes, clipped to the other shapes on the ``other_sides``.
+
+    A segment is shuffled once for each cell size that it visits. So borders first look up the sizes
+    of the shapes that they may meet, a whole shape once for all its segments.
+    """
     others = shapes.selectExpr(*on, "side AS other_side", "id AS other_id", "origin AS other_origin", "geom")
-    return clip_segments(
-        borders.selectExpr(*on, "side", "id", "origin", *_SEGMENT, f"explode({other_sides}) AS other_side"),
-        tile_areas(others, smallest_cell_for(shapes)),
-        on=[*on, "other_side"],
-        where="side != other_side OR id != other_id",
-    )
+    tiled, key = tile_areas(others, smallest_cell_for(shapes)), [*on, "other_side"]
+    borders = tiled.with_zooms(borders.selectExpr("*", f"explode({other_sides}) AS other_side"), key)
+    if "geom" in borders.columns:
+        borders = _borders(borders)
+    probes = borders.select(*key, "side", "id", "origin", *_SEGMENT, "_zooms")
+    return clip_segments(probes, tiled, on=key, where="side != other_side OR id != other_id")
 
 
 def _swept(origin: str) -> str:

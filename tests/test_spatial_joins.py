@@ -11,7 +11,7 @@ from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from terranest.operators import tiles
+from terranest.operators import clipping, tiles
 from terranest.operators.clipping import clip_segments
 from terranest.operators.containment import containment_join
 from terranest.operators.overlay import covered_areas, intersections, overlaps
@@ -112,6 +112,24 @@ def test_shared_and_covered_areas_agree_with_jts(spark, any_strategy):
     assert_same_rows(covered_areas(first, rest, []), [row for row in covered if row[1]])
 
 
+def test_borders_visit_only_the_cell_sizes_of_their_own_family(spark, monkeypatch):
+    placed, cells_along = [], clipping._cells_along
+
+    def recording(segments):
+        placed.append(segments)
+        return cells_along(segments)
+
+    monkeypatch.setattr(clipping, "_cells_along", recording)
+    sides = dict(enumerate([1] * 60 + [4, 16, 64]))
+    left, right = (
+        frame(spark, f"family bigint, {SHAPES}", [(n, n, box(k * s, 0, k * s + s, s)) for n, s in sides.items()])
+        for k in (0, 0.5)
+    )
+    with settings(spark, {tiles.BROADCAST_SETTING: "0"}):
+        assert_same_rows(intersections(left, right, ["family"]), [(n, n, n, s * s / 2) for n, s in sides.items()])
+    assert sum(segments.count() for segments in placed) == 2 * 4 * len(sides)
+
+
 @pytest.fixture(scope="module")
 def river_border(spark) -> tuple[dict, list, list]:
     """An area with 30,000 vertices along 0.2 degrees of one side, and what JTS says of points and segments there."""
