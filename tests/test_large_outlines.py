@@ -1,12 +1,16 @@
 """Outlines with very many vertices or rings cost work in proportion to their size, and little memory."""
 
 import time
+import tracemalloc
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
 from terranest.extract.rings import stitch_batches
+from terranest.operators import containment
 from terranest.quality.ownership import complete_outlines
+from terranest.runtime.arrays import pack_runs
 
 
 def circle(n_edges: int, centre: complex = 0, radius: float = 1.0) -> np.ndarray:
@@ -30,3 +34,27 @@ def test_slivers_beside_a_long_ring_are_not_tested_against_all_its_edges():
     polygons = stitched([circle(100_001), *holes, *islands, circle(5, 0.99 * centres[0], 1e-4)])
     assert time.thread_time() - started < 5
     assert polygons == [[100_002, *[32] * 400], *[[32]] * 400, [6]]
+
+
+def with_peak_mb[T](work: Callable[[], T]) -> tuple[T, float]:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def with_full_tile(**probes: np.ndarray) -> pa.RecordBatch:
+    """Rows that each come with a tile around a whole circle of 250 edges."""
+    ring, count = circle(250), max(map(len, probes.values()))
+    edges = np.where(ring.imag[:-1] <= ring.imag[1:], [ring[:-1], ring[1:]], [ring[1:], ring[:-1]]).T
+    packed = pack_runs(np.tile(edges, (count, 1)), np.full(count, len(edges)))
+    return pa.record_batch({**probes, "_east": np.full(count, 4.0), "_odd": np.zeros(count, bool), "_edges": packed})
+
+
+def test_points_in_full_tiles_are_tested_in_little_memory():
+    x = np.linspace(-2, 2, 8000)
+    batch = with_full_tile(x=x, y=0 * x)
+    kept, peak = with_peak_mb(lambda: [rows["x"].to_numpy() for rows in containment._keep_inside([batch])])
+    assert np.array_equal(np.concatenate(kept), x[abs(x) < 1])
+    assert peak < 15
