@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 from terranest.extract.rings import stitch_batches
-from terranest.operators import containment
+from terranest.operators import containment, tiles
 from terranest.quality.ownership import complete_outlines
-from terranest.runtime.arrays import pack_runs
+from terranest.runtime.arrays import offsets_of, pack_runs
 
 
 def circle(n_edges: int, centre: complex = 0, radius: float = 1.0) -> np.ndarray:
@@ -58,3 +58,32 @@ def test_points_in_full_tiles_are_tested_in_little_memory():
     kept, peak = with_peak_mb(lambda: [rows["x"].to_numpy() for rows in containment._keep_inside([batch])])
     assert np.array_equal(np.concatenate(kept), x[abs(x) < 1])
     assert peak < 15
+
+
+def nested(rings: list[np.ndarray], depth: int) -> pa.ListArray:
+    """A column with one ring in each row, within ``depth`` further lists."""
+    points = np.concatenate(rings)
+    vertices = pa.StructArray.from_arrays([points.real, points.imag], ["x", "y"])
+    column = pa.ListArray.from_arrays(offsets_of(list(map(len, rings))), vertices)
+    for _ in range(depth):
+        column = pa.ListArray.from_arrays(np.arange(len(rings) + 1), column)
+    return column
+
+
+def discs(count: int, n_edges: int) -> pa.RecordBatch:
+    sides = {side: np.full(count, bound) for side, bound in zip(tiles.POLYGON_BOX, [-1.0, -1.0, 1.0, 1.0])}
+    rings = nested([circle(n_edges)] * count, depth=1)
+    return pa.record_batch({"id": np.arange(count), "_rings": rings, **sides, "_zoom": np.full(count, -1, np.int32)})
+
+
+def edges_in_tiles(polygons: pa.RecordBatch) -> np.ndarray:
+    """How many edges the tiles of each polygon hold."""
+    cut = (rows.drop_null() for rows in tiles._cut_batches([polygons]))
+    return sum(np.bincount(rows["id"], tiles.TileBatch(rows).n_edges, len(polygons)) for rows in cut if len(rows))
+
+
+def test_many_detailed_areas_are_cut_in_little_memory():
+    polygons = discs(60, 10_000)
+    held, peak = with_peak_mb(lambda: edges_in_tiles(polygons))
+    assert set(held) == set(edges_in_tiles(polygons[:1])) and 10_000 <= held[0] < 10_500
+    assert peak < 25
