@@ -12,7 +12,9 @@ together again, so the result does not depend on the boxes.
 
 import functools
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ from terranest.operators.joins import skew_safe_join, stack
 from terranest.operators.tiles import tile_areas
 from terranest.quality.ownership import PIECES, border_pieces, complete_outlines
 from terranest.quality.simplify import simplify_areas
+from terranest.runtime.arrays import in_steps
 from terranest.runtime.parallel import spread, spread_by
 from terranest.runtime.scratch import Passes, materialise, materialise_counting, materialise_only, materialise_split
 from terranest.schemas import PARTS
@@ -238,13 +241,17 @@ def _enclosed(pieces: DataFrame) -> DataFrame:
     )
     schema = f"id {outlines.schema['id'].dataType.simpleString()}, parts {PARTS}"
     areas = (
-        outlines.mapInArrow(lambda batches: stitch_batches(map(complete_outlines, batches)), schema)
+        outlines.mapInArrow(_stitch_pieces, schema)
         .selectExpr("id.*", f"{computed_once(_without_hairlines('parts'))} AS parts")
         .where("size(parts) > 0")
     )
     return areas.select(*_OWNER, geometry("area", "parts").alias("geom"))
 
 
+def _stitch_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return stitch_batches(map(complete_outlines, in_steps(batches, "pieces")))
+
+
 def _without_hairlines(parts: str) -> str:
     """SQL for an area without the rings that are no wider than rounding makes them."""
 

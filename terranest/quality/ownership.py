@@ -59,26 +59,29 @@ def complete_outlines(batch: pa.RecordBatch) -> pa.RecordBatch:
     Pieces of no length are the ends of horizontal lines and pair up along their row. Ends that are
     then still loose pair up along their column.
     """
-    owner = batch["pieces"].value_parent_indices().to_numpy()
-    pieces = batch["pieces"].flatten().flatten().to_numpy().reshape(-1, 4)
-    pieces = pieces[np.lexsort((*pieces.T[::-1], owner))].reshape(-1, 2, 2)
-    ends = np.concatenate([np.repeat(owner, 2).reshape(-1, 2, 1), pieces], axis=2)
-    is_lone = pieces[:, 0, 0] == pieces[:, 1, 0]
-    owner, x, y = ends[is_lone, 0].T
-    ends = np.r_[ends[~is_lone].reshape(-1, 3), ends[is_lone, 0][np.lexsort((x, y, owner))]]
-
-    spots, nodes = _distinct_rows(ends)
+    spots, nodes = _distinct_rows(_paired_ends(batch["pieces"]))
     verticals = np.flatnonzero(np.cumsum(np.bincount(nodes)) % 2)[:, None] + [0, 1]
     nodes = np.r_[nodes.reshape(-1, 2), verticals]
     nodes = nodes[np.argsort(nodes[:, 0], kind="stable")]
 
-    owner, x, y = spots[nodes.ravel()].T
+    owner, x, y = spots[nodes[:, 0], 0], spots[nodes.ravel(), 1], spots[nodes.ravel(), 2]
     vertices = pa.ListArray.from_arrays(np.arange(0, len(x) + 1, 2), pa.StructArray.from_arrays([x, y], ["x", "y"]))
     lines = pa.StructArray.from_arrays([*nodes.T, vertices], ["first_node", "last_node", "vertices"])
-    sizes = np.bincount(owner[::2].astype(int), minlength=len(batch))
+    sizes = np.bincount(owner.astype(int), minlength=len(batch))
     return pa.record_batch({"id": batch["id"], "lines": pa.ListArray.from_arrays(offsets_of(sizes), lines)})
 
 
+def _paired_ends(pieces_of_row: pa.ListArray) -> np.ndarray:
+    """The row, x and y of both ends of every line that is not vertical."""
+    owner = pieces_of_row.value_parent_indices().to_numpy()
+    pieces = pieces_of_row.flatten().flatten().to_numpy().reshape(-1, 4)
+    ax, ay, bx, by = pieces.T
+    whole, lone = np.lexsort((by, bx, ay, ax, owner)), np.flatnonzero(ax == bx)
+    whole, lone = whole[ax[whole] != bx[whole]], lone[np.lexsort((ax[lone], ay[lone], owner[lone]))]
+    ends = np.r_[(2 * whole[:, None] + [0, 1]).ravel(), 2 * lone]
+    return np.column_stack([owner[ends // 2], pieces.reshape(-1, 2)[ends]])
+
+
 class _Trapezoids:
     """The trapezoids of a box, strip by strip from the bottom up. The box itself counts as a last unit."""
 

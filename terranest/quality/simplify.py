@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from terranest.functions.geometry import geometry
-from terranest.runtime.arrays import as_points, offsets_of, ranges, to_segments
+from terranest.runtime.arrays import as_points, in_steps, offsets_of, ranges, to_segments
 from terranest.runtime.parallel import spread
 
 TOLERANCE_DEGREES = 0.01
@@ -26,7 +26,7 @@ def simplify_areas(areas: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> Da
 
 
 def _thin_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_steps(batches, "parts"):
         polygons = batch["parts"].flatten()
         rings = polygons.flatten()
         vertices, bounds = rings.flatten(), offsets_of(rings.value_lengths())

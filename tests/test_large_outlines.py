@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from terranest.extract.rings import stitch_batches
 from terranest.operators import containment, tiles
+from terranest.quality import alignment, simplify
 from terranest.quality.ownership import complete_outlines
 from terranest.runtime.arrays import offsets_of, pack_runs
 
@@ -87,3 +88,24 @@ def test_many_detailed_areas_are_cut_in_little_memory():
     held, peak = with_peak_mb(lambda: edges_in_tiles(polygons))
     assert set(held) == set(edges_in_tiles(polygons[:1])) and 10_000 <= held[0] < 10_500
     assert peak < 25
+
+
+def ring_sizes(batches) -> list[int]:
+    return [size for rows in batches for size in rows["parts"].flatten().flatten().value_lengths().to_pylist()]
+
+
+def test_many_outlines_are_stitched_in_little_memory():
+    ring = circle(5001)
+    edges = np.tile(np.sort(np.column_stack([ring[:-1], ring[1:]])), (60, 1))
+    pieces = pa.ListArray.from_arrays(4 * np.arange(len(edges) + 1), edges.view(float).ravel())
+    batch = pa.record_batch({"id": np.arange(60), "pieces": pa.ListArray.from_arrays(5001 * np.arange(61), pieces)})
+    sizes, peak = with_peak_mb(lambda: ring_sizes(alignment._stitch_pieces([batch])))
+    assert sizes == [5002] * 60
+    assert peak < 10
+
+
+def test_many_outlines_are_thinned_in_little_memory():
+    batch = pa.record_batch({"id": np.arange(60), "parts": nested([circle(8192)] * 60, depth=2)})
+    sizes, peak = with_peak_mb(lambda: ring_sizes(simplify._thin_batches([batch], tolerance=0.01)))
+    assert sizes == [33] * 60
+    assert peak < 10
