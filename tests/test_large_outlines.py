@@ -109,3 +109,10 @@ def test_many_outlines_are_thinned_in_little_memory():
     sizes, peak = with_peak_mb(lambda: ring_sizes(simplify._thin_batches([batch], tolerance=0.01)))
     assert sizes == [33] * 60
     assert peak < 10
+
+
+def test_one_long_border_is_cut_in_a_few_times_its_own_size():
+    polygon = discs(1, 600_000)
+    (held,), peak = with_peak_mb(lambda: edges_in_tiles(polygon))
+    assert 600_000 <= held < 630_000
+    assert peak < 8 * polygon.nbytes / 1e6
