@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from terranest.functions.fragments import clamp
 from terranest.functions.geometry import planar_length, vertex_count
 from terranest.operators.tiles import CELL, CELL_SIZE, POLYGON_BOX, SMALLEST_CELL, TILE_CONTENT, TileBatch, TiledAreas
-from terranest.runtime.arrays import with_columns
+from terranest.runtime.arrays import steps, with_columns
 
 # How far beside a piece its two sides are tested: far above rounding, far below map precision.
 _ASIDE = 1e-12
@@ -104,8 +104,13 @@ class _Pairs:
         return self._tiles.contain(rows, self._ax[rows] + dx * t - dy * step, self._ay[rows] + dy * t + dx * step)
 
 
+def _with_few_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pairs in batches whose tiles hold a bounded number of edges."""
+    return (batch[step] for batch in batches for step in steps(TileBatch(batch).n_edges))
+
+
 def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _with_few_edges(batches):
         pairs = _Pairs(batch)
         # An edge cuts the segment where its ends change sides; edges along the segment cut nothing.
         row, a, b, p, q = pairs.near_edges()
@@ -127,7 +132,7 @@ def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _meeting_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _with_few_edges(batches):
         pairs = _Pairs(batch)
         meets = pairs.is_inside(np.arange(len(batch)), pairs.t0)
         row, a, b, p, q = pairs.near_edges()

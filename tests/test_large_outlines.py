@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from terranest.extract.rings import stitch_batches
-from terranest.operators import containment, tiles
+from terranest.operators import clipping, containment, tiles
 from terranest.quality import alignment, simplify
 from terranest.quality.ownership import complete_outlines
 from terranest.runtime.arrays import offsets_of, pack_runs
@@ -116,3 +116,12 @@ def test_one_long_border_is_cut_in_a_few_times_its_own_size():
     (held,), peak = with_peak_mb(lambda: edges_in_tiles(polygon))
     assert 600_000 <= held < 630_000
     assert peak < 8 * polygon.nbytes / 1e6
+
+
+def test_segments_in_full_tiles_are_clipped_in_little_memory():
+    x = np.linspace(0.5, 3, 8000)
+    batch = with_full_tile(ax=0 * x, ay=0 * x, bx=x, by=x, _t0=0 * x, _t1=0 * x + 1)
+    steps = (clipping._clip_batches, clipping._meeting_batches)
+    (pieces, meeting), peak = with_peak_mb(lambda: [pa.Table.from_batches(step([batch])) for step in steps])
+    assert np.allclose(pieces["t1"], np.minimum(1 / np.hypot(x, x), 1), atol=1e-3) and np.array_equal(meeting["bx"], x)
+    assert peak < 15
